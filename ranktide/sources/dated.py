@@ -1,0 +1,101 @@
+"""Parquet tables with one folder per day, such as the ranking history."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ranktide.operators.runs import distinct_days
+from ranktide.schemas import TEXT, declare
+from ranktide.sources import files
+from ranktide.sources.tables import appending, read_or_empty
+from ranktide.workspace import checkpointed
+
+
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that gives each partition few, evenly sized files.
+
+    The rebalance gathers a small partition in one task and splits a large one over many. In
+    overwrite mode only the partitions that ``rows`` touch are replaced, and only after every task
+    has succeeded.
+    """
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    return writer.option("partitionOverwriteMode", "dynamic")
+
+
+def stored_days(spark: SparkSession, path: str, day_column: str) -> list[date]:
+    """The days that have a ``<day_column>=<day>`` folder under ``path``."""
+    prefix = f"{day_column}="
+    names = (name for name in files.names_in(spark, path) if name.startswith(prefix))
+    return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """A table partitioned by a date column. It reads as empty until something is written."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    day_column: str = "run_date"
+
+    def days(self) -> list[date]:
+        """The stored days, in order."""
+        return stored_days(self.spark, self.path, self.day_column)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of ``days``, in which case other days' files are not even listed."""
+        if days is None:
+            paths = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            paths = [self._folder(day) for day in sorted(set(days).intersection(self.days()))]
+        reader = self.spark.read.schema(self.schema)
+        if paths:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).select(self.schema.names)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their days."""
+        appending(self._writer(rows)).parquet(self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace each day that occurs in ``rows`` by its rows; other days are not touched."""
+        self._writer(rows).mode("overwrite").parquet(self.path)
+
+    def replace_days(self, days: Iterable[date], rows: DataFrame) -> None:
+        """Like ``replace``, but those of ``days`` that have no rows become empty."""
+        occupied = set(days).intersection(self.days())
+        if occupied:
+            rows = checkpointed(rows)
+            occupied.difference_update(distinct_days(rows, self.day_column))
+        self.replace(rows)
+        for day in occupied:
+            self.read([]).drop(self.day_column).write.mode("overwrite").parquet(self._folder(day))
+
+    def deliver(self, rows: DataFrame, delivery: str) -> None:
+        """Add ``rows`` under a name. Delivering that name again replaces just those rows.
+
+        This is an append that can safely be repeated. A table is filled either by deliveries or
+        by the other methods, not by both.
+        """
+        named = rows.select(self.schema.names).withColumn("delivery", F.lit(delivery))
+        partitioned_writer(named, self.day_column, "delivery").mode("overwrite").parquet(self.path)
+
+    def delivery_days(self, delivery: str) -> list[date]:
+        """The days that a delivery has rows for, in order."""
+        folders = files.matching(self.spark, f"{self.path}/{self.day_column}=*/delivery={delivery}")
+        return sorted(date.fromisoformat(path.split("/")[-2].partition("=")[2]) for path in folders)
+
+    def read_delivery(self, delivery: str) -> DataFrame:
+        """The rows of one delivery."""
+        rows = read_or_empty(self.spark, self.path, declare(self.schema, delivery=TEXT))
+        return rows.where(F.col("delivery") == delivery).select(self.schema.names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return partitioned_writer(rows.select(self.schema.names).to(self.schema), self.day_column)
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.day_column}={day.isoformat()}"
