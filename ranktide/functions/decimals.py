@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+_LONG_MAX = 2**63 - 1
+
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` cut toward zero; null where the denominator is zero."""
@@ -20,19 +22,31 @@ def rounded_ratio(numerator: Column, denominator: Column, kind: DecimalType) ->
     """``numerator / denominator`` rounded half up (away from zero) once, from its exact value.
 
     The first dropped digit alone decides such a rounding, so the quotient is cut off after it.
+    Whole numbers stay in 64-bit arithmetic, which is several times faster, wherever they fit.
     """
-    shift = Decimal(10 ** (kind.scale + 1))
-    digits = whole_quotient(numerator * F.lit(shift), denominator)
-    return (digits * F.lit(1 / shift)).cast(kind)
+    shift = 10 ** (kind.scale + 1)
+    fits = numerator.between(-(_LONG_MAX // shift), _LONG_MAX // shift)
+    digits = F.when(fits, whole_quotient(numerator * shift, denominator)).otherwise(
+        whole_quotient(numerator * F.lit(Decimal(shift)), denominator)
+    )
+    return (digits * F.lit(1 / Decimal(shift))).cast(kind)
+
+
+def hundredths(value: Column | str) -> Column:
+    """A two-decimal value as a whole number of hundredths."""
+    return (_column(value) * 100).cast("long")
 
 
 def exact_mean_order(total: Column, count: Column) -> list[Column]:
     """Sort keys that order means of two-decimal values exactly, for up to 10^12 values each."""
-    hundredths = (total * 100).cast("decimal(38,0)")
-    remainder = (hundredths % count).cast("decimal(12,0)")
-    return [whole_quotient(hundredths, count), remainder / count.cast("decimal(25,0)")]
+    remainder = (hundredths(total) % count).cast("decimal(12,0)")
+    return [whole_quotient(hundredths(total), count), remainder / count.cast("decimal(25,0)")]
 
 
 def wide(count: Column | str) -> Column:
     """A count as a decimal, so that products of counts cannot overflow."""
-    return (F.col(count) if isinstance(count, str) else count).cast("decimal(19,0)")
+    return _column(count).cast("decimal(19,0)")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -2,18 +2,21 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import on_days
+from ranktide.functions.decimals import rounded_ratio
 from ranktide.operators import checks
 from ranktide.operators.diff import DiffOptions, changes_between_runs
 from ranktide.operators.records import day_counts
 from ranktide.operators.responses import lookup_outcomes
 from ranktide.operators.runs import distinct_days
-from ranktide.schemas import CHECK_RUNS
+from ranktide.parallel import side_by_side
+from ranktide.schemas import CHECK_RUNS, SNAPSHOT_RATE
 from ranktide.sources import files
 from ranktide.sources.dated import DatedTable
 from ranktide.sources.snapshots import append_snapshots, read_written_snapshots
@@ -50,7 +53,10 @@ def collect_snapshot(
 
     Failed lookups are counted and skipped. Running again appends again, as a second run would.
     """
-    return _write_snapshots(checks.check_keywords(config, facts, run, errors), folder)
+    outcomes = checks.check_keywords(config, facts, run, errors)
+    # From the counts, because rounding the history's six decimals to four would round twice.
+    ctr = rounded_ratio(F.col("clicks"), F.col("impressions"), SNAPSHOT_RATE)
+    return _write_snapshots(outcomes.withColumn("ctr", ctr), folder)
 
 
 def snapshot_responses(responses: DataFrame, folder: str) -> RunCounts:
@@ -116,8 +122,11 @@ def backfill(
         log.info("checking the runs from %s to %s", run_dates[0], run_dates[-1])
         step = runs.where(on_days("run_date", run_dates))
         outcomes = checkpointed(checks.check_keywords(config, facts, step, errors))
-        history.replace_days(run_dates, checks.with_data(outcomes))
-        misses.replace_days(run_dates, outcomes.where(F.col("status") != "ok"))
+        side_by_side(
+            spark,
+            partial(history.replace_days, run_dates, checks.with_data(outcomes)),
+            partial(misses.replace_days, run_dates, outcomes.where(F.col("status") != "ok")),
+        )
         append_new(step, completed)
 
     found = history.read().withColumn("status", F.lit("ok"))

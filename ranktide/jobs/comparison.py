@@ -1,5 +1,6 @@
 """Opening two snapshots and comparing them."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.errors import MissingInputError
 from ranktide.operators import diff
-from ranktide.operators.records import lines_of_day, snapshot_date, snapshot_records
-from ranktide.sources.snapshots import read_snapshot_lines
+from ranktide.operators.records import date_in_name, lines_of_day, snapshot_date, snapshot_records
+from ranktide.sources.snapshots import read_snapshot_lines, snapshot_files
 
 
 def snapshot_at(spark: SparkSession, path: str) -> DataFrame:
@@ -16,6 +17,17 @@ def snapshot_at(spark: SparkSession, path: str) -> DataFrame:
     return snapshot_records(read_snapshot_lines(spark, path), any_name=True)
 
 
+def last_two_snapshots(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The records of the two newest days that have a snapshot below ``folder``, older first."""
+    by_day = defaultdict(list)
+    for file in snapshot_files(spark, folder):
+        if day := date_in_name(file):
+            by_day[day].append(file)
+    if len(by_day) < 2:
+        raise MissingInputError(f"fewer than two snapshots found in {folder}")
+    return [snapshot_records(read_snapshot_lines(spark, *by_day[day])) for day in sorted(by_day)[-2:]]
+
+
 def snapshot_on(lines: DataFrame, run_date: date, required: bool = True) -> DataFrame:
     """The records of one day's snapshot in a table of lines.
 

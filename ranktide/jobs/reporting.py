@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ranktide.errors import InvalidInputError, MissingInputError
 from ranktide.operators import reports
 from ranktide.operators.usage import quota_report
+from ranktide.parallel import side_by_side
 from ranktide.sources.csv_files import read_csv, write_csv
 
 
@@ -85,6 +86,6 @@ def write_reports(inputs: ReportInputs, folder: str, numbers: Iterable[int] = RE
             F.count("*").alias("row_count"),
         )
 
-    chosen = choose_reports(numbers, inputs)
-    counts = [write(number, report) for number, report in chosen.items()]
+    writes = [partial(write, *chosen) for chosen in choose_reports(numbers, inputs).items()]
+    counts = side_by_side(inputs.rankings.sparkSession, *writes)
     return reduce(lambda first, second: first.union(second), counts)

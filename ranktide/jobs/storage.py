@@ -16,6 +16,7 @@ from ranktide.operators.runs import distinct_days
 from ranktide.operators.sketches import daily_sketches
 from ranktide.operators.usage import daily_usage
 from ranktide.operators.watchlist import flatten_watchlist
+from ranktide.parallel import side_by_side
 from ranktide.schemas import API_USAGE, RANKINGS, SEARCH_FACTS
 from ranktide.sources import files
 from ranktide.sources.csv_files import write_csv
@@ -51,8 +52,11 @@ def upgrade_snapshots(lines: DataFrame, folder: str) -> None:
 
 def load_history(lines: DataFrame, history: DatedTable, quarantine: str) -> None:
     """Replace each run date that the snapshot lines have records for by those records."""
-    quarantine_lines(lines, quarantine)
-    history.replace(records.snapshot_records(lines))
+    side_by_side(
+        lines.sparkSession,
+        lambda: quarantine_lines(lines, quarantine),
+        lambda: history.replace(records.snapshot_records(lines)),
+    )
 
 
 def upsert_history(incoming: DataFrame, path: str) -> DataFrame:
@@ -127,4 +131,4 @@ def _name_of_input(rows: DataFrame) -> str:
     paths = sorted(rows.inputFiles())
     if not paths:
         raise ValueError("facts that do not come from files need a delivery name")
-    return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+    return "files-" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,22 +58,27 @@ def fit_linear_out_of_fold(
 def fit_logistic(tally: DataFrame, features: Sequence[str], penalty: float = 0.0) -> LinearModel:
     """Logistic regression on rows that each stand for ``trials`` trials with ``hits`` successes.
 
-    Tally equal feature values first: the optimiser reads its input once per iteration.
+    Tally equal feature values first: the fit reads its input once per iteration. It takes Newton
+    steps, which unlike gradient steps stay accurate when successes are very rare.
     """
-    outcomes = F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("hits").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("trials") - F.col("hits")).alias("weight")),
-    )
-    hits, trials = tally.agg(F.zeroifnull(F.sum("hits")), F.zeroifnull(F.sum("trials"))).first()
-    if hits in (0, trials):
+    varies = [(F.min(name) < F.max(name)).alias(name) for name in features]
+    totals = tally.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("hits", "trials")], *varies)
+    summary = totals.first()
+    informative = [name for name in features if summary[name]]
+    if summary.hits in (0, summary.trials):
         # No finite fit exists, so answer with the overall rate, nudged away from certainty.
-        return LinearModel(math.log((hits + 0.5) / (trials - hits + 0.5)))
-
-    weighted = tally.select(*features, F.inline(outcomes)).where(F.col("weight") > 0)
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
-    fitted = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-9).fit(examples)
+        return LinearModel(math.log((summary.hits + 0.5) / (summary.trials - summary.hits + 0.5)))
+    if not informative:
+        return LinearModel(math.log(summary.hits / (summary.trials - summary.hits)))
+
+    rates = tally.withColumn("label", F.col("hits") / F.col("trials"))
+    examples = VectorAssembler(inputCols=informative, outputCol="features").transform(rates)
+    estimator = GeneralizedLinearRegression(
+        family="binomial", weightCol="trials", regParam=penalty, maxIter=100
+    )
+    fitted = estimator.fit(examples)
     weights = fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
-    return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))
+    return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(informative, weights)))
 
 
 def _moments(rows: DataFrame, columns: Sequence[str], fold: Column) -> dict[int, np.ndarray]:

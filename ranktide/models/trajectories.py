@@ -1,21 +1,25 @@
 """Keywords clustered by the shape of their position history, such as rising, falling or flat.
 
 A series' *shape* has one value per run date: its log position less its own mean, and 0 where it is
-absent. Only the values present are stored.
+absent. Spark builds and partitions the shapes; each task measures its own share with numpy.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from ranktide.functions.decimals import whole_quotient
 from ranktide.functions.positions import log_position
 from ranktide.operators.history import resolve_duplicates
 from ranktide.operators.ranking import with_row_number
 from ranktide.operators.runs import distinct_days, with_run_calendar
-from ranktide.schemas import SERIES
+from ranktide.schemas import INDEX, SERIES, declare
 from ranktide.workspace import checkpointed
 
-Centres = dict[int, list[float]]
+# Mean shapes are kept to this many decimals, so the order of summation cannot show in the result.
+CENTRE_DECIMALS = 11
 
 
 def cluster_trajectories(
@@ -25,85 +29,78 @@ def cluster_trajectories(
 
     This is k-means started from equal groups ordered by trend, which Spark's own estimator cannot
     be given. That start needs no random numbers and tends to leave the clusters numbered from
-    improving to declining. Passes stop once at most ``unsettled_share`` of series would still move.
+    improving to declining. It stops once at most ``unsettled_share`` of the series would move.
     """
     run_dates = distinct_days(rankings)
-    shapes = _shapes_by_trend(with_run_calendar(resolve_duplicates(rankings), run_dates), len(run_dates))
-    total = shapes.count()
-    assigned = whole_quotient((F.col("trend_no") - 1) * clusters, F.lit(total)).cast("int")
-    centres, _ = _recentre(shapes, assigned, assigned, len(run_dates))
-    while centres:
-        nearest = F.array_min(_distances(centres))["cluster"]
-        moved_centres, moved = _recentre(shapes, assigned, nearest, len(run_dates))
-        if moved <= unsettled_share * total:
-            break
-        assigned, centres = nearest, moved_centres
-
-    own = F.filter(_distances(centres), lambda option: option["cluster"] == F.col("cluster"))
-    distance = F.greatest(F.get(own, 0)["distance"], F.lit(0.0))
-    return shapes.withColumn("cluster", assigned).select(
-        *SERIES, F.size("shape").cast("long").alias("checks"), "cluster", distance.alias("distance")
-    )
-
-
-def _shapes_by_trend(positions: DataFrame, runs: int) -> DataFrame:
-    """One ``shape`` per series, numbered by its sum over the later half of the runs."""
-
-    def total(points: Column) -> Column:
-        return F.aggregate(points, F.lit(0.0), lambda so_far, point: so_far + point["value"])
-
+    shapes = _shapes(with_run_calendar(resolve_duplicates(rankings), run_dates))
+    members = _grouped_by_trend(shapes, len(run_dates), clusters)
+    while True:
+        centres = _centres(members, clusters, len(run_dates))
+        measured = checkpointed(members.withColumn("fit", _fit(centres)))
+        would_move = (F.col("fit.nearest") != F.col("cluster")).cast("int")
+        if measured.agg(F.zeroifnull(F.avg(would_move))).first()[0] <= unsettled_share:
+            checks = F.size("runs").cast("long").alias("checks")
+            return measured.select(*SERIES, checks, "cluster", "fit.distance")
+        members = measured.withColumn("cluster", F.col("fit.nearest"))
+
+
+def _shapes(positions: DataFrame) -> DataFrame:
+    """Per series, the ``runs`` in which it is present and its shape's ``values`` there."""
     # One point per run date; sorted, so that sums over them do not depend on arrival order.
-    points = F.array_sort(F.collect_list(F.struct("run_no", log_position().alias("value"))))
-    centred = F.transform(
-        "points", lambda point: point.withField("value", point["value"] - F.col("mean"))
-    )
-    shapes = (
+    points = F.sort_array(F.collect_list(F.struct("run_no", log_position().alias("level"))))
+    return (
         positions.groupBy(SERIES)
         .agg(points.alias("points"))
-        .withColumn("mean", total(F.col("points")) / F.size("points"))
-        .select(*SERIES, centred.alias("shape"))
-        .withColumn("trend", total(F.filter("shape", lambda point: point["run_no"] >= runs // 2)))
+        .withColumn("mean", _total(F.col("points.level")) / F.size("points"))
+        .select(
+            *SERIES,
+            F.col("points.run_no").alias("runs"),
+            F.transform("points.level", lambda level: level - F.col("mean")).alias("values"),
+        )
     )
-    return checkpointed(with_row_number(shapes, "trend_no", ["trend", *SERIES]))
-
-
-def _distances(centres: Centres) -> Column:
-    """``distance, cluster`` from a row's shape to each centre.
 
-    A distance starts as that of an all-zero shape and is corrected for each value present.
-    """
-
-    def to_centre(cluster: int, centre: list[float]) -> Column:
-        values = F.split(F.lit(",".join(map(repr, centre))), ",").cast("array<double>")
-        distance = F.aggregate(
-            "shape",
-            F.lit(float(sum(value * value for value in centre))),
-            lambda so_far, point: so_far
-            + point["value"] * (point["value"] - 2 * F.get(values, point["run_no"])),
-        )
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
 
-    return F.array(*[to_centre(*item) for item in sorted(centres.items()) or [(0, [0.0])]])
+def _grouped_by_trend(shapes: DataFrame, runs: int, clusters: int) -> DataFrame:
+    """Equal clusters, in the order of the shapes' sums over the later half of the runs."""
+    later = F.zip_with("runs", "values", lambda run, value: F.when(run >= runs // 2, value))
+    trends = checkpointed(shapes.withColumn("trend", _total(F.array_compact(later))))
+    cluster = whole_quotient((F.col("number") - 1) * clusters, F.lit(trends.count()))
+    numbered = with_row_number(trends, "number", ["trend", *SERIES])
+    return numbered.select(*shapes.columns, cluster.cast(INDEX).alias("cluster"))
 
 
-def _recentre(shapes: DataFrame, before: Column, after: Column, runs: int) -> tuple[Centres, int]:
-    """The mean shapes under the assignment ``after``, and how many series it moves from ``before``."""
-    points = shapes.withColumns({"before": before, "cluster": after}).select(
-        "before", "cluster", F.posexplode("shape").alias("index", "point")
+def _centres(members: DataFrame, clusters: int, runs: int) -> np.ndarray:
+    """Each cluster's mean shape, from one sum per cluster and run date; NaN if it has no members."""
+    sums = (
+        members.select("cluster", F.posexplode(F.arrays_zip("runs", "values")).alias("index", "at"))
+        .groupBy("cluster", "at.runs")
+        .agg(F.sum("at.values"), F.count_if(F.col("index") == 0))
     )
-    # A series is counted at its first point. The result has one row per cluster and run date.
-    is_first = F.col("index") == 0
-    sums = points.groupBy("cluster", "point.run_no").agg(
-        F.sum("point.value").alias("total"),
-        F.count_if(is_first).alias("members"),
-        F.count_if(is_first & (F.col("before") != F.col("cluster"))).alias("moved"),
-    ).collect()
-
-    sizes: dict[int, int] = {}
-    for row in sums:
-        sizes[row.cluster] = sizes.get(row.cluster, 0) + row.members
-    centres = {cluster: [0.0] * runs for cluster in sizes}
-    for row in sums:
-        # Rounded, so that the order of summation cannot show in the result.
-        centres[row.cluster][row.run_no] = round(row.total / sizes[row.cluster], 11)
-    return centres, sum(row.moved for row in sums)
+    totals, sizes = np.zeros((clusters, runs)), np.zeros((clusters, 1))
+    for cluster, run, total, starting_here in sums.collect():
+        totals[cluster, run] = total
+        sizes[cluster] += starting_here
+    return (totals / np.where(sizes > 0, sizes, np.nan)).round(CENTRE_DECIMALS)
+
+
+def _fit(centres: np.ndarray) -> Column:
+    """A shape's ``distance`` from its own cluster's centre, and the ``nearest`` cluster."""
+
+    @F.pandas_udf(declare(distance=DoubleType(), nearest=INDEX))
+    def fit(runs: pd.Series, values: pd.Series, cluster: pd.Series) -> pd.DataFrame:
+        rows = np.arange(len(runs))
+        shapes = np.zeros((len(runs), centres.shape[1]))
+        present = rows.repeat(runs.map(len)), np.concatenate(runs.to_numpy())
+        shapes[present] = np.concatenate(values.to_numpy())
+        distances = np.stack([np.square(shapes - centre).sum(axis=1) for centre in centres], axis=1)
+        own = distances[rows, cluster]
+        # A series moves only for a real gain, so ties cannot make the passes go in circles.
+        gains = np.nanmin(distances, axis=1) < own - 1e-12
+        nearest = np.where(gains, np.nanargmin(distances, axis=1), cluster)
+        return pd.DataFrame({"distance": own, "nearest": nearest})
+
+    return fit("runs", "values", "cluster")
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

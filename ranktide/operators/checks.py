@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import period_end, period_start
-from ranktide.operators.periods import period_metrics
+from ranktide.operators.periods import period_metrics, tracked_period_sums, with_figures
 from ranktide.operators.responses import METRICS, lookup_outcomes
 from ranktide.operators.runs import distinct_days, newest_run, per_run
 from ranktide.operators.skew import attach
@@ -34,7 +34,7 @@ def check_keywords(
     """
     run_dates = distinct_days(runs)
     lookups = per_run(entries(config), runs, run_dates)
-    figures = period_metrics(facts, run_dates)
+    figures = with_figures(tracked_period_sums(facts, run_dates, config))
     found = attach(lookups, figures, [*SERIES_SORT_KEY, "run_date"], "left")
     if errors is None:
         found = found.withColumn("error", F.lit(None).cast(TEXT))

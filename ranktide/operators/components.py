@@ -1,16 +1,26 @@
 """Connected components by randomised contraction.
 
-Each pass replaces every node by the neighbour, or itself, whose hash is smallest, and drops the
-links that have become loops. A fresh hash per pass shrinks any graph, long chains included, by a
-constant factor in expectation, so the passes are logarithmic in number and ever cheaper. See
-Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every task finds the components among its own links and offers each node the member
+with the smallest hash. A node merges into its best offer, and links that become loops are dropped.
+A fresh hash per pass shrinks any graph, long chains included, by a constant factor in expectation,
+so the passes are logarithmic in number and ever cheaper. See Bögeholz, Brand and Todor,
+"In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.schemas import COUNT, declare
 from ranktide.workspace import staged
 
+# Arrow batches, of 10,000 links by default, that a task holds at a time.
+BATCHES_PER_CHUNK = 100
+
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
     """``rows``, written out once so that each keeps the distinct number ``node`` it is given."""
@@ -22,16 +32,15 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``other``; direction, repeats and loops do not matter.
     """
-    merges: list[DataFrame] = []
+    passes: list[DataFrame] = []
     links = _simplified(links)
     while not links.isEmpty():
-        merges.append(_choose_merges(links, seed=len(merges)))
-        links = _simplified(_relabelled(_relabelled(links, "node", merges[-1]), "other", merges[-1]))
+        merges = _choose_merges(links, seed=len(passes))
+        links = _simplified(_relabelled(_relabelled(links, "node", merges), "other", merges))
+        passes.append(merges)
 
     labelled = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labelled
-    return _relabelled(labelled, "component", _chained(merges))
+    return _relabelled(labelled, "component", _chained(passes)) if passes else labelled
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -42,11 +51,26 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
     """``source, target``: for each linked node, the node that it merges into."""
-    preferred = F.when(
-        F.xxhash64("node", F.lit(seed)) < F.xxhash64("other", F.lit(seed)), F.col("node")
-    ).otherwise(F.col("other"))
-    offers = links.select(F.explode(F.array("node", "other")).alias("source"), preferred.alias("offer"))
-    target = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
+
+    def local_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in map(pd.concat, batched(batches, BATCHES_PER_CHUNK)):
+            # Nodes are numbered in hash order, so the smallest number is the smallest hash.
+            nodes = np.concatenate([chunk["node"], chunk["other"]])
+            hashes = np.concatenate([chunk["node_hash"], chunk["other_hash"]])
+            _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+            left, right = numbers.reshape(2, -1)
+            root = np.arange(len(first))
+            while (root[left] != root[right]).any():
+                ends = root[left], root[right]
+                np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pd.DataFrame({"source": nodes[first], "offer": nodes[first][root]})
+
+    # For a fixed seed this hash maps distinct numbers to distinct numbers.
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    offers = links.withColumns(hashes).mapInPandas(local_offers, declare(source=COUNT, offer=COUNT))
+    target = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
     return staged(offers.groupBy("source").agg(target.alias("target")))
 
 
@@ -57,9 +81,9 @@ def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
 
 
-def _chained(merges: list[DataFrame]) -> DataFrame:
+def _chained(passes: list[DataFrame]) -> DataFrame:
     """All passes as one, composed from the last and smallest so each table is joined once."""
-    chain = merges[-1]
-    for earlier in reversed(merges[:-1]):
+    chain = passes[-1]
+    for earlier in reversed(passes[:-1]):
         chain = _relabelled(earlier, "target", chain)
     return chain

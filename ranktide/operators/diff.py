@@ -95,11 +95,15 @@ def changes_between_runs(
     return find_changes(old, new, replace(options, duplicates="newest"))
 
 
+def last_two_runs(rankings: DataFrame) -> list[DataFrame]:
+    """The rows of the history's last but one run date, none if it has only one, and of its last."""
+    days = distinct_days(rankings)
+    return [rankings.where(on_days("run_date", day)) for day in (days[-2:-1], days[-1:])]
+
+
 def latest_changes(rankings: DataFrame, options: DiffOptions = DiffOptions()) -> DataFrame:
     """The changes between the history's last two run dates. With only one, everything is new."""
-    days = distinct_days(rankings)
-    old, new = (rankings.where(on_days("run_date", day)) for day in (days[-2:-1], days[-1:]))
-    return changes_between_runs(old, new, options)
+    return changes_between_runs(*last_two_runs(rankings), options)
 
 
 def significant_changes(pairs: DataFrame, options: DiffOptions = DiffOptions()) -> DataFrame:

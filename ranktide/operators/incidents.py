@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.dates import clock_minute
 from ranktide.operators.skew import attach
-from ranktide.schemas import COUNT, SERIES, SERIES_COLUMNS, SERIES_SORT_KEY, TEXT, TIME, declare
+from ranktide.schemas import COUNT, SERIES_COLUMNS, SERIES_SORT_KEY, TEXT, TIME, declare
 
 BURST_GAP = timedelta(minutes=1)
 BURST_MIN_FAILURES = 3

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.decimals import hundredths
 from ranktide.functions.positions import change_status, position_delta
 from ranktide.operators.ranking import first_rows
 from ranktide.schemas import (
@@ -97,7 +98,7 @@ def baseline_changes(rankings: DataFrame, drift: Decimal | int = ALERT_DRIFT) ->
 
     changes = (
         distinct_checks(rankings)
-        .withColumn("level", (F.col("position") * 100).cast("long"))
+        .withColumn("level", hundredths("position"))
         .repartition(*SERIES_SORT_KEY)
         .sortWithinPartitions(*SERIES_SORT_KEY, "checked_at")
         .mapInArrow(follow, declare(CHECKS, level=COUNT, replaced=COUNT))

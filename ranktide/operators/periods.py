@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import PERIOD_DAYS, PERIOD_LAGS, days_in_periods, on_days
-from ranktide.functions.decimals import rounded_ratio
+from ranktide.functions.decimals import hundredths, rounded_ratio
 from ranktide.operators.runs import distinct_days
 from ranktide.operators.watchlist import only_tracked
 from ranktide.schemas import POSITION, RATE, SERIES, SERIES_SORT_KEY
@@ -20,9 +20,9 @@ MEASURES = ["clicks", "impressions", "position_sum"]
 
 
 def usable_facts(facts: DataFrame) -> DataFrame:
-    """Facts with a position and impressions, plus their product ``position_sum``."""
+    """Facts with a position and impressions, plus their product ``position_sum``, in hundredths."""
     usable = facts.where(F.col("position").isNotNull() & (F.col("impressions") > 0))
-    return usable.withColumn("position_sum", F.col("position") * F.col("impressions"))
+    return usable.withColumn("position_sum", hundredths("position") * F.col("impressions"))
 
 
 def summed_measures() -> list[Column]:
@@ -32,7 +32,7 @@ def summed_measures() -> list[Column]:
 
 def mean_position(position_sum: str = "position_sum", impressions: str = "impressions") -> Column:
     """The impression-weighted mean position at two decimals."""
-    return rounded_ratio(F.col(position_sum), F.col(impressions), POSITION)
+    return rounded_ratio(F.col(position_sum), F.col(impressions) * 100, POSITION)
 
 
 def with_figures(sums: DataFrame) -> DataFrame:
@@ -74,6 +74,15 @@ def period_metrics(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     )
 
 
+def tracked_period_sums(facts: DataFrame, run_dates: Sequence[date], config: DataFrame) -> DataFrame:
+    """``period_sums`` of the tracked series.
+
+    The filter stands after the sums, where no series is hot any more. Spark moves it down to the
+    scan if the watchlist is small enough to broadcast.
+    """
+    return only_tracked(period_sums(facts, run_dates), config)
+
+
 def late_fact_restatement(facts: DataFrame, runs: DataFrame, config: DataFrame) -> DataFrame:
     """What each run could see of a tracked series against what is known now.
 

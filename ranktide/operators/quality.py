@@ -11,6 +11,7 @@ from ranktide.functions.positions import MIN_CHANGE
 from ranktide.operators.history import resolve_duplicates
 from ranktide.operators.periods import mean_position, summed_measures, usable_facts
 from ranktide.schemas import RANKINGS, SERIES, SERIES_SORT_KEY
+from ranktide.workspace import staged
 
 ACCEPTED = "accepted"
 
@@ -88,7 +89,9 @@ def reconcile_history(rankings: DataFrame, facts: DataFrame) -> DataFrame:
     )
     difference = F.col("stored_position") - F.col("fact_position")
     finding = F.when(difference.isNull(), "no_facts").when(F.abs(difference) >= MIN_CHANGE, "differs")
-    recomputed = _with_period_sums(stored, facts).withColumn("fact_position", mean_position())
+    daily = usable_facts(facts).groupBy(*SERIES, "date").agg(*summed_measures())
+    daily = daily.join(staged(rankings.select(SERIES).distinct()), SERIES_SORT_KEY, "left_semi")
+    recomputed = _with_period_sums(stored, daily).withColumn("fact_position", mean_position())
     return recomputed.select(
         *SERIES,
         "period_start",
@@ -100,16 +103,13 @@ def reconcile_history(rankings: DataFrame, facts: DataFrame) -> DataFrame:
     ).where(F.col("finding").isNotNull())
 
 
-def _with_period_sums(periods: DataFrame, facts: DataFrame) -> DataFrame:
+def _with_period_sums(periods: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the ``impressions`` and ``position_sum`` of each row's series and period.
 
     A range join would compare each of a series' periods with each of its days. Instead both ends
     of a period are sorted in among the daily sums, and their running totals subtracted.
     """
     measures = ["impressions", "position_sum"]
-    daily = usable_facts(facts).where(F.col("keyword").isNotNull())
-    daily = daily.groupBy(*SERIES, "date").agg(*summed_measures()).select(*SERIES, "date", *measures)
-
     eve = F.date_sub("period_start", 1)
     ends = F.array(
         F.struct(eve.alias("date"), F.lit(False).alias("closes")),

@@ -13,18 +13,26 @@ from pyspark.sql import functions as F
 from ranktide.operators.skew import attach
 from ranktide.workspace import checkpointed
 
+# Up to this many distinct scores are ranked by one task and broadcast.
+FEW_SCORES = 100_000
+
 
 def with_place(rows: DataFrame, scores: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Add ``place``: 1 plus the rows of the same group with lower ``scores``. Ties share a place.
 
-    Only the distinct scores are ranked, so any number of rows may tie. ``rows`` is read twice;
-    checkpoint it first if it is costly.
+    Only the distinct scores are ranked, so any number of rows may tie. If a count shows them to be
+    few, as two-decimal positions always are, they form one slice and are broadcast. ``rows`` is
+    read twice; checkpoint it first if it is costly.
     """
     names = [f"_score_{index}" for index in range(len(scores))]
     scored = rows.withColumns(dict(zip(names, scores)))
-    ties = scored.groupBy(*within, *names).agg(F.count("*").alias("_ties"))
-    sliced, in_slice = _slices(ties, names, within)
-    counted = _across_slices(sliced.withColumn("_count", F.sum("_ties").over(in_slice)), within)
+    ties = checkpointed(scored.groupBy(*within, *names).agg(F.count("*").alias("_ties")))
+    running = F.sum("_ties").over(_in_slice(names, within))
+    if ties.count() <= FEW_SCORES:
+        whole = ties.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        counted = F.broadcast(whole.withColumn("_count", running))
+    else:
+        counted = _across_slices(_sliced(ties, names, within).withColumn("_count", running), within)
     place = F.col("_count") - F.col("_ties") + 1
     places = counted.select(*within, *names, place.alias("place"))
     return attach(scored, places, [*within, *names]).drop(*names)
@@ -42,9 +50,10 @@ def with_row_number(
     ``from_next_row`` maps new columns to the columns they copy from the row with the next number.
     """
     copied = dict(from_next_row or {})
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    sliced, in_slice = _slices(tagged, [*order, "_origin"], within)
-    local = sliced.withColumns(
+    # As in sort_rows, the origin lets a long run of equal rows span several slices.
+    order = [*order, "_origin"]
+    in_slice = _in_slice(order, within)
+    local = _sliced(rows.withColumn("_origin", F.spark_partition_id()), order, within).withColumns(
         {
             "_count": F.row_number().over(in_slice).cast("long"),
             **{new: F.lead(source).over(in_slice) for new, source in copied.items()},
@@ -67,12 +76,14 @@ def first_rows(
     return numbered.withColumn("place", F.col("place").cast("long"))
 
 
-def _slices(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]
-) -> tuple[DataFrame, WindowSpec]:
-    """``rows`` with a ``_slice`` number, and the window over one group's part of one slice."""
-    sliced = rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
-    return sliced, Window.partitionBy(*within, "_slice").orderBy(*order)
+def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
+    """``rows`` with the number of their ``_slice``."""
+    return rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
+
+
+def _in_slice(order: Sequence[Column | str], within: Sequence[str]) -> WindowSpec:
+    """The window over one group's part of one slice."""
+    return Window.partitionBy(*within, "_slice").orderBy(*order)
 
 
 def _across_slices(

@@ -11,31 +11,59 @@ judged on its own and gets a ``verdict``, the first that applies:
 ``record``      data
 """
 
+import re
+from contextlib import suppress
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.evaluation import evaluated_once
 from ranktide.operators.skew import attach
-from ranktide.schemas import POSITION, RATE, SERIES, SNAPSHOT
+from ranktide.schemas import SERIES, SNAPSHOT
 
 HEADER = ",".join(SNAPSHOT.names)
 HEADER_WITHOUT_VOLUME = HEADER.replace("volume,", "")
 LINE = ["file_path", "line_no"]
 
-# The forms of a snapshot's values. Quantifiers are possessive, so long fields use no stack.
+# The forms of a snapshot's fields. Quantifiers are possessive, so long fields use no stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_WHOLE = r"-?[0-9]{1,18}"
-_DECIMAL = r"-?[0-9]{1,7}\.[0-9]{2}"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_WHOLE = r"-?\d{1,18}"
+_DECIMAL = r"-?\d{1,7}\.\d\d"
+_DATE = r"\d{4}-\d\d-\d\d"
+_TIME = _DATE + r" \d\d:\d\d:\d\d"
 _FIGURES = ",".join([_WHOLE, _DECIMAL, _WHOLE, _WHOLE, _DECIMAL, _DATE, _DATE, _TIME])
 
 # Where the date stands in the path of a single-file snapshot, and in that of a part file.
-_FILE_NAME = rf"rankings_({_DATE})\.csv\z"
-_PART_NAME = rf"/run_date=({_DATE})/appended=[^/]*/part-[^/]*\.csv\z"
+_NAMES = [rf"rankings_({_DATE})\.csv", rf"/run_date=({_DATE})/appended=[^/]*/part-[^/]*\.csv"]
+
+# For fields that are in their forms. Only an impossible date or time can still fail.
+_VALUES = """
+    struct(
+        fields[0] AS domain,
+        fields[1] AS keyword,
+        fields[2] AS country,
+        try_cast(fields[3] AS bigint) AS volume,
+        try_cast(fields[4] AS decimal(9, 2)) AS position,
+        try_cast(fields[5] AS bigint) AS clicks,
+        try_cast(fields[6] AS bigint) AS impressions,
+        try_cast(try_cast(fields[7] AS decimal(9, 2)) * 0.01 AS decimal(18, 6)) AS ctr,
+        try_cast(fields[8] AS date) AS period_start,
+        try_cast(fields[9] AS date) AS period_end,
+        try_cast(fields[10] AS timestamp_ntz) AS checked_at
+    )"""
+
+# A line less one trailing carriage return.
+_CONTENT = "if(endswith(line, char(13)), left(line, length(line) - 1), line)"
+
+
+def date_in_name(file_path: str) -> date | None:
+    """The date that a snapshot file is named after; None if it names none, or no real one."""
+    for name in _NAMES:
+        if found := re.search(name + r"\Z", file_path):
+            with suppress(ValueError):
+                return date.fromisoformat(found[1])
+    return None
 
 
 def lines_of_day(lines: DataFrame, run_date: date) -> DataFrame:
@@ -52,7 +80,7 @@ def judge_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
     ``ctr`` becomes a fraction. With ``any_name`` a file need not be named after its date, and
     ``run_date`` is null if it is not.
     """
-    return _judge(lines, _split_fields(_content()), any_name)
+    return _judge(lines, _fields(), any_name)
 
 
 def snapshot_records(lines: DataFrame, any_name: bool = False) -> DataFrame:
@@ -68,10 +96,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def upgraded_records(lines: DataFrame) -> DataFrame:
     """The records of files from before the volume column, told by their first line; volume is 0."""
-    old_files = lines.where((F.col("line_no") == 1) & (_content() == HEADER_WITHOUT_VOLUME))
+    old_files = lines.where((F.col("line_no") == 1) & (F.expr(_CONTENT) == HEADER_WITHOUT_VOLUME))
     old_lines = attach(lines, old_files.select("file_path"), ["file_path"], "left_semi")
-    volume_place = SNAPSHOT.names.index("volume") + 1
-    fields = F.array_insert(_split_fields(_content()), volume_place, F.lit("0"))
+    fields = F.array_insert(_fields(), SNAPSHOT.names.index("volume") + 1, F.lit("0"))
     return _records(_judge(old_lines, fields, any_name=False))
 
 
@@ -112,58 +139,41 @@ def day_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _content() -> Column:
-    """A line less one trailing carriage return."""
-    line = F.col("line")
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _date_in_name() -> Column:
+    found = [F.regexp_extract("file_path", name + r"\z", 1) for name in _NAMES]
+    return F.coalesce(*[text.try_cast("date") for text in found])
 
 
-def _split_fields(text: Column) -> Column:
+def _fields() -> Column:
     """A line's fields without their quoting; null if the quoting is broken."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
+    text = F.expr(_CONTENT)
+    well_quoted = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, unquoted)
-    )
+    plain = F.when(~text.contains('"'), F.split(text, ","))
+    return plain.when(well_quoted, F.transform(quoted_fields, unquoted))
 
 
 def _judge(lines: DataFrame, fields: Column, any_name: bool) -> DataFrame:
-    named_dates = [
-        F.regexp_extract("file_path", name, 1).try_cast("date") for name in (_FILE_NAME, _PART_NAME)
-    ]
-    values = {
-        column.name: F.get("fields", index).try_cast(column.dataType)
-        for index, column in enumerate(SNAPSHOT)
-    }
-    values["position"] = values["position"].try_cast(POSITION)
-    values["ctr"] = (values["ctr"] * F.lit(Decimal("0.01"))).try_cast(RATE)
-    values["run_date"] = F.coalesce(*named_dates)
-    typed = F.struct(*[value.alias(name) for name, value in values.items()])
-
+    has_layout = F.array_size("fields").eqNullSafe(len(SNAPSHOT))
     figures = F.array_join(F.slice("fields", len(SERIES) + 1, len(SNAPSHOT)), ",")
-    in_form = figures.rlike(rf"\A{_FIGURES}\z")
-    for name in ("period_start", "period_end", "checked_at"):
-        in_form &= F.col(name).isNotNull()
-    content = _content()
+    values = F.when(has_layout & figures.rlike(rf"\A{_FIGURES}\z"), F.expr(_VALUES))
+    content = F.expr(_CONTENT)
     verdict = (
         F.when(content == HEADER, "header")
-        .when(F.col("run_date").isNull() & F.lit(not any_name), "bad_name")
+        .when(F.isnull("run_date") & F.lit(not any_name), "bad_name")
         .when(content == "", "blank")
-        .when(~F.array_size("fields").eqNullSafe(len(SNAPSHOT)), "bad_layout")
-        .when(~in_form, "bad_value")
+        .when(~has_layout, "bad_layout")
+        .when(F.isnull("period_start") | F.isnull("period_end") | F.isnull("checked_at"), "bad_value")
         .otherwise("record")
     )
     return (
-        lines.withColumn("fields", evaluated_once(fields))
-        .withColumn("typed", evaluated_once(typed))
-        .select(*LINE, "line", "fields", "typed.*")
-        .withColumn("verdict", verdict)
+        lines.select("*", _date_in_name().alias("run_date"), evaluated_once(fields).alias("fields"))
+        .select("*", F.inline(F.array(values)))
+        .select("*", verdict.alias("verdict"))
         .drop("fields")
     )
 

@@ -9,11 +9,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, VariantType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from ranktide.functions.dates import period_end, period_start
 from ranktide.functions.evaluation import evaluated_once
-from ranktide.schemas import FLAG, RANKINGS, SERIES, TEXT, TWO_DECIMALS, declare
+from ranktide.schemas import FLAG, RANKINGS, SERIES, SNAPSHOT_RATE, TEXT, TWO_DECIMALS, declare
 
 METRICS = ["position", "clicks", "impressions", "ctr"]
 
@@ -29,9 +29,6 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-# The digits of a fraction that a snapshot keeps: two decimals of a percent.
-_SNAPSHOT_RATE = DecimalType(18, 4)
-
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One row per lookup with its ``status`` and, if that is ``ok``, its unrounded metrics."""
@@ -42,7 +39,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def lookup_outcomes(responses: DataFrame) -> DataFrame:
     """One row per lookup with its ``status`` and the history's columns, rounded for a snapshot."""
-    decoded = _decoded(responses, TWO_DECIMALS, _SNAPSHOT_RATE).withColumns(
+    decoded = _decoded(responses, TWO_DECIMALS, SNAPSHOT_RATE).withColumns(
         {"period_start": period_start("run_date"), "period_end": period_end("run_date")}
     )
     return decoded.select("lookup_id", "run_id", "status", *RANKINGS.names)

@@ -17,9 +17,7 @@ from ranktide.workspace import checkpointed
 # 2^13 HyperLogLog registers: about 4 KB a sketch, with a standard error near 1%.
 SKETCH_BITS = 13
 
-# A percentile's rank is off by at most one in this many rows.
-PERCENTILE_ACCURACY = 1000
-PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+PERCENTILES = (25, 50, 75, 95)
 
 
 def distinct_queries_by_month(facts: DataFrame) -> DataFrame:
@@ -68,21 +66,32 @@ def period_reach(sketches: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def position_quantiles(facts: DataFrame) -> DataFrame:
-    """Estimated percentiles of the facts' positions per site, and at ``level`` ``all`` overall."""
-    overall = F.grouping("domain") == 1
-    estimates = F.percentile_approx(
-        F.col("position").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY
+    """Percentiles of the facts' positions per site, and at ``level`` ``all`` over all sites.
+
+    The summary is a tally of the distinct positions. With two decimals there are only some tens of
+    thousands, so it is cheaper than a quantile sketch and even gives the exact percentiles.
+    """
+    group = ["level", "domain"]
+    count, total = F.col("count"), F.col("fact_rows")
+    by_site = usable_facts(facts).groupBy("domain", "position").count()
+    overall = by_site.groupBy("position").agg(F.sum(count).alias("count"))
+    tally = by_site.withColumn("level", F.lit("domain")).unionByName(
+        overall.withColumns({"level": F.lit("all"), "domain": F.lit("")})
     )
-    spread = (
-        usable_facts(facts)
-        .rollup("domain")
-        .agg(overall.alias("overall"), F.count("*").alias("fact_rows"), estimates.alias("estimates"))
+    in_group = Window.partitionBy(group)
+    ranked = tally.withColumns(
+        {
+            "so_far": F.sum(count).over(in_group.orderBy("position")),
+            "fact_rows": F.sum(count).over(in_group),
+        }
     )
-    return spread.where(F.col("fact_rows") > 0).select(
-        F.when(F.col("overall"), "all").otherwise("domain").alias("level"),
-        F.coalesce("domain", F.lit("")).alias("domain"),
-        "fact_rows",
-        *[F.col("estimates")[index].alias(name) for index, name in enumerate(PERCENTILES)],
+    return ranked.groupBy(*group, total).agg(
+        *[
+            F.min(F.when(F.col("so_far") * 100 >= total * percent, F.col("position"))).alias(
+                f"p{percent}"
+            )
+            for percent in PERCENTILES
+        ]
     )
 
 

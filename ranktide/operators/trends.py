@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import on_days
-from ranktide.functions.decimals import rounded_ratio, wide
+from ranktide.functions.decimals import hundredths, rounded_ratio, wide
 from ranktide.functions.positions import MIN_CHANGE, TOP_TEN, position_band
 from ranktide.operators.diff import changes_between_runs
 from ranktide.operators.history import resolve_duplicates, run_steps, through_runs
@@ -25,27 +25,21 @@ def trend_slopes(rankings: DataFrame) -> DataFrame:
     ``mean_move`` the mean distance between successive positions. Both are null with one check.
     The sums are whole numbers until the last division, so a flat series has a slope of exactly 0.
     """
-    window = through_runs()
-    day, hundredths, checks = F.col("day"), F.col("hundredths"), F.count("*")
+    day, level, checks = F.col("day"), F.col("level"), F.count("*")
     points = (
         resolve_duplicates(rankings)
-        .withColumn("hundredths", (F.col("position") * 100).cast("long"))
-        .withColumns(
-            {
-                "day": F.unix_date("run_date").cast("long"),
-                "move": F.abs(hundredths - F.lag(hundredths).over(window)),
-            }
-        )
+        .withColumns({"day": F.unix_date("run_date").cast("long"), "level": hundredths("position")})
+        .withColumn("move", F.abs(level - F.lag(level).over(through_runs())))
     )
 
     def spread(first: Column, second: Column) -> Column:
         products = wide(F.sum(first * second)) * checks - wide(F.sum(first)) * F.sum(second)
         return products.cast("double")
 
-    slope = F.try_divide(spread(day, hundredths), spread(day, day))
+    slope = F.try_divide(spread(day, level), spread(day, day))
     return points.groupBy(SERIES).agg(
         checks.alias("checks"),
-        (F.sum(hundredths) / (checks * 100)).alias("mean_position"),
+        (F.sum(level) / (checks * 100)).alias("mean_position"),
         (slope * 7 / 100).alias("weekly_slope"),
         F.try_divide(F.sum("move"), (checks - 1) * 100).alias("mean_move"),
     )

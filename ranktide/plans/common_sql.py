@@ -73,7 +73,7 @@ outcomes AS (
 
 
 def _first_metric(name: str, kind: str) -> str:
-    return f"CASE WHEN status = 'ok' THEN coalesce((doc ->> '$.rows[0].{name}')::{kind}, 0) END"
+    return f"CASE WHEN status = 'ok' THEN coalesce((digits ->> '$.rows[0].{name}')::{kind}, 0) END"
 
 
 _NUMERIC_METRICS = " AND ".join(
@@ -81,9 +81,11 @@ _NUMERIC_METRICS = " AND ".join(
     for name in ("clicks", "impressions", "ctr", "position")
 )
 
-CALLS = f"""
+# DuckDB reads JSON numbers as doubles. In "digits" they are quoted, and so stay as written.
+CALLS = rf"""
 documents AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc
+    SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc,
+           regexp_replace(doc, '("(?:position|ctr)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g') AS digits
     FROM (SELECT DISTINCT * FROM lookup_responses)
 ),
 classed AS (
@@ -99,7 +101,7 @@ classed AS (
     FROM documents
 ),
 calls AS (
-    SELECT * EXCLUDE (body, doc),
+    SELECT * EXCLUDE (body, doc, digits),
            {_first_metric("position", "DOUBLE")} AS position,
            trunc({_first_metric("clicks", "DECIMAL(38, 18)")})::BIGINT AS clicks,
            trunc({_first_metric("impressions", "DECIMAL(38, 18)")})::BIGINT AS impressions,

@@ -64,8 +64,8 @@ def approx_period_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_position_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of daily positions, per site and overall."""
-    return sketches.position_quantiles(read_table(spark, data_dir, "search_facts"))
+    """The spread of daily positions, per site and overall."""
+    return with_doubles(sketches.position_quantiles(read_table(spark, data_dir, "search_facts")))
 
 
 def approx_heavy_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,11 @@ FLAG = BooleanType()
 DAY = DateType()
 TIME = TimestampNTZType()
 POSITION = DecimalType(9, 2)
-POSITION_SUM = DecimalType(38, 2)
 TWO_DECIMALS = DecimalType(18, 2)
 # Wide, because faulty inputs have more clicks than impressions.
 RATE = DecimalType(18, 6)
+# The digits of a rate that a snapshot keeps: two decimals of a percent.
+SNAPSHOT_RATE = DecimalType(18, 4)
 
 
 def declare(*bases: StructType, **columns: DataType) -> StructType:

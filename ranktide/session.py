@@ -17,15 +17,35 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, short queries spend most of their time in the JVM's warm-up and in compiling.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12 "
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
+}
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` win over the recommended ones.
 
     Results do not depend on any of these settings, so any other session works too.
     """
     builder = SparkSession.builder.appName("ranktide")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, with one shuffle partition per core."""
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})

@@ -43,15 +43,16 @@ class DatedTable:
     day_column: str = "run_date"
 
     def days(self) -> list[date]:
-        """The stored days, in order."""
-        return stored_days(self.spark, self.path, self.day_column)
+        """The days that have rows, in order."""
+        # Only a day that was emptied is the target of a write of its own, and so has a marker.
+        return sorted(self._with_folder().difference(self._days_holding("_SUCCESS")))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of ``days``, in which case other days' files are not even listed."""
         if days is None:
             paths = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            paths = [self._folder(day) for day in sorted(set(days).intersection(self.days()))]
+            paths = [self._folder(day) for day in sorted(self._with_folder().intersection(days))]
         reader = self.spark.read.schema(self.schema)
         if paths:
             reader = reader.option("basePath", self.path)
@@ -67,7 +68,7 @@ class DatedTable:
 
     def replace_days(self, days: Iterable[date], rows: DataFrame) -> None:
         """Like ``replace``, but those of ``days`` that have no rows become empty."""
-        occupied = set(days).intersection(self.days())
+        occupied = self._with_folder().intersection(days)
         if occupied:
             rows = checkpointed(rows)
             occupied.difference_update(distinct_days(rows, self.day_column))
@@ -86,14 +87,20 @@ class DatedTable:
 
     def delivery_days(self, delivery: str) -> list[date]:
         """The days that a delivery has rows for, in order."""
-        folders = files.matching(self.spark, f"{self.path}/{self.day_column}=*/delivery={delivery}")
-        return sorted(date.fromisoformat(path.split("/")[-2].partition("=")[2]) for path in folders)
+        return self._days_holding(f"delivery={delivery}")
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows of one delivery."""
         rows = read_or_empty(self.spark, self.path, declare(self.schema, delivery=TEXT))
         return rows.where(F.col("delivery") == delivery).select(self.schema.names)
 
+    def _with_folder(self) -> set[date]:
+        return set(stored_days(self.spark, self.path, self.day_column))
+
+    def _days_holding(self, name: str) -> list[date]:
+        found = files.matching(self.spark, f"{self.path}/{self.day_column}=*/{name}")
+        return sorted(date.fromisoformat(path.split("/")[-2].partition("=")[2]) for path in found)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return partitioned_writer(rows.select(self.schema.names).to(self.schema), self.day_column)
 

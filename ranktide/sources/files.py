@@ -1,5 +1,7 @@
 """Questions about paths, answered by whichever file system Spark would use for them."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from ranktide.errors import MissingInputError, OutputConflictError
@@ -36,6 +38,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def literal(path: str) -> str:
+    """``path`` as a glob pattern that matches only itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise if nothing is there."""
     if not exists(spark, path):

@@ -8,6 +8,7 @@ Two layouts are understood, and a day's snapshot is all files of that date in ei
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,16 +52,23 @@ def read_written_snapshots(
     return rows.select("run_date", *SNAPSHOT.names).fillna("")
 
 
+def snapshot_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at ``path``, or all files below that folder with ``.csv`` in their name."""
+    if files.is_file(spark, files.require(spark, path, "snapshot")):
+        return [path]
+    found = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv*").inputFiles()
+    return sorted(map(unquote, found))
+
+
 def read_snapshot_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_path, line_no, line`` for the named files and all files below the named folders.
+    """``file_path, line_no, line`` for all ``snapshot_files`` of the given paths.
 
     Lines are read as plain text, so broken quoting cannot spill into the next line. A large file
     is still read in parallel: a first pass counts the lines of each block of it, which tells the
     second pass at which number each block starts.
     """
-    for path in paths:
-        files.require(spark, path, "snapshot")
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+    found = {files.literal(file) for path in paths for file in snapshot_files(spark, path)}
+    lines = spark.read.text(sorted(found), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

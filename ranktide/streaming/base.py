@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,9 @@ from ranktide.sources.dated import DatedTable
 class LiveTable(ABC):
     """A table in ``folder`` that follows a stream. Progress is kept in the same folder."""
 
+    # The input table whose rows the stream carries.
+    follows: ClassVar[str]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators.periods import period_sums, summed_measures, with_figures
+from ranktide.operators.periods import summed_measures, tracked_period_sums, with_figures
 from ranktide.operators.runs import distinct_days
-from ranktide.operators.watchlist import only_tracked
-from ranktide.schemas import COUNT, DAY, POSITION, POSITION_SUM, RATE, SERIES, SERIES_COLUMNS, declare
+from ranktide.schemas import COUNT, DAY, POSITION, RATE, SERIES, SERIES_COLUMNS, declare
 from ranktide.streaming.base import LiveTable, log_batch
 
 _PERIOD = declare(declare(run_date=DAY), SERIES_COLUMNS)
-SUMS = declare(_PERIOD, clicks=COUNT, impressions=COUNT, position_sum=POSITION_SUM)
+SUMS = declare(_PERIOD, clicks=COUNT, impressions=COUNT, position_sum=COUNT)
 FIGURES = declare(_PERIOD, position=POSITION, clicks=COUNT, impressions=COUNT, ctr=RATE)
 
 
@@ -20,6 +19,8 @@ class PeriodFigures(LiveTable):
     read once, and one that is weeks late costs no more than one that is on time.
     """
 
+    follows = "search_facts"
+
     def __init__(self, spark: SparkSession, folder: str, config: DataFrame, runs: DataFrame) -> None:
         super().__init__(spark, folder)
         self.config = config
@@ -28,7 +29,7 @@ class PeriodFigures(LiveTable):
         self.figures = self._table("figures", FIGURES, "run_date")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        additions = only_tracked(period_sums(batch, self.run_dates), self.config)
+        additions = tracked_period_sums(batch, self.run_dates, self.config)
         touched = self.sums.read(log_batch(self.sums, additions, batch_id))
         totals = touched.groupBy("run_date", *SERIES).agg(*summed_measures())
         self.figures.replace(with_figures(totals))

@@ -27,6 +27,8 @@ class _CallTable(LiveTable):
     recognised there however late they come.
     """
 
+    follows = "lookup_responses"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.calls = self._table("calls", CALLS)

@@ -24,6 +24,8 @@ class CurrentPositions(LiveTable):
     that must stay the same for a folder, and only buckets that a batch touches are rewritten.
     """
 
+    follows = "rankings"
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
         super().__init__(spark, folder)
         self.bucket = F.pmod(F.hash("domain"), F.lit(buckets))
@@ -60,6 +62,8 @@ class MoveAlerts(LiveTable):
     one revises exactly the alerts that follow it.
     """
 
+    follows = "rankings"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.checks = self._table("checks", declare(CHECKS, date=DAY))
@@ -71,8 +75,9 @@ class MoveAlerts(LiveTable):
         touched = log_batch(self.checks, arrived, batch_id)
         if not touched:
             return
-        settled = [day for day in self.checks.days() if day < touched[0]]
-        replayed = [day for day in self.checks.days() if day >= touched[0]]
+        days = self.checks.days()
+        settled = [day for day in days if day < touched[0]]
+        replayed = days[len(settled) :]
 
         # The baseline in force acts as its series' first check; it is not written again.
         in_force = self.baselines.read(settled).groupBy(SERIES).agg(

@@ -17,6 +17,8 @@ class LiveHistory(LiveTable):
     any file or batch, and makes a replay add exactly what the first attempt did not.
     """
 
+    follows = "snapshot_lines"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = self._table("history", RANKINGS, "run_date")
