@@ -62,8 +62,9 @@ def build_parser() -> ArgumentParser:
         )
         own.set_defaults(command=command)
         for name in f"{needs} {may_have}".split():
-            required = name in needs.split()
-            own.add_argument(f"--{name}", required=required, metavar="PATH", help=PATH_OPTIONS[name])
+            own.add_argument(
+                f"--{name}", required=name in needs.split(), metavar="PATH", help=PATH_OPTIONS[name]
+            )
         return own
 
     add(commands.watchlist, "config", "out")

@@ -14,7 +14,7 @@ from ranktide.operators import checks
 from ranktide.operators.diff import DiffOptions, changes_between_runs
 from ranktide.operators.records import day_counts
 from ranktide.operators.responses import lookup_outcomes
-from ranktide.operators.runs import distinct_days
+from ranktide.operators.runs import counted_runs, distinct_days
 from ranktide.parallel import side_by_side
 from ranktide.schemas import CHECK_RUNS, SNAPSHOT_RATE
 from ranktide.sources import files
@@ -78,8 +78,9 @@ def append_responses(responses: DataFrame, folder: str) -> DataFrame:
     for name, rows in (("rows_before", before), ("rows_added", added)):
         counts = rows.groupBy("run_date").agg(F.count("*").alias(name))
         account = account.join(counts, "run_date", "left")
-    return account.fillna(0).withColumnRenamed("row_count", "rows_after").select(
-        "run_date", "rows_before", "rows_added", "rows_after", "series_count", "repeated_series"
+    rows_after = F.col("row_count").alias("rows_after")
+    return account.fillna(0).select(
+        "run_date", "rows_before", "rows_added", rows_after, "series_count", "repeated_series"
     )
 
 
@@ -145,7 +146,7 @@ def collect_and_compare(
 
     The run's own earlier rows are replaced, so it can be repeated; other runs of its day stay.
     """
-    run_dates = distinct_days(run)
+    run, run_dates = counted_runs(run)
     collected = checks.with_data(checks.check_keywords(config, facts, run, errors))
     other_runs = history.read(run_dates).join(run, "checked_at", "left_anti")
     history.replace_days(run_dates, other_runs.unionByName(collected, allowMissingColumns=True))

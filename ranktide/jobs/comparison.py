@@ -3,6 +3,7 @@
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,8 @@ def last_two_snapshots(spark: SparkSession, folder: str) -> list[DataFrame]:
             by_day[day].append(file)
     if len(by_day) < 2:
         raise MissingInputError(f"fewer than two snapshots found in {folder}")
-    return [snapshot_records(read_snapshot_lines(spark, *by_day[day])) for day in sorted(by_day)[-2:]]
+    newest = [by_day[day] for day in sorted(by_day)[-2:]]
+    return [snapshot_records(read_snapshot_lines(spark, *paths)) for paths in newest]
 
 
 def snapshot_on(lines: DataFrame, run_date: date, required: bool = True) -> DataFrame:
@@ -49,16 +51,17 @@ class SnapshotDiff:
 
     def listing(self) -> DataFrame:
         """The changes, section by section."""
-        return diff.list_changes(self._changes(), self.options)
+        return diff.list_changes(self._changes, self.options)
 
     def counts(self) -> DataFrame:
         """One row: the size of each section and the mean improvement and decline."""
-        return diff.summarise_changes(self._changes())
+        return diff.summarise_changes(self._changes)
 
     def summary(self) -> DataFrame:
         """``counts`` after the days on which the two snapshots were taken."""
         old_date, new_date = (side.agg(snapshot_date()).scalar() for side in (self.old, self.new))
         return self.counts().select(old_date.alias("old_date"), new_date.alias("new_date"), "*")
 
+    @cached_property
     def _changes(self) -> DataFrame:
         return diff.find_changes(self.old, self.new, self.options)

@@ -1,12 +1,11 @@
 """Loading, merging and exporting the stored tables. Each job here can safely be run again."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.errors import OutputConflictError
 from ranktide.functions.dates import on_days
+from ranktide.functions.decimals import wide
 from ranktide.operators import records
 from ranktide.operators.history import MERGED_RANKINGS, merge_rankings
 from ranktide.operators.quality import ACCEPTED, accepted_facts, fact_verdict, verdict_totals
@@ -78,23 +77,26 @@ def upsert_snapshots(lines: DataFrame, path: str) -> DataFrame:
 
 
 def export_history(rankings: DataFrame, path: str = DEFAULT_EXPORT_PATH) -> None:
-    """Write the whole history as a folder of CSV files, newest check first, over an earlier export."""
+    """Write the history as a folder of CSV files, newest check first, over an earlier export."""
     write_csv(export_rows(rankings), path)
 
 
 def ingest_facts(facts: DataFrame, folder: str, delivery: str | None = None) -> DataFrame:
     """Store sound facts by date in ``<folder>/facts`` and the rest in ``<folder>/quarantine``.
 
-    Identical facts add up, so repeats cannot be told by content. Each input is instead stored under
-    a ``delivery`` name, by default a digest of its file names. Loading it again replaces it, while
-    late facts from other files add to their dates. Returns totals of what was written.
+    Identical facts add up, so a repeat cannot be told row by row. The input as a whole is stored
+    under a ``delivery`` name, by default a digest of its rows. Loading it again replaces it, while
+    late facts in another delivery add to their dates. Returns totals of what was written.
     """
     facts = require_schema(facts, SEARCH_FACTS)
-    delivery = delivery or _name_of_input(facts)
+    delivery = delivery or _digest(facts)
     table = DatedTable(facts.sparkSession, f"{folder}/facts", SEARCH_FACTS, "date")
-    table.deliver(accepted_facts(facts), delivery)
     faulty = facts.withColumn("verdict", fact_verdict()).where(F.col("verdict") != ACCEPTED)
-    quarantined = write_table(faulty.hint("rebalance"), f"{folder}/quarantine/delivery={delivery}")
+    _, quarantined = side_by_side(
+        facts.sparkSession,
+        lambda: table.deliver(accepted_facts(facts), delivery),
+        lambda: write_table(faulty.hint("rebalance"), f"{folder}/quarantine/delivery={delivery}"),
+    )
     accepted = table.read_delivery(delivery).withColumn("verdict", F.lit(ACCEPTED))
     return verdict_totals(accepted.unionByName(quarantined))
 
@@ -127,8 +129,7 @@ def _upsert_by_date(rows: DataFrame, path: str) -> DataFrame:
     return table.read().drop("month")
 
 
-def _name_of_input(rows: DataFrame) -> str:
-    paths = sorted(rows.inputFiles())
-    if not paths:
-        raise ValueError("facts that do not come from files need a delivery name")
-    return "files-" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+def _digest(rows: DataFrame) -> str:
+    """A name that depends on the rows and their number, but not on their order."""
+    count, checksum = rows.agg(F.count("*"), F.sum(wide(F.xxhash64(*rows.columns)))).first()
+    return f"rows-{count}-{int(checksum or 0) % 2**64:016x}"

@@ -23,7 +23,7 @@ DROPOUT_PENALTY = 1e-4
 
 
 def forecast_positions(rankings: DataFrame, backtest: bool = True) -> DataFrame:
-    """Each series' ``last_position``, the ``predicted`` next one and, in a backtest, the ``actual``.
+    """Each series' ``last_position``, the ``predicted`` next one and, if known, the ``actual``.
 
     The model learns how far a log position falls back toward the series' earlier ones and its
     means. Positions that rest on few impressions are noisier, so it may pull those back harder.
@@ -61,7 +61,7 @@ def forecast_positions(rankings: DataFrame, backtest: bool = True) -> DataFrame:
 
 
 def dropout_risk(rankings: DataFrame, backtest: bool = True) -> DataFrame:
-    """Each series' ``risk`` of having no row in the next run and, in a backtest, if it was ``gone``.
+    """Each series' ``risk`` of having no row in the next run and, if known, whether it is ``gone``.
 
     The model looks at how often the series is seen, now and on average, and at how reliably it has
     shown up before. Features are coarse, so the training set shrinks to a small tally.

@@ -62,8 +62,8 @@ def fit_logistic(tally: DataFrame, features: Sequence[str], penalty: float = 0.0
     steps, which unlike gradient steps stay accurate when successes are very rare.
     """
     varies = [(F.min(name) < F.max(name)).alias(name) for name in features]
-    totals = tally.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("hits", "trials")], *varies)
-    summary = totals.first()
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("hits", "trials")]
+    summary = tally.agg(*totals, *varies).first()
     informative = [name for name in features if summary[name]]
     if summary.hits in (0, summary.trials):
         # No finite fit exists, so answer with the overall rate, nudged away from certainty.

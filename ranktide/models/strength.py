@@ -32,12 +32,13 @@ def store_strength(rankings: DataFrame, tolerance: float = 0.005) -> DataFrame:
     stores, shared = _linear_system(rankings)
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     scaled = residual / F.col("diagonal")
+    # Each diagonal exceeds the rest of its row by "margin", so this bounds every store's error.
+    error_bound = F.max(F.abs(residual) / F.col("margin"))
     stores = stores.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     previous_size = float("inf")
 
     for _ in range(MAX_ITERATIONS):
-        # The system is diagonally dominant, so the largest residual per margin bounds every error.
-        error, size = stores.agg(F.max(F.abs(residual) / F.col("margin")), F.sum(residual * scaled)).first()
+        error, size = stores.agg(error_bound, F.sum(residual * scaled)).first()
         if error is None or error <= tolerance:
             return stores.select("domain", "keywords", F.exp(effect).alias("position_factor"))
         turned = stores.withColumn("direction", scaled + direction * (size / previous_size))

@@ -14,12 +14,12 @@ from ranktide.operators.periods import summed_measures, usable_facts, with_figur
 from ranktide.operators.skew import attach
 from ranktide.workspace import staged
 
-# A word at least this long also counts as itself less its last letter, if that is a word too.
+# Words at least this long are read as one if they differ only in a last letter.
 MIN_INFLECTED_LENGTH = 5
 
 
 def query_topics(facts: DataFrame) -> DataFrame:
-    """``keyword, topic`` for every query with usable facts. One without words has the topic ``''``."""
+    """``keyword, topic`` for every query with usable facts; the topic is ``''`` without words."""
     return _topics(_site_queries(facts))
 
 
@@ -49,20 +49,24 @@ def _site_queries(facts: DataFrame) -> DataFrame:
 
 
 def _topics(site_queries: DataFrame) -> DataFrame:
+    words = site_queries.select("keyword", F.explode_outer("words").alias("word"))
+    read = attach(words, _subjects(site_queries), ["word"], "left")
+    topic = F.coalesce(F.max("subject")["word"], F.lit(""))
+    return read.groupBy("keyword").agg(topic.alias("topic"))
+
+
+def _subjects(site_queries: DataFrame) -> DataFrame:
+    """Each ``word`` with the ``subject`` it stands for: ``focus, word`` of its best spelling."""
     word, sites = F.col("word"), F.col("sites")
-    usage = (
+    all_sites = site_queries.agg(F.count_distinct("domain")).scalar()
+    stem = F.when(F.length(word) >= MIN_INFLECTED_LENGTH, F.left(word, F.length(word) - 1))
+    spellings = staged(
         site_queries.select("domain", F.explode("words").alias("word"))
         .groupBy(word)
         .agg(F.count("*").alias("uses"), F.count_distinct("domain").alias("sites"))
+        .withColumn("focus", F.col("uses") / sites * F.log1p(all_sites / sites))
+        .select(word, "focus", F.explode(F.array_compact(F.array(word, stem))).alias("stem"))
     )
-    all_sites = site_queries.agg(F.count_distinct("domain")).scalar()
-    focus = F.col("uses") / sites * F.log1p(all_sites / sites)
-
-    stem = F.when(F.length(word) >= MIN_INFLECTED_LENGTH, F.left(word, F.length(word) - 1))
-    readings = (
-        site_queries.select("keyword", F.explode_outer("words").alias("word"))
-        .select("keyword", F.explode_outer(F.array_compact(F.array(word, stem))).alias("word"))
-    )
-    scored = attach(readings, usage.select(word, focus.alias("focus")), ["word"], "left")
-    best = F.max(F.struct("focus", word))["word"]
-    return scored.groupBy("keyword").agg(F.coalesce(best, F.lit("")).alias("topic"))
+    best = spellings.groupBy("stem").agg(F.max(F.struct("focus", word)).alias("subject"))
+    by_word = attach(spellings, best, ["stem"]).groupBy(word)
+    return staged(by_word.agg(F.max("subject").alias("subject")))

@@ -70,7 +70,7 @@ def _grouped_by_trend(shapes: DataFrame, runs: int, clusters: int) -> DataFrame:
 
 
 def _centres(members: DataFrame, clusters: int, runs: int) -> np.ndarray:
-    """Each cluster's mean shape, from one sum per cluster and run date; NaN if it has no members."""
+    """Each cluster's mean shape, from one sum per cluster and run date; NaN if it is empty."""
     sums = (
         members.select("cluster", F.posexplode(F.arrays_zip("runs", "values")).alias("index", "at"))
         .groupBy("cluster", "at.runs")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.dates import period_end, period_start
 from ranktide.operators.periods import period_metrics, tracked_period_sums, with_figures
 from ranktide.operators.responses import METRICS, lookup_outcomes
-from ranktide.operators.runs import distinct_days, newest_run, per_run
+from ranktide.operators.runs import counted_runs, newest_run, per_run
 from ranktide.operators.skew import attach
 from ranktide.operators.watchlist import entries, tracked_series
 from ranktide.schemas import COUNT, INDEX, RANKINGS, SERIES, SERIES_SORT_KEY, TEXT, declare
@@ -32,7 +32,7 @@ def check_keywords(
 
     ``errors`` lists failed lookups; of several messages for one lookup the smallest is kept.
     """
-    run_dates = distinct_days(runs)
+    runs, run_dates = counted_runs(runs)
     lookups = per_run(entries(config), runs, run_dates)
     figures = with_figures(tracked_period_sums(facts, run_dates, config))
     found = attach(lookups, figures, [*SERIES_SORT_KEY, "run_date"], "left")
@@ -85,6 +85,7 @@ def finish_run(
     ``stored``). Series not reached, or reached only by failed lookups, are computed from the facts
     (``fresh``).
     """
+    run, run_dates = counted_runs(run)
     result = ["status", "position", "clicks", "impressions"]
     answers = lookup_outcomes(responses.join(run, "run_id", "left_semi"))
     newest_answer = F.max_by(F.struct(*result), F.struct("checked_at", "lookup_id"))
@@ -97,7 +98,7 @@ def finish_run(
     known = (
         tracked_series(config)
         .join(stored, SERIES, "left")
-        .join(period_metrics(facts, distinct_days(run)), SERIES, "left")
+        .join(period_metrics(facts, run_dates), SERIES, "left")
         .withColumn("status", outcome_status(F.lit(None), F.col("position")))
     )
     return known.select(
@@ -115,6 +116,7 @@ def lookup_failures(errors: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``ongoing`` tells whether the newest run still had that failure.
     """
+    runs, _ = counted_runs(runs)
     code = F.nullif(F.regexp_extract("error", r"\Astatus ([0-9]{3}):", 1), F.lit(""))
     failures = errors.select("run_id", *SERIES, F.coalesce(code, F.lit("other")).alias("code"))
     by_run = failures.distinct().groupBy("domain", "code", "run_id").count()

@@ -12,7 +12,7 @@ from ranktide.workspace import checkpointed
 
 
 def shared_keyword_leaders(rankings: DataFrame) -> DataFrame:
-    """For each term that several stores rank for in the latest check: who leads, and by how much."""
+    """Who leads, and by how much, for each term that several stores have in the latest check."""
     positions = term_positions(latest_check(rankings))
 
     def in_place(place: int, name: str) -> Column:
@@ -43,7 +43,7 @@ def overlap_pairs(rankings: DataFrame) -> DataFrame:
     sizes = positions.groupBy("domain").agg(F.count("*").alias("terms"))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: name + suffix for name in ("domain", "position", "terms")})
+        return rows.toDF(*[name if name in TERM else name + suffix for name in rows.columns])
 
     a, b = F.col("position_a"), F.col("position_b")
     pairs = (

@@ -1,8 +1,8 @@
 """What changed between two snapshots or runs, series by series.
 
-Two steps: *pairing* gives one row per series, or per unpaired record, with ``old_pos``, ``new_pos``,
-``change`` and ``status``; *listing* filters those rows and puts them in order. Volume, clicks and
-impressions are the new side's, or the old side's for a series that is gone.
+There are two steps. *Pairing* gives one row per series, or per unpaired record, with ``old_pos``,
+``new_pos``, ``change`` and ``status``. *Listing* filters those rows and puts them in order. Volume,
+clicks and impressions are the new side's, or the old side's for a series that is gone.
 """
 
 from dataclasses import dataclass, replace
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ranktide.functions.dates import on_days
 from ranktide.functions.decimals import rounded_ratio, wide
 from ranktide.functions.positions import MIN_CHANGE, change_status, position_delta
-from ranktide.operators.history import resolve_duplicates, run_steps, select_series
+from ranktide.operators.history import run_steps, select_series, winning_row
 from ranktide.operators.ranking import with_place
 from ranktide.operators.records import LINE
-from ranktide.operators.runs import distinct_days
+from ranktide.operators.runs import counted_runs, distinct_days
 from ranktide.operators.skew import sort_rows
 from ranktide.operators.watchlist import tracked_series
 from ranktide.schemas import SERIES, SERIES_SORT_KEY, TWO_DECIMALS
@@ -52,33 +52,30 @@ class DiffOptions:
     duplicates: str = "file_order"
 
     def __post_init__(self) -> None:
-        if self.sort_by not in SORT_FIELDS:
-            raise ValueError(f"sort_by must be one of {SORT_FIELDS}, not {self.sort_by!r}")
-        if self.duplicates not in DUPLICATE_RULES:
-            raise ValueError(f"duplicates must be one of {DUPLICATE_RULES}, not {self.duplicates!r}")
+        for name, allowed in (("sort_by", SORT_FIELDS), ("duplicates", DUPLICATE_RULES)):
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
 
 
 def pair_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pair each series' last old record with its first new one, by file path and line number."""
-
-    def in_file_order(records: DataFrame, pick) -> DataFrame:
-        record = pick(F.struct(*LINE, *_FIGURES)).alias("record")
-        return records.groupBy(SERIES_SORT_KEY).agg(record).select(*SERIES, "record.*")
-
-    first_new = in_file_order(new, F.min)
+    record = F.struct(*LINE, *_FIGURES)
+    new = checkpointed(new.select(*SERIES, *LINE, *_FIGURES))
+    last_old = old.groupBy(SERIES_SORT_KEY).agg(F.max(record).alias("old"))
+    first_new = new.groupBy(SERIES_SORT_KEY).agg(F.min(record).alias("new"))
     # Matching on the line keeps this join even, however often one series was written.
-    later_new = new.join(first_new, LINE, "left_anti")
-    paired = _paired(in_file_order(old, F.max), first_new)
-    return paired.unionByName(_paired(old.limit(0), later_new))
+    later_new = new.join(first_new.select("new.*"), LINE, "left_anti")
+    unpaired = later_new.select(*SERIES, record.alias("new"))
+    paired = last_old.join(first_new, SERIES_SORT_KEY, "full")
+    return _classified(paired.unionByName(unpaired, allowMissingColumns=True))
 
 
 def pair_runs(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pair each series' newest old check with its newest new one. A missing volume is 0."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return resolve_duplicates(rows.fillna(0, ["volume"]), "impressions", "clicks", "volume", per=[])
-
-    return _paired(newest(old), newest(new))
+    newest = winning_row("impressions", "clicks", F.zeroifnull("volume").alias("volume"))
+    before = old.groupBy(SERIES_SORT_KEY).agg(newest.alias("old"))
+    after = new.groupBy(SERIES_SORT_KEY).agg(newest.alias("new"))
+    return _classified(before.join(after, SERIES_SORT_KEY, "full"))
 
 
 def find_changes(old: DataFrame, new: DataFrame, options: DiffOptions = DiffOptions()) -> DataFrame:
@@ -116,12 +113,13 @@ def significant_changes(pairs: DataFrame, options: DiffOptions = DiffOptions())
 
 
 def list_changes(changes: DataFrame, options: DiffOptions = DiffOptions()) -> DataFrame:
-    """``changes`` section by section, each row with its ``place`` in its section."""
+    """``changes`` section by section, each row with its ``place`` there. Ties share a place."""
     by_volume = -wide("volume")
     matched_order = {"change": -F.col("change"), "volume": by_volume, "position": F.col("new_pos")}
     score = F.when(F.col("change").isNull(), by_volume).otherwise(matched_order[options.sort_by])
     placed = with_place(checkpointed(changes), [score], within=["status"])
-    return sort_rows(placed, F.array_position(F.lit(list(SECTIONS)), F.col("status")), "place", *SERIES)
+    section = F.array_position(F.lit(list(SECTIONS)), F.col("status"))
+    return sort_rows(placed, section, "place", *SERIES)
 
 
 def new_keywords(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -158,6 +156,7 @@ def gone_reasons(
     The history holds only lookups with data, so three causes look alike in a diff: the
     ``lookup_failed``, the series is now ``untracked``, or it really had ``no_data``.
     """
+    runs, _ = counted_runs(runs)
     failed = errors.join(runs, "run_id").select(*SERIES, "run_date", F.lit(True).alias("failed"))
     tracked = tracked_series(config).select(*SERIES, F.lit(True).alias("tracked"))
     reason = (
@@ -174,24 +173,18 @@ def gone_reasons(
     )
 
 
-def _paired(old: DataFrame, new: DataFrame) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*SERIES, F.struct(*_FIGURES).alias(name))
-
+def _classified(sides: DataFrame) -> DataFrame:
+    """Pairs from rows that have their figures in the structs ``old`` and ``new``."""
     old_pos, new_pos, shown = F.col("old.position"), F.col("new.position"), F.coalesce("new", "old")
-    return (
-        side(old, "old")
-        .join(side(new, "new"), SERIES_SORT_KEY, "full")
-        .select(
-            *SERIES,
-            change_status(old_pos, new_pos).alias("status"),
-            shown["volume"].alias("volume"),
-            old_pos.alias("old_pos"),
-            new_pos.alias("new_pos"),
-            position_delta(old_pos, new_pos).alias("change"),
-            shown["clicks"].alias("clicks"),
-            shown["impressions"].alias("impressions"),
-        )
+    return sides.select(
+        *SERIES,
+        change_status(old_pos, new_pos).alias("status"),
+        shown["volume"].alias("volume"),
+        old_pos.alias("old_pos"),
+        new_pos.alias("new_pos"),
+        position_delta(old_pos, new_pos).alias("change"),
+        shown["clicks"].alias("clicks"),
+        shown["impressions"].alias("impressions"),
     )
 
 

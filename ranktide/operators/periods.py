@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.dates import PERIOD_DAYS, PERIOD_LAGS, days_in_periods, on_days
 from ranktide.functions.decimals import hundredths, rounded_ratio
-from ranktide.operators.runs import distinct_days
+from ranktide.operators.runs import counted_runs
 from ranktide.operators.watchlist import only_tracked
 from ranktide.schemas import POSITION, RATE, SERIES, SERIES_SORT_KEY
 
@@ -74,7 +74,9 @@ def period_metrics(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     )
 
 
-def tracked_period_sums(facts: DataFrame, run_dates: Sequence[date], config: DataFrame) -> DataFrame:
+def tracked_period_sums(
+    facts: DataFrame, run_dates: Sequence[date], config: DataFrame
+) -> DataFrame:
     """``period_sums`` of the tracked series.
 
     The filter stands after the sums, where no series is hot any more. Spark moves it down to the
@@ -88,9 +90,10 @@ def late_fact_restatement(facts: DataFrame, runs: DataFrame, config: DataFrame)
 
     One row per run and series for which facts of the period were loaded after the run started.
     """
+    runs, run_dates = counted_runs(runs)
     on_time = F.col("loaded_at") <= F.col("checked_at")
     sums = (
-        in_periods(usable_facts(facts), distinct_days(runs))
+        in_periods(usable_facts(facts), run_dates)
         .join(runs, "run_date")
         .groupBy("run_id", *SERIES)
         .agg(
@@ -100,7 +103,8 @@ def late_fact_restatement(facts: DataFrame, runs: DataFrame, config: DataFrame)
             *summed_measures(),
         )
     )
-    return only_tracked(sums, config).where(F.col("late_rows") > 0).select(
+    restated = only_tracked(sums, config).where(F.col("late_rows") > 0)
+    return restated.select(
         "run_id",
         *SERIES,
         "late_rows",

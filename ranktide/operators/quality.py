@@ -88,7 +88,8 @@ def reconcile_history(rankings: DataFrame, facts: DataFrame) -> DataFrame:
         *SERIES, "period_start", "period_end", F.col("position").alias("stored_position")
     )
     difference = F.col("stored_position") - F.col("fact_position")
-    finding = F.when(difference.isNull(), "no_facts").when(F.abs(difference) >= MIN_CHANGE, "differs")
+    differs = F.abs(difference) >= MIN_CHANGE
+    finding = F.when(difference.isNull(), "no_facts").when(differs, "differs")
     daily = usable_facts(facts).groupBy(*SERIES, "date").agg(*summed_measures())
     daily = daily.join(staged(rankings.select(SERIES).distinct()), SERIES_SORT_KEY, "left_semi")
     recomputed = _with_period_sums(stored, daily).withColumn("fact_position", mean_position())

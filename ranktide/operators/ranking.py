@@ -110,9 +110,8 @@ def _across_slices(
     # Only a slice's first and last group can cross a border: at most two rows per slice.
     joined = attach(local, F.broadcast(borders), part, "left")
     ends_part = F.col("_count") == F.col("_size")
-    return joined.withColumns(
-        {
-            **{new: F.when(ends_part, F.col(f"_head_{new}")).otherwise(F.col(new)) for new in copied},
-            "_count": F.col("_count") + F.zeroifnull("_before"),
-        }
-    ).select([name for name in local.columns if name != "_slice"])
+    carried = {
+        new: F.when(ends_part, F.col(f"_head_{new}")).otherwise(F.col(new)) for new in copied
+    }
+    carried["_count"] = F.col("_count") + F.zeroifnull("_before")
+    return joined.withColumns(carried).select(local.columns).drop("_slice")

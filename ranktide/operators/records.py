@@ -161,13 +161,14 @@ def _judge(lines: DataFrame, fields: Column, any_name: bool) -> DataFrame:
     has_layout = F.array_size("fields").eqNullSafe(len(SNAPSHOT))
     figures = F.array_join(F.slice("fields", len(SERIES) + 1, len(SNAPSHOT)), ",")
     values = F.when(has_layout & figures.rlike(rf"\A{_FIGURES}\z"), F.expr(_VALUES))
+    unparsed = F.isnull("period_start") | F.isnull("period_end") | F.isnull("checked_at")
     content = F.expr(_CONTENT)
     verdict = (
         F.when(content == HEADER, "header")
         .when(F.isnull("run_date") & F.lit(not any_name), "bad_name")
         .when(content == "", "blank")
         .when(~has_layout, "bad_layout")
-        .when(F.isnull("period_start") | F.isnull("period_end") | F.isnull("checked_at"), "bad_value")
+        .when(unparsed, "bad_value")
         .otherwise("record")
     )
     return (

@@ -104,11 +104,12 @@ def store_overview(rankings: DataFrame) -> DataFrame:
             F.sum("ctr").alias("ctr_total"),
         )
     )
-    placed = with_place(checkpointed(totals), exact_mean_order(F.col("position_total"), keywords))
+    position_total = F.col("position_total")
+    placed = with_place(checkpointed(totals), exact_mean_order(position_total, keywords))
     return placed.select(
         store_label().alias("store"),
         keywords,
-        fixed(rounded_ratio(F.col("position_total"), keywords, DecimalType(18, 1))).alias("avg_pos"),
+        fixed(rounded_ratio(position_total, keywords, DecimalType(18, 1))).alias("avg_pos"),
         fixed(F.col("best_pos")).alias("best_pos"),
         fixed(F.col("worst_pos")).alias("worst_pos"),
         "total_impr",

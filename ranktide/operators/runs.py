@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.dates import day_array, time_literal
 
+# Up to this many runs, a few megabytes, are broadcast.
+FEW_RUNS = 100_000
+
 
 def distinct_days(rows: DataFrame, column: str = "run_date") -> list[date]:
     """The distinct values of a date column, in order."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def counted_runs(runs: DataFrame) -> tuple[DataFrame, list[date]]:
+    """``runs``, marked for broadcast if a count shows them to be few, and their distinct dates.
+
+    A shuffle on so few keys would leave most of a cluster idle.
+    """
+    per_day = dict(runs.groupBy("run_date").count().collect())
+    return F.broadcast(runs) if sum(per_day.values()) <= FEW_RUNS else runs, sorted(per_day)
+
+
 def newest_run(runs: DataFrame) -> DataFrame:
     """The run that started last, if there is any."""
     return runs.orderBy(F.desc("checked_at"), F.desc("run_id")).limit(1)

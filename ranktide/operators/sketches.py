@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -85,17 +86,15 @@ def position_quantiles(facts: DataFrame) -> DataFrame:
             "fact_rows": F.sum(count).over(in_group),
         }
     )
-    return ranked.groupBy(*group, total).agg(
-        *[
-            F.min(F.when(F.col("so_far") * 100 >= total * percent, F.col("position"))).alias(
-                f"p{percent}"
-            )
-            for percent in PERCENTILES
-        ]
-    )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("so_far") * 100 >= total * percent
+        return F.min(F.when(reached, F.col("position"))).alias(f"p{percent}")
+
+    return ranked.groupBy(*group, total).agg(*map(percentile, PERCENTILES))
 
 
-def heavy_queries(facts: DataFrame, share: float = 0.002, chunk_rows: int = 1_000_000) -> DataFrame:
+def heavy_queries(facts: DataFrame, share: float = 0.002, batches_per_chunk: int = 50) -> DataFrame:
     """The queries with at least ``share`` of a country's impressions, across all sites.
 
     Each task adds up its facts chunk by chunk and passes on, besides the country totals, only the
@@ -105,39 +104,36 @@ def heavy_queries(facts: DataFrame, share: float = 0.002, chunk_rows: int = 1_00
     and none below three quarters of it.
     """
     slack = share / 4
+    is_total, impressions = F.col("keyword").isNull(), F.col("impressions")
+    weights = checkpointed(
+        _chunk_summaries(_shown_queries(facts), slack, batches_per_chunk)
+        .groupBy("country", "keyword")
+        .agg(F.sum(impressions).alias("impressions"))
+    )
+    totals = weights.where(is_total).select("country", impressions.alias("country_impressions"))
+    candidates = attach(weights.where(~is_total), totals, ["country"])
+    return candidates.where(impressions >= F.col("country_impressions") * (share - slack))
+
+
+def _chunk_summaries(facts: DataFrame, slack: float, batches_per_chunk: int) -> DataFrame:
+    """Per chunk and country: the queries above ``slack`` of its total, and that without keyword."""
     schema = declare(country=TEXT, keyword=TEXT, impressions=COUNT)
 
+    def summed(rows: pa.Table, *keys: str) -> pa.Table:
+        sums = rows.group_by(list(keys), use_threads=False).aggregate([("impressions", "sum")])
+        return sums.rename_columns({"impressions_sum": "impressions"})
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summary(chunk: pa.Table) -> list[pa.RecordBatch]:
-            weights = chunk.group_by(["country", "keyword"], use_threads=False).aggregate(
-                [("impressions", "sum")]
-            ).rename_columns({"impressions_sum": "impressions"})
-            totals = weights.group_by("country", use_threads=False).aggregate(
-                [("impressions", "sum")]
-            ).rename_columns({"impressions_sum": "impressions"})
-            own_total = totals["impressions"].take(pc.index_in(weights["country"], totals["country"]))
-            heavy = weights.filter(weights["impressions"].to_numpy() > own_total.to_numpy() * slack)
-            both = pa.concat_tables([heavy, totals], promote_options="default")
-            return both.select(chunk.column_names).to_batches()
-
-        pending: list[pa.RecordBatch] = []
-        for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= chunk_rows:
-                yield from summary(pa.Table.from_batches(pending))
-                pending = []
-        if pending:
-            yield from summary(pa.Table.from_batches(pending))
-
-    # A row without a keyword carries its country's total.
-    summaries = _shown_queries(facts).select(schema.names).mapInArrow(summarise, schema)
-    weights = summaries.groupBy("country", "keyword").agg(F.sum("impressions").alias("impressions"))
-    is_total, impressions = F.col("keyword").isNull(), F.col("impressions")
-    weights = checkpointed(weights)
-    totals = weights.where(is_total).select("country", impressions.alias("country_impressions"))
-    return attach(weights.where(~is_total), totals, ["country"]).where(
-        impressions >= F.col("country_impressions") * (share - slack)
-    )
+        for chunk in map(pa.Table.from_batches, batched(batches, batches_per_chunk)):
+            weights = summed(chunk, "country", "keyword")
+            totals = summed(weights, "country")
+            own_totals = totals.take(pc.index_in(weights["country"], totals["country"]))
+            shares = weights["impressions"].to_numpy() / own_totals["impressions"].to_numpy()
+            kept = [weights.filter(shares > slack), totals]
+            summary = pa.concat_tables(kept, promote_options="default")
+            yield from summary.select(chunk.column_names).to_batches()
+
+    return facts.select(schema.names).mapInArrow(summarise, schema)
 
 
 def _shown_queries(facts: DataFrame) -> DataFrame:

@@ -92,12 +92,13 @@ def click_opportunities(rankings: DataFrame, config: DataFrame) -> DataFrame:
     """
     seen = latest_check(rankings).where(F.col("impressions") > 0)
     kept = resolve_duplicates(seen, "impressions", "clicks", per=[])
-    in_top_ten = F.col("position") <= TOP_TEN
-    targets = kept.where(in_top_ten).groupBy("domain").agg(
+    leading = kept.where(F.col("position") <= TOP_TEN)
+    targets = leading.groupBy("domain").agg(
         F.sum("clicks").alias("target_clicks"), F.sum("impressions").alias("target_impressions")
     )
     searched = tracked_series(config).where(F.col("volume") > 0)
-    candidates = attach(kept.where(~in_top_ten).join(searched, SERIES_SORT_KEY), targets, ["domain"])
+    trailing = kept.where(F.col("position") > TOP_TEN).join(searched, SERIES_SORT_KEY)
+    candidates = attach(trailing, targets, ["domain"])
 
     # The two rates over a common denominator, so that comparing and rounding them is exact.
     lack = wide("target_clicks") * wide("impressions") - wide("clicks") * wide("target_impressions")

@@ -15,7 +15,7 @@ from ranktide.operators.diff import changes_between_runs
 from ranktide.operators.history import resolve_duplicates, run_steps, through_runs
 from ranktide.operators.ranking import first_rows
 from ranktide.operators.runs import distinct_days, with_run_calendar
-from ranktide.schemas import POSITION, SERIES, SERIES_SORT_KEY, TERM
+from ranktide.schemas import POSITION, SERIES, TERM
 
 
 def trend_slopes(rankings: DataFrame) -> DataFrame:
@@ -63,14 +63,14 @@ def top_ten_spells(rankings: DataFrame, within: int = TOP_TEN) -> DataFrame:
         # Both numbers rise by one from run to run, so their difference is constant in a spell.
         .withColumn("spell", F.col("run_no") - F.row_number().over(window))
     )
-    spells = inside.groupBy(*SERIES_SORT_KEY, "spell").agg(
+    spells = inside.groupBy(*SERIES, "spell").agg(
         F.min("run_date").alias("first_date"),
         F.max("run_date").alias("last_date"),
         F.count("*").alias("run_count"),
         F.min("position").alias("best_position"),
         F.max_by("ending", "run_date").alias("ended_by"),
     )
-    return spells.select(*SERIES, "first_date", "last_date", "run_count", "best_position", "ended_by")
+    return spells.drop("spell")
 
 
 def band_transitions(rankings: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def store_overview_by_run(rankings: DataFrame) -> DataFrame:
 
 
 def top_movers(rankings: DataFrame, days: int = 28, count: int = 5) -> DataFrame:
-    """Each store's biggest winners and losers: the last run against the last one ``days`` earlier."""
+    """Each store's biggest winners and losers since the last run that is ``days`` older or more."""
     run_dates = distinct_days(rankings)
     earlier = [day for day in run_dates if day <= run_dates[-1] - timedelta(days)]
     old, new = (rankings.where(on_days("run_date", dates[-1:])) for dates in (earlier, run_dates))
@@ -131,9 +131,8 @@ def store_wide_drops(rankings: DataFrame, min_keywords: int = 5) -> DataFrame:
     change, count, matched = F.col("change"), F.col("count"), F.col("matched")
     tally = run_steps(rankings).where(change.isNotNull()).groupBy(*step, change).count()
     in_step = Window.partitionBy(step)
-    ranked = tally.withColumns(
-        {"matched": F.sum(count).over(in_step), "so_far": F.sum(count).over(in_step.orderBy(change))}
-    )
+    so_far = F.sum(count).over(in_step.orderBy(change))
+    ranked = tally.withColumns({"so_far": so_far, "matched": F.sum(count).over(in_step)})
     lower_middle = F.min(F.when(F.col("so_far") * 2 >= matched, change))
     upper_middle = F.min(F.when(F.col("so_far") * 2 > matched, change))
     medians = ranked.groupBy(*step, matched).agg(

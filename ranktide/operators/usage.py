@@ -32,7 +32,7 @@ def daily_usage(outcomes: DataFrame) -> DataFrame:
 
 
 def quota_usage(usage: DataFrame, budget: int = DAILY_BUDGET) -> DataFrame:
-    """Usage rows with the percent of the budget used and the calls ``remaining``, maybe negative."""
+    """Usage rows with the percent of the budget used and the calls ``remaining`` or overdrawn."""
     calls = F.col("api_calls")
     return usage.select(
         "date",

@@ -88,12 +88,16 @@ def compare_by_keyword(spark: SparkSession, data_dir: str, *, days: Days = _LAST
     return with_doubles(compare.compare_by_keyword(old, new))
 
 
-def compare_new_keywords(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def compare_new_keywords(
+    spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO
+) -> DataFrame:
     """The new snapshot's records for keywords that no store ranked for in the old."""
     return with_doubles(compare.new_by_keyword(*_snapshots(spark, data_dir, days)))
 
 
-def compare_lost_keywords(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def compare_lost_keywords(
+    spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO
+) -> DataFrame:
     """The old snapshot's records for keywords that no store ranks for in the new."""
     return with_doubles(compare.lost_by_keyword(*_snapshots(spark, data_dir, days)))
 

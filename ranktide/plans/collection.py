@@ -78,7 +78,7 @@ def collect_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls per day that checking the whole watchlist in every run takes, against the budget."""
+    """The calls per day that checking the whole watchlist in every run takes from the budget."""
     outcomes = checks.check_keywords(*read_tables(spark, data_dir, *_COLLECTOR_INPUTS))
     return with_doubles(usage.quota_usage(usage.daily_usage(outcomes)))
 

@@ -65,7 +65,8 @@ afterwards AS (
 SELECT run_date, sum(copies - added)::BIGINT AS rows_before, sum(added)::BIGINT AS rows_added,
        sum(copies)::BIGINT AS rows_after, count(*) AS series_count,
        count(*) FILTER (copies > 1) AS repeated_series
-FROM (SELECT run_date, {SERIES}, count(*) AS copies, sum(added) AS added FROM afterwards GROUP BY ALL)
+FROM (SELECT run_date, {SERIES}, count(*) AS copies, sum(added) AS added
+      FROM afterwards GROUP BY ALL)
 GROUP BY run_date"""
 
 COLLECT_RESUME = f"""

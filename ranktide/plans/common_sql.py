@@ -85,7 +85,8 @@ _NUMERIC_METRICS = " AND ".join(
 CALLS = rf"""
 documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc,
-           regexp_replace(doc, '("(?:position|ctr)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g') AS digits
+           regexp_replace(doc, '("(?:position|ctr)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g')
+               AS digits
     FROM (SELECT DISTINCT * FROM lookup_responses)
 ),
 classed AS (

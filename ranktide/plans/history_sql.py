@@ -7,7 +7,8 @@ SELECT {SERIES}, run_date, position::DOUBLE AS position, clicks, impressions, ct
        checked_at, count(*) OVER (PARTITION BY {SERIES}) AS copies
 FROM rankings WHERE run_date = (SELECT max(run_date) FROM rankings)
 QUALIFY row_number() OVER (
-    PARTITION BY {SERIES} ORDER BY checked_at DESC, position, impressions DESC, clicks DESC, ctr DESC
+    PARTITION BY {SERIES}
+    ORDER BY checked_at DESC, position, impressions DESC, clicks DESC, ctr DESC
 ) = 1"""
 
 HISTORY_RECENCY_MOVES = f"""
@@ -22,7 +23,9 @@ SELECT month_end, {SERIES}, position::DOUBLE AS position, checked_at,
 FROM rankings
 JOIN (SELECT DISTINCT last_day(checked_at) AS month_end FROM rankings)
 ON checked_at::DATE <= month_end
-QUALIFY row_number() OVER (PARTITION BY month_end, {SERIES} ORDER BY checked_at DESC, position) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY month_end, {SERIES} ORDER BY checked_at DESC, position
+) = 1"""
 
 HISTORY_AUDIT = f"""
 SELECT run_date, count(*) AS row_count, count(DISTINCT ({SERIES})) AS series_count,
@@ -96,7 +99,8 @@ KEYWORD_TREND_SLOPES = f"""
 WITH {POSITIONS},
 points AS (
     SELECT {SERIES}, (position * 100)::HUGEINT AS y,
-           (run_date - min(run_date) OVER earlier)::HUGEINT AS x, abs(y - lag(y) OVER earlier) AS step
+           (run_date - min(run_date) OVER earlier)::HUGEINT AS x,
+           abs(y - lag(y) OVER earlier) AS step
     FROM positions WINDOW earlier AS (PARTITION BY {SERIES} ORDER BY run_date)
 )
 SELECT {SERIES}, count(*) AS checks, avg(y) / 100 AS mean_position,

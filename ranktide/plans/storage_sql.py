@@ -31,7 +31,8 @@ SNAPSHOT_LAYOUT_UPGRADE = f"""
 WITH {LINES},
 old_lines AS (
     FROM lines WHERE file_path IN (
-        SELECT file_path FROM lines WHERE line_no = 1 AND content = '{HEADER.replace("volume,", "")}'
+        SELECT file_path FROM lines
+        WHERE line_no = 1 AND content = '{HEADER.replace("volume,", "")}'
     )
 ),
 {records("old_lines", with_volume=False)}
@@ -58,7 +59,8 @@ WITH {RECORDS},
 candidates AS (
     SELECT {SERIES}, run_date, position, clicks, impressions, checked_at, false AS incoming
     FROM rankings
-    UNION ALL SELECT {SERIES}, run_date, position, clicks, impressions, checked_at, true FROM records
+    UNION ALL SELECT {SERIES}, run_date, position, clicks, impressions, checked_at, true
+    FROM records
 )
 SELECT {SERIES}, run_date, position::DOUBLE AS position, clicks, impressions, checked_at,
        CASE WHEN bool_and(incoming) OVER (PARTITION BY {SERIES}, run_date) THEN 'inserted'

@@ -30,8 +30,9 @@ def daily_rolling_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untracked_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's twenty most seen queries of the newest period that it does not track."""
-    facts, config, runs = read_tables(spark, data_dir, "search_facts", "store_configs", "check_runs")
-    return with_doubles(traffic.untracked_queries(facts, config, newest_run(runs)))
+    facts, config = read_tables(spark, data_dir, "search_facts", "store_configs")
+    run = newest_run(read_table(spark, data_dir, "check_runs"))
+    return with_doubles(traffic.untracked_queries(facts, config, run))
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ GROUP BY {SERIES}, today"""
 
 UNTRACKED_QUERIES = f"""
 WITH {ENTRIES}, {PERIODS}, {NEWEST_RUN},
-markets AS (SELECT coalesce(domain, '') AS domain, coalesce(country, '') AS country FROM store_configs)
+markets AS (
+    SELECT coalesce(domain, '') AS domain, coalesce(country, '') AS country FROM store_configs
+)
 SELECT domain, country,
        row_number() OVER (PARTITION BY domain, country ORDER BY impressions DESC, keyword) AS place,
        keyword, impressions, clicks, position::DOUBLE AS position

@@ -27,6 +27,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "4m",
+    # Opening a local file is cheap, so even a small table is worth reading on several cores.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -54,7 +54,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def append_new(rows: DataFrame, path: str) -> DataFrame:
-    """Append those of ``rows``, which hold no nulls, that the table lacks; return the whole table."""
+    """Append those of the null-free ``rows`` that the table lacks, and return the whole table."""
     spark = rows.sparkSession
     fresh = rows.join(read_or_empty(spark, path, rows.schema), rows.columns, "left_anti")
     appending(fresh.hint("rebalance").write).parquet(path)

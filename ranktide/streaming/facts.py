@@ -21,7 +21,9 @@ class PeriodFigures(LiveTable):
 
     follows = "search_facts"
 
-    def __init__(self, spark: SparkSession, folder: str, config: DataFrame, runs: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, config: DataFrame, runs: DataFrame
+    ) -> None:
         super().__init__(spark, folder)
         self.config = config
         self.run_dates = distinct_days(runs)

@@ -86,19 +86,18 @@ class ErrorBursts(_CallTable):
         A burst can cross a midnight only if something failed in the minute after it.
         """
         logged, days = set(self.calls.days()), set(touched)
+        eves = {day: day - _ONE_DAY for day in logged if day - _ONE_DAY in logged}
         just_after_midnight = F.to_date(F.col("checked_at") - BURST_GAP) < F.col("date")
-        while borders := {
-            day for day in logged if day - _ONE_DAY in logged and (day in days) != (day - _ONE_DAY in days)
-        }:
+        while borders := [day for day, eve in eves.items() if (day in days) != (eve in days)]:
             crossed = distinct_days(self.calls.read(borders).where(just_after_midnight), "date")
             if not crossed:
                 break
-            days.update(crossed, (day - _ONE_DAY for day in crossed))
+            days.update(crossed, map(eves.get, crossed))
         return days
 
 
 class FailureRecoveries(_CallTable):
-    """Each failed lookup with the next success for its series, kept under the day of the failure."""
+    """Each failed lookup with its series' next success, kept under the day of the failure."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -37,17 +37,21 @@ class CurrentPositions(LiveTable):
         # aside, and a replay publishes that copy instead of merging again.
         copy = f"{self.prepared}/batch={batch_id}"
         if not (files.is_complete(self.spark, self.prepared) and files.exists(self.spark, copy)):
-            writer = self._merged(batch).withColumn("batch", F.lit(batch_id)).write
-            writer.option("partitionOverwriteMode", "static").parquet(self.prepared, "overwrite", "batch")
+            merged = self._merged(batch).withColumn("batch", F.lit(batch_id))
+            writer = merged.write.partitionBy("batch").option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self.prepared)
         self._publish(read_or_empty(self.spark, copy, _BUCKETED))
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, _BUCKETED).drop("previous_at", "bucket")
+        return self._stored().drop("previous_at", "bucket")
+
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, _BUCKETED)
 
     def _merged(self, batch: DataFrame) -> DataFrame:
         touched = batch.agg(F.collect_set(self.bucket)).first()[0]
-        stored = read_or_empty(self.spark, self.path, _BUCKETED).where(F.col("bucket").isin(touched))
-        checks = movements.remembered_checks(stored).unionByName(batch.select(CHECKS.names))
+        known = movements.remembered_checks(self._stored().where(F.col("bucket").isin(touched)))
+        checks = known.unionByName(batch.select(CHECKS.names))
         return movements.current_positions(checks).withColumn("bucket", self.bucket)
 
     def _publish(self, buckets: DataFrame) -> None:
@@ -58,7 +62,7 @@ class MoveAlerts(LiveTable):
     """An alert whenever a series has drifted three places from where it was last reported.
 
     Every check is logged by day. A batch replays the checks from its earliest day onward, starting
-    from the baselines in force before that day. Timely checks thus cost one day's work, and a late
+    from the baselines in force before that day. Timely checks thus replay a single day, and a late
     one revises exactly the alerts that follow it.
     """
 
@@ -80,7 +84,8 @@ class MoveAlerts(LiveTable):
         replayed = days[len(settled) :]
 
         # The baseline in force acts as its series' first check; it is not written again.
-        in_force = self.baselines.read(settled).groupBy(SERIES).agg(
+        earlier = self.baselines.read(settled).groupBy(SERIES)
+        in_force = earlier.agg(
             F.max("checked_at").alias("checked_at"),
             F.max_by("position", "checked_at").alias("position"),
         )

@@ -18,7 +18,7 @@ KEYWORDS = [
     *('say "hi"', '"', "a,b", "a|b", "back\\", '\\"', "tab\t", "100%_", "😀", "￮", "null"),
     *("two\nlines", "cr\r\nlf", 'long, "very" ' * 400),
 ]
-POSITIONS = ["0.00", "0.99", "1.00", "2.25", "3.00", "3.10", "4.10", "6.10", "10.00", "10.01", "1500.55"]
+POSITIONS = "0.00 0.99 1.00 2.25 3.00 3.10 4.10 6.10 10.00 10.01 1500.55".split()
 COUNTS = [-1, 0, 1, 1, 2, 3, 8, 16, 200, 3_000_000_000]
 RUN_DATES = [date(2025, 1, 31), date(2025, 3, 31)] + [date(2025, 5, day) for day in (8, 12, 15, 22)]
 SNAPSHOT_DATES = [date(2025, 5, day) for day in (12, 15, 19, 22)]
@@ -26,6 +26,7 @@ SNAPSHOT_DATES = [date(2025, 5, day) for day in (12, 15, 19, 22)]
 # Seconds after a run's start at 23:58:00; some pass midnight, the last one is 96 hours on.
 DELAYS = [0, 0, 0, 59, 60, 119, 120, 121, 180, 241, 345_600]
 
+MESSAGES = ["status 403: no", "status 500:\nx", "Status 500: x", "status 50: x", "", "é", "z"]
 BODIES = [
     *(None, "", "null", "[]", "{}", "{} x", "{}{}", '"text"', "<html>", '{"rows":[{"clicks":1'),
     *('{"rows":null}', '{"rows":[]}', '{"rows":{}}', '{"rows":[null]}', '{"rows":[1]}'),
@@ -120,9 +121,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def failure() -> dict:
-        messages = ["status 403: no", "status 500:\nx", "Status 500: x", "status 50: x", "", "é", "z"]
         key = dict(zip(("domain", "keyword", "country"), pick(pool)))
-        return {"run_id": random.randint(0, len(runs)), **key, "error": pick(messages)}
+        return {"run_id": random.randint(0, len(runs)), **key, "error": pick(MESSAGES)}
 
     def usage() -> dict:
         counts = [None, 0, 3, 15, 1200, 1_500_000]
@@ -151,7 +151,7 @@ def _snapshot_lines(random: Random, series, moment) -> list[dict]:
 
     def line(day: date, with_volume: bool) -> str:
         volume = [pick([-5, 0, 0, 10, "007", 10**18 - 1])] if with_volume else []
-        figures = [pick([*POSITIONS, "-1.50"]), pick(COUNTS), pick(COUNTS), pick(["0.00", "9999999.99"])]
+        figures = list(map(pick, ([*POSITIONS, "-1.50"], COUNTS, COUNTS, ["0.00", "9999999.99"])))
         times = [day - timedelta(10), day - timedelta(3), moment(day)]
         text = ",".join(map(field, [*series().values(), *volume, *figures, *times]))
         damaged = [
@@ -167,8 +167,10 @@ def _snapshot_lines(random: Random, series, moment) -> list[dict]:
         header = HEADER if with_volume else HEADER.replace("volume,", "") + "\r"
         return file_lines(path, header, *lines, *lines[:3])
 
-    files = [file(f"{folder}rankings_{day}.csv", day) for day in SNAPSHOT_DATES for folder in ("b/", "")]
-    files.append(file("a/rankings_2025-02-27.csv", date(2025, 2, 27), with_volume=False))
-    for name in ("rankings_2025-02-30.csv", "rankings_2025-05-22.csv.bak", "rankings_2025-5-22.csv"):
-        files.append(file(f"a/{name}", SNAPSHOT_DATES[-1], with_volume="02-30" not in name))
-    return [row for rows in files for row in rows]
+    rows = []
+    for day in SNAPSHOT_DATES:
+        rows += file(f"b/rankings_{day}.csv", day) + file(f"rankings_{day}.csv", day)
+    rows += file("a/rankings_2025-02-27.csv", date(2025, 2, 27), with_volume=False)
+    for name in ("2025-02-30.csv", "2025-05-22.csv.bak", "2025-5-22.csv"):
+        rows += file(f"a/rankings_{name}", SNAPSHOT_DATES[-1], with_volume="02-30" not in name)
+    return rows

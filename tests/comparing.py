@@ -54,7 +54,7 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 9) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 9) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _same(got: object, wanted: object) -> bool:

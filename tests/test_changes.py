@@ -146,7 +146,8 @@ def test_the_keyword_summary_equals_counting_all_pairs(spark, before, after):
 @a_few_examples
 @given(before=snapshots, after=snapshots)
 def test_swapping_two_runs_mirrors_their_changes(spark, before, after):
-    old, new = (table(spark, "rankings", [ranking(*row) for row in rows]) for rows in (before, after))
+    old = table(spark, "rankings", [ranking(*row) for row in before])
+    new = table(spark, "rankings", [ranking(*row) for row in after])
     mirror = {"improved": "declined", "declined": "improved", "new": "gone", "gone": "new"}
     forward = values(diff.pair_runs(old, new), "keyword", "status", "change")
     backward = values(diff.pair_runs(new, old), "keyword", "status", "change")

@@ -23,6 +23,7 @@ from tests.rows import (
 )
 
 INPUTS = "--config stores.json --facts search_facts.parquet"
+RESPONSES = "--responses lookup_responses.parquet"
 
 
 @pytest.fixture
@@ -40,10 +41,11 @@ def ranktide(spark, tmp_path, capsys):
         rankings=[ranking("hose", 9)],
     )
 
+    def resolve(word: str) -> str:
+        return str(tmp_path / word) if {".", "/"} & set(word) and word != SHOP else word
+
     def invoke(command: str, status: int = 0) -> str:
-        is_path = [("." in word or "/" in word) and word != SHOP for word in command.split()]
-        words = [str(tmp_path / word) if path else word for word, path in zip(command.split(), is_path)]
-        assert main(words) == status
+        assert main([resolve(word) for word in command.split()]) == status
         output = capsys.readouterr()
         return (output.err if status else output.out).replace(" ", "")
 
@@ -82,13 +84,10 @@ def test_the_routine_starts_an_empty_history(ranktide):
     [
         ("watchlist --config stores.json", f"|1|{SHOP}|fra|3|1|3|"),
         (f"backfill {INPUTS} --runs check_runs.parquet --out out/", "|ok|3|"),
-        (
-            f"resume {INPUTS} --runs check_runs.parquet --responses lookup_responses.parquet --out o/",
-            "|stored|ok|1|",
-        ),
-        ("snapshot-responses --responses lookup_responses.parquet --out out/", "1withdata"),
+        (f"resume {INPUTS} {RESPONSES} --runs check_runs.parquet --out out/", "|stored|ok|1|"),
+        (f"snapshot-responses {RESPONSES} --out out/", "1withdata"),
         ("ingest-facts --facts search_facts.parquet --out out/", "|accepted|2|"),
-        ("update-usage --responses lookup_responses.parquet --usage out/", f"|{THURSDAY}|1|1|0|"),
+        (f"update-usage {RESPONSES} --usage out/", f"|{THURSDAY}|1|1|0|"),
         ("stream current-positions --input rankings.parquet --out out/", "|9.00|NULL|NULL|new|"),
         ("query report_no_data_keywords --data ./", "|spade|fra|100|NULL|"),
     ],

@@ -42,7 +42,7 @@ def facts(spark):
 
 @pytest.fixture(scope="module")
 def errors(spark):
-    rows = [{"run_id": 2, **series("rake"), "error": error} for error in ("timeout", "status 500: x")]
+    rows = [{"run_id": 2, **series("rake"), "error": text} for text in ("timeout", "status 500: x")]
     return table(spark, "fetch_errors", rows)
 
 
@@ -157,7 +157,8 @@ def test_the_routine_can_be_repeated_and_keeps_other_runs_of_the_day(
 ):
     history = history_table(spark, str(tmp_path))
     earlier_today = ranking("spade", 1, THURSDAY, checked_at=morning(THURSDAY, -3600))
-    history.append(table(spark, "rankings", [ranking("hose", 9), ranking("spade", 2), earlier_today]))
+    stored = [ranking("hose", 9), ranking("spade", 2), earlier_today]
+    history.append(table(spark, "rankings", stored))
 
     for _ in range(2):
         changes = collect.collect_and_compare(config, facts, thursday, history)

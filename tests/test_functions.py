@@ -24,7 +24,8 @@ def number(value):
 def test_ratios_are_rounded_half_up_exactly_once(spark):
     random = Random(3)
     pairs = [(1, 8), (-1, 8), (1, 200), (1_004_999_999_999, 10**12), (2**63 - 1, 10**9), (0, 5)]
-    pairs += [(random.randint(-(10**18), 10**18), random.randint(10**4, 10**12)) for _ in range(200)]
+    for _ in range(200):
+        pairs.append((random.randint(-(10**18), 10**18), random.randint(10**4, 10**12)))
     rows = spark.createDataFrame(pairs, "top long, bottom long")
     ratio = decimals.rounded_ratio(F.col("top"), F.col("bottom"), DecimalType(18, 2))
 

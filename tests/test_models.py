@@ -157,7 +157,8 @@ def test_dropout_risk_ranks_and_is_calibrated_without_the_held_out_run(rankings,
         f"""WITH {STEPS} SELECT avg((new_pos IS NULL)::INT) AS vanished FROM steps
         WHERE old_pos IS NOT NULL AND run_date < (SELECT max(run_date) FROM rankings)""",
     )
-    assert area_under_curve(found.risk, found.gone) > area_under_curve(-found.impressions, found.gone)
+    by_impressions = area_under_curve(-found.impressions, found.gone)
+    assert area_under_curve(found.risk, found.gone) > by_impressions
     assert found.risk.mean() == pytest.approx(earlier.vanished[0], abs=0.02)
     assert by_series(outlook.dropout_risk(with_another_last_run(rankings))).risk.equals(found.risk)
 
@@ -179,7 +180,7 @@ def test_clusters_are_settled_tighter_than_trend_groups_and_repeatable(spark, da
 
     def distances(groups):
         centres = shapes.groupby(groups).mean()
-        to_all = pd.DataFrame({no: ((shapes - mean) ** 2).sum(axis=1) for no, mean in centres.iterrows()})
+        to_all = centres.apply(lambda centre: ((shapes - centre) ** 2).sum(axis=1), axis=1).T
         return to_all.to_numpy()[np.arange(len(groups)), centres.index.get_indexer(groups)], to_all
 
     rankings = read_table(spark, data_dir, "rankings")
@@ -252,7 +253,7 @@ def test_suggestions_recover_hidden_keywords_better_than_popularity(spark, large
 
 def test_a_query_joins_the_topic_of_its_subject_not_of_its_qualifier(spark):
     queries = {
-        "garden": ["cheap hose", "Hose reel", "hoses", "hosé, 20 m", "?!"],
+        "garden": ["cheap hose", "Hose reel", "hoses", "hosé, 20 m", "?!", "hosen"],
         "kitchen": ["cheap pan", "pan lid", "pan"],
     }
     rows = [fact(text, 4, MONDAY, domain=site) for site, texts in queries.items() for text in texts]
@@ -260,7 +261,7 @@ def test_a_query_joins_the_topic_of_its_subject_not_of_its_qualifier(spark):
     report = topics.topic_report(table(spark, "search_facts", rows))
     assert sorted(values(report, "topic", "queries", "top_query", "impressions", "position")) == [
         ("", 1, "?!", 10, 4),
-        ("hose", 4, "Hose reel", 40, 4),
+        ("hose", 5, "Hose reel", 50, 4),
         ("pan", 3, "pan", 50, 6),
     ]
 

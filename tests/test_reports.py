@@ -102,13 +102,15 @@ def test_the_latest_check_is_one_moment_but_the_latest_run_a_whole_day(spark):
 
 def test_the_quota_report_starts_a_week_back_and_may_exceed_the_budget(spark):
     calls = {-8: 1, -7: 3, 0: 1500, 1: None}
-    rows = [{"date": THURSDAY + timedelta(days), "api_calls": count} for days, count in calls.items()]
+    rows = [{"date": THURSDAY + timedelta(days), "api_calls": calls[days]} for days in calls]
     report = usage.quota_report(table(spark, "api_usage", rows), THURSDAY)
-    assert values(report, "quota_used", "remaining") == [(None, None), ("125.0%", -300), ("0.3%", 1197)]
+    assert values(report, "quota_used") == [None, "125.0%", "0.3%"]
+    assert values(report, "remaining") == [None, -300, 1197]
 
 
 def test_the_lookup_plan_fills_days_stalest_first(spark, rankings):
-    config = table(spark, "store_configs", [store(1, "rake", "hose", "hoe", "spade", "net", "hose")])
+    keywords = ["rake", "hose", "hoe", "spade", "net", "hose"]
+    config = table(spark, "store_configs", [store(1, *keywords)])
     plan = usage.lookup_plan(config, rankings, budget=2)
     assert sorted(values(plan, "day_no", "slot", "keyword")) == [
         (1, 1, "spade"),
@@ -121,8 +123,9 @@ def test_the_lookup_plan_fills_days_stalest_first(spark, rankings):
 
 def test_chosen_reports_are_written_in_their_own_order(rankings, tmp_path):
     counts = write_reports(ReportInputs(rankings), str(tmp_path), [4, 1])
-    assert values(counts, "report", "row_count") == [("worst_performers", 2), ("latest_rankings", 6)]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["latest_rankings", "worst_performers"]
+    expected = {"worst_performers": 2, "latest_rankings": 6}
+    assert values(counts, "report", "row_count") == list(expected.items())
+    assert {path.name for path in tmp_path.iterdir()} == set(expected)
 
     parts = data_files(tmp_path / "latest_rankings").values()
     rows = [row for part in parts for row in csv.DictReader(part.decode().splitlines())]

@@ -46,7 +46,7 @@ def test_the_latest_check_reads_only_its_own_day(spark, tmp_path):
     assert [row.keyword for row in latest.collect()] == ["rake"]
 
 
-def test_period_figures_take_one_shuffle_and_only_the_columns_they_need(spark, sample_dir, configure):
+def test_period_figures_take_one_shuffle_and_a_narrow_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     facts = read_table(spark, sample_dir, "search_facts")
     plan = periods.period_metrics(facts, [MONDAY, THURSDAY])._jdf.queryExecution().executedPlan()
@@ -55,7 +55,7 @@ def test_period_figures_take_one_shuffle_and_only_the_columns_they_need(spark, s
     assert re.search(r"PushedFilters: \[.*In\(date", text) and "device" not in text
 
 
-def test_one_days_snapshot_is_picked_at_the_scan_and_each_line_split_once(spark, sample_dir, configure):
+def test_a_day_is_picked_at_the_scan_and_each_line_split_once(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     lines = records.lines_of_day(read_table(spark, sample_dir, "snapshot_lines"), MONDAY)
     plan = final_plan(records.snapshot_records(lines))
@@ -84,7 +84,7 @@ def test_a_hot_key_is_split_even_if_its_lookup_was_just_aggregated(spark, config
         }
     )
     key = F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id"))
-    rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("load"))
+    rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
     lookup = rows.groupBy("key").count().where(F.col("key") % 2 == 0)
     assert "skew=true" in final_plan(attach(rows, lookup, ["key"], how))
 
@@ -92,6 +92,7 @@ def test_a_hot_key_is_split_even_if_its_lookup_was_just_aggregated(spark, config
 @pytest.mark.usefixtures("as_if_large")
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     copies = spark.range(16_000, numPartitions=16).select((F.col("id") < 0).alias("same"))
-    numbered = with_row_number(copies, "number", ["same"]).withColumn("task", F.spark_partition_id())
+    numbered = with_row_number(copies, "number", ["same"])
+    numbered = numbered.withColumn("task", F.spark_partition_id())
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 16_001))
     assert numbered.groupBy("task").count().agg(F.max("count")).first()[0] <= 8_000

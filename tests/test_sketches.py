@@ -74,7 +74,7 @@ def test_heavy_queries_keep_their_bounds_across_many_chunks(spark, data_dir):
         SELECT country, keyword, sum(impressions), sum(sum(impressions)) OVER (PARTITION BY country)
         FROM {SHOWN} GROUP BY country, keyword"""
     truth = exact(data_dir, statement)
-    heavy = sketches.heavy_queries(read_table(spark, data_dir, "search_facts"), chunk_rows=30_000)
+    heavy = sketches.heavy_queries(read_table(spark, data_dir, "search_facts"), batches_per_chunk=3)
     found = {row[:2]: row[2:] for row in heavy.collect()}
 
     assert {key for key, (weight, total) in truth.items() if weight >= 0.002 * total} <= set(found)
