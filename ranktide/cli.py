@@ -103,7 +103,7 @@ def build_parser() -> ArgumentParser:
 
     load = add(commands.load_history, "history quarantine")
     load.add_argument("--merge", action="store_true", help="keep one row per series and day")
-    for reader in (load, add(commands.upgrade_snapshots, "out")):
+    for reader in (load, add(commands.catalog, "", "csv"), add(commands.upgrade_snapshots, "out")):
         reader.add_argument("snapshots", nargs="+", help="snapshot files or folders")
 
     ingest = add(commands.ingest_facts, "facts out")

@@ -14,6 +14,7 @@ from ranktide.jobs import comparison, reporting, storage
 from ranktide.operators import compare as by_keyword
 from ranktide.operators import diff as by_series
 from ranktide.operators import reports
+from ranktide.operators.records import file_catalog
 from ranktide.operators.runs import newest_run, single_run
 from ranktide.operators.watchlist import watchlist_counts, watchlist_problems
 from ranktide.sources import files
@@ -143,6 +144,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print(f"exported to {args.path}")
 
 
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """List snapshot files with their dates and how much of each is usable."""
+    _deliver(file_catalog(read_snapshot_lines(spark, *args.snapshots)).orderBy("file_path"), args)
+
+
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Load CSV snapshots into the history, setting unusable lines aside."""
     lines = read_snapshot_lines(spark, *args.snapshots)

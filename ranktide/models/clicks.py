@@ -10,11 +10,9 @@ from ranktide.functions.positions import log_position
 from ranktide.models.regression import fit_logistic
 from ranktide.operators.quality import accepted_facts
 from ranktide.operators.watchlist import only_tracked
-from ranktide.schemas import SERIES, declare
+from ranktide.schemas import DESKTOP, SERIES, declare
 from ranktide.workspace import checkpointed
 
-DESKTOP = "DESKTOP"
-
 
 def ctr_curve(facts: DataFrame) -> DataFrame:
     """Per country and whole position (``slot``), the click rate to expect there.

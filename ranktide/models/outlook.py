@@ -95,3 +95,9 @@ def dropout_risk(rankings: DataFrame, backtest: bool = True) -> DataFrame:
     return described.where(run_no == origin).select(
         *SERIES, "impressions", "gone", model.probability().alias("risk")
     )
+
+
+def next_run_outlook(rankings: DataFrame) -> DataFrame:
+    """For each series of the last run, its ``predicted`` position and ``risk`` in the next."""
+    forecast = forecast_positions(rankings, backtest=False).drop("actual")
+    return forecast.join(dropout_risk(rankings, backtest=False).drop("gone"), SERIES)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.functions.dates import period_end, period_start
+from ranktide.functions.dates import check_date, period_end, period_start
 from ranktide.functions.decimals import wide
 from ranktide.functions.positions import MIN_CHANGE
 from ranktide.operators.history import resolve_duplicates
@@ -46,6 +46,22 @@ def verdict_totals(judged_facts: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lags(facts: DataFrame) -> DataFrame:
+    """Per site, the usable facts that were loaded ``days_late`` days after their date.
+
+    ``share_arrived`` is the share of the site's impressions that is in by then. It shows whether
+    ending a run's period three days back leaves enough time for that site.
+    """
+    impressions, site = F.col("impressions"), Window.partitionBy("domain")
+    lags = (
+        usable_facts(facts)
+        .groupBy("domain", F.datediff(check_date("loaded_at"), "date").alias("days_late"))
+        .agg(F.count("*").alias("fact_rows"), F.sum(impressions).alias("impressions"))
+    )
+    arrived = F.sum(impressions).over(site.orderBy("days_late"))
+    return lags.withColumn("share_arrived", arrived / F.sum(impressions).over(site))
+
+
 def audit_history(rankings: DataFrame) -> DataFrame:
     """Per run date: how many rows, series and check times it has, and how many rows are faulty."""
     impressions, clicks = F.col("impressions"), F.col("clicks")

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ranktide.functions.decimals import rounded_ratio, wide
-from ranktide.functions.positions import TOP_TEN
+from ranktide.functions.positions import MIN_CHANGE, TOP_TEN
 from ranktide.operators.history import latest_check, resolve_duplicates
-from ranktide.operators.periods import period_metrics, summed_measures, usable_facts
+from ranktide.operators.periods import (
+    in_periods,
+    mean_position,
+    period_metrics,
+    summed_measures,
+    usable_facts,
+)
 from ranktide.operators.ranking import first_rows, with_place
 from ranktide.operators.runs import distinct_days
 from ranktide.operators.skew import attach
-from ranktide.operators.watchlist import entries, stores, tracked_series
-from ranktide.schemas import SERIES, SERIES_SORT_KEY
+from ranktide.operators.watchlist import entries, only_tracked, stores, tracked_series
+from ranktide.schemas import DESKTOP, MOBILE, SERIES, SERIES_SORT_KEY
 from ranktide.workspace import checkpointed
 
 _MARKET = ["domain", "country"]
@@ -56,6 +62,28 @@ def watchlist_coverage(facts: DataFrame, config: DataFrame) -> DataFrame:
     return totals.withColumn("impression_share", F.col("impressions") / site_total)
 
 
+def device_gaps(facts: DataFrame, config: DataFrame, run: DataFrame) -> DataFrame:
+    """Tracked series whose mobile and desktop positions in one run's period lie a place apart.
+
+    A snapshot shows only their blend. ``gap`` is positive where mobile ranks better.
+    """
+    sums = [
+        F.sum(F.when(F.col("device") == device, F.col(name))).alias(f"{device.lower()}_{name}")
+        for device in (MOBILE, DESKTOP)
+        for name in ("impressions", "position_sum")
+    ]
+    totals = in_periods(usable_facts(facts), distinct_days(run)).groupBy(SERIES).agg(*sums)
+    positions = only_tracked(totals, config).select(
+        *SERIES,
+        "mobile_impressions",
+        "desktop_impressions",
+        mean_position("mobile_position_sum", "mobile_impressions").alias("mobile_position"),
+        mean_position("desktop_position_sum", "desktop_impressions").alias("desktop_position"),
+    )
+    gap = F.col("desktop_position") - F.col("mobile_position")
+    return positions.withColumn("gap", gap).where(F.abs("gap") >= MIN_CHANGE)
+
+
 def traffic_rollup(facts: DataFrame) -> DataFrame:
     """Traffic per site, country and week, with subtotals and exact counts of distinct queries.
 

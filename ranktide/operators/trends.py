@@ -15,7 +15,7 @@ from ranktide.operators.diff import changes_between_runs
 from ranktide.operators.history import resolve_duplicates, run_steps, through_runs
 from ranktide.operators.ranking import first_rows
 from ranktide.operators.runs import distinct_days, with_run_calendar
-from ranktide.schemas import POSITION, SERIES, TERM
+from ranktide.schemas import POSITION, SERIES, TERM, TWO_DECIMALS
 
 
 def trend_slopes(rankings: DataFrame) -> DataFrame:
@@ -45,6 +45,32 @@ def trend_slopes(rankings: DataFrame) -> DataFrame:
     )
 
 
+def unusual_moves(rankings: DataFrame, times_usual: int = 3, min_moves: int = 5) -> DataFrame:
+    """The last run's moves of a place or more that stand out from their series' own fluctuation.
+
+    A fixed threshold drowns steady keywords in jumpy ones. Here a move must be ``times_usual`` as
+    large as the ``usual_move``, the mean of at least ``min_moves`` earlier run-to-run moves.
+    """
+    run_dates = distinct_days(rankings)
+    is_last, distance = on_days("run_date", run_dates[-1:]), F.abs("change")
+    moves, total = F.col("earlier_moves"), F.col("earlier_total")
+    last_step = ["run_date", "old_pos", "new_pos", "change"]
+    series = (
+        run_steps(rankings, run_dates)
+        .where(distance.isNotNull())
+        .groupBy(SERIES)
+        .agg(
+            *[F.max(F.when(is_last, F.col(name))).alias(name) for name in last_step],
+            F.count_if(~is_last).alias("earlier_moves"),
+            F.sum(F.when(~is_last, distance)).alias("earlier_total"),
+        )
+    )
+    stands_out = (moves >= min_moves) & (distance * moves >= total * times_usual)
+    return series.where(stands_out & (distance >= MIN_CHANGE)).select(
+        *SERIES, *last_step, rounded_ratio(total, moves, TWO_DECIMALS).alias("usual_move")
+    )
+
+
 def top_ten_spells(rankings: DataFrame, within: int = TOP_TEN) -> DataFrame:
     """Each unbroken stretch of runs that a series spent in the top ten.
 

@@ -53,6 +53,11 @@ def keyword_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_slopes(read_table(spark, data_dir, "rankings"))
 
 
+def keyword_unusual_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last run's moves that are at least three times as large as is usual for their keyword."""
+    return with_doubles(trends.unusual_moves(read_table(spark, data_dir, "rankings")))
+
+
 def top_ten_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stretch that a keyword spent in the top ten, and how it ended."""
     return with_doubles(trends.top_ten_spells(read_table(spark, data_dir, "rankings")))

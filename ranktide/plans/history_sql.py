@@ -109,6 +109,17 @@ SELECT {SERIES}, count(*) AS checks, avg(y) / 100 AS mean_position,
        avg(step) / 100 AS mean_move
 FROM points GROUP BY {SERIES}"""
 
+KEYWORD_UNUSUAL_MOVES = f"""
+WITH {STEPS},
+usual AS (
+    SELECT {SERIES}, count(change) AS moves, sum(abs(change)) AS total FROM steps
+    WHERE run_date < (SELECT max(run_date) FROM rankings) GROUP BY ALL
+)
+SELECT {SERIES}, run_date, {MOVE}, {half_up("total * 100", "moves * 100", 2)}::DOUBLE AS usual_move
+FROM steps JOIN usual USING ({SERIES})
+WHERE run_date = (SELECT max(run_date) FROM rankings) AND moves >= 5
+  AND abs(steps.change) >= 1 AND abs(steps.change) * moves >= 3 * total"""
+
 TOP_TEN_SPELLS = f"""
 WITH {POSITIONS},
 inside AS (

@@ -32,6 +32,11 @@ def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.dropout_risk(read_table(spark, data_dir, "rankings"))
 
 
+def next_run_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's expected position, and its risk of dropping out, in the run still to come."""
+    return with_doubles(outlook.next_run_outlook(read_table(spark, data_dir, "rankings")))
+
+
 def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords in five clusters by the shape of their position history."""
     return trajectories.cluster_trajectories(read_table(spark, data_dir, "rankings"))

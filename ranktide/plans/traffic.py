@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.jobs.storage import store_daily_sketches
-from ranktide.operators import periods, sketches, traffic
+from ranktide.operators import periods, quality, sketches, traffic
 from ranktide.operators.runs import distinct_days, newest_run
 from ranktide.plans.common import read_tables, with_doubles
 from ranktide.sources.tables import read_table
@@ -22,6 +22,11 @@ def late_fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(periods.late_fact_restatement(*tables))
 
 
+def fact_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each site's facts take to arrive, to see if runs wait long enough."""
+    return quality.arrival_lags(read_table(spark, data_dir, "search_facts"))
+
+
 def daily_rolling_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked keyword's daily position beside its trailing eight-day mean."""
     tables = read_tables(spark, data_dir, "search_facts", "store_configs")
@@ -41,6 +46,13 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.watchlist_coverage(*tables)
 
 
+def device_position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked keywords that rank differently on mobile and desktop in the newest period."""
+    facts, config = read_tables(spark, data_dir, "search_facts", "store_configs")
+    run = newest_run(read_table(spark, data_dir, "check_runs"))
+    return with_doubles(traffic.device_gaps(facts, config, run))
+
+
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search performance by site, country and week, with subtotals."""
     return traffic.traffic_rollup(read_table(spark, data_dir, "search_facts"))

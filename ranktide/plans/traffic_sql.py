@@ -25,6 +25,14 @@ FROM usable SEMI JOIN tracked USING ({SERIES})
 JOIN check_runs ON date BETWEEN run_date - 10 AND run_date - 3
 GROUP BY run_id, {SERIES} HAVING late_rows > 0"""
 
+FACT_ARRIVAL_LAGS = f"""
+WITH {USABLE},
+lagged AS (SELECT domain, (loaded_at::DATE - date)::INT AS days_late, impressions FROM usable)
+SELECT domain, days_late, count(*) AS fact_rows, sum(impressions)::BIGINT AS impressions,
+       (SELECT sum(if(f.days_late <= l.days_late, f.impressions, 0)) / sum(f.impressions)
+        FROM lagged f WHERE f.domain = l.domain) AS share_arrived
+FROM lagged l GROUP BY domain, days_late"""
+
 DAILY_ROLLING_POSITION = f"""
 WITH {ENTRIES}, {USABLE},
 seen AS (SELECT DISTINCT {SERIES}, date AS today FROM usable SEMI JOIN tracked USING ({SERIES}))
@@ -65,6 +73,20 @@ SELECT domain, kind, count(DISTINCT keyword) AS queries, sum(impressions)::BIGIN
        sum(impressions) / sum(sum(impressions)) OVER (PARTITION BY domain) AS impression_share
 FROM kinds GROUP BY domain, kind"""
 
+DEVICE_POSITION_GAPS = f"""
+WITH {ENTRIES}, {USABLE}, {NEWEST_RUN},
+devices AS (
+    SELECT {SERIES}, device, sum(impressions)::BIGINT AS shown, {mean_position()} AS mean
+    FROM usable SEMI JOIN tracked USING ({SERIES})
+    JOIN newest_run ON date BETWEEN run_date - 10 AND run_date - 3
+    GROUP BY {SERIES}, device
+)
+SELECT {SERIES}, m.shown AS mobile_impressions, d.shown AS desktop_impressions,
+       m.mean::DOUBLE AS mobile_position, d.mean::DOUBLE AS desktop_position,
+       (d.mean - m.mean)::DOUBLE AS gap
+FROM devices m JOIN devices d USING ({SERIES})
+WHERE m.device = 'MOBILE' AND d.device = 'DESKTOP' AND abs(d.mean - m.mean) >= 1"""
+
 TRAFFIC_ROLLUP = f"""
 WITH {USABLE}
 SELECT CASE WHEN week IS NOT NULL THEN 'week' WHEN country IS NOT NULL THEN 'country'

@@ -26,6 +26,10 @@ TERM = ["keyword", "country"]
 # cheaply, and those are "sc-domai" in nearly every domain.
 SERIES_SORT_KEY = ["keyword", "domain", "country"]
 
+# Values of a search fact's device.
+MOBILE = "MOBILE"
+DESKTOP = "DESKTOP"
+
 TEXT = StringType()
 COUNT = LongType()
 INDEX = IntegerType()

@@ -73,6 +73,7 @@ def test_compare_two_plain_files(ranktide, tmp_path):
     (tmp_path / "old.csv").write_text(f"{HEADER}\n{csv_line('hose', 4)}\n")
     (tmp_path / "new.csv").write_text(f"{HEADER}\n{csv_line('hose', 6.5)}\n")
     assert "|hose|declined|4.00|6.50|-2.50|" in ranktide("compare old.csv new.csv")
+    assert "/old.csv|NULL|NULL|2|0|0|" in ranktide("catalog old.csv")
 
 
 def test_the_routine_starts_an_empty_history(ranktide):
