@@ -8,12 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import period_end, period_start
-from ranktide.operators.periods import period_metrics, tracked_period_sums, with_figures
+from ranktide.operators.periods import period_metrics, period_sums, with_figures
 from ranktide.operators.responses import METRICS, lookup_outcomes
 from ranktide.operators.runs import counted_runs, newest_run, per_run
 from ranktide.operators.skew import attach
-from ranktide.operators.watchlist import entries, tracked_series
-from ranktide.schemas import COUNT, INDEX, RANKINGS, SERIES, SERIES_SORT_KEY, TEXT, declare
+from ranktide.operators.watchlist import entries, only_tracked, tracked_series
+from ranktide.schemas import (
+    COUNT,
+    FETCH_ERRORS,
+    INDEX,
+    RANKINGS,
+    SERIES,
+    SERIES_SORT_KEY,
+    TEXT,
+    declare,
+)
 
 # A history row that remembers the run and the entry it came from.
 TRACED_RANKINGS = declare(RANKINGS, run_id=COUNT, store_id=COUNT, keyword_no=INDEX)
@@ -31,27 +40,34 @@ def check_keywords(
     """The outcome of every watchlist entry in every one of ``runs``.
 
     ``errors`` lists failed lookups; of several messages for one lookup the smallest is kept.
+
+    A series' figures and errors are gathered into maps with at most one element per run. Entries
+    meet them in a single join and are multiplied by the runs only after the last shuffle.
     """
     runs, run_dates = counted_runs(runs)
-    lookups = per_run(entries(config), runs, run_dates)
-    figures = with_figures(tracked_period_sums(facts, run_dates, config))
-    found = attach(lookups, figures, [*SERIES_SORT_KEY, "run_date"], "left")
     if errors is None:
-        found = found.withColumn("error", F.lit(None).cast(TEXT))
-    else:
-        relevant = errors.join(runs, "run_id", "left_semi")
-        messages = relevant.groupBy(*SERIES_SORT_KEY, "run_id").agg(F.min("error").alias("error"))
-        found = attach(found, messages, [*SERIES_SORT_KEY, "run_id"], "left")
-
-    succeeded = F.col("error").isNull()
-    return found.withColumns(
-        {
-            "status": outcome_status(F.col("error"), F.col("position")),
-            "period_start": period_start("run_date"),
-            "period_end": period_end("run_date"),
-            **{name: F.when(succeeded, F.col(name)) for name in METRICS},
-        }
-    ).select(OUTCOMES.names)
+        errors = runs.sparkSession.createDataFrame([], FETCH_ERRORS)
+    figures = with_figures(only_tracked(period_sums(facts, run_dates), config))
+    messages = (
+        errors.join(runs, "run_id", "left_semi")
+        .groupBy(*SERIES_SORT_KEY, "run_id")
+        .agg(F.min("error").alias("error"))
+    )
+    answers = _gathered(figures, "run_date", F.struct(*METRICS), "figures").join(
+        _gathered(messages, "run_id", F.col("error"), "messages"), SERIES_SORT_KEY, "full"
+    )
+    lookups = per_run(attach(entries(config), answers, SERIES_SORT_KEY, "left"), runs, run_dates)
+
+    error = F.try_element_at("messages", "run_id")
+    found = F.when(error.isNull(), F.try_element_at("figures", "run_date"))
+    outcomes = lookups.withColumns({"error": error, "found": found}).select(
+        "*",
+        "found.*",
+        outcome_status(F.col("error"), F.col("found.position")).alias("status"),
+        period_start("run_date").alias("period_start"),
+        period_end("run_date").alias("period_end"),
+    )
+    return outcomes.select(OUTCOMES.names)
 
 
 def with_data(outcomes: DataFrame) -> DataFrame:
@@ -132,3 +148,9 @@ def lookup_failures(errors: DataFrame, runs: DataFrame) -> DataFrame:
             F.bool_or("is_newest").alias("ongoing"),
         )
     )
+
+
+def _gathered(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """One row per series with the map ``name`` from ``key`` to ``value``."""
+    pairs = F.collect_list(F.struct(key, value))
+    return rows.groupBy(SERIES_SORT_KEY).agg(F.map_from_entries(pairs).alias(name))

@@ -74,17 +74,6 @@ def period_metrics(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     )
 
 
-def tracked_period_sums(
-    facts: DataFrame, run_dates: Sequence[date], config: DataFrame
-) -> DataFrame:
-    """``period_sums`` of the tracked series.
-
-    The filter stands after the sums, where no series is hot any more. Spark moves it down to the
-    scan if the watchlist is small enough to broadcast.
-    """
-    return only_tracked(period_sums(facts, run_dates), config)
-
-
 def late_fact_restatement(facts: DataFrame, runs: DataFrame, config: DataFrame) -> DataFrame:
     """What each run could see of a tracked series against what is known now.
 

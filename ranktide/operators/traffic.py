@@ -28,9 +28,8 @@ def untracked_queries(
     facts: DataFrame, config: DataFrame, run: DataFrame, count: int = 20
 ) -> DataFrame:
     """Each store's most seen queries in one run's period that it does not track yet."""
-    untracked = period_metrics(facts, distinct_days(run)).join(
-        tracked_series(config), SERIES_SORT_KEY, "left_anti"
-    )
+    figures = period_metrics(facts, distinct_days(run))
+    untracked = attach(figures, tracked_series(config), SERIES_SORT_KEY, "left_anti")
     at_home = attach(untracked, stores(config).select(_MARKET).distinct(), _MARKET, "left_semi")
     most_seen = first_rows(at_home, count, [F.desc("impressions"), "keyword"], _MARKET)
     return most_seen.select(*_MARKET, "place", "keyword", "impressions", "clicks", "position")

@@ -34,9 +34,13 @@ def tracked_series(config: DataFrame) -> DataFrame:
     return entries(config).groupBy(SERIES).agg(F.max("volume").alias("volume"))
 
 
-def only_tracked(rows: DataFrame, config: DataFrame) -> DataFrame:
-    """The rows whose series is on the watchlist."""
-    return attach(rows, tracked_series(config), SERIES_SORT_KEY, "left_semi")
+def only_tracked(sums: DataFrame, config: DataFrame) -> DataFrame:
+    """The rows whose series is on the watchlist.
+
+    Apply this to sums, where no series is hot any more. Spark moves the filter below the sums if
+    the watchlist is small enough to broadcast.
+    """
+    return attach(sums, tracked_series(config), SERIES_SORT_KEY, "left_semi")
 
 
 def flatten_watchlist(config: DataFrame) -> DataFrame:
