@@ -18,7 +18,7 @@ from ranktide.operators.runs import counted_runs, distinct_days
 from ranktide.parallel import side_by_side
 from ranktide.schemas import CHECK_RUNS, SNAPSHOT_RATE
 from ranktide.sources import files
-from ranktide.sources.dated import DatedTable
+from ranktide.sources.partitioned import DatedTable
 from ranktide.sources.snapshots import append_snapshots, read_written_snapshots
 from ranktide.sources.tables import append_new, read_or_empty, write_table
 from ranktide.workspace import checkpointed
@@ -148,9 +148,12 @@ def collect_and_compare(
     """
     run, run_dates = counted_runs(run)
     collected = checks.with_data(checks.check_keywords(config, facts, run, errors))
-    other_runs = history.read(run_dates).join(run, "checked_at", "left_anti")
-    history.replace_days(run_dates, other_runs.unionByName(collected, allowMissingColumns=True))
 
+    def with_this_run(day: DataFrame) -> DataFrame:
+        other_runs = day.join(run, "checked_at", "left_anti")
+        return other_runs.unionByName(collected.select(day.columns))
+
+    history.merge(run_dates, with_this_run)
     earlier = [day for day in history.days() if any(day < run_date for run_date in run_dates)]
     stored = history.read(run_dates).join(run, "checked_at", "left_semi")
     return changes_between_runs(history.read(earlier[-1:]), stored, options)

@@ -19,7 +19,7 @@ from ranktide.parallel import side_by_side
 from ranktide.schemas import API_USAGE, RANKINGS, SEARCH_FACTS
 from ranktide.sources import files
 from ranktide.sources.csv_files import write_csv
-from ranktide.sources.dated import DatedTable
+from ranktide.sources.partitioned import DatedTable
 from ranktide.sources.snapshots import append_snapshots
 from ranktide.sources.tables import append_new, require_schema, write_table
 from ranktide.workspace import checkpointed
@@ -66,7 +66,7 @@ def upsert_history(incoming: DataFrame, path: str) -> DataFrame:
     """
     history = DatedTable(incoming.sparkSession, path, MERGED_RANKINGS)
     run_dates = distinct_days(incoming)
-    history.replace(merge_rankings(history.read(run_dates), incoming))
+    history.merge(run_dates, lambda stored: merge_rankings(stored, incoming))
     untouched = history.read(set(history.days()).difference(run_dates))
     return history.read(run_dates).unionByName(untouched.withColumn("action", F.lit("kept")))
 
@@ -124,8 +124,8 @@ def _upsert_by_date(rows: DataFrame, path: str) -> DataFrame:
     fresh = checkpointed(rows.withColumn("month", F.trunc("date", "month")))
     table = DatedTable(rows.sparkSession, path, fresh.schema.toNullable(), "month")
     dates = distinct_days(fresh, "date")
-    kept = table.read(day.replace(day=1) for day in dates).where(~on_days("date", dates))
-    table.replace(kept.unionByName(fresh))
+    months = {day.replace(day=1) for day in dates}
+    table.merge(months, lambda stored: stored.where(~on_days("date", dates)).unionByName(fresh))
     return table.read().drop("month")
 
 

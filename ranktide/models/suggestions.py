@@ -2,7 +2,7 @@
 
 Stores are never compared in pairs. Each is placed in several *cohorts* by min-hashing the keywords
 it shares with others, so that two stores meet in a cohort about as often as their keywords overlap
-(Das et al., "Google News personalization", WWW 2007). One further cohort holds the whole country
+(Das, Datar, Garg and Rajaram, WWW 2007). One further cohort holds the whole country
 and gives stores without any overlap something to start from.
 """
 
@@ -38,7 +38,7 @@ def suggest_keywords(
     )
     ranked = staged(attach(ranked, terms, TERM))
     cohorts = staged(_cohorts(ranked, config, hashes))
-    known = ranked.select(SERIES).union(entries(config).select(SERIES))
+    known = ranked.select(SERIES).union(entries(config).select(SERIES)).distinct()
 
     merit = [F.desc("score"), F.desc("ranking_stores"), F.desc("volume"), "keyword"]
     favourites = with_row_number(_cohort_keywords(ranked, cohorts), "rank", merit, _COHORT)

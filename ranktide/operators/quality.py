@@ -36,9 +36,9 @@ def accepted_facts(facts: DataFrame) -> DataFrame:
     return facts.where(fact_verdict() == ACCEPTED)
 
 
-def verdict_totals(judged_facts: DataFrame) -> DataFrame:
+def verdict_totals(classified_facts: DataFrame) -> DataFrame:
     """Rows, traffic and latest arrival per ``date`` and ``verdict``."""
-    return judged_facts.groupBy("date", "verdict").agg(
+    return classified_facts.groupBy("date", "verdict").agg(
         F.count("*").alias("fact_rows"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),

@@ -1,7 +1,7 @@
 """From the text lines of CSV snapshots to typed *records*.
 
 Snapshots get torn by crashes, appended to by reruns and edited by hand. Each line is therefore
-judged on its own and gets a ``verdict``, the first that applies:
+classified on its own and gets a ``verdict``, the first that applies:
 
 ``header``      exactly the header, wherever it stands
 ``bad_name``    its file is not named after a real date
@@ -74,23 +74,23 @@ def lines_of_day(lines: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
+def classify_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """Add ``run_date``, ``verdict`` and, valid for records, the typed values to each line.
 
     ``ctr`` becomes a fraction. With ``any_name`` a file need not be named after its date, and
     ``run_date`` is null if it is not.
     """
-    return _judge(lines, _fields(), any_name)
+    return _classify(lines, _fields(), any_name)
 
 
 def snapshot_records(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """The lines that are data, repeats included, with the place they came from."""
-    return _records(judge_lines(lines, any_name))
+    return _records(classify_lines(lines, any_name))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither records nor headers, as stored, with the ``reason``."""
-    rejected = judge_lines(lines).where(~F.col("verdict").isin("record", "header"))
+    rejected = classify_lines(lines).where(~F.col("verdict").isin("record", "header"))
     return rejected.select(*LINE, F.col("verdict").alias("reason"), "line")
 
 
@@ -99,13 +99,13 @@ def upgraded_records(lines: DataFrame) -> DataFrame:
     old_files = lines.where((F.col("line_no") == 1) & (F.expr(_CONTENT) == HEADER_WITHOUT_VOLUME))
     old_lines = attach(lines, old_files.select("file_path"), ["file_path"], "left_semi")
     fields = F.array_insert(_fields(), SNAPSHOT.names.index("volume") + 1, F.lit("0"))
-    return _records(_judge(old_lines, fields, any_name=False))
+    return _records(_classify(old_lines, fields, any_name=False))
 
 
 def file_catalog(lines: DataFrame) -> DataFrame:
     """One row per file: its dates, and how many of its lines are records of how many series."""
     is_record = F.col("verdict") == "record"
-    usable = judge_lines(lines).select(
+    usable = classify_lines(lines).select(
         "file_path",
         "run_date",
         *[F.when(is_record, F.col(name)).alias(name) for name in (*SERIES, "checked_at")],
@@ -157,7 +157,7 @@ def _fields() -> Column:
     return plain.when(well_quoted, F.transform(quoted_fields, unquoted))
 
 
-def _judge(lines: DataFrame, fields: Column, any_name: bool) -> DataFrame:
+def _classify(lines: DataFrame, fields: Column, any_name: bool) -> DataFrame:
     has_layout = F.array_size("fields").eqNullSafe(len(SNAPSHOT))
     figures = F.array_join(F.slice("fields", len(SERIES) + 1, len(SNAPSHOT)), ",")
     values = F.when(has_layout & figures.rlike(rf"\A{_FIGURES}\z"), F.expr(_VALUES))
@@ -179,5 +179,5 @@ def _judge(lines: DataFrame, fields: Column, any_name: bool) -> DataFrame:
     )
 
 
-def _records(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == "record").select(*LINE, "run_date", *SNAPSHOT.names)
+def _records(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("verdict") == "record").select(*LINE, "run_date", *SNAPSHOT.names)

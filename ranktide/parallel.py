@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run ``actions`` at once and return their results in order.
 
     One action's small closing stages then leave no executors idle. All actions end before the

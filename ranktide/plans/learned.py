@@ -28,7 +28,7 @@ def position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each keyword's risk of missing from the last run as judged before it, beside the outcome."""
+    """Each keyword's risk of missing from the last run as seen before it, beside the outcome."""
     return outlook.dropout_risk(read_table(spark, data_dir, "rankings"))
 
 

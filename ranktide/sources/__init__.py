@@ -1 +1 @@
-"""Readers and writers: input tables, configs, CSV snapshots, dated tables and exports."""
+"""Readers and writers: input tables, configs, CSV snapshots, partitioned tables and exports."""

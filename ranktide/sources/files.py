@@ -1,6 +1,7 @@
-"""Questions about paths, answered by whichever file system Spark would use for them."""
+"""Paths and marker files, on whichever file system Spark would use for them."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,25 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Record a yes or no in the length of a file, so that a torn write reads as no."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(b"1" if raised else b""))
+
+
+def is_flagged(spark: SparkSession, path: str) -> bool:
+    """What ``set_flag`` last recorded; no if it never did."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).getLen() > 0
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise if nothing is there."""
     if not exists(spark, path):

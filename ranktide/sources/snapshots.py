@@ -17,7 +17,7 @@ from ranktide.operators.skew import attach
 from ranktide.schemas import DAY, SNAPSHOT, TEXT, TWO_DECIMALS, declare
 from ranktide.sources import files
 from ranktide.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from ranktide.sources.dated import partitioned_writer, stored_days
+from ranktide.sources.partitioned import partition_folders, partitioned_writer
 from ranktide.sources.tables import appending
 from ranktide.workspace import staged
 
@@ -43,12 +43,11 @@ def read_written_snapshots(
     spark: SparkSession, folder: str, days: Iterable[date] | None = None
 ) -> DataFrame:
     """The rows that ``append_snapshots`` wrote, as the files have them, with their run date."""
-    present = stored_days(spark, folder, "run_date")
-    wanted = present if days is None else sorted(set(days).intersection(present))
+    folders = partition_folders(spark, folder, "run_date", days)
     reader = spark.read.schema(declare(SNAPSHOT, run_date=DAY, appended=TEXT))
-    if wanted:
+    if folders:
         reader = reader.option("basePath", folder)
-    rows = reader.options(**READ_OPTIONS).csv([f"{folder}/run_date={day}" for day in wanted])
+    rows = reader.options(**READ_OPTIONS).csv(folders)
     return rows.select("run_date", *SNAPSHOT.names).fillna("")
 
 
@@ -56,23 +55,26 @@ def snapshot_files(spark: SparkSession, path: str) -> list[str]:
     """The file at ``path``, or all files below that folder with ``.csv`` in their name."""
     if files.is_file(spark, files.require(spark, path, "snapshot")):
         return [path]
-    found = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv*").inputFiles()
-    return sorted(map(unquote, found))
+    found = spark.read.text(files.literal(path), recursiveFileLookup=True, pathGlobFilter="*.csv*")
+    return sorted(map(unquote, found.inputFiles()))
 
 
 def read_snapshot_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """``file_path, line_no, line`` for all ``snapshot_files`` of the given paths.
 
     Lines are read as plain text, so broken quoting cannot spill into the next line. A large file
-    is still read in parallel: a first pass counts the lines of each block of it, which tells the
-    second pass at which number each block starts.
+    is still read in parallel blocks. Lines get serial numbers within their block, and the blocks'
+    line counts then tell at which line number each of them starts.
     """
     found = {files.literal(file) for path in paths for file in snapshot_files(spark, path)}
-    lines = spark.read.text(sorted(found), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    # Written once, because a second scan may cut other blocks if the cluster has changed size.
+    lines = staged(
+        spark.read.text(sorted(found), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
     )
     blocks = lines.groupBy("file_path", "block").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ranktide.sources.dated import DatedTable
+from ranktide.sources.partitioned import DatedTable
 
 
 class LiveTable(ABC):
@@ -42,8 +42,8 @@ class LiveTable(ABC):
         """Keep processing new input until the returned query is stopped."""
         return self._writer(stream).trigger(processingTime=every).start()
 
-    def _table(self, name: str, schema: StructType, day_column: str = "date") -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/{name}", schema, day_column)
+    def _table(self, name: str, schema: StructType, column: str = "date") -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, column)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.foreachBatch(self.update)
@@ -55,6 +55,4 @@ def log_batch(log: DatedTable, rows: DataFrame, batch_id: int) -> list[date]:
 
     Whatever is then rebuilt from the log alone comes out right after a stop at any point.
     """
-    delivery = f"batch-{batch_id}"
-    log.deliver(rows, delivery)
-    return log.delivery_days(delivery)
+    return log.deliver(rows, f"batch-{batch_id}")

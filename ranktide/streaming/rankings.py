@@ -7,21 +7,18 @@ from ranktide.functions.dates import check_date, on_days
 from ranktide.operators import movements
 from ranktide.operators.movements import ALERTS, CHECKS, CURRENT_POSITIONS
 from ranktide.schemas import DAY, INDEX, SERIES, declare
-from ranktide.sources import files
-from ranktide.sources.dated import partitioned_writer
-from ranktide.sources.tables import read_or_empty
+from ranktide.sources.partitioned import PartitionedTable
 from ranktide.streaming.base import LiveTable, log_batch
 from ranktide.workspace import checkpointed
 
-_BUCKETED = declare(CURRENT_POSITIONS, bucket=INDEX)
-
 
 class CurrentPositions(LiveTable):
     """Each series' current and previous position.
 
     The table is its own state: a series' two newest checks and a batch's checks give its new two
-    newest, in whatever order they came. Stores are hashed into ``buckets`` partitions, a number
-    that must stay the same for a folder, and only buckets that a batch touches are rewritten.
+    newest, in whatever order and however often they come. Stores are hashed into ``buckets``
+    partitions, a number that must stay the same for a folder, and a batch rewrites only those that
+    it touches.
     """
 
     follows = "rankings"
@@ -29,33 +26,18 @@ class CurrentPositions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
         super().__init__(spark, folder)
         self.bucket = F.pmod(F.hash("domain"), F.lit(buckets))
-        self.path = f"{folder}/positions"
-        self.prepared = f"{folder}/prepared"
+        schema = declare(CURRENT_POSITIONS, bucket=INDEX)
+        self.positions = PartitionedTable(spark, f"{folder}/positions", schema, "bucket")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # A stop while buckets are swapped could lose one. So their new content is first written
-        # aside, and a replay publishes that copy instead of merging again.
-        copy = f"{self.prepared}/batch={batch_id}"
-        if not (files.is_complete(self.spark, self.prepared) and files.exists(self.spark, copy)):
-            merged = self._merged(batch).withColumn("batch", F.lit(batch_id))
-            writer = merged.write.partitionBy("batch").option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(self.prepared)
-        self._publish(read_or_empty(self.spark, copy, _BUCKETED))
-
-    def read(self) -> DataFrame:
-        return self._stored().drop("previous_at", "bucket")
+        def updated(stored: DataFrame) -> DataFrame:
+            checks = movements.remembered_checks(stored).unionByName(batch.select(CHECKS.names))
+            return movements.current_positions(checks).withColumn("bucket", self.bucket)
 
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, _BUCKETED)
+        self.positions.merge(batch.agg(F.collect_set(self.bucket)).first()[0], updated)
 
-    def _merged(self, batch: DataFrame) -> DataFrame:
-        touched = batch.agg(F.collect_set(self.bucket)).first()[0]
-        known = movements.remembered_checks(self._stored().where(F.col("bucket").isin(touched)))
-        checks = known.unionByName(batch.select(CHECKS.names))
-        return movements.current_positions(checks).withColumn("bucket", self.bucket)
-
-    def _publish(self, buckets: DataFrame) -> None:
-        partitioned_writer(buckets, "bucket").mode("overwrite").parquet(self.path)
+    def read(self) -> DataFrame:
+        return self.positions.read().drop("previous_at", "bucket")
 
 
 class MoveAlerts(LiveTable):

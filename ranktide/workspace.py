@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.errors import SetupError
+from ranktide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,11 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    current = context.getCheckpointDir()
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        if not (current and current.startswith(files.qualified(spark, configured))):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise SetupError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ranktide-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ranktide-"))
     return context.getCheckpointDir()
 
 

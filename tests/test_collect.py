@@ -8,7 +8,7 @@ from ranktide.jobs import collect
 from ranktide.jobs.storage import history_table
 from ranktide.operators import checks
 from ranktide.operators.responses import decode_responses
-from ranktide.sources.dated import DatedTable
+from ranktide.sources.partitioned import DatedTable
 from ranktide.sources.snapshots import read_written_snapshots
 from tests.comparing import assert_same_rows
 from tests.rows import (

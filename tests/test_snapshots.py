@@ -1,4 +1,4 @@
-"""CSV snapshots: judging lines, reading files, and writing them without loss."""
+"""CSV snapshots: classifying lines, reading files, and writing them without loss."""
 
 from datetime import date
 
@@ -47,9 +47,9 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
     ]
     rows = file_lines(f"rankings_{MONDAY}.csv", *(line for line, _ in cases))
     rows += file_lines("z/rankings_2026-02-30.csv", HEADER, good, "")
-    judged = records.judge_lines(table(spark, "snapshot_lines", rows)).orderBy(records.LINE)
+    classified = records.classify_lines(table(spark, "snapshot_lines", rows)).orderBy(records.LINE)
     expected = [verdict for _, verdict in cases] + ["header", "bad_name", "bad_name"]
-    assert values(judged, "verdict") == expected
+    assert values(classified, "verdict") == expected
 
 
 def test_a_very_long_quoted_keyword_is_read_whole(spark):

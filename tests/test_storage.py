@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ranktide import workspace
 from ranktide.errors import InvalidInputError, OutputConflictError, SetupError
 from ranktide.jobs import storage
+from ranktide.sources.partitioned import PartitionedTable
 from ranktide.sources.tables import read_path, read_table
 from tests.rows import (
     MONDAY,
@@ -81,6 +82,23 @@ def test_a_merge_keeps_the_newest_check_and_leaves_other_days_alone(spark, tmp_p
     assert data_files(tmp_path / f"run_date={MONDAY}") == monday
 
 
+def test_a_day_lost_in_the_middle_of_a_merge_comes_back(spark, tmp_path, monkeypatch):
+    def merge(keyword, day=MONDAY):
+        incoming = table(spark, "rankings", [ranking(keyword, 1, day)])
+        return sorted(values(storage.upsert_history(incoming, str(tmp_path)), "keyword"))
+
+    def stop_with_the_day_gone(*_):
+        for file in (tmp_path / f"run_date={MONDAY}").glob("part-*"):
+            file.unlink()
+        raise InterruptedError
+
+    merge("hose")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_swap", stop_with_the_day_gone)
+        merge("rake")
+    assert merge("spade", THURSDAY) == ["hose", "rake", "spade"]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_export_is_ordered_across_its_files_and_replaces_the_last(spark, tmp_path, awkward_dir):
     rankings = read_table(spark, awkward_dir, "rankings")

@@ -113,21 +113,16 @@ def test_a_success_settles_failures_up_to_four_days_before_it(spark, tmp_path):
     assert values(recoveries.read().orderBy("lookup_id"), "recovered_at") == [None, success, None]
 
 
-def test_a_bucket_lost_while_publishing_comes_back_on_replay(spark, tmp_path, monkeypatch):
+def test_a_late_check_takes_its_place_among_the_newest_two(spark, tmp_path):
     positions = CurrentPositions(spark, str(tmp_path))
-    positions.update(table(spark, "rankings", [ranking("hose", 8), ranking("rake", 3)]), 0)
-    batch = table(spark, "rankings", [ranking("hose", 5, THURSDAY)])
-
-    def lose_the_table(_):
-        for file in (tmp_path / "positions").rglob("part-*"):
-            file.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(positions, "_publish", lose_the_table)
-        positions.update(batch, 1)
-    positions.update(batch, 1)
-    assert sorted(values(positions.read(), "keyword", "change")) == [("hose", 3), ("rake", None)]
+    batches = [
+        [ranking("hose", 8), ranking("hose", 5, THURSDAY), ranking("rake", 3)],
+        [ranking("hose", 6, MONDAY + timedelta(1))],
+        [ranking("hose", 1, MONDAY - timedelta(1))],
+    ]
+    for batch_id, rows in enumerate(batches):
+        positions.update(table(spark, "rankings", rows), batch_id)
+    assert sorted(values(positions.read(), "keyword", "change")) == [("hose", 1), ("rake", None)]
 
 
 def test_a_followed_stream_keeps_the_table_current(spark, tmp_path):
