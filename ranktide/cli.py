@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("ranktide").setLevel(logging.INFO)
+    logging.getLogger("ranktide").setLevel(logging.INFO if args.progress else logging.WARNING)
     spark = local_session(args.local) if args.local else build_session()
     try:
         args.command(spark, args)
@@ -49,6 +49,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ranktide", description="Search-rank tracking on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     parser.add_argument("--rows", type=int, default=50, help="rows to show of each result")
+    parser.add_argument("--progress", action="store_true", help="log the steps of long jobs")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, needs: str, may_have: str = "", epilog: str = "") -> ArgumentParser:

@@ -29,14 +29,11 @@ def folded(keyword: Column | str) -> Column:
     that it travels with the task and executors need not have this package installed.
     """
 
-    def fold(text: str) -> str:
-        if not text.isascii():
-            decomposed = unicodedata.normalize("NFD", text)
-            text = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
-        return text.lower().strip(" ")
-
     @F.pandas_udf(TEXT)
-    def fold_keywords(texts: pd.Series) -> pd.Series:
-        return texts.map(fold, na_action="ignore")
+    def fold(texts: pd.Series) -> pd.Series:
+        decomposed = texts.str.normalize("NFD")
+        alphabet = set(decomposed.str.cat())
+        marks = {ord(char): None for char in alphabet if unicodedata.category(char) == "Mn"}
+        return decomposed.str.translate(marks).str.lower().str.strip(" ")
 
-    return fold_keywords(keyword)
+    return fold(keyword)

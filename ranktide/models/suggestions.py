@@ -41,7 +41,7 @@ def suggest_keywords(
     known = ranked.select(SERIES).union(entries(config).select(SERIES)).distinct()
 
     merit = [F.desc("score"), F.desc("ranking_stores"), F.desc("volume"), "keyword"]
-    favourites = with_row_number(_cohort_keywords(ranked, cohorts), "rank", merit, _COHORT)
+    favourites = with_row_number(staged(_cohort_keywords(ranked, cohorts)), "rank", merit, _COHORT)
     # A store's best new keywords in a cohort all lie within count + known places of the top, so
     # reading that deep loses nothing. Ranks are joined in doubling bands to reach it.
     depths = cohorts.join(known.groupBy(_STORE).count(), _STORE, "left").where("configured")

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ranktide.operators.skew import attach
-from ranktide.workspace import checkpointed
+from ranktide.workspace import checkpointed, staged
 
 # Up to this many distinct scores are ranked by one task and broadcast.
 FEW_SCORES = 100_000
 
+# A group with more rows than this is numbered in slices.
+LARGE_GROUP = 20_000
+
 
 def with_place(rows: DataFrame, scores: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Add ``place``: 1 plus the rows of the same group with lower ``scores``. Ties share a place.
@@ -48,18 +51,31 @@ def with_row_number(
     """Add ``name``, which numbers each group's rows from 1 in ``order``.
 
     ``from_next_row`` maps new columns to the columns they copy from the row with the next number.
+
+    Groups are counted first, so ``rows`` is read more than once. Only the large ones are sliced;
+    the others take a plain window, which needs one shuffle instead of two.
     """
     copied = dict(from_next_row or {})
-    # As in sort_rows, the origin lets a long run of equal rows span several slices.
-    order = [*order, "_origin"]
-    in_slice = _in_slice(order, within)
-    local = _sliced(rows.withColumn("_origin", F.spark_partition_id()), order, within).withColumns(
-        {
-            "_count": F.row_number().over(in_slice).cast("long"),
-            **{new: F.lead(source).over(in_slice) for new, source in copied.items()},
-        }
-    )
-    return _across_slices(local.drop("_origin"), within, copied).withColumnRenamed("_count", name)
+
+    def numbered(part: DataFrame, window: WindowSpec) -> DataFrame:
+        following = {new: F.lead(source).over(window) for new, source in copied.items()}
+        return part.withColumns({"_count": F.row_number().over(window).cast("long"), **following})
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        # As in sort_rows, the origin lets a long run of equal rows span several slices.
+        full_order = [*order, "_origin"]
+        sliced = _sliced(part.withColumn("_origin", F.spark_partition_id()), full_order, within)
+        local = numbered(sliced, _in_slice(full_order, within)).drop("_origin")
+        return _across_slices(local, within, copied)
+
+    if not within:
+        return in_slices(rows).withColumnRenamed("_count", name)
+    large = staged(rows.groupBy(*within).count().where(F.col("count") > LARGE_GROUP))
+    whole_group = Window.partitionBy(*within).orderBy(*order)
+    result = numbered(attach(rows, large, within, "left_anti"), whole_group)
+    if not large.isEmpty():
+        result = result.unionByName(in_slices(attach(rows, large, within, "left_semi")))
+    return result.withColumnRenamed("_count", name)
 
 
 def first_rows(

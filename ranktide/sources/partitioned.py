@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ranktide.operators.runs import distinct_days
 from ranktide.schemas import TEXT, declare
 from ranktide.sources import files
-from ranktide.sources.tables import appending, read_or_empty
+from ranktide.sources.tables import appending, no_rows, read_or_empty
 from ranktide.workspace import checkpointed
 
 Key = date | int
@@ -52,9 +52,9 @@ class PartitionedTable:
         if keys is None:
             return read_or_empty(self.spark, self.path, self.schema).select(self.schema.names)
         folders = partition_folders(self.spark, self.path, self.column, keys)
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -122,7 +122,7 @@ class DatedTable(PartitionedTable):
             outdated.difference_update(distinct_days(rows, self.column))
         self.replace(rows)
         for day in outdated:
-            nothing = self.read([]).drop(self.column)
+            nothing = no_rows(self.spark, self.schema).drop(self.column)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={day}")
 
     def deliver(self, rows: DataFrame, delivery: str) -> list[date]:

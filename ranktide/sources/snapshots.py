@@ -18,7 +18,7 @@ from ranktide.schemas import DAY, SNAPSHOT, TEXT, TWO_DECIMALS, declare
 from ranktide.sources import files
 from ranktide.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from ranktide.sources.partitioned import partition_folders, partitioned_writer
-from ranktide.sources.tables import appending
+from ranktide.sources.tables import appending, no_rows
 from ranktide.workspace import staged
 
 
@@ -44,10 +44,9 @@ def read_written_snapshots(
 ) -> DataFrame:
     """The rows that ``append_snapshots`` wrote, as the files have them, with their run date."""
     folders = partition_folders(spark, folder, "run_date", days)
-    reader = spark.read.schema(declare(SNAPSHOT, run_date=DAY, appended=TEXT))
-    if folders:
-        reader = reader.option("basePath", folder)
-    rows = reader.options(**READ_OPTIONS).csv(folders)
+    schema = declare(SNAPSHOT, run_date=DAY, appended=TEXT)
+    reader = spark.read.schema(schema).options(basePath=folder, **READ_OPTIONS)
+    rows = reader.csv(folders) if folders else no_rows(spark, schema)
     return rows.select("run_date", *SNAPSHOT.names).fillna("")
 
 

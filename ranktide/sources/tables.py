@@ -3,7 +3,8 @@
 import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ranktide.errors import InvalidInputError
 from ranktide.schemas import INPUT_TABLES
@@ -48,9 +49,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).where(F.lit(False))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or no rows if it has not been written yet."""
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append_new(rows: DataFrame, path: str) -> DataFrame:

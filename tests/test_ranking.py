@@ -40,7 +40,9 @@ def test_a_place_counts_the_rows_strictly_ahead(frame, scores, within, few_score
         assert row.place == 1 + sum(score > row.score for score in rivals)
 
 
-def test_row_numbers_and_next_values_carry_across_slices(frame, scores):
+@pytest.mark.parametrize("large_group", [0, 200, 1000], ids=["all sliced", "one sliced", "none"])
+def test_row_numbers_and_next_values_carry_across_slices(frame, scores, large_group, monkeypatch):
+    monkeypatch.setattr(ranking, "LARGE_GROUP", large_group)
     numbered = ranking.with_row_number(
         frame, "number", [F.desc("score")], ["group"], from_next_row={"next": "score"}
     )
