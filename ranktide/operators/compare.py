@@ -4,30 +4,32 @@ A keyword with m old and n new records forms m * n pairs. Only ``compare_by_keyw
 is those pairs, builds them; the other operators here work in time linear in their input.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.positions import change_status, position_delta
 from ranktide.operators.ranking import with_place
-from ranktide.operators.records import LINE
 from ranktide.operators.skew import attach, sort_rows, tiled_join
 from ranktide.workspace import checkpointed
 
 # The order in which a listing shows the classes.
 SECTIONS = ("improved", "declined", "unchanged", "new", "lost")
 
+# The most records that one row stands for. It bounds how far a task's share grows when unpacked.
+BUNDLE_SIZE = 16
+
 
 def compare_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every pair and every unmatched record, section by section, with its ``place`` there.
 
-    Moves go by size, largest first; the other sections by keyword.
+    Moves go by size, largest first; the other sections by keyword. Equal records are paired, placed
+    and sorted in bundles, which become single rows only after the last shuffle.
     """
-    records = checkpointed(_both_sides(old, new, F.xxhash64(*LINE).alias("record")))
+    bundles = checkpointed(_bundles(_both_sides(old, new)))
 
     def side(name: str) -> DataFrame:
-        return records.where(F.col("side") == name).select(
-            "keyword", F.col("position").alias(f"{name}_pos"), F.col("record").alias(name)
-        )
+        own = bundles.where(F.col("side") == name).select("keyword", "position", "size", "bundle")
+        return own.toDF("keyword", f"{name}_pos", f"{name}_size", f"{name}_bundle")
 
     before, after = side("old"), side("new")
     old_pos, new_pos = F.col("old_pos"), F.col("new_pos")
@@ -35,19 +37,23 @@ def compare_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
         tiled_join(before, after, ["keyword"])
         .unionByName(_without_keywords_of(after, before), allowMissingColumns=True)
         .unionByName(_without_keywords_of(before, after), allowMissingColumns=True)
+        .fillna(1, ["old_size", "new_size"])
         .select(
             "keyword",
             change_status(old_pos, new_pos, missing="lost").alias("status"),
             old_pos,
             new_pos,
             position_delta(old_pos, new_pos).alias("change"),
+            (F.col("old_size") * F.col("new_size")).alias("copies"),
         )
     )
     distance = F.zeroifnull(F.abs("change"))
     order = [-distance, F.when(distance == 0, F.col("keyword"))]
-    placed = with_place(checkpointed(moves), order, within=["status"])
+    placed = with_place(checkpointed(moves), order, within=["status"], copies="copies")
     section = F.array_position(F.lit(list(SECTIONS)), F.col("status"))
-    return sort_rows(placed, section, "place", "keyword", old_pos, new_pos)
+    ordered = sort_rows(placed, section, "place", "keyword", old_pos, new_pos)
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return ordered.withColumn("copies", each_copy).drop("copies")
 
 
 def new_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -92,12 +98,28 @@ def compare_summary(old: DataFrame, new: DataFrame) -> DataFrame:
     return totals.agg(*[F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()])
 
 
-def _both_sides(old: DataFrame, new: DataFrame, *columns: Column) -> DataFrame:
+def _both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
     def tagged(records: DataFrame, side: str) -> DataFrame:
-        return records.select("keyword", "position", F.lit(side).alias("side"), *columns)
+        return records.select("keyword", "position", F.lit(side).alias("side"))
 
     return tagged(old, "old").unionByName(tagged(new, "new"))
 
 
+def _bundles(records: DataFrame) -> DataFrame:
+    """Each input partition's equal records in bundles, with their ``size`` and a ``bundle`` id."""
+    count, first = F.col("count"), F.col("first")
+    return (
+        records.withColumn("origin", F.spark_partition_id())
+        .groupBy(*records.columns, "origin")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(BUNDLE_SIZE))))
+        .select(
+            *records.columns,
+            F.least(count - first, F.lit(BUNDLE_SIZE)).alias("size"),
+            F.xxhash64("origin", first).alias("bundle"),
+        )
+    )
+
+
 def _without_keywords_of(records: DataFrame, others: DataFrame) -> DataFrame:
     return attach(records, others.select("keyword").distinct(), ["keyword"], "left_anti")

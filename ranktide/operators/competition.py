@@ -39,26 +39,26 @@ def overlap_pairs(rankings: DataFrame) -> DataFrame:
     on the most common term. The pairs of a common term are counted tile by tile across the
     cluster. ``competition_groups`` and ``shared_keyword_leaders`` stay linear.
     """
-    positions = checkpointed(term_positions(latest_check(rankings)))
+    positions = term_positions(latest_check(rankings))
     sizes = positions.groupBy("domain").agg(F.count("*").alias("terms"))
+    sized = checkpointed(attach(positions, sizes, ["domain"]))
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*[name if name in TERM else name + suffix for name in rows.columns])
+    def side(suffix: str) -> DataFrame:
+        return sized.toDF(*[name if name in TERM else name + suffix for name in sized.columns])
 
-    a, b = F.col("position_a"), F.col("position_b")
-    pairs = (
-        tiled_join(side(positions, "_a"), side(positions, "_b"), TERM)
+    a, b, shared = F.col("position_a"), F.col("position_b"), F.count("*")
+    either = F.max(F.col("terms_a") + F.col("terms_b")) - shared
+    return (
+        tiled_join(side("_a"), side("_b"), TERM)
         .where(F.col("domain_a") < F.col("domain_b"))
         .groupBy("domain_a", "domain_b")
         .agg(
-            F.count("*").alias("shared"),
+            shared.alias("shared"),
             F.count_if(a < b).alias("a_ahead"),
             F.count_if(b < a).alias("b_ahead"),
+            (shared / either).alias("jaccard"),
         )
     )
-    sized = attach(attach(pairs, side(sizes, "_a"), ["domain_a"]), side(sizes, "_b"), ["domain_b"])
-    either = F.col("terms_a") + F.col("terms_b") - F.col("shared")
-    return sized.select(*pairs.columns, (F.col("shared") / either).alias("jaccard"))
 
 
 def competition_groups(rankings: DataFrame) -> DataFrame:

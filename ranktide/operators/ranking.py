@@ -20,16 +20,24 @@ FEW_SCORES = 100_000
 LARGE_GROUP = 20_000
 
 
-def with_place(rows: DataFrame, scores: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
+def with_place(
+    rows: DataFrame,
+    scores: Sequence[Column],
+    within: Sequence[str] = (),
+    copies: str | None = None,
+) -> DataFrame:
     """Add ``place``: 1 plus the rows of the same group with lower ``scores``. Ties share a place.
 
+    If ``copies`` names a column, each row counts that many times.
+
     Only the distinct scores are ranked, so any number of rows may tie. If a count shows them to be
     few, as two-decimal positions always are, they form one slice and are broadcast. ``rows`` is
     read twice; checkpoint it first if it is costly.
     """
     names = [f"_score_{index}" for index in range(len(scores))]
     scored = rows.withColumns(dict(zip(names, scores)))
-    ties = checkpointed(scored.groupBy(*within, *names).agg(F.count("*").alias("_ties")))
+    tied_rows = F.sum(copies) if copies else F.count("*")
+    ties = checkpointed(scored.groupBy(*within, *names).agg(tied_rows.alias("_ties")))
     running = F.sum("_ties").over(_in_slice(names, within))
     if ties.count() <= FEW_SCORES:
         whole = ties.coalesce(1).withColumn("_slice", F.spark_partition_id())

@@ -124,6 +124,17 @@ def test_the_keyword_comparison_pairs_across_stores_largest_move_first(old, new)
     assert tuple(compare.compare_summary(old, new).first()) == (5, 3, 1, 1, 1)
 
 
+def test_equal_records_give_all_their_pairs_and_fill_as_many_places(spark, monkeypatch):
+    monkeypatch.setattr(compare, "BUNDLE_SIZE", 3)
+    old = records_of(spark, MONDAY, *[("hose", 9)] * 40, ("rake", 5), *[("hoe", 1)] * 35)
+    new = records_of(spark, THURSDAY, *[("hose", 2)] * 33, ("rake", 4))
+    assert Counter(values(compare.compare_by_keyword(old, new), "keyword", "place")) == {
+        ("hose", 1): 40 * 33,
+        ("rake", 40 * 33 + 1): 1,
+        ("hoe", 1): 35,
+    }
+
+
 snapshots = st.lists(st.tuples(st.sampled_from("abcde"), st.integers(1, 4)), max_size=12)
 a_few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
