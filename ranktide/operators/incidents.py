@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.dates import clock_minute
 from ranktide.operators.skew import attach
+from ranktide.operators.slices import with_running_min
 from ranktide.schemas import COUNT, SERIES_COLUMNS, SERIES_SORT_KEY, TEXT, TIME, declare
+from ranktide.workspace import checkpointed
 
 BURST_GAP = timedelta(minutes=1)
 BURST_MIN_FAILURES = 3
@@ -54,23 +56,19 @@ def error_bursts(calls: DataFrame) -> DataFrame:
 def failure_recoveries(calls: DataFrame) -> DataFrame:
     """Each failed call with the time of its series' next success, null if none came in 96 hours.
 
-    The look-ahead runs over a series' distinct call times, so no failure is paired with every
-    success.
+    Going back in time, that is the earliest success seen so far, so no failure is paired with every
+    success. A success at the very moment of a failure is passed after it and does not count.
     """
-    moment = [*SERIES_SORT_KEY, "checked_at"]
-    checked_at = F.col("checked_at")
-    moments = calls.groupBy(moment).agg(
-        F.bool_or(F.col("status") != "error").alias("any_success"),
-        F.bool_or(F.col("status") == "error").alias("any_failure"),
+    checked_at, succeeded = F.col("checked_at"), F.col("status") != "error"
+    matched = with_running_min(
+        checkpointed(calls.select("lookup_id", *SERIES_SORT_KEY, checked_at, "status")),
+        "next_success",
+        F.when(succeeded, checked_at),
+        order=[checked_at.desc(), succeeded],
+        within=SERIES_SORT_KEY,
     )
-    later = (
-        Window.partitionBy(SERIES_SORT_KEY)
-        .orderBy(checked_at.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    in_time = F.col("next_success") <= checked_at + RECOVERY_HORIZON
+    recoveries = failed_calls(matched).withColumns(
+        {"failed_at": checked_at, "recovered_at": F.when(in_time, F.col("next_success"))}
     )
-    next_success = F.min(F.when(F.col("any_success"), checked_at)).over(later)
-    recovered = moments.withColumn("recovered_at", next_success).where(
-        F.col("any_failure") & (F.col("recovered_at") <= checked_at + RECOVERY_HORIZON)
-    )
-    matched = attach(failed_calls(calls), recovered, moment, "left")
-    return matched.withColumnRenamed("checked_at", "failed_at").select(RECOVERIES.names)
+    return recoveries.select(RECOVERIES.names)

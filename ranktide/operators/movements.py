@@ -1,20 +1,14 @@
-"""Following a series from check to check.
+"""Each series' newest checks.
 
 History rows of one series and ``checked_at`` are one *check*, at their lowest position.
 """
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.functions.decimals import hundredths
 from ranktide.functions.positions import change_status, position_delta
 from ranktide.operators.ranking import first_rows
 from ranktide.schemas import (
-    COUNT,
     POSITION,
     SERIES,
     SERIES_COLUMNS,
@@ -25,15 +19,10 @@ from ranktide.schemas import (
     declare,
 )
 
-ALERT_DRIFT = 3
-
 CHECKS = declare(SERIES_COLUMNS, checked_at=TIME, position=POSITION)
 CURRENT_POSITIONS = declare(
     CHECKS, previous_position=POSITION, change=TWO_DECIMALS, status=TEXT, previous_at=TIME
 )
-ALERTS = declare(
-    SERIES_COLUMNS, checked_at=TIME, baseline=POSITION, position=POSITION, change=TWO_DECIMALS
-)
 
 
 def distinct_checks(rankings: DataFrame) -> DataFrame:
@@ -68,50 +57,3 @@ def remembered_checks(positions: DataFrame) -> DataFrame:
         ),
     )
     return positions.select(*SERIES, F.inline(both)).where(F.col("checked_at").isNotNull())
-
-
-def baseline_changes(rankings: DataFrame, drift: Decimal | int = ALERT_DRIFT) -> DataFrame:
-    """The checks that set a series' baseline, each with the ``baseline`` that it replaced.
-
-    The first check sets it (``baseline`` is null there); a later one does if it lies ``drift``
-    places or more from it. Each step depends on the one before, which no window function can
-    express. Spark sorts the checks, and each task reads through its share once, holding nothing
-    but the current baseline.
-    """
-    threshold = drift * 100
-    series_columns = list(SERIES)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, baseline = None, None
-        for batch in batches:
-            kept, replaced = [], []
-            names = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in series_columns))
-            for row, (series, level) in enumerate(zip(names, batch["level"].to_numpy().tolist())):
-                if series != current:
-                    current, baseline = series, None
-                if baseline is None or abs(level - baseline) >= threshold:
-                    kept.append(row)
-                    replaced.append(baseline)
-                    baseline = level
-            changes = batch.take(pa.array(kept, pa.int64()))
-            yield changes.append_column("replaced", pa.array(replaced, pa.int64()))
-
-    changes = (
-        distinct_checks(rankings)
-        .withColumn("level", hundredths("position"))
-        .repartition(*SERIES_SORT_KEY)
-        .sortWithinPartitions(*SERIES_SORT_KEY, "checked_at")
-        .mapInArrow(follow, declare(CHECKS, level=COUNT, replaced=COUNT))
-    )
-    baseline = (F.col("replaced") * F.lit(Decimal("0.01"))).cast(POSITION)
-    return changes.withColumns(
-        {"baseline": baseline, "change": position_delta(baseline, F.col("position"))}
-    ).select(ALERTS.names)
-
-
-def move_alerts(rankings: DataFrame, drift: Decimal | int = ALERT_DRIFT) -> DataFrame:
-    """The checks that lie ``drift`` places or more from where their series was last reported.
-
-    Measuring from the last report, not the last check, shows slow trends and hides jitter.
-    """
-    return baseline_changes(rankings, drift).where(F.col("baseline").isNotNull())

@@ -1,9 +1,4 @@
-"""Places and row numbers over groups too large for one task.
-
-A window function sends each group to a single task, and the group is often a whole report. Here
-the rows are instead cut into consecutive *slices* of their sort order. Each slice is numbered on
-its own and then shifted by what the slices before it hold.
-"""
+"""Places and row numbers in groups of any size, up to a whole report."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,14 +6,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ranktide.operators.skew import attach
-from ranktide.workspace import checkpointed, staged
+from ranktide.operators.slices import (
+    SLICE,
+    Order,
+    across_slices,
+    in_slice,
+    sliced,
+    split_large_groups,
+)
+from ranktide.workspace import checkpointed
 
 # Up to this many distinct scores are ranked by one task and broadcast.
 FEW_SCORES = 100_000
 
-# A group with more rows than this is numbered in slices.
-LARGE_GROUP = 20_000
-
 
 def with_place(
     rows: DataFrame,
@@ -31,19 +31,19 @@ def with_place(
     If ``copies`` names a column, each row counts that many times.
 
     Only the distinct scores are ranked, so any number of rows may tie. If a count shows them to be
-    few, as two-decimal positions always are, they form one slice and are broadcast. ``rows`` is
-    read twice; checkpoint it first if it is costly.
+    few, as two-decimal positions are, they form one slice and are broadcast. ``rows`` is read
+    twice; checkpoint it first if it is costly.
     """
     names = [f"_score_{index}" for index in range(len(scores))]
     scored = rows.withColumns(dict(zip(names, scores)))
     tied_rows = F.sum(copies) if copies else F.count("*")
     ties = checkpointed(scored.groupBy(*within, *names).agg(tied_rows.alias("_ties")))
-    running = F.sum("_ties").over(_in_slice(names, within))
+    running = F.sum("_ties").over(in_slice(names, within))
     if ties.count() <= FEW_SCORES:
-        whole = ties.coalesce(1).withColumn("_slice", F.spark_partition_id())
+        whole = ties.coalesce(1).withColumn(SLICE, F.spark_partition_id())
         counted = F.broadcast(whole.withColumn("_count", running))
     else:
-        counted = _across_slices(_sliced(ties, names, within).withColumn("_count", running), within)
+        counted = _carry_counts(sliced(ties, names, within).withColumn("_count", running), within)
     place = F.col("_count") - F.col("_ties") + 1
     places = counted.select(*within, *names, place.alias("place"))
     return attach(scored, places, [*within, *names]).drop(*names)
@@ -52,16 +52,13 @@ def with_place(
 def with_row_number(
     rows: DataFrame,
     name: str,
-    order: Sequence[Column | str],
+    order: Order,
     within: Sequence[str] = (),
     from_next_row: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add ``name``, which numbers each group's rows from 1 in ``order``.
 
     ``from_next_row`` maps new columns to the columns they copy from the row with the next number.
-
-    Groups are counted first, so ``rows`` is read more than once. Only the large ones are sliced;
-    the others take a plain window, which needs one shuffle instead of two.
     """
     copied = dict(from_next_row or {})
 
@@ -69,26 +66,20 @@ def with_row_number(
         following = {new: F.lead(source).over(window) for new, source in copied.items()}
         return part.withColumns({"_count": F.row_number().over(window).cast("long"), **following})
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        # As in sort_rows, the origin lets a long run of equal rows span several slices.
-        full_order = [*order, "_origin"]
-        sliced = _sliced(part.withColumn("_origin", F.spark_partition_id()), full_order, within)
-        local = numbered(sliced, _in_slice(full_order, within)).drop("_origin")
-        return _across_slices(local, within, copied)
+    def numbered_in_slices(part: DataFrame) -> DataFrame:
+        local = numbered(sliced(part, order, within), in_slice(order, within))
+        return _carry_counts(local, within, copied)
 
     if not within:
-        return in_slices(rows).withColumnRenamed("_count", name)
-    large = staged(rows.groupBy(*within).count().where(F.col("count") > LARGE_GROUP))
-    whole_group = Window.partitionBy(*within).orderBy(*order)
-    result = numbered(attach(rows, large, within, "left_anti"), whole_group)
-    if not large.isEmpty():
-        result = result.unionByName(in_slices(attach(rows, large, within, "left_semi")))
+        return numbered_in_slices(rows).withColumnRenamed("_count", name)
+    small, large = split_large_groups(rows, within)
+    result = numbered(small, Window.partitionBy(*within).orderBy(*order))
+    if large is not None:
+        result = result.unionByName(numbered_in_slices(large))
     return result.withColumnRenamed("_count", name)
 
 
-def first_rows(
-    rows: DataFrame, count: int, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
+def first_rows(rows: DataFrame, count: int, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows of each group, numbered by ``place``.
 
     Spark keeps only each task's own first rows before it shuffles, so group size does not matter.
@@ -100,33 +91,21 @@ def first_rows(
     return numbered.withColumn("place", F.col("place").cast("long"))
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    """``rows`` with the number of their ``_slice``."""
-    return rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
-
-
-def _in_slice(order: Sequence[Column | str], within: Sequence[str]) -> WindowSpec:
-    """The window over one group's part of one slice."""
-    return Window.partitionBy(*within, "_slice").orderBy(*order)
-
-
-def _across_slices(
+def _carry_counts(
     local: DataFrame, within: Sequence[str], copied: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Carry the running ``_count``, and values copied from the next row, over slice borders."""
     copied = copied or {}
-    # Slice borders come from a sample, so both uses below must see the same computation of them.
     local = checkpointed(local)
-    part = [*within, "_slice"]
+    part, in_group = [*within, SLICE], across_slices(within)
     parts = local.groupBy(part).agg(
         F.max("_count").alias("_size"),
         *[F.min_by(source, "_count").alias(f"_head_{new}") for new, source in copied.items()],
     )
-    in_group = Window.partitionBy(*within).orderBy("_slice")
     borders = parts.withColumns(
         {
             "_before": F.sum("_size").over(in_group) - F.col("_size"),
-            "_continues": F.lead("_slice").over(in_group).isNotNull(),
+            "_continues": F.lead(SLICE).over(in_group).isNotNull(),
             **{f"_head_{new}": F.lead(f"_head_{new}").over(in_group) for new in copied},
         }
     ).where((F.col("_before") > 0) | F.col("_continues"))
@@ -138,4 +117,4 @@ def _across_slices(
         new: F.when(ends_part, F.col(f"_head_{new}")).otherwise(F.col(new)) for new in copied
     }
     carried["_count"] = F.col("_count") + F.zeroifnull("_before")
-    return joined.withColumns(carried).select(local.columns).drop("_slice")
+    return joined.withColumns(carried).select(local.columns).drop(SLICE)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.dates import check_date, on_days
 from ranktide.operators import movements
-from ranktide.operators.movements import ALERTS, CHECKS, CURRENT_POSITIONS
+from ranktide.operators.alerts import ALERTS, baseline_changes, only_alerts
+from ranktide.operators.movements import CHECKS, CURRENT_POSITIONS
 from ranktide.schemas import DAY, INDEX, SERIES, declare
 from ranktide.sources.partitioned import PartitionedTable
 from ranktide.streaming.base import LiveTable, log_batch
@@ -72,10 +73,10 @@ class MoveAlerts(LiveTable):
             F.max_by("position", "checked_at").alias("position"),
         )
         checks = in_force.unionByName(self.checks.read(replayed).select(CHECKS.names))
-        changes = movements.baseline_changes(checks).withColumn("date", check_date())
+        changes = baseline_changes(checks).withColumn("date", check_date())
         changes = checkpointed(changes.where(on_days("date", replayed)))
         self.baselines.replace_days(replayed, changes)
-        self.alerts.replace_days(replayed, changes.where(F.col("baseline").isNotNull()))
+        self.alerts.replace_days(replayed, only_alerts(changes))
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(ALERTS.names)

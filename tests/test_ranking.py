@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ranktide.operators import ranking
+from ranktide.operators import ranking, slices
 from ranktide.operators.components import with_component
 from ranktide.operators.skew import sort_rows, tiled_join
 from tests.rows import values
@@ -42,7 +42,7 @@ def test_a_place_counts_the_rows_strictly_ahead(frame, scores, within, few_score
 
 @pytest.mark.parametrize("large_group", [0, 200, 1000], ids=["all sliced", "one sliced", "none"])
 def test_row_numbers_and_next_values_carry_across_slices(frame, scores, large_group, monkeypatch):
-    monkeypatch.setattr(ranking, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(slices, "LARGE_GROUP", large_group)
     numbered = ranking.with_row_number(
         frame, "number", [F.desc("score")], ["group"], from_next_row={"next": "score"}
     )
