@@ -1,9 +1,11 @@
 """Loading, merging and exporting the stored tables. Each job here can safely be run again."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.errors import OutputConflictError
+from ranktide.errors import InvalidInputError, OutputConflictError
 from ranktide.functions.dates import on_days
 from ranktide.functions.decimals import wide
 from ranktide.operators import records
@@ -90,6 +92,8 @@ def ingest_facts(facts: DataFrame, folder: str, delivery: str | None = None) ->
     """
     facts = require_schema(facts, SEARCH_FACTS)
     delivery = delivery or _digest(facts)
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", delivery):
+        raise InvalidInputError(f"{delivery!r} holds more than letters, digits and ._-")
     table = DatedTable(facts.sparkSession, f"{folder}/facts", SEARCH_FACTS, "date")
     faulty = facts.withColumn("verdict", fact_verdict()).where(F.col("verdict") != ACCEPTED)
     _, quarantined = side_by_side(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # does not depend on the order in which tasks finish.
 GRID = 1024
 
-# As much shrinkage as one observation: nothing on real data, a unique fit on degenerate data.
+# About one observation's worth of shrinkage, which makes the fit unique on degenerate data.
 RIDGE = 1.0
 
 # An iterative fit is kept to this many decimals, far above its run-to-run noise.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import period_end, period_start
-from ranktide.operators.periods import period_metrics, period_sums, with_figures
+from ranktide.operators.periods import period_sums, with_figures
 from ranktide.operators.responses import METRICS, lookup_outcomes
 from ranktide.operators.runs import counted_runs, newest_run, per_run
 from ranktide.operators.skew import attach
@@ -23,6 +23,7 @@ from ranktide.schemas import (
     TEXT,
     declare,
 )
+from ranktide.workspace import staged
 
 # A history row that remembers the run and the entry it came from.
 TRACED_RANKINGS = declare(RANKINGS, run_id=COUNT, store_id=COUNT, keyword_no=INDEX)
@@ -103,28 +104,23 @@ def finish_run(
     """
     run, run_dates = counted_runs(run)
     result = ["status", "position", "clicks", "impressions"]
-    answers = lookup_outcomes(responses.join(run, "run_id", "left_semi"))
     newest_answer = F.max_by(F.struct(*result), F.struct("checked_at", "lookup_id"))
-    stored = (
-        answers.where(F.col("status") != "error")
+    answers = (
+        lookup_outcomes(responses.join(run, "run_id", "left_semi"))
+        .where(F.col("status") != "error")
         .groupBy(SERIES)
         .agg(newest_answer.alias("answer"))
     )
+    tracked = staged(tracked_series(config).join(answers, SERIES, "left"))
     answered = F.col("answer").isNotNull()
-    known = (
-        tracked_series(config)
-        .join(stored, SERIES, "left")
-        .join(period_metrics(facts, run_dates), SERIES, "left")
-        .withColumn("status", outcome_status(F.lit(None), F.col("position")))
-    )
-    return known.select(
-        *SERIES,
-        F.when(answered, "stored").otherwise("fresh").alias("source"),
-        *[
-            F.when(answered, F.col(f"answer.{name}")).otherwise(F.col(name)).alias(name)
-            for name in result
-        ],
+    stored = tracked.where(answered).select(*SERIES, F.lit("stored").alias("source"), "answer.*")
+
+    missing = tracked.where(~answered).select(SERIES)
+    sums = attach(period_sums(facts, run_dates), missing, SERIES, "left_semi")
+    fresh = missing.join(with_figures(sums), SERIES, "left").withColumns(
+        {"source": F.lit("fresh"), "status": outcome_status(F.lit(None), F.col("position"))}
     )
+    return stored.unionByName(fresh.select(stored.columns))
 
 
 def lookup_failures(errors: DataFrame, runs: DataFrame) -> DataFrame:

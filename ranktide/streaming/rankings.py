@@ -7,6 +7,7 @@ from ranktide.functions.dates import check_date, on_days
 from ranktide.operators import movements
 from ranktide.operators.alerts import ALERTS, baseline_changes, only_alerts
 from ranktide.operators.movements import CHECKS, CURRENT_POSITIONS
+from ranktide.parallel import side_by_side
 from ranktide.schemas import DAY, INDEX, SERIES, declare
 from ranktide.sources.partitioned import PartitionedTable
 from ranktide.streaming.base import LiveTable, log_batch
@@ -75,8 +76,11 @@ class MoveAlerts(LiveTable):
         checks = in_force.unionByName(self.checks.read(replayed).select(CHECKS.names))
         changes = baseline_changes(checks).withColumn("date", check_date())
         changes = checkpointed(changes.where(on_days("date", replayed)))
-        self.baselines.replace_days(replayed, changes)
-        self.alerts.replace_days(replayed, only_alerts(changes))
+        side_by_side(
+            self.spark,
+            lambda: self.baselines.replace_days(replayed, changes),
+            lambda: self.alerts.replace_days(replayed, only_alerts(changes)),
+        )
 
     def read(self) -> DataFrame:
         return self.alerts.read().select(ALERTS.names)

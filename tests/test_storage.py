@@ -138,10 +138,12 @@ def test_late_facts_add_to_their_date_and_a_reload_doubles_nothing(spark, tmp_pa
     assert sorted(values(quarantined, "verdict")) == ["bad_clicks", "bad_position"]
 
 
-def test_facts_with_other_columns_are_refused(spark, tmp_path):
+def test_facts_with_other_columns_or_an_unsafe_name_are_refused(spark, tmp_path):
     facts = table(spark, "search_facts", []).withColumn("position", F.lit(1.0)).drop("device")
     with pytest.raises(InvalidInputError, match="device .* missing; position .* double"):
         storage.ingest_facts(facts, str(tmp_path), "today")
+    with pytest.raises(InvalidInputError, match="letters, digits"):
+        storage.ingest_facts(table(spark, "search_facts", []), str(tmp_path), "a/../b")
     assert not list(tmp_path.iterdir())
 
 
