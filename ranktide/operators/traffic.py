@@ -106,7 +106,7 @@ def traffic_rollup(facts: DataFrame) -> DataFrame:
         "queries",
         impressions,
         "clicks",
-        (F.col("position_sum") / impressions / 100).alias("position"),
+        (F.col("position_sum") / (impressions * 100)).alias("position"),
         (F.col("clicks") / impressions).alias("ctr"),
     )
 

@@ -36,11 +36,11 @@ def trend_slopes(rankings: DataFrame) -> DataFrame:
         products = wide(F.sum(first * second)) * checks - wide(F.sum(first)) * F.sum(second)
         return products.cast("double")
 
-    slope = F.try_divide(spread(day, level), spread(day, day))
+    weekly_slope = F.try_divide(spread(day, level) * 7, spread(day, day) * 100)
     return points.groupBy(SERIES).agg(
         checks.alias("checks"),
         (F.sum(level) / (checks * 100)).alias("mean_position"),
-        (slope * 7 / 100).alias("weekly_slope"),
+        weekly_slope.alias("weekly_slope"),
         F.try_divide(F.sum("move"), (checks - 1) * 100).alias("mean_move"),
     )
 
