@@ -16,15 +16,16 @@ from ranktide.operators.records import day_counts
 from ranktide.operators.responses import lookup_outcomes
 from ranktide.operators.runs import counted_runs, distinct_days
 from ranktide.parallel import side_by_side
-from ranktide.schemas import CHECK_RUNS, SNAPSHOT_RATE
-from ranktide.sources import files
-from ranktide.sources.partitioned import DatedTable
+from ranktide.schemas import CHECK_RUNS, COUNT, SNAPSHOT_RATE, declare
+from ranktide.sources.partitioned import DatedTable, PartitionedTable
 from ranktide.sources.snapshots import append_snapshots, read_written_snapshots
-from ranktide.sources.tables import append_new, read_or_empty, write_table
+from ranktide.sources.tables import append_new, read_or_empty
 from ranktide.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+_RUN_RESULTS = declare(checks.FINISHED_RUN, run_id=COUNT)
+
 
 @dataclass(frozen=True)
 class RunCounts:
@@ -87,16 +88,16 @@ def append_responses(responses: DataFrame, folder: str) -> DataFrame:
 def resume_run(
     config: DataFrame, facts: DataFrame, run: DataFrame, responses: DataFrame, folder: str
 ) -> DataFrame:
-    """Finish a stopped ``run`` into ``<folder>/run-<id>`` and return its results.
+    """Finish a stopped ``run`` into a table partitioned by run, and return its results.
 
-    A run that has been finished is only read back.
+    A partition appears only once all of it is written, so a run that has one is just read back.
     """
-    spark = run.sparkSession
-    path = f"{folder}/run-{run.agg(F.max('run_id')).first()[0]}"
-    if files.is_complete(spark, path):
-        log.info("%s is already finished", path)
-        return spark.read.parquet(path)
-    return write_table(checks.finish_run(config, facts, run, responses), path)
+    finished = PartitionedTable(run.sparkSession, folder, _RUN_RESULTS, "run_id")
+    run_id = run.agg(F.max("run_id")).first()[0]
+    if run_id is not None and finished.read([run_id]).isEmpty():
+        results = checks.finish_run(config, facts, run, responses)
+        finished.replace(results.withColumn("run_id", F.lit(run_id)))
+    return finished.read([run_id]).drop("run_id")
 
 
 def backfill(

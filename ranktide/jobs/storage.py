@@ -18,16 +18,18 @@ from ranktide.operators.sketches import daily_sketches
 from ranktide.operators.usage import daily_usage
 from ranktide.operators.watchlist import flatten_watchlist
 from ranktide.parallel import side_by_side
-from ranktide.schemas import API_USAGE, RANKINGS, SEARCH_FACTS
+from ranktide.schemas import API_USAGE, RANKINGS, SEARCH_FACTS, TEXT, declare
 from ranktide.sources import files
 from ranktide.sources.csv_files import write_csv
-from ranktide.sources.partitioned import DatedTable
+from ranktide.sources.partitioned import DatedTable, PartitionedTable
 from ranktide.sources.snapshots import append_snapshots
 from ranktide.sources.tables import append_new, require_schema, write_table
 from ranktide.workspace import checkpointed
 
 DEFAULT_EXPORT_PATH = "rankings_export.csv"
 
+_FAULTY_FACTS = declare(SEARCH_FACTS, verdict=TEXT, delivery=TEXT)
+
 
 def history_table(spark: SparkSession, path: str) -> DatedTable:
     """The ranking history at ``path``, partitioned by run date."""
@@ -94,15 +96,17 @@ def ingest_facts(facts: DataFrame, folder: str, delivery: str | None = None) ->
     delivery = delivery or _digest(facts)
     if not re.fullmatch(r"[A-Za-z0-9._-]+", delivery):
         raise InvalidInputError(f"{delivery!r} holds more than letters, digits and ._-")
-    table = DatedTable(facts.sparkSession, f"{folder}/facts", SEARCH_FACTS, "date")
-    faulty = facts.withColumn("verdict", fact_verdict()).where(F.col("verdict") != ACCEPTED)
-    _, quarantined = side_by_side(
-        facts.sparkSession,
+    spark = facts.sparkSession
+    table = DatedTable(spark, f"{folder}/facts", SEARCH_FACTS, "date")
+    quarantine = PartitionedTable(spark, f"{folder}/quarantine", _FAULTY_FACTS, "delivery")
+    classified = facts.withColumns({"verdict": fact_verdict(), "delivery": F.lit(delivery)})
+    side_by_side(
+        spark,
         lambda: table.deliver(accepted_facts(facts), delivery),
-        lambda: write_table(faulty.hint("rebalance"), f"{folder}/quarantine/delivery={delivery}"),
+        lambda: quarantine.replace(classified.where(F.col("verdict") != ACCEPTED)),
     )
     accepted = table.read_delivery(delivery).withColumn("verdict", F.lit(ACCEPTED))
-    return verdict_totals(accepted.unionByName(quarantined))
+    return verdict_totals(accepted.unionByName(quarantine.read([delivery]).drop("delivery")))
 
 
 def store_daily_sketches(facts: DataFrame, path: str) -> DataFrame:

@@ -19,8 +19,10 @@ from ranktide.schemas import (
     INDEX,
     RANKINGS,
     SERIES,
+    SERIES_COLUMNS,
     SERIES_SORT_KEY,
     TEXT,
+    TWO_DECIMALS,
     declare,
 )
 from ranktide.workspace import staged
@@ -29,6 +31,10 @@ from ranktide.workspace import staged
 TRACED_RANKINGS = declare(RANKINGS, run_id=COUNT, store_id=COUNT, keyword_no=INDEX)
 OUTCOMES = declare(TRACED_RANKINGS, status=TEXT, error=TEXT)
 
+FINISHED_RUN = declare(
+    SERIES_COLUMNS, source=TEXT, status=TEXT, position=TWO_DECIMALS, clicks=COUNT, impressions=COUNT
+)
+
 
 def outcome_status(error: Column, position: Column) -> Column:
     """``error``, ``ok`` or ``no_data``, in that order of precedence."""

@@ -141,7 +141,8 @@ def summarise_changes(changes: DataFrame) -> DataFrame:
 def summarise_all_runs(rankings: DataFrame, min_change: Decimal | int = MIN_CHANGE) -> DataFrame:
     """The summary of every run against the one before, per store. Smaller moves are ``steady``."""
     change = F.col("change")
-    improved, declined = change >= F.lit(min_change), change <= F.lit(-min_change)
+    counts = F.abs(change) >= F.lit(min_change)
+    improved, declined = counts & (change > 0), counts & (change < 0)
     by_store = run_steps(rankings).groupBy("run_date", "previous_date", "domain")
     tallies = _tallies(improved, declined)
     tallies.insert(2, F.count_if(~improved & ~declined).alias("steady"))

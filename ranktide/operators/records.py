@@ -74,6 +74,11 @@ def lines_of_day(lines: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def lines_mentioning(lines: DataFrame, text: str) -> DataFrame:
+    """The lines that could have ``text`` as a field: a cheap way to parse fewer of them."""
+    return lines.where(F.col("line").contains(text.replace('"', '""')))
+
+
 def classify_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """Add ``run_date``, ``verdict`` and, valid for records, the typed values to each line.
 

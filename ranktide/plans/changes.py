@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ranktide.jobs.comparison import SnapshotDiff, snapshot_on
 from ranktide.operators import compare, diff
 from ranktide.operators.diff import DiffOptions
+from ranktide.operators.records import lines_mentioning
 from ranktide.plans.common import (
     MAIN_STORE,
     NEW_SNAPSHOT,
@@ -40,8 +41,10 @@ def diff_store_verbose(
     spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO, domain: str = MAIN_STORE
 ) -> DataFrame:
     """Every keyword of one store between two snapshots, unchanged ones too, best position first."""
+    lines = lines_mentioning(read_table(spark, data_dir, "snapshot_lines"), domain)
+    old, new = (snapshot_on(lines, day, required=False) for day in days)
     options = DiffOptions(sort_by="position", domain=domain, verbose=True)
-    return with_doubles(SnapshotDiff(*_snapshots(spark, data_dir, days), options).listing())
+    return with_doubles(SnapshotDiff(old, new, options).listing())
 
 
 def diff_newest_checks(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:

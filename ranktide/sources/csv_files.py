@@ -28,8 +28,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """
     times = {field.name: rows[field.name] for field in rows.schema if field.dataType == TIME}
     printable = rows.withColumns({name: value.cast("string") for name, value in times.items()})
-    target = files.require_replaceable(rows.sparkSession, path, ".csv")
-    printable.write.mode("overwrite").options(**WRITE_OPTIONS).csv(target)
+    with files.own_output(rows.sparkSession, path):
+        printable.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

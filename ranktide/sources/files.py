@@ -1,12 +1,15 @@
 """Paths and marker files, on whichever file system Spark would use for them."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 from ranktide.errors import MissingInputError, OutputConflictError
 
+_OWN_OUTPUT_MARK = "_RANKTIDE"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder."""
@@ -20,11 +23,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -70,20 +68,18 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def require_replaceable(spark: SparkSession, path: str, extension: str) -> str:
-    """Return ``path`` if it is free or holds only part files of an earlier write.
+@contextmanager
+def own_output(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a write that replaces the folder ``path``, and mark the result as this library's.
 
-    Spark's overwrite mode clears whatever it is pointed at. This keeps a mistyped output path
-    from costing someone a folder of their own.
+    Spark's overwrite mode clears whatever it is pointed at. Anything that lacks the mark is
+    refused, so a mistyped path cannot cost someone a file or folder of their own.
     """
-
-    def written_by_spark(name: str) -> bool:
-        is_part = name.startswith("part-") and name.endswith(extension)
-        return is_part or name in ("_SUCCESS", "_temporary")
-
-    if is_file(spark, path) or not all(map(written_by_spark, names_in(spark, path))):
+    content = set(names_in(spark, path)) - {"_temporary"}
+    if content and _OWN_OUTPUT_MARK not in content:
         raise OutputConflictError(f"{path} holds something other than an earlier output")
-    return path
+    yield
+    set_flag(spark, f"{path}/{_OWN_OUTPUT_MARK}", True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -14,7 +14,7 @@ from ranktide.sources import files
 from ranktide.sources.tables import appending, no_rows, read_or_empty
 from ranktide.workspace import checkpointed
 
-Key = date | int
+Key = date | int | str
 
 
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:

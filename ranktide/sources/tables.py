@@ -45,7 +45,8 @@ def stream_path(
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of an earlier output at ``path`` and return them as stored."""
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(files.require_replaceable(spark, path, ".parquet"))
+    with files.own_output(spark, path):
+        rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

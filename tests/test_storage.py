@@ -112,12 +112,13 @@ def test_an_export_is_ordered_across_its_files_and_replaces_the_last(spark, tmp_
     assert keys == sorted(sorted(keys), key=lambda key: key[0], reverse=True)
 
 
-def test_an_export_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+def test_an_export_never_replaces_what_others_wrote(spark, tmp_path):
+    foreign = tmp_path / "part-00000.csv"
+    foreign.write_text("keep me")
+    for path in (tmp_path, foreign):
         with pytest.raises(OutputConflictError):
             storage.export_history(table(spark, "rankings", []), str(path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert foreign.read_text() == "keep me"
 
 
 def test_late_facts_add_to_their_date_and_a_reload_doubles_nothing(spark, tmp_path):
