@@ -51,15 +51,13 @@ def compare_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
     order = [-distance, F.when(distance == 0, F.col("keyword"))]
     placed = with_place(checkpointed(moves), order, within=["status"], copies="copies")
     section = F.array_position(F.lit(list(SECTIONS)), F.col("status"))
-    ordered = sort_rows(placed, section, "place", "keyword", old_pos, new_pos)
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return ordered.withColumn("copies", each_copy).drop("copies")
+    return _unpacked(sort_rows(placed, section, "place", "keyword", old_pos, new_pos), "copies")
 
 
 def new_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
     """``keyword, position`` of the new records whose keyword is in no old record, by keyword."""
-    unmatched = _without_keywords_of(new.select("keyword", "position"), old)
-    return sort_rows(unmatched, "keyword", "position")
+    unmatched = _without_keywords_of(_bundles(new.select("keyword", "position")), old)
+    return _unpacked(sort_rows(unmatched, "keyword", "position").drop("bundle"), "size")
 
 
 def lost_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -121,5 +119,10 @@ def _bundles(records: DataFrame) -> DataFrame:
     )
 
 
+def _unpacked(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, in the same order."""
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+
+
 def _without_keywords_of(records: DataFrame, others: DataFrame) -> DataFrame:
     return attach(records, others.select("keyword").distinct(), ["keyword"], "left_anti")

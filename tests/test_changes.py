@@ -133,6 +133,8 @@ def test_equal_records_give_all_their_pairs_and_fill_as_many_places(spark, monke
         ("rake", 40 * 33 + 1): 1,
         ("hoe", 1): 35,
     }
+    everything = compare.lost_by_keyword(old, records_of(spark, THURSDAY))
+    assert values(everything, "keyword") == ["hoe"] * 35 + ["hose"] * 40 + ["rake"]
 
 
 snapshots = st.lists(st.tuples(st.sampled_from("abcde"), st.integers(1, 4)), max_size=12)
