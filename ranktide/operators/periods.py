@@ -11,18 +11,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import PERIOD_DAYS, PERIOD_LAGS, days_in_periods, on_days
-from ranktide.functions.decimals import hundredths, rounded_ratio
+from ranktide.functions.decimals import hundredths, rounded_ratio, wide
 from ranktide.operators.runs import counted_runs
-from ranktide.operators.watchlist import only_tracked
+from ranktide.operators.watchlist import only_tracked, possibly_tracked
 from ranktide.schemas import POSITION, RATE, SERIES, SERIES_SORT_KEY
 
 MEASURES = ["clicks", "impressions", "position_sum"]
 
 
+def is_usable() -> Column:
+    """True for a fact that has a position and impressions."""
+    return F.col("position").isNotNull() & (F.col("impressions") > 0)
+
+
+def with_position_sum(facts: DataFrame) -> DataFrame:
+    """Add ``position_sum``: impressions times the position in hundredths, too large for 64 bits."""
+    return facts.withColumn("position_sum", hundredths("position") * wide("impressions"))
+
+
 def usable_facts(facts: DataFrame) -> DataFrame:
-    """Facts with a position and impressions, plus their product ``position_sum``, in hundredths."""
-    usable = facts.where(F.col("position").isNotNull() & (F.col("impressions") > 0))
-    return usable.withColumn("position_sum", hundredths("position") * F.col("impressions"))
+    """The usable facts, with their ``position_sum``."""
+    return with_position_sum(facts.where(is_usable()))
 
 
 def summed_measures() -> list[Column]:
@@ -32,7 +41,7 @@ def summed_measures() -> list[Column]:
 
 def mean_position(position_sum: str = "position_sum", impressions: str = "impressions") -> Column:
     """The impression-weighted mean position at two decimals."""
-    return rounded_ratio(F.col(position_sum), F.col(impressions) * 100, POSITION)
+    return rounded_ratio(F.col(position_sum), wide(impressions) * 100, POSITION)
 
 
 def with_figures(sums: DataFrame) -> DataFrame:
@@ -47,12 +56,18 @@ def in_periods(daily: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     Periods overlap. A date can belong to only eight run dates, so those are tried in place and no
     range join is needed. Days outside all periods are pruned from the scan.
     """
-    return (
-        daily.where(on_days("date", days_in_periods(run_dates)))
-        .withColumn("lag", F.explode(F.sequence(F.lit(PERIOD_LAGS[0]), F.lit(PERIOD_LAGS[-1]))))
-        .withColumn("run_date", F.date_add("date", "lag"))
-        .where(on_days("run_date", run_dates))
-    )
+    daily = daily.where(on_days("date", days_in_periods(run_dates)))
+    if len(run_dates) == 1:
+        run_date = F.lit(run_dates[0])
+        return daily.withColumns({"lag": F.date_diff(run_date, "date"), "run_date": run_date})
+    return in_possible_periods(daily).where(on_days("run_date", run_dates))
+
+
+def in_possible_periods(daily: DataFrame) -> DataFrame:
+    """``in_periods`` as if there were a run on every day."""
+    lags = F.sequence(F.lit(PERIOD_LAGS[0]), F.lit(PERIOD_LAGS[-1]))
+    lagged = daily.withColumn("lag", F.explode(lags))
+    return lagged.withColumn("run_date", F.date_add("date", "lag"))
 
 
 def period_sums(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -82,7 +97,7 @@ def late_fact_restatement(facts: DataFrame, runs: DataFrame, config: DataFrame)
     runs, run_dates = counted_runs(runs)
     on_time = F.col("loaded_at") <= F.col("checked_at")
     sums = (
-        in_periods(usable_facts(facts), run_dates)
+        in_periods(possibly_tracked(usable_facts(facts), config), run_dates)
         .join(runs, "run_date")
         .groupBy("run_id", *SERIES)
         .agg(
@@ -109,7 +124,8 @@ def daily_rolling_position(facts: DataFrame, config: DataFrame) -> DataFrame:
 
     The window runs over daily sums, so it holds one row per calendar day of a series.
     """
-    daily = usable_facts(facts).groupBy(*SERIES, "date").agg(*summed_measures())
+    candidates = possibly_tracked(usable_facts(facts), config)
+    daily = candidates.groupBy(*SERIES, "date").agg(*summed_measures())
     trailing = (
         Window.partitionBy(SERIES_SORT_KEY)
         .orderBy(F.unix_date("date"))

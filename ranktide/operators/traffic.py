@@ -17,7 +17,13 @@ from ranktide.operators.periods import (
 from ranktide.operators.ranking import first_rows, with_place
 from ranktide.operators.runs import distinct_days
 from ranktide.operators.skew import attach
-from ranktide.operators.watchlist import entries, only_tracked, stores, tracked_series
+from ranktide.operators.watchlist import (
+    entries,
+    only_tracked,
+    possibly_tracked,
+    stores,
+    tracked_series,
+)
 from ranktide.schemas import DESKTOP, MOBILE, SERIES, SERIES_SORT_KEY
 from ranktide.workspace import checkpointed
 
@@ -71,7 +77,8 @@ def device_gaps(facts: DataFrame, config: DataFrame, run: DataFrame) -> DataFram
         for device in (MOBILE, DESKTOP)
         for name in ("impressions", "position_sum")
     ]
-    totals = in_periods(usable_facts(facts), distinct_days(run)).groupBy(SERIES).agg(*sums)
+    candidates = possibly_tracked(usable_facts(facts), config)
+    totals = in_periods(candidates, distinct_days(run)).groupBy(SERIES).agg(*sums)
     positions = only_tracked(totals, config).select(
         *SERIES,
         "mobile_impressions",
@@ -106,7 +113,7 @@ def traffic_rollup(facts: DataFrame) -> DataFrame:
         "queries",
         impressions,
         "clicks",
-        (F.col("position_sum") / (impressions * 100)).alias("position"),
+        (F.col("position_sum").cast("double") / (impressions * 100.0)).alias("position"),
         (F.col("clicks") / impressions).alias("ctr"),
     )
 

@@ -17,6 +17,13 @@ from ranktide.schemas import SERIES, SERIES_SORT_KEY
 
 ENTRY = ["store_id", "keyword_no"]
 
+# A store's list is unnested in pieces of this many entries, which different tasks can take.
+PIECE_ENTRIES = 2000
+
+# The Bloom filter of tracked series has at most this many 64-bit words, whatever the watchlist's
+# size. It lets through under 1% of other series at 15 million tracked ones, and 10% at 50 million.
+FILTER_WORDS = 1 << 22
+
 
 def stores(config: DataFrame) -> DataFrame:
     """The config's rows with missing text filled in and a ``keyword_count``."""
@@ -43,10 +50,24 @@ def only_tracked(sums: DataFrame, config: DataFrame) -> DataFrame:
     return attach(sums, tracked_series(config), SERIES_SORT_KEY, "left_semi")
 
 
+def possibly_tracked(rows: DataFrame, config: DataFrame) -> DataFrame:
+    """All rows whose series is on the watchlist and a few others, found without a shuffle.
+
+    Most series in the facts are not tracked, so apply this before summing them.
+    """
+    code = F.xxhash64(*SERIES)
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+    bits = [F.shiftright(code, at).bitwiseAND(63).cast("int") for at in (40, 46, 52)]
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
+    mask = one.bitwiseOR(two).bitwiseOR(three)
+    words = entries(config).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set"))
+    is_set = (word == F.col("_word")) & (F.col("_set").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def flatten_watchlist(config: DataFrame) -> DataFrame:
     """``entries`` with ``store_no``, the store's place in the config, empty stores counted."""
-    numbers = with_row_number(config.select("store_id"), "store_no", ["store_id"])
-    numbered = attach(entries(config), numbers, ["store_id"])
+    numbered = entries(with_row_number(config, "store_no", ["store_id"]))
     return numbered.select("store_id", "store_no", "keyword_no", *SERIES, "volume")
 
 
@@ -86,14 +107,25 @@ def watchlist_problems(config: DataFrame) -> DataFrame:
     return store_problems.unionByName(entry_problems)
 
 
+def multiline_entries(config: DataFrame) -> DataFrame:
+    """The entries whose text has a line break, as problems: no snapshot line can hold them."""
+    return _broken_rules(entries(config), {"line_break": F.concat(*SERIES).contains("\n")})
+
+
 def _elements(config: DataFrame) -> DataFrame:
     """``entries`` with missing volumes still null."""
-    listed = config.select(
-        "store_id", "domain", "country", F.posexplode("keywords").alias("index", "element")
+    store = [name for name in config.columns if name not in ("keywords", "domain", "country")]
+    length, step = F.array_size("keywords"), F.lit(PIECE_ENTRIES)
+    pieces = (
+        config.where(length > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), length, step)))
+        .withColumn("keywords", F.slice("keywords", F.col("first"), step))
+        .repartition("store_id", "first")
     )
+    listed = pieces.select("*", F.posexplode("keywords").alias("index", "element"))
     return listed.select(
-        "store_id",
-        (F.col("index") + 1).alias("keyword_no"),
+        *store,
+        (F.col("first") + F.col("index")).alias("keyword_no"),
         "domain",
         "element.keyword",
         "country",

@@ -38,6 +38,8 @@ DAY = DateType()
 TIME = TimestampNTZType()
 POSITION = DecimalType(9, 2)
 TWO_DECIMALS = DecimalType(18, 2)
+# Sums of impressions times hundredths of a position.
+POSITION_SUM = DecimalType(38, 0)
 # Wide, because faulty inputs have more clicks than impressions.
 RATE = DecimalType(18, 6)
 # The digits of a rate that a snapshot keeps: two decimals of a percent.
