@@ -18,7 +18,7 @@ from ranktide.functions.positions import log_position
 from ranktide.operators.history import latest_check, term_positions
 from ranktide.operators.skew import attach
 from ranktide.schemas import TERM
-from ranktide.workspace import staged
+from ranktide.workspace import release, staged
 
 MAX_ITERATIONS = 1000
 
@@ -35,7 +35,7 @@ def store_strength(rankings: DataFrame, tolerance: float = 0.005) -> DataFrame:
     # Each diagonal exceeds the rest of its row by "margin", so this bounds every store's error.
     error_bound = F.max(F.abs(residual) / F.col("margin"))
     stores = stores.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    previous_size = float("inf")
+    previous_size, outdated = float("inf"), []
 
     for _ in range(MAX_ITERATIONS):
         error, size = stores.agg(error_bound, F.sum(residual * scaled)).first()
@@ -43,6 +43,8 @@ def store_strength(rankings: DataFrame, tolerance: float = 0.005) -> DataFrame:
             return stores.select("domain", "keywords", F.exp(effect).alias("position_factor"))
         turned = stores.withColumn("direction", scaled + direction * (size / previous_size))
         stores = staged(_with_product(turned, shared))
+        release(*outdated)
+        outdated = [stores]
         step = size / stores.agg(F.sum(direction * F.col("product"))).first()[0]
         stores = stores.withColumns(
             {"effect": effect + direction * step, "residual": residual - F.col("product") * step}

@@ -33,15 +33,16 @@ def cluster_trajectories(
     """
     run_dates = distinct_days(rankings)
     shapes = _shapes(with_run_calendar(resolve_duplicates(rankings), run_dates))
-    members = _grouped_by_trend(shapes, len(run_dates), clusters)
+    members = first = checkpointed(_grouped_by_trend(shapes, len(run_dates), clusters))
     while True:
-        centres = _centres(members, clusters, len(run_dates))
-        measured = checkpointed(members.withColumn("fit", _fit(centres)))
+        fit = _fit(_centres(members, clusters, len(run_dates)))
+        measured = members.withColumn("fit", fit)
         would_move = (F.col("fit.nearest") != F.col("cluster")).cast("int")
         if measured.agg(F.zeroifnull(F.avg(would_move))).first()[0] <= unsettled_share:
             checks = F.size("runs").cast("long").alias("checks")
             return measured.select(*SERIES, checks, "cluster", "fit.distance")
-        members = measured.withColumn("cluster", F.col("fit.nearest"))
+        # The shapes are written once; each pass's clusters follow from the centres before it.
+        members = first.withColumn("cluster", fit["nearest"])
 
 
 def _shapes(positions: DataFrame) -> DataFrame:

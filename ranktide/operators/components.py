@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.schemas import COUNT, declare
-from ranktide.workspace import staged
+from ranktide.workspace import release, staged
 
 # Arrow batches, of 10,000 links by default, that a task holds at a time.
 BATCHES_PER_CHUNK = 100
@@ -36,7 +36,9 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links = _simplified(links)
     while not links.isEmpty():
         merges = _choose_merges(links, seed=len(passes))
-        links = _simplified(_relabelled(_relabelled(links, "node", merges), "other", merges))
+        contracted = _simplified(_relabelled(_relabelled(links, "node", merges), "other", merges))
+        release(links)
+        links = contracted
         passes.append(merges)
 
     labelled = nodes.withColumn("component", F.col("node"))

@@ -61,6 +61,12 @@ def is_flagged(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this application made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise if nothing is there."""
     if not exists(spark, path):

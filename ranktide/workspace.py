@@ -5,6 +5,7 @@ Nothing here lives on an executor's own disk, so losing an executor costs only i
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from ranktide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder.
@@ -53,4 +56,12 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _STAGED_FOLDERS[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``staged`` returned and that nothing will read again."""
+    for table in tables:
+        files.remove(table.sparkSession, _STAGED_FOLDERS.pop(table))
