@@ -19,3 +19,7 @@ class OutputConflictError(RanktideError):
 
 class SetupError(RanktideError):
     """The Spark session lacks a setting that the library needs."""
+
+
+class UnconvergedFitWarning(UserWarning):
+    """A model's weights were still moving when its fit stopped."""

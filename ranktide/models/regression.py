@@ -1,6 +1,7 @@
 """Linear and logistic regression on a handful of named feature columns."""
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,6 +11,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.errors import UnconvergedFitWarning
+
 # Training values are snapped to this grid. Their products then add up without rounding, so a fit
 # does not depend on the order in which tasks finish.
 GRID = 1024
@@ -20,6 +23,9 @@ RIDGE = 1.0
 # An iterative fit is kept to this many decimals, far above its run-to-run noise.
 WEIGHT_DECIMALS = 6
 
+# Newton's method needs about ten steps. It takes this many only if no finite best fit exists.
+MAX_STEPS = 100
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -59,7 +65,8 @@ def fit_logistic(tally: DataFrame, features: Sequence[str], penalty: float = 0.0
     """Logistic regression on rows that each stand for ``trials`` trials with ``hits`` successes.
 
     Tally equal feature values first: the fit reads its input once per iteration. It takes Newton
-    steps, which unlike gradient steps stay accurate when successes are very rare.
+    steps, which unlike gradient steps stay accurate when successes are very rare. A fit that has
+    not settled after ``MAX_STEPS`` is returned with an ``UnconvergedFitWarning``.
     """
     varies = [(F.min(name) < F.max(name)).alias(name) for name in features]
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("hits", "trials")]
@@ -74,9 +81,12 @@ def fit_logistic(tally: DataFrame, features: Sequence[str], penalty: float = 0.0
     rates = tally.withColumn("label", F.col("hits") / F.col("trials"))
     examples = VectorAssembler(inputCols=informative, outputCol="features").transform(rates)
     estimator = GeneralizedLinearRegression(
-        family="binomial", weightCol="trials", regParam=penalty, maxIter=100
+        family="binomial", weightCol="trials", regParam=penalty, maxIter=MAX_STEPS
     )
     fitted = estimator.fit(examples)
+    if fitted.summary.numIterations >= MAX_STEPS:
+        message = f"the fit on {', '.join(informative)} did not settle in {MAX_STEPS} steps"
+        warnings.warn(message, UnconvergedFitWarning, stacklevel=2)
     weights = fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
     return LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(informative, weights)))
 

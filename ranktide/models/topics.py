@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.text import folded
-from ranktide.operators.periods import summed_measures, usable_facts, with_figures
+from ranktide.operators.periods import (
+    MEASURES,
+    is_usable,
+    summed_measures,
+    with_figures,
+    with_position_sum,
+)
 from ranktide.operators.skew import attach
 from ranktide.workspace import staged
 
@@ -19,7 +25,7 @@ MIN_INFLECTED_LENGTH = 5
 
 
 def query_topics(facts: DataFrame) -> DataFrame:
-    """``keyword, topic`` for every query with usable facts; the topic is ``''`` without words."""
+    """``keyword, topic`` for every query that is not withheld; without words it is ``''``."""
     return _topics(_site_queries(facts))
 
 
@@ -41,8 +47,9 @@ def topic_report(facts: DataFrame) -> DataFrame:
 
 
 def _site_queries(facts: DataFrame) -> DataFrame:
-    """Summed measures per site and query, with the query's distinct folded ``words``."""
-    named = usable_facts(facts).where(F.col("keyword").isNotNull())
+    """Per site and query, the measures of its usable facts and its distinct folded ``words``."""
+    measures = {name: F.when(is_usable(), F.col(name)).otherwise(0) for name in MEASURES}
+    named = with_position_sum(facts).where(F.col("keyword").isNotNull()).withColumns(measures)
     words = F.regexp_extract_all(folded("keyword"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     totals = named.groupBy("domain", "keyword").agg(*summed_measures())
     return staged(totals.withColumn("words", F.array_distinct(words)))

@@ -1,19 +1,15 @@
-"""Estimates over search facts from small summaries that merge, so no query text is shuffled."""
+"""Summaries of search facts that merge before the shuffle: sketches, tallies and sums."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import batched
+from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import day_array, period_end
 from ranktide.operators.periods import in_periods, usable_facts
 from ranktide.operators.skew import attach
-from ranktide.schemas import COUNT, TEXT, declare
-from ranktide.workspace import checkpointed
 
 # 2^13 HyperLogLog registers: about 4 KB a sketch, with a standard error near 1%.
 SKETCH_BITS = 13
@@ -94,46 +90,13 @@ def position_quantiles(facts: DataFrame) -> DataFrame:
     return ranked.groupBy(*group, total).agg(*map(percentile, PERCENTILES))
 
 
-def heavy_queries(facts: DataFrame, share: float = 0.002, batches_per_chunk: int = 50) -> DataFrame:
-    """The queries with at least ``share`` of a country's impressions, across all sites.
-
-    Each task adds up its facts chunk by chunk and passes on, besides the country totals, only the
-    queries above a quarter of ``share`` within the chunk: at most 4 / ``share`` per country. What
-    is held back for one query is at most a quarter of ``share`` of the whole (lossy counting). So
-    estimates are never too high nor lower than that, every query that reaches ``share`` is listed,
-    and none below three quarters of it.
-    """
-    slack = share / 4
-    is_total, impressions = F.col("keyword").isNull(), F.col("impressions")
-    weights = checkpointed(
-        _chunk_summaries(_shown_queries(facts), slack, batches_per_chunk)
-        .groupBy("country", "keyword")
-        .agg(F.sum(impressions).alias("impressions"))
-    )
-    totals = weights.where(is_total).select("country", impressions.alias("country_impressions"))
-    candidates = attach(weights.where(~is_total), totals, ["country"])
-    return candidates.where(impressions >= F.col("country_impressions") * (share - slack))
-
-
-def _chunk_summaries(facts: DataFrame, slack: float, batches_per_chunk: int) -> DataFrame:
-    """Per chunk and country: the queries above ``slack`` of its total, and that without keyword."""
-    schema = declare(country=TEXT, keyword=TEXT, impressions=COUNT)
-
-    def summed(rows: pa.Table, *keys: str) -> pa.Table:
-        sums = rows.group_by(list(keys), use_threads=False).aggregate([("impressions", "sum")])
-        return sums.rename_columns({"impressions_sum": "impressions"})
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in map(pa.Table.from_batches, batched(batches, batches_per_chunk)):
-            weights = summed(chunk, "country", "keyword")
-            totals = summed(weights, "country")
-            own_totals = totals.take(pc.index_in(weights["country"], totals["country"]))
-            shares = weights["impressions"].to_numpy() / own_totals["impressions"].to_numpy()
-            kept = [weights.filter(shares > slack), totals]
-            summary = pa.concat_tables(kept, promote_options="default")
-            yield from summary.select(chunk.column_names).to_batches()
-
-    return facts.select(schema.names).mapInArrow(summarise, schema)
+def heavy_queries(facts: DataFrame, share: float = 0.002) -> DataFrame:
+    """The queries with at least ``share`` of a country's impressions across all sites, exactly."""
+    shown, impressions = _shown_queries(facts), F.col("impressions")
+    weights = shown.groupBy("country", "keyword").agg(F.sum(impressions).alias("impressions"))
+    totals = shown.groupBy("country").agg(F.sum(impressions).alias("country_impressions"))
+    least = F.col("country_impressions") * F.lit(Decimal(str(share)))
+    return attach(weights, totals, ["country"]).where(impressions >= least)
 
 
 def _shown_queries(facts: DataFrame) -> DataFrame:

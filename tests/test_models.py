@@ -7,7 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ranktide.models import clicks, outlook, strength, suggestions, topics, trajectories, volume
+from ranktide.errors import UnconvergedFitWarning
+from ranktide.models import (
+    clicks,
+    outlook,
+    regression,
+    strength,
+    suggestions,
+    topics,
+    trajectories,
+    volume,
+)
 from ranktide.operators.runs import distinct_days
 from ranktide.plans.common import MAIN_STORE, read_tables, with_doubles
 from ranktide.plans.common_sql import ENTRIES, LATEST, POSITIONS, STEPS, USABLE
@@ -122,6 +132,7 @@ def test_expected_clicks_are_those_of_the_most_likely_model(spark, data_dir):
     ],
     ids=["one position", "one device", "collinear", "separated"],
 )
+@pytest.mark.filterwarnings("ignore:the fit on")
 def test_the_click_model_copes_with_degenerate_facts(spark, outcomes, expected):
     rows = [
         fact(keyword, position, MONDAY, device=device, clicks=count)
@@ -270,10 +281,50 @@ def test_topics_account_for_every_query_and_all_its_traffic(spark, data_dir):
     facts = read_table(spark, data_dir, "search_facts")
     truth = query(
         data_dir,
-        f"""WITH {USABLE} SELECT keyword, count(DISTINCT keyword) AS queries,
-        sum(impressions) AS impressions FROM usable WHERE keyword IS NOT NULL GROUP BY keyword""",
+        """SELECT keyword, count(DISTINCT keyword) AS queries,
+        sum(if(position IS NOT NULL AND impressions > 0, impressions, 0)) AS impressions
+        FROM search_facts WHERE keyword IS NOT NULL GROUP BY keyword""",
     )
     members = topics.query_topics(facts).toPandas().merge(truth, "outer", "keyword", validate="1:1")
     expected = members.groupby("topic", dropna=False)[["queries", "impressions"]].sum()
     report = topics.topic_report(facts).toPandas().set_index("topic").sort_index()
     assert (report[expected.columns] == expected).all(axis=None)
+
+
+def test_a_query_without_usable_facts_has_a_topic_but_adds_no_traffic(spark):
+    rows = [
+        fact("hose", 4, MONDAY), fact("Hose", None, MONDAY), fact("pot", 9, MONDAY, impressions=0)
+    ]
+    facts = table(spark, "search_facts", rows)
+    assert dict(topics.query_topics(facts).collect()) == {
+        "hose": "hose", "Hose": "hose", "pot": "pot"
+    }
+    report = values(topics.topic_report(facts), "topic", "queries", "impressions", "position")
+    assert sorted(report) == [("hose", 2, 10, 4), ("pot", 1, 0, None)]
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, monkeypatch, recwarn):
+    tally = spark.createDataFrame(
+        [(0, 1, 99), (1, 30, 70), (3, 4, 9)], "x int, hits int, trials int"
+    )
+    regression.fit_logistic(tally, ["x"])
+    assert UnconvergedFitWarning not in [warning.category for warning in recwarn]
+    monkeypatch.setattr(regression, "MAX_STEPS", 1)
+    with pytest.warns(UnconvergedFitWarning, match="did not settle"):
+        regression.fit_logistic(tally, ["x"])
+
+
+@pytest.mark.filterwarnings("ignore:the fit on")
+def test_the_outlook_keeps_steady_keywords_and_doubts_those_that_come_and_go(spark):
+    days = [MONDAY + timedelta(3 * no) for no in range(12)]
+    steady = {f"steady {no}": 2 + no for no in range(30)}
+    rows = [ranking(word, at, day, impressions=900) for word, at in steady.items() for day in days]
+    for no in range(30):
+        rows += [ranking(f"flaky {no}", 40, day, impressions=1) for day in days[no % 2 :: 2]]
+    found = values(
+        outlook.next_run_outlook(table(spark, "rankings", rows)), "keyword", "predicted", "risk"
+    )
+    assert {word for word, _, _ in found} == {*steady, *(f"flaky {no}" for no in range(1, 30, 2))}
+    for word, predicted, risk in found:
+        assert predicted == pytest.approx(steady.get(word, 40), abs=0.1)
+        assert risk < 0.1 if word in steady else risk > 0.8

@@ -69,16 +69,12 @@ def test_position_percentiles(spark, data_dir):
     assert {row[:2]: (row[2], list(row[3:])) for row in rows} == exact(data_dir, statement)
 
 
-def test_heavy_queries_keep_their_bounds_across_many_chunks(spark, data_dir):
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_heavy_queries_are_exact_in_any_partitioning(spark, data_dir, partitions):
     statement = f"""
         SELECT country, keyword, sum(impressions), sum(sum(impressions)) OVER (PARTITION BY country)
         FROM {SHOWN} GROUP BY country, keyword"""
     truth = exact(data_dir, statement)
-    heavy = sketches.heavy_queries(read_table(spark, data_dir, "search_facts"), batches_per_chunk=3)
-    found = {row[:2]: row[2:] for row in heavy.collect()}
-
-    assert {key for key, (weight, total) in truth.items() if weight >= 0.002 * total} <= set(found)
-    for key, (estimate, country_total) in found.items():
-        weight, total = truth[key]
-        assert country_total == total and weight >= 0.0015 * total
-        assert weight - 0.0005 * total <= estimate <= weight
+    facts = read_table(spark, data_dir, "search_facts").repartition(partitions)
+    found = {row[:2]: row[2:] for row in sketches.heavy_queries(facts).collect()}
+    assert found == {key: sums for key, sums in truth.items() if 500 * sums[0] >= sums[1]}
