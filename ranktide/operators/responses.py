@@ -1,11 +1,13 @@
 """Stored answers of the search service.
 
 A body is *readable* if it is exactly one JSON object whose ``rows`` is absent, null or a list of
-objects in which each metric is a number, null or absent. Other members do not matter.
+objects in which each metric is a number, null or absent. Other members do not matter. An answer
+whose first row has a number too large for its column is an error too.
 """
 
+import secrets
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,10 @@ METRICS = ["position", "clicks", "impressions", "ctr"]
 BODY = declare(rows=ArrayType(declare(**dict.fromkeys(METRICS, VariantType()))))
 
 # The JSON reader stops at the end of the first value. Parsing a body inside an envelope also
-# exposes whatever follows it, such as a second answer.
-_ENVELOPE = declare(bodies=ArrayType(BODY), closed=FLAG, unparsed=TEXT)
+# exposes whatever follows it, such as a second answer. The envelope's keys are a word that no
+# stored body can hold, so no body can close the envelope early or stand in for its end.
+_SEAL = f"seal{secrets.token_hex(8)}"
+_ENVELOPE = declare(**{_SEAL: ArrayType(declare(BODY, **{_SEAL: FLAG}))}, unparsed=TEXT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,24 +57,27 @@ def _decoded(
     A recorded error wins even beside a good body. Absent metrics are 0 and counts are cut toward
     zero. Rows delivered twice count once; they are dropped after the bodies are, to shuffle less.
     """
-    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
     envelope = F.col("envelope")
-    result_rows = F.get(envelope["bodies"], 0)["rows"]
-    status = (
-        F.when(F.col("error").isNotNull() | ~_is_readable(envelope), "error")
-        .when(F.array_size(result_rows) > 0, "ok")
-        .otherwise("no_data")
-    )
-    classed = responses.withColumn(
+    parsed = responses.withColumn(
         "envelope", evaluated_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-    ).withColumns({"status": status, "first_row": F.get(result_rows, 0)})
+    ).withColumn("first_row", F.get(F.get(envelope[_SEAL], 0)["rows"], 0))
+
+    def metric(name: str, kind: DataType | str) -> Column:
+        value = F.col("first_row")[name]
+        absent = value.isNull() | F.is_variant_null(value)
+        return F.when(absent, F.lit(0).cast(kind)).otherwise(value.try_cast(kind))
 
-    has_data = F.col("status") == "ok"
     types = {"position": position_type, "clicks": "long", "impressions": "long", "ctr": ctr_type}
-    metrics = {
-        name: F.when(has_data, F.zeroifnull(F.col(f"first_row.{name}").try_cast(kind)))
-        for name, kind in types.items()
-    }
+    measured = parsed.withColumns({name: metric(name, kind) for name, kind in types.items()})
+    too_large = reduce(or_, map(F.isnull, METRICS))
+    status = (
+        F.when(F.col("error").isNotNull() | ~_is_readable(envelope) | too_large, "error")
+        .when(F.col("first_row").isNotNull(), "ok")
+        .otherwise("no_data")
+    )
+    classed = measured.withColumn("status", status)
+    metrics = {name: F.when(F.col("status") == "ok", F.col(name)) for name in METRICS}
     decoded = classed.withColumns(metrics).drop("body", "envelope", "first_row")
     return decoded.dropDuplicates(["lookup_id"])
 
@@ -82,11 +89,10 @@ def _is_readable(envelope: Column) -> Column:
     def is_result_row(row: Column) -> Column:
         return reduce(and_, (is_number_or_absent(row[name]) for name in METRICS), row.isNotNull())
 
-    body = F.get(envelope["bodies"], 0)
+    body = F.get(envelope[_SEAL], 0)
     readable = (
         envelope["unparsed"].isNull()
-        & envelope["closed"]
-        & (F.array_size(envelope["bodies"]) == 1)
+        & F.get(envelope[_SEAL], 1)[_SEAL]
         & body.isNotNull()
         & (body["rows"].isNull() | F.forall(body["rows"], is_result_row))
     )
