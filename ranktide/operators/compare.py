@@ -19,11 +19,12 @@ SECTIONS = ("improved", "declined", "unchanged", "new", "lost")
 BUNDLE_SIZE = 16
 
 
-def compare_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every pair and every unmatched record, section by section, with its ``place`` there.
+def compare_by_keyword(old: DataFrame, new: DataFrame, in_order: bool = True) -> DataFrame:
+    """Every pair and every unmatched record, with its ``place`` in the section of its ``status``.
 
-    Moves go by size, largest first; the other sections by keyword. Equal records are paired, placed
-    and sorted in bundles, which become single rows only after the last shuffle.
+    Moves go by size, largest first; the other sections by keyword. The pairs are never stored: one
+    pass tallies them and another gives them their places. They are shuffled only to be listed
+    ``in_order``. Equal records travel in bundles, which become single rows at the very end.
     """
     bundles = checkpointed(_bundles(_both_sides(old, new)))
 
@@ -49,9 +50,11 @@ def compare_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     distance = F.zeroifnull(F.abs("change"))
     order = [-distance, F.when(distance == 0, F.col("keyword"))]
-    placed = with_place(checkpointed(moves), order, within=["status"], copies="copies")
-    section = F.array_position(F.lit(list(SECTIONS)), F.col("status"))
-    return _unpacked(sort_rows(placed, section, "place", "keyword", old_pos, new_pos), "copies")
+    placed = with_place(moves, order, within=["status"], copies="copies")
+    if in_order:
+        section = F.array_position(F.lit(list(SECTIONS)), F.col("status"))
+        placed = sort_rows(placed, section, "place", "keyword", old_pos, new_pos)
+    return _unpacked(placed, "copies")
 
 
 def new_by_keyword(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ranktide.operators.components import with_component, with_node_ids
 from ranktide.operators.history import latest_check, term_positions
 from ranktide.operators.ranking import first_rows
-from ranktide.operators.skew import attach, tiled_join
+from ranktide.operators.skew import attach, tiled_pairs
 from ranktide.schemas import TERM
 from ranktide.workspace import checkpointed
 
@@ -42,22 +42,16 @@ def overlap_pairs(rankings: DataFrame) -> DataFrame:
     positions = term_positions(latest_check(rankings))
     sizes = positions.groupBy("domain").agg(F.count("*").alias("terms"))
     sized = checkpointed(attach(positions, sizes, ["domain"]))
+    pairs = tiled_pairs(sized, TERM, F.struct("domain", "position", "terms"))
 
-    def side(suffix: str) -> DataFrame:
-        return sized.toDF(*[name if name in TERM else name + suffix for name in sized.columns])
-
-    a, b, shared = F.col("position_a"), F.col("position_b"), F.count("*")
-    either = F.max(F.col("terms_a") + F.col("terms_b")) - shared
-    return (
-        tiled_join(side("_a"), side("_b"), TERM)
-        .where(F.col("domain_a") < F.col("domain_b"))
-        .groupBy("domain_a", "domain_b")
-        .agg(
-            shared.alias("shared"),
-            F.count_if(a < b).alias("a_ahead"),
-            F.count_if(b < a).alias("b_ahead"),
-            (shared / either).alias("jaccard"),
-        )
+    first, second, shared = F.col("first"), F.col("second"), F.count("*")
+    a, b = first.position, second.position
+    either = F.max(first.terms + second.terms) - shared
+    return pairs.groupBy(first.domain.alias("domain_a"), second.domain.alias("domain_b")).agg(
+        shared.alias("shared"),
+        F.count_if(a < b).alias("a_ahead"),
+        F.count_if(b < a).alias("b_ahead"),
+        (shared / either).alias("jaccard"),
     )
 
 

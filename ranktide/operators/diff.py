@@ -123,13 +123,25 @@ def list_changes(changes: DataFrame, options: DiffOptions = DiffOptions()) -> Da
 
 
 def new_keywords(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The new section on its own: records without an old partner, most searched first."""
-    return _section(pair_records(old, new), "new", "new_pos")
+    """The new section on its own: records without an old partner, most searched first.
+
+    A series that a rerun wrote twice has only one partner; ``new_series`` leaves such records out.
+    """
+    firsts = new.groupBy(SERIES_SORT_KEY).agg(F.min(F.struct(*LINE)).alias("line"))
+    partnered = firsts.join(_series_of(old), SERIES_SORT_KEY, "left_semi").select("line.*")
+    return _section(new.join(partnered, LINE, "left_anti"))
+
+
+def new_series(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The series that only the new snapshot has, with their last figures, most searched first."""
+    lasts = new.groupBy(SERIES_SORT_KEY).agg(F.max(F.struct(*LINE, *_FIGURES)).alias("last"))
+    unmatched = lasts.join(_series_of(old), SERIES_SORT_KEY, "left_anti")
+    return _section(unmatched.select(*SERIES, "last.*"))
 
 
 def gone_keywords(old: DataFrame, new: DataFrame) -> DataFrame:
     """The gone section on its own: series with their last old figures, most searched first."""
-    return _section(pair_records(old, new), "gone", "old_pos")
+    return new_series(new, old)
 
 
 def summarise_changes(changes: DataFrame) -> DataFrame:
@@ -189,10 +201,12 @@ def _classified(sides: DataFrame) -> DataFrame:
     )
 
 
-def _section(pairs: DataFrame, status: str, position: str) -> DataFrame:
-    rows = pairs.where(F.col("status") == status).select(
-        *SERIES, "volume", F.col(position).alias("position"), "clicks", "impressions"
-    )
+def _series_of(records: DataFrame) -> DataFrame:
+    return records.select(SERIES_SORT_KEY).distinct()
+
+
+def _section(records: DataFrame) -> DataFrame:
+    rows = records.select(*SERIES, "volume", "position", "clicks", "impressions")
     return sort_rows(rows, F.desc("volume"), *SERIES)
 
 

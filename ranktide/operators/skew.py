@@ -68,3 +68,33 @@ def tiled_join(
 
     pairs = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), tile)
     return pairs.drop("_left_strip", "_right_strip")
+
+
+def tiled_pairs(
+    rows: DataFrame, keys: Sequence[str], member: Column, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """``first < second``: every two of the distinct ``member`` values that share their ``keys``.
+
+    As in ``tiled_join``, but only the tiles on one side of the diagonal are formed.
+    """
+    tile = [*keys, "_low_strip", "_high_strip"]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    strips = F.ceil(F.col("count") / tile_rows)
+    own, other = F.col("_strip"), F.col("_other_strip")
+    dealt = (
+        attach(rows, grid, keys)
+        .select(
+            *keys,
+            member.alias("_member"),
+            (F.pmod(F.xxhash64(member), strips) + 1).alias("_strip"),
+            F.explode(F.sequence(F.lit(1), strips)).alias("_other_strip"),
+        )
+        .withColumns({"_low_strip": F.least(own, other), "_high_strip": F.greatest(own, other)})
+        .repartition(tasks, *tile)
+    )
+    low = dealt.where(own <= other).select(*tile, F.col("_member").alias("_low"))
+    high = dealt.where(own >= other).select(*tile, F.col("_member").alias("_high"))
+    once = (F.col("_low_strip") < F.col("_high_strip")) | (F.col("_low") < F.col("_high"))
+    ends = F.least("_low", "_high").alias("first"), F.greatest("_low", "_high").alias("second")
+    return low.join(high.hint("merge"), tile).where(once).select(*keys, *ends)

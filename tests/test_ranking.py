@@ -1,6 +1,7 @@
 """Places, row numbers, tiled joins and components against plain Python."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ranktide.operators import ranking, slices
 from ranktide.operators.components import with_component
-from ranktide.operators.skew import sort_rows, tiled_join
+from ranktide.operators.skew import sort_rows, tiled_join, tiled_pairs
 from tests.rows import values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -86,6 +87,18 @@ def test_a_tiled_join_gives_every_pair_once_and_spreads_a_hot_key(spark):
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 3
 
 
+def test_tiled_pairs_are_each_two_members_once_and_spread_a_hot_key(spark):
+    members = [("hot", no) for no in range(70)] + [("cold", 1), ("cold", 2), ("alone", 0)]
+    rows = spark.createDataFrame(members, "key string, no int")
+    pairs = tiled_pairs(rows, ["key"], F.col("no"), tile_rows=6)
+    found = values(
+        pairs.withColumn("task", F.spark_partition_id()), "key", "first", "second", "task"
+    )
+    expected = [(key, a, b) for (key, a), (other, b) in combinations(members, 2) if key == other]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 3
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     random = Random(8)
     chain, star = random.sample(range(400), 400), list(range(400, 700))
