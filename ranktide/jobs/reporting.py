@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.errors import InvalidInputError, MissingInputError
 from ranktide.operators import reports
+from ranktide.operators.history import is_latest, last_checks
 from ranktide.operators.usage import quota_report
 from ranktide.parallel import side_by_side
 from ranktide.sources.csv_files import read_csv, write_csv
@@ -20,7 +21,7 @@ class ReportInputs:
     """What the reports read. Inputs that the chosen reports do not need may be left out.
 
     A DataFrame lists its files when it is opened, so all reports see one state of the history even
-    if a run is appended meanwhile.
+    if a run is appended meanwhile. ``known_latest`` saves the scan for the latest check.
     """
 
     rankings: DataFrame
@@ -28,11 +29,18 @@ class ReportInputs:
     config: DataFrame | None = None
     pattern: str | None = None
     today: date = field(default_factory=lambda: datetime.now(UTC).date())
+    known_latest: Column | None = None
+
+    @cached_property
+    def latest(self) -> Column:
+        """True for the rows of the latest check, which is looked up once for all reports."""
+        known = self.known_latest
+        return is_latest(last_checks(self.rankings)) if known is None else known
 
 
 @dataclass(frozen=True)
 class Report:
-    """A report's folder name, its operator and the inputs that the operator takes, in order."""
+    """A report's folder name, its operator and the inputs that the operator takes by name."""
 
     name: str
     operator: Callable[..., DataFrame]
@@ -40,16 +48,18 @@ class Report:
 
     def build(self, inputs: ReportInputs) -> DataFrame:
         """The report's rows, in its own order."""
-        return self.operator(*(getattr(inputs, name) for name in self.needs))
+        return self.operator(**{name: getattr(inputs, name) for name in self.needs})
+
 
+_OF_LATEST_CHECK = ("rankings", "latest")
 
 REPORTS = {
-    1: Report("latest_rankings", reports.latest_rankings),
+    1: Report("latest_rankings", reports.latest_rankings, _OF_LATEST_CHECK),
     2: Report("position_changes", reports.position_changes),
-    3: Report("best_performers", reports.best_performers),
-    4: Report("worst_performers", reports.worst_performers),
+    3: Report("best_performers", reports.best_performers, _OF_LATEST_CHECK),
+    4: Report("worst_performers", reports.worst_performers, _OF_LATEST_CHECK),
     5: Report("keyword_trends", reports.keyword_trends, ("rankings", "pattern")),
-    6: Report("store_overview", reports.store_overview),
+    6: Report("store_overview", reports.store_overview, _OF_LATEST_CHECK),
     7: Report("api_quota", quota_report, ("usage", "today")),
     8: Report("no_data_keywords", reports.no_data_keywords, ("config", "rankings")),
     9: Report("export", reports.export_rows),

@@ -1,15 +1,17 @@
 """Loading, merging and exporting the stored tables. Each job here can safely be run again."""
 
 import re
+from datetime import date, datetime
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.errors import InvalidInputError, OutputConflictError
 from ranktide.functions.dates import on_days
 from ranktide.functions.decimals import wide
 from ranktide.operators import records
-from ranktide.operators.history import MERGED_RANKINGS, merge_rankings
+from ranktide.operators.history import MERGED_RANKINGS, is_latest, last_checks, merge_rankings
 from ranktide.operators.quality import ACCEPTED, accepted_facts, fact_verdict, verdict_totals
 from ranktide.operators.reports import export_rows
 from ranktide.operators.responses import lookup_outcomes
@@ -30,12 +32,31 @@ DEFAULT_EXPORT_PATH = "rankings_export.csv"
 
 _FAULTY_FACTS = declare(SEARCH_FACTS, verdict=TEXT, delivery=TEXT)
 
+_NOTED_TIME = "%Y%m%dT%H%M%S%f"
+
 
 def history_table(spark: SparkSession, path: str) -> DatedTable:
     """The ranking history at ``path``, partitioned by run date."""
     return DatedTable(spark, path, RANKINGS)
 
 
+def note_last_checks(history: DatedTable) -> None:
+    """Leave in each day's folder the time of its last check, unless it is noted there already."""
+    unnoted = set(history.days()).difference(_noted_last_checks(history))
+    for day, checked_at in last_checks(history.read(unnoted)).items():
+        files.set_flag(history.spark, _note(history, day) + checked_at.strftime(_NOTED_TIME), True)
+
+
+def stored_latest_check(history: DatedTable) -> Column | None:
+    """``is_latest`` for a history stored by day, reading only days without a valid note.
+
+    Returns nothing for a history in any other layout.
+    """
+    noted = _noted_last_checks(history)
+    known = noted | last_checks(history.read(set(history.days()).difference(noted)))
+    return is_latest(known) if known else None
+
+
 def load_watchlist(config: DataFrame, path: str) -> DataFrame:
     """Write the config as a flat watchlist table and return that."""
     return write_table(flatten_watchlist(config), path)
@@ -100,6 +121,7 @@ def ingest_facts(facts: DataFrame, folder: str, delivery: str | None = None) ->
     table = DatedTable(spark, f"{folder}/facts", SEARCH_FACTS, "date")
     quarantine = PartitionedTable(spark, f"{folder}/quarantine", _FAULTY_FACTS, "delivery")
     classified = facts.withColumns({"verdict": fact_verdict(), "delivery": F.lit(delivery)})
+    quarantine.clear(delivery)
     side_by_side(
         spark,
         lambda: table.deliver(accepted_facts(facts), delivery),
@@ -137,6 +159,21 @@ def _upsert_by_date(rows: DataFrame, path: str) -> DataFrame:
     return table.read().drop("month")
 
 
+def _note(history: DatedTable, day: date) -> str:
+    """How the path of a day's note begins. It depends on the day's files, so a write voids it."""
+    folder = f"{history.path}/{history.column}={day}"
+    names = [name for name in files.names_in(history.spark, folder) if name[0] not in "_."]
+    return f"{folder}/_last-check-{sha256('/'.join(names).encode()).hexdigest()[:16]}-"
+
+
+def _noted_last_checks(history: DatedTable) -> dict[date, datetime]:
+    return {
+        day: datetime.strptime(path.rpartition("-")[2], _NOTED_TIME)
+        for day in history.days()
+        for path in files.matching(history.spark, files.literal(_note(history, day)) + "*")
+    }
+
+
 def _digest(rows: DataFrame) -> str:
     """A name that depends on the rows and their number, but not on their order."""
     count, checksum = rows.agg(F.count("*"), F.sum(wide(F.xxhash64(*rows.columns)))).first()

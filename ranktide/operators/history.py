@@ -5,8 +5,8 @@ first reduce it to one row per run date, by an aggregate that combines before th
 over a series then holds one row per calendar day at most, however many copies there were.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,19 +33,27 @@ def select_series(
     return rows
 
 
-def latest_check(rankings: DataFrame) -> DataFrame:
+def last_checks(rankings: DataFrame) -> dict[date, datetime]:
+    """The time of the last check of each run date."""
+    return dict(rankings.groupBy("run_date").agg(F.max("checked_at")).collect())
+
+
+def is_latest(checks: Mapping[date, datetime]) -> Column:
+    """True for the rows of the newest of the ``last_checks``; other days' files are not read."""
+    if not checks:
+        return F.lit(False)
+    newest = max(checks.values())
+    days = [day for day, checked_at in checks.items() if checked_at == newest]
+    return on_days("run_date", days) & (F.col("checked_at") == time_literal(newest))
+
+
+def latest_check(rankings: DataFrame, latest: Column | None = None) -> DataFrame:
     """The rows with the greatest ``checked_at`` of the whole table, repeats included.
 
     Where each lookup has a time of its own this is only the run's last second; ``latest_run``
-    gives the whole day. The filter names the run dates too, so other partitions are not read.
+    gives the whole day. Finding it takes a scan, unless ``latest`` is its ``is_latest`` already.
     """
-    per_day = rankings.groupBy("run_date").agg(F.max("checked_at").alias("checked_at"))
-    last_checks = dict(per_day.collect())
-    if not last_checks:
-        return rankings
-    newest = max(last_checks.values())
-    days = [day for day, checked_at in last_checks.items() if checked_at == newest]
-    return rankings.where(on_days("run_date", days) & (F.col("checked_at") == time_literal(newest)))
+    return rankings.where(is_latest(last_checks(rankings)) if latest is None else latest)
 
 
 def winning_row(*columns: Column | str) -> Column:

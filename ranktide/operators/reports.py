@@ -26,9 +26,9 @@ NEW_KEYWORD_MOVE = 999
 EXPORT = without(RANKINGS, "volume", "run_date")
 
 
-def latest_rankings(rankings: DataFrame) -> DataFrame:
+def latest_rankings(rankings: DataFrame, latest: Column | None = None) -> DataFrame:
     """All keywords of the latest check, best position first."""
-    placed = with_place(latest_check(rankings), [F.col("position")])
+    placed = with_place(latest_check(rankings, latest), [F.col("position")])
     shown = _shown(placed, "store", "keyword", "pos", "impr", "clicks", "ctr", "date", "place")
     return sort_rows(shown, "place", "store", "keyword")
 
@@ -62,16 +62,20 @@ def position_changes(rankings: DataFrame) -> DataFrame:
     return sort_rows(shown, "place", "store", "keyword")
 
 
-def best_performers(rankings: DataFrame, count: int = 10) -> DataFrame:
+def best_performers(
+    rankings: DataFrame, count: int = 10, latest: Column | None = None
+) -> DataFrame:
     """The best positions of the latest check across all stores."""
     order = ["position", *SERIES, "impressions", "clicks", "ctr"]
-    best = first_rows(latest_check(rankings), count, order)
+    best = first_rows(latest_check(rankings, latest), count, order)
     return _shown(best, "place", "store", "keyword", "pos", "impressions", "clicks", "ctr")
 
 
-def worst_performers(rankings: DataFrame, beyond: int = TOP_TEN) -> DataFrame:
+def worst_performers(
+    rankings: DataFrame, beyond: int = TOP_TEN, latest: Column | None = None
+) -> DataFrame:
     """Every keyword of the latest check that ranks strictly ``beyond`` a position, worst first."""
-    trailing = latest_check(rankings).where(F.col("position") > beyond)
+    trailing = latest_check(rankings, latest).where(F.col("position") > beyond)
     placed = with_place(trailing, [-F.col("position")])
     shown = _shown(placed, "store", "keyword", "pos", "impressions", "clicks", "place")
     return sort_rows(shown, "place", "store", "keyword")
@@ -85,14 +89,14 @@ def keyword_trends(rankings: DataFrame, pattern: str, count: int = 20) -> DataFr
     return _shown(newest, "place", "date", "store", "pos", "impressions", "clicks", "ctr")
 
 
-def store_overview(rankings: DataFrame) -> DataFrame:
+def store_overview(rankings: DataFrame, latest: Column | None = None) -> DataFrame:
     """Each store's figures in the latest check, best mean position first.
 
     Both means weigh all keywords alike, whatever their traffic.
     """
     keywords = F.col("keywords")
     totals = (
-        latest_check(rankings)
+        latest_check(rankings, latest)
         .groupBy("domain")
         .agg(
             F.count("*").alias("keywords"),
@@ -144,9 +148,9 @@ def keyword_history(rankings: DataFrame, domain: str, keyword: str) -> DataFrame
     return sort_rows(shown, F.desc("checked_at"), "position")
 
 
-def store_rankings(rankings: DataFrame, domain: str) -> DataFrame:
+def store_rankings(rankings: DataFrame, domain: str, latest: Column | None = None) -> DataFrame:
     """One store's rows in the latest check, best first; none if that check did not reach it."""
-    rows = select_series(latest_check(rankings), domain)
+    rows = select_series(latest_check(rankings, latest), domain)
     shown = rows.select("keyword", "position", "clicks", "impressions", "ctr")
     return sort_rows(shown, "position", "keyword")
 

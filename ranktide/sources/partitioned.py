@@ -67,6 +67,11 @@ class PartitionedTable:
         self._finish_merge()
         self._swap(rows)
 
+    def clear(self, key: Key) -> None:
+        """Empty one partition, if it exists."""
+        for folder in partition_folders(self.spark, self.path, self.column, [key]):
+            self._empty(folder)
+
     def merge(self, keys: Collection[Key], combine: Callable[[DataFrame], DataFrame]) -> None:
         """``replace`` with what ``combine`` makes of the rows now stored under ``keys``.
 
@@ -96,6 +101,9 @@ class PartitionedTable:
             self._swap(self.spark.read.parquet(self._merged))
             files.set_flag(self.spark, self._swap_due, False)
 
+    def _empty(self, folder: str) -> None:
+        no_rows(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(folder)
+
     def _swap(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").parquet(self.path)
 
@@ -111,8 +119,7 @@ class DatedTable(PartitionedTable):
 
     def days(self) -> list[date]:
         """The days that have rows, in order."""
-        # Only a day that was emptied is the target of a write of its own, and so has a marker.
-        return sorted(self._days_matching("*") - self._days_matching("*/_SUCCESS"))
+        return sorted(self._days_with_rows("*"))
 
     def replace_days(self, days: Iterable[date], rows: DataFrame) -> None:
         """Like ``replace``, but those of ``days`` that have no rows become empty."""
@@ -122,24 +129,34 @@ class DatedTable(PartitionedTable):
             outdated.difference_update(distinct_days(rows, self.column))
         self.replace(rows)
         for day in outdated:
-            nothing = no_rows(self.spark, self.schema).drop(self.column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={day}")
+            self.clear(day)
 
     def deliver(self, rows: DataFrame, delivery: str) -> list[date]:
         """Add ``rows`` under a name and return the days they fall on, in order.
 
-        Delivering the same rows under that name again replaces them, so this is an append that can
-        safely be repeated. A table is filled either by deliveries or in the other ways, not both.
+        Whatever was delivered under that name before is replaced, on all its days, so this is an
+        append that can safely be repeated or corrected. A table is filled either by deliveries or
+        in the other ways, not both.
         """
+        own = f"delivery={delivery}"
+        if outdated := self._days_with_rows(f"*/{own}"):
+            rows = checkpointed(rows)
+            outdated.difference_update(distinct_days(rows, self.column))
         named = rows.select(self.schema.names).withColumn("delivery", F.lit(delivery))
         partitioned_writer(named, self.column, "delivery").mode("overwrite").parquet(self.path)
-        return sorted(self._days_matching(f"*/delivery={delivery}"))
+        for day in outdated:
+            self._empty(f"{self.path}/{self.column}={day}/{own}")
+        return sorted(self._days_with_rows(f"*/{own}"))
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows of one delivery."""
         rows = read_or_empty(self.spark, self.path, declare(self.schema, delivery=TEXT))
         return rows.where(F.col("delivery") == delivery).select(self.schema.names)
 
+    def _days_with_rows(self, folders: str) -> set[date]:
+        # Only a folder that was emptied is the target of a write of its own, and so has a marker.
+        return self._days_matching(folders) - self._days_matching(f"{folders}/_SUCCESS")
+
     def _days_matching(self, pattern: str) -> set[date]:
         prefix = f"/{self.column}="
         paths = files.matching(self.spark, files.literal(self.path) + prefix + pattern)

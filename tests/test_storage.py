@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -175,3 +176,26 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_corrected_delivery_leaves_exactly_its_own_rows(spark, tmp_path):
+    def deliver(name, *rows):
+        totals = storage.ingest_facts(table(spark, "search_facts", rows), str(tmp_path), name)
+        return sorted(values(totals, "date", "verdict", "fact_rows"))
+
+    deliver("other", fact("spade", 1, MONDAY))
+    deliver("week", fact("hose", 4, MONDAY), fact("rake", 4, THURSDAY), fact("hoe", None, MONDAY))
+    assert deliver("week", fact("rake", 5, THURSDAY)) == [(THURSDAY, "accepted", 1)]
+    stored = read_path(spark, str(tmp_path / "facts"), "search_facts")
+    assert sorted(values(stored, "keyword", "position")) == [("rake", 5), ("spade", 1)]
+    assert deliver("week", fact("hose", 6, MONDAY)) == [(MONDAY, "accepted", 1)]
+
+
+def test_only_a_staged_table_can_be_released(spark):
+    stored = workspace.staged(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    workspace.release(stored)
+    assert not folder.exists()
