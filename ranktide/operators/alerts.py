@@ -2,7 +2,8 @@
 
 Measuring from the last report, not the last check, shows slow trends and hides jitter. It also
 makes each step depend on the one before, which no window function can express. Spark sorts the
-checks and each task walks through its share once. A *level* is a position in whole hundredths.
+checks and each task resolves its share with array operations. A *level* is a position in whole
+hundredths.
 """
 
 import math
@@ -12,14 +13,13 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ranktide.functions.decimals import hundredths
 from ranktide.functions.positions import position_delta
 from ranktide.operators.movements import distinct_checks
-from ranktide.operators.skew import attach
 from ranktide.operators.slices import SLICE, sliced, split_large_groups
 from ranktide.schemas import (
     COUNT,
@@ -60,41 +60,59 @@ def baseline_changes(rankings: DataFrame, drift: Decimal | int = ALERT_DRIFT) ->
         return distinct_checks(rows).withColumn("level", hundredths("position"))
 
     short, long = split_large_groups(rankings, SERIES_SORT_KEY)
-    legs = levels(short).withColumns({SLICE: F.lit(0), "inherited": F.lit(None).cast(COUNT)})
+    legs = levels(short).withColumn(SLICE, F.lit(0))
     if long is not None:
         cut = checkpointed(sliced(levels(long), ["checked_at"], SERIES_SORT_KEY))
-        legs = legs.unionByName(attach(cut, _inherited_baselines(cut, threshold), _LEG, "left"))
+        # An inherited baseline opens its leg as a check without a time.
+        openers = _inherited_baselines(cut, threshold).withColumnRenamed("inherited", "level")
+        legs = legs.unionByName(cut).unionByName(openers, allowMissingColumns=True)
 
     baseline = (F.col("replaced") * F.lit(Decimal("0.01"))).cast(POSITION)
     changes = _walk(legs, threshold).withColumns(
         {"baseline": baseline, "change": position_delta(baseline, F.col("position"))}
     )
-    return changes.select(ALERTS.names)
+    return changes.where(F.col("checked_at").isNotNull()).select(ALERTS.names)
 
 
 def _walk(legs: DataFrame, threshold: int) -> DataFrame:
     """The checks that set a baseline, with the level they ``replaced``.
 
-    Each leg starts from its ``inherited`` baseline. A task holds nothing but the current one.
+    A task holds one Arrow batch and the baseline that it carries over from the one before.
     """
 
+    def setters(levels: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """The rows that become the baseline in turn, beginning with the first."""
+        end = len(levels)
+        # The extremes of the 1, 2, 4, ... rows from each one. A new leg is beyond any baseline.
+        lows = [np.append(np.where(opens, -np.inf, levels), -np.inf)]
+        highs = [np.append(levels, np.inf)]
+        for power in range(end.bit_length() - 1):
+            ahead = np.minimum(np.arange(end + 1) + (1 << power), end)
+            lows.append(np.minimum(lows[-1], lows[-1][ahead]))
+            highs.append(np.maximum(highs[-1], highs[-1][ahead]))
+        # For every row, the one that would replace it as the baseline.
+        successor = np.arange(1, end + 1)
+        for power, (low, high) in reversed(list(enumerate(zip(lows, highs)))):
+            calm = np.maximum(levels - low[successor], high[successor] - levels) < threshold
+            successor += calm << power
+        chain, leap = np.zeros(1, int), np.append(successor, end)
+        while chain[-1] < end:
+            chain, leap = np.append(chain, leap[chain]), leap[leap]
+        return chain[chain < end]
+
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, baseline = None, None
+        baseline = 0
         for batch in batches:
-            kept, replaced = [], []
-            names = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in _LEG))
-            for row, (leg, level) in enumerate(zip(names, batch["level"].to_numpy().tolist())):
-                if leg != current:
-                    current, baseline = leg, batch["inherited"][row].as_py()
-                if baseline is None or abs(level - baseline) >= threshold:
-                    kept.append(row)
-                    replaced.append(baseline)
-                    baseline = level
-            changes = batch.take(pa.array(kept, pa.int64()))
-            yield changes.append_column("replaced", pa.array(replaced, pa.int64()))
-
-    in_order = legs.repartition(*_LEG).sortWithinPartitions(*_LEG, "checked_at")
-    return in_order.mapInArrow(follow, declare(legs.schema, replaced=COUNT))
+            levels = np.append(baseline, batch["level"].to_numpy())
+            opens = np.append(True, batch["opens"].to_numpy(zero_copy_only=False))
+            chain = setters(levels, opens)
+            replaced = pa.array(levels[chain[:-1]], mask=opens[chain[1:]])
+            yield batch.take(chain[1:] - 1).append_column("replaced", replaced)
+            baseline = levels[chain[-1]]
+
+    opens_leg = F.row_number().over(Window.partitionBy(_LEG).orderBy("checked_at")) == 1
+    in_order = legs.withColumn("opens", opens_leg).sortWithinPartitions(*_LEG, "checked_at")
+    return in_order.mapInArrow(follow, declare(in_order.schema, replaced=COUNT))
 
 
 def _inherited_baselines(legs: DataFrame, threshold: int) -> DataFrame:

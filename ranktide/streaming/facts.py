@@ -1,23 +1,36 @@
 """Period figures that follow the stream of daily search facts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators.periods import period_sums, summed_measures, with_figures
+from ranktide.functions.dates import PERIOD_LAGS
+from ranktide.operators.periods import (
+    in_possible_periods,
+    summed_measures,
+    usable_facts,
+    with_figures,
+)
+from ranktide.operators.responses import METRICS
 from ranktide.operators.runs import distinct_days
-from ranktide.operators.watchlist import only_tracked
-from ranktide.schemas import COUNT, DAY, POSITION, RATE, SERIES, SERIES_COLUMNS, declare
-from ranktide.streaming.base import LiveTable, log_batch
+from ranktide.operators.watchlist import only_tracked, possibly_tracked
+from ranktide.schemas import COUNT, DAY, POSITION_SUM, SERIES, SERIES_COLUMNS, declare
+from ranktide.streaming.base import LiveTable
+from ranktide.streaming.revised import RevisedTable
+from ranktide.workspace import release, staged
 
-_PERIOD = declare(declare(run_date=DAY), SERIES_COLUMNS)
-SUMS = declare(_PERIOD, clicks=COUNT, impressions=COUNT, position_sum=COUNT)
-FIGURES = declare(_PERIOD, position=POSITION, clicks=COUNT, impressions=COUNT, ctr=RATE)
+PERIOD = ["run_date", *SERIES]
+SUMS = declare(
+    SERIES_COLUMNS, run_date=DAY, clicks=COUNT, impressions=COUNT, position_sum=POSITION_SUM
+)
 
 
 class PeriodFigures(LiveTable):
     """Position, clicks, impressions and click rate per run date and tracked series.
 
-    Each batch logs its own sums per period, and the periods it touched are added up anew. A fact is
-    read once, and one that is weeks late costs no more than one that is on time.
+    Most of a period's facts arrive before its run exists. Sums are therefore kept for the period of
+    every calendar day, and ``runs`` only chooses which are shown. A batch adds to the sums of just
+    the periods and series that it has facts for, however late those are.
     """
 
     follows = "search_facts"
@@ -26,16 +39,21 @@ class PeriodFigures(LiveTable):
         self, spark: SparkSession, folder: str, config: DataFrame, runs: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self.config = config
-        self.run_dates = distinct_days(runs)
-        self.sums = self._table("sums", SUMS, "run_date")
-        self.figures = self._table("figures", FIGURES, "run_date")
+        self.config, self.runs = config, runs
+        self.sums = RevisedTable(spark, f"{folder}/sums", SUMS, PERIOD, "run_date")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        additions = only_tracked(period_sums(batch, self.run_dates), self.config)
-        touched = self.sums.read(log_batch(self.sums, additions, batch_id))
-        totals = touched.groupBy("run_date", *SERIES).agg(*summed_measures())
-        self.figures.replace(with_figures(totals))
+        candidates = possibly_tracked(usable_facts(batch), self.config)
+        daily = candidates.groupBy(*SERIES, "date").agg(*summed_measures())
+        daily = staged(only_tracked(daily, self.config))
+        additions = in_possible_periods(daily).select(SUMS.names)
+        days = {day + timedelta(lag) for day in distinct_days(daily, "date") for lag in PERIOD_LAGS}
+        stored = self.sums.read(
+            days, batch_id, lambda rows: rows.join(additions, PERIOD, "left_semi")
+        )
+        totals = stored.unionByName(additions).groupBy(PERIOD).agg(*summed_measures())
+        self.sums.revise(totals, batch_id)
+        release(daily)
 
     def read(self) -> DataFrame:
-        return self.figures.read()
+        return with_figures(self.sums.read(distinct_days(self.runs))).select(*PERIOD, *METRICS)

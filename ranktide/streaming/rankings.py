@@ -3,40 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.functions.dates import check_date, on_days
+from ranktide.functions.dates import check_date
 from ranktide.operators import movements
 from ranktide.operators.alerts import ALERTS, baseline_changes, only_alerts
 from ranktide.operators.movements import CHECKS, CURRENT_POSITIONS
-from ranktide.parallel import side_by_side
-from ranktide.schemas import DAY, INDEX, SERIES, declare
-from ranktide.sources.partitioned import PartitionedTable
+from ranktide.operators.skew import attach
+from ranktide.schemas import DAY, INDEX, SERIES, SERIES_SORT_KEY, declare
 from ranktide.streaming.base import LiveTable, log_batch
-from ranktide.workspace import checkpointed
+from ranktide.streaming.revised import RevisedTable
+from ranktide.workspace import release, staged
+
+_CHECK = [*SERIES_SORT_KEY, "checked_at"]
 
 
 class CurrentPositions(LiveTable):
     """Each series' current and previous position.
 
     The table is its own state: a series' two newest checks and a batch's checks give its new two
-    newest, in whatever order and however often they come. Stores are hashed into ``buckets``
-    partitions, a number that must stay the same for a folder, and a batch rewrites only those that
-    it touches.
+    newest, in whatever order and however often they come. A batch writes one row for each series
+    that it has checks for. Series are hashed into ``buckets`` partitions, a number that must stay
+    the same for a folder.
     """
 
     follows = "rankings"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64) -> None:
         super().__init__(spark, folder)
-        self.bucket = F.pmod(F.hash("domain"), F.lit(buckets))
+        self.bucket = F.pmod(F.hash(*SERIES), F.lit(buckets))
         schema = declare(CURRENT_POSITIONS, bucket=INDEX)
-        self.positions = PartitionedTable(spark, f"{folder}/positions", schema, "bucket")
+        self.positions = RevisedTable(
+            spark, f"{folder}/positions", schema, SERIES_SORT_KEY, "bucket"
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        def updated(stored: DataFrame) -> DataFrame:
-            checks = movements.remembered_checks(stored).unionByName(batch.select(CHECKS.names))
-            return movements.current_positions(checks).withColumn("bucket", self.bucket)
-
-        self.positions.merge(batch.agg(F.collect_set(self.bucket)).first()[0], updated)
+        touched = batch.select(SERIES_SORT_KEY).distinct()
+        stored = self.positions.read(
+            batch.agg(F.collect_set(self.bucket)).first()[0],
+            batch_id,
+            lambda rows: rows.join(touched, SERIES_SORT_KEY, "left_semi"),
+        )
+        checks = movements.remembered_checks(stored).unionByName(batch.select(CHECKS.names))
+        updated = movements.current_positions(checks).withColumn("bucket", self.bucket)
+        self.positions.revise(updated, batch_id)
 
     def read(self) -> DataFrame:
         return self.positions.read().drop("previous_at", "bucket")
@@ -45,9 +53,9 @@ class CurrentPositions(LiveTable):
 class MoveAlerts(LiveTable):
     """An alert whenever a series has drifted three places from where it was last reported.
 
-    Every check is logged by day. A batch replays the checks from its earliest day onward, starting
-    from the baselines in force before that day. Timely checks thus replay a single day, and a late
-    one revises exactly the alerts that follow it.
+    Every check is logged by day. For each series that a batch has checks for, those from its
+    earliest one onward are replayed, starting from the baseline in force before it. A late check
+    thus revises exactly the alerts of its own series that follow it.
     """
 
     follows = "rankings"
@@ -55,32 +63,32 @@ class MoveAlerts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.checks = self._table("checks", declare(CHECKS, date=DAY))
-        self.baselines = self._table("baselines", declare(CHECKS, date=DAY))
-        self.alerts = self._table("alerts", declare(ALERTS, date=DAY))
+        # The checks that set a baseline. One that no longer does stays, without its position.
+        schema = declare(ALERTS, date=DAY)
+        self.baselines = RevisedTable(spark, f"{folder}/alerts", schema, _CHECK, "date")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = movements.distinct_checks(batch).withColumn("date", check_date())
         touched = log_batch(self.checks, arrived, batch_id)
-        if not touched:
-            return
-        days = self.checks.days()
-        settled = [day for day in days if day < touched[0]]
-        replayed = days[len(settled) :]
+        starts = staged(batch.groupBy(SERIES).agg(F.min("checked_at").alias("since")))
+        is_replayed = F.col("checked_at") >= F.col("since")
+
+        def of_touched_series(rows: DataFrame) -> DataFrame:
+            return attach(rows, starts, SERIES_SORT_KEY)
+
+        stored = self.baselines.read(before=batch_id, narrowed=of_touched_series)
+        stored = staged(of_touched_series(stored.dropna(subset="position")))
+        last = F.max(F.struct("checked_at", "position")).alias("last")
+        in_force = stored.where(~is_replayed).groupBy(SERIES).agg(last).select(*SERIES, "last.*")
+        days = [day for day in self.checks.days() if touched and day >= touched[0]]
+        replayed = of_touched_series(self.checks.read(days)).where(is_replayed)
 
         # The baseline in force acts as its series' first check; it is not written again.
-        earlier = self.baselines.read(settled).groupBy(SERIES)
-        in_force = earlier.agg(
-            F.max("checked_at").alias("checked_at"),
-            F.max_by("position", "checked_at").alias("position"),
-        )
-        checks = in_force.unionByName(self.checks.read(replayed).select(CHECKS.names))
-        changes = baseline_changes(checks).withColumn("date", check_date())
-        changes = checkpointed(changes.where(on_days("date", replayed)))
-        side_by_side(
-            self.spark,
-            lambda: self.baselines.replace_days(replayed, changes),
-            lambda: self.alerts.replace_days(replayed, only_alerts(changes)),
-        )
+        changes = baseline_changes(in_force.unionByName(replayed.select(CHECKS.names)))
+        changes = changes.join(in_force, _CHECK, "left_anti")
+        revised = changes.join(stored.where(is_replayed).select(_CHECK), _CHECK, "full")
+        self.baselines.revise(revised.withColumn("date", check_date()), batch_id)
+        release(starts, stored)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().select(ALERTS.names)
+        return only_alerts(self.baselines.read()).select(ALERTS.names)

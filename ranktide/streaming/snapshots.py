@@ -1,17 +1,18 @@
 """A ranking history that follows the snapshot lines as collectors write them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.jobs.storage import quarantine_lines
-from ranktide.operators.records import snapshot_records
+from ranktide.operators.records import rejected_lines, snapshot_records
 from ranktide.operators.runs import distinct_days
-from ranktide.schemas import RANKINGS, SNAPSHOT
+from ranktide.schemas import COUNT, RANKINGS, SNAPSHOT, SNAPSHOT_LINES, TEXT, declare
+from ranktide.sources.partitioned import PartitionedTable
 from ranktide.streaming.base import LiveTable
 from ranktide.workspace import checkpointed
 
 
 class LiveHistory(LiveTable):
-    """Each distinct record once, in ``history``; unusable lines go to ``quarantine``.
+    """Each distinct record once, in ``history``; unusable lines go to ``quarantine``, by batch.
 
     A batch appends only the records that their run dates do not hold yet. That drops repeats from
     any file or batch, and makes a replay add exactly what the first attempt did not.
@@ -22,10 +23,11 @@ class LiveHistory(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = self._table("history", RANKINGS, "run_date")
-        self.quarantine = f"{folder}/quarantine"
+        rejected = declare(SNAPSHOT_LINES, reason=TEXT, batch=COUNT)
+        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", rejected, "batch")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine_lines(batch, self.quarantine)
+        self.quarantine.replace(rejected_lines(batch).withColumn("batch", F.lit(batch_id)))
         records = checkpointed(snapshot_records(batch).select(RANKINGS.names).distinct())
         stored = self.history.read(distinct_days(records))
         self.history.append(records.join(stored, RANKINGS.names, "left_anti"))

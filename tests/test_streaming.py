@@ -7,17 +7,33 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ranktide.parallel import side_by_side
 from ranktide.plans import streams_sql
 from ranktide.plans.common import read_tables, with_doubles
+from ranktide.schemas import COUNT, declare
 from ranktide.sources.tables import stream_path
+from ranktide.streaming import revised
 from ranktide.streaming.facts import PeriodFigures
 from ranktide.streaming.lookups import ErrorBursts, FailureRecoveries, QuotaUsage
 from ranktide.streaming.rankings import CurrentPositions, MoveAlerts
 from ranktide.streaming.snapshots import LiveHistory
 from tests.comparing import assert_matches_statement
-from tests.rows import MONDAY, THURSDAY, arrow_table, morning, ranking, response, table, values
+from tests.rows import (
+    MONDAY,
+    THURSDAY,
+    arrow_table,
+    data_files,
+    fact,
+    morning,
+    ranking,
+    response,
+    run,
+    store,
+    table,
+    values,
+)
 
 STATEMENTS = {
     PeriodFigures: streams_sql.STREAM_PERIOD_METRICS,
@@ -83,9 +99,51 @@ def test_a_late_check_revises_the_alerts_after_it_and_no_others(spark, tmp_path)
         return values(alerts.read().orderBy("checked_at"), "baseline", "position")
 
     assert deliver(0, (0, 20), (1, 10), (3, 12), (4, 13)) == [(20, 10), (10, 13)]
-    settled = sorted((tmp_path / f"alerts/date={days[1]}").iterdir())
+    written = data_files(tmp_path / "alerts")
     assert deliver(1, (2, 14)) == [(20, 10), (10, 14)]
-    assert sorted((tmp_path / f"alerts/date={days[1]}").iterdir()) == settled
+    assert written.items() < data_files(tmp_path / "alerts").items()
+
+
+@pytest.mark.parametrize("kind", [CurrentPositions, MoveAlerts, PeriodFigures])
+def test_a_small_late_batch_writes_rows_for_its_own_series_only(spark, tmp_path, kind):
+    keywords, days = list(map(str, range(300))), [MONDAY + timedelta(no) for no in range(5)]
+    row, static = ranking, []
+    if kind is PeriodFigures:
+        config = table(spark, "store_configs", [store(1, *keywords)])
+        row, static = fact, [config, table(spark, "check_runs", [])]
+    live = kind(spark, str(tmp_path), *static)
+    rows = [row(keyword, 5 + 5 * no, day) for keyword in keywords for no, day in enumerate(days)]
+    live.update(table(spark, kind.follows, rows), 0)
+    before = data_files(tmp_path)
+    live.update(table(spark, kind.follows, [row("7", 4, MONDAY - timedelta(1))]), 1)
+    added = data_files(tmp_path).keys() - before.keys()
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in added) <= 8
+
+
+def test_a_run_added_after_its_facts_gets_their_full_figures(spark, tmp_path):
+    def figures(*runs):
+        config = table(spark, "store_configs", [store(1, "hose")])
+        return PeriodFigures(spark, str(tmp_path), config, table(spark, "check_runs", runs))
+
+    figures().update(table(spark, "search_facts", [fact("hose", 4, MONDAY - timedelta(1))]), 0)
+    known = figures(run(1, THURSDAY))
+    assert values(known.read(), "position", "impressions") == [(4, 10)]
+    known.update(table(spark, "search_facts", [fact("hose", 10, MONDAY)]), 1)
+    assert values(known.read(), "position", "impressions") == [(7, 20)]
+
+
+def test_sums_survive_folding_empty_batches_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revised, "RECENT_BATCHES", 2)
+    schema = declare(key=COUNT, total=COUNT, part=COUNT)
+    totals = revised.RevisedTable(spark, str(tmp_path), schema, ["key"], "part")
+    keys_of_batch = [6, 0, 3, 1, 2]
+    for batch_id in (0, 1, 2, 2, 3, 3, 4):
+        ones = spark.range(keys_of_batch[batch_id]).selectExpr("id key", "1L total", "id % 2 part")
+        stored = totals.read(before=batch_id).join(ones, "key", "left_semi")
+        added = stored.union(ones).groupBy("key", "part").agg(F.sum("total").alias("total"))
+        totals.revise(added, batch_id)
+    assert values(totals.read().orderBy("key"), "total") == [4, 3, 2, 1, 1, 1]
+    assert totals.recent.read().count() == 3 + 1 + 2 and totals.settled.read().count() == 6
 
 
 def test_a_late_failure_joins_bursts_across_midnight(spark, tmp_path):
