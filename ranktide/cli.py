@@ -26,7 +26,8 @@ PATH_OPTIONS = {
     "input": "folder in which Parquet files arrive",
     "data": "folder with one <table>.parquet per input table",
     "out": "folder to write to",
-    "csv": "write the whole result to this folder instead of showing its first rows",
+    "misses": "write the entries that failed or had no data to this folder",
+    "csv": "write the result to this folder instead of printing it",
 }
 
 
@@ -48,7 +49,7 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="ranktide", description="Search-rank tracking on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
-    parser.add_argument("--rows", type=int, default=50, help="rows to show of each result")
+    parser.add_argument("--rows", type=int, help="print only so many rows of each result")
     parser.add_argument("--progress", action="store_true", help="log the steps of long jobs")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
@@ -68,9 +69,9 @@ def build_parser() -> ArgumentParser:
             )
         return own
 
-    add(commands.watchlist, "config", "out")
-    _run_options(add(commands.collect, "config facts out", "errors"))
-    _diff_options(_run_options(add(commands.routine, "config facts history", "errors csv")))
+    add(commands.watchlist, "config", "out csv")
+    _run_options(add(commands.collect, "config facts out", "errors misses"))
+    _diff_options(_run_options(add(commands.routine, "config facts history", "errors misses csv")))
     _run_options(add(commands.resume, "config facts responses out"))
     add(commands.backfill, "config facts runs out", "errors")
     add(commands.snapshot_responses, "responses out")
@@ -127,7 +128,7 @@ def _run_options(parser: ArgumentParser) -> ArgumentParser:
     which = parser.add_mutually_exclusive_group()
     which.add_argument("--runs", metavar="PATH", help="take the newest run of this Parquet table")
     which.add_argument("--at", type=datetime.fromisoformat, help="start of the run; by default now")
-    parser.add_argument("--run-id", type=int, default=0, help="id of a run that is given by time")
+    parser.add_argument("--run-id", type=int, help="id of a run that is given by time")
     return parser
 
 

@@ -1,5 +1,6 @@
 """What each command does: open its inputs, call a job or operator, and show the result."""
 
+import logging
 from argparse import Namespace
 from datetime import datetime
 
@@ -11,12 +12,13 @@ from ranktide.errors import InvalidInputError
 from ranktide.functions.display import fixed
 from ranktide.jobs import collect as collector
 from ranktide.jobs import comparison, reporting, storage
+from ranktide.operators import checks, reports
 from ranktide.operators import compare as by_keyword
 from ranktide.operators import diff as by_series
-from ranktide.operators import reports
 from ranktide.operators.records import file_catalog
 from ranktide.operators.runs import newest_run, single_run
-from ranktide.operators.watchlist import watchlist_counts, watchlist_problems
+from ranktide.operators.watchlist import multiline_entries, watchlist_counts, watchlist_problems
+from ranktide.printing import print_table
 from ranktide.sources import files
 from ranktide.sources.config import read_config
 from ranktide.sources.csv_files import write_csv
@@ -26,6 +28,9 @@ from ranktide.streaming.facts import PeriodFigures
 from ranktide.streaming.lookups import ErrorBursts, FailureRecoveries, QuotaUsage
 from ranktide.streaming.rankings import CurrentPositions, MoveAlerts
 from ranktide.streaming.snapshots import LiveHistory
+from ranktide.workspace import checkpointed
+
+log = logging.getLogger(__name__)
 
 LIVE_TABLES = {
     "period-figures": PeriodFigures,
@@ -42,7 +47,8 @@ def watchlist(spark: SparkSession, args: Namespace) -> None:
     """Count the config's keywords, list its mistakes and optionally write it as a flat table."""
     config = read_config(spark, args.config)
     _show(watchlist_counts(config).orderBy("store_id"), args)
-    _show(watchlist_problems(config).orderBy("store_id", "keyword_no", "problem"), args)
+    problems = watchlist_problems(config).union(multiline_entries(config))
+    _deliver(problems.orderBy("store_id", "keyword_no", "problem"), args)
     if args.out:
         storage.load_watchlist(config, args.out)
 
@@ -50,7 +56,10 @@ def watchlist(spark: SparkSession, args: Namespace) -> None:
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Check the watchlist and append the results to the day's CSV snapshot."""
     config, facts, errors = _collector_inputs(spark, args)
-    print(collector.collect_snapshot(config, facts, _run(spark, args), args.out, errors))
+    run = _run(spark, args)
+    if unreadable := multiline_entries(config).count():
+        log.warning("%d entries have a line break, so their rows cannot be read back", unreadable)
+    _close_run(collector.collect_snapshot(config, facts, run, args.out, errors), args)
 
 
 def routine(spark: SparkSession, args: Namespace) -> None:
@@ -58,8 +67,12 @@ def routine(spark: SparkSession, args: Namespace) -> None:
     config, facts, errors = _collector_inputs(spark, args)
     table, options = storage.history_table(spark, args.history), _diff_options(args)
     run = _run(spark, args)
-    changes = collector.collect_and_compare(config, facts, run, table, errors, options)
+    outcomes = checkpointed(checks.check_keywords(config, facts, run, errors))
+    changes = checkpointed(collector.store_and_compare(outcomes, run, table, options))
+    storage.note_last_checks(table)
+    _close_run(outcomes, args)
     _show_changes(by_series.list_changes(changes, options), args)
+    _show(by_series.summarise_changes(changes), args)
 
 
 def resume(spark: SparkSession, args: Namespace) -> None:
@@ -81,28 +94,30 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def snapshot_responses(spark: SparkSession, args: Namespace) -> None:
     """Append stored answers of the search service to the daily CSV snapshots."""
     responses = read_path(spark, args.responses, "lookup_responses")
-    print(collector.snapshot_responses(responses, args.out))
+    print(collector.RunCounts.of(collector.snapshot_responses(responses, args.out)))
 
 
 def diff(spark: SparkSession, args: Namespace) -> None:
     """Compare two snapshots series by series; by default the last two in a folder."""
     if args.history:
-        old, new = by_series.last_two_runs(read_path(spark, args.history, "rankings"))
         args.duplicates = "newest"
-    elif args.new:
-        old, new = comparison.snapshot_at(spark, args.old), comparison.snapshot_at(spark, args.new)
+        runs = by_series.last_two_runs(read_path(spark, args.history, "rankings"))
+        result = comparison.SnapshotDiff(*runs, _diff_options(args))
+        summary = result.summary()
     else:
-        old, new = comparison.last_two_snapshots(spark, args.old)
-    result = comparison.SnapshotDiff(old, new, _diff_options(args))
+        old, new = _snapshots(spark, args)
+        result = comparison.SnapshotDiff(old.records, new.records, _diff_options(args))
+        summary = comparison.with_sources(result.counts(), old, new)
     _show_changes(result.listing(), args)
-    _show(result.summary(), args)
+    _show(summary, args)
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Compare two snapshots on keyword text alone, across stores."""
-    old, new = comparison.snapshot_at(spark, args.old), comparison.snapshot_at(spark, args.new)
-    _show_changes(by_keyword.compare_by_keyword(old, new), args)
-    _show(by_keyword.compare_summary(old, new), args)
+    old, new = _snapshots(spark, args)
+    _show_changes(by_keyword.compare_by_keyword(old.records, new.records), args)
+    counts = by_keyword.compare_summary(old.records, new.records)
+    _show(comparison.with_sources(counts, old, new), args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +128,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
         config=args.config and read_config(spark, args.config),
         pattern=args.pattern,
         today=args.today,
+        known_latest=storage.stored_latest_check(storage.history_table(spark, args.history)),
     )
     numbers = args.numbers or reporting.REPORTS
     if args.out:
@@ -131,7 +147,8 @@ def history(spark: SparkSession, args: Namespace) -> None:
     if args.domain is None:
         rows = reports.recent_checks(rankings)
     elif args.keyword is None:
-        rows = reports.store_rankings(rankings, args.domain)
+        latest = storage.stored_latest_check(storage.history_table(spark, args.history))
+        rows = reports.store_rankings(rankings, args.domain, latest)
     else:
         view = reports.position_trend if args.by_date else reports.keyword_history
         rows = view(rankings, args.domain, args.keyword)
@@ -152,11 +169,13 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Load CSV snapshots into the history, setting unusable lines aside."""
     lines = read_snapshot_lines(spark, *args.snapshots)
+    table = storage.history_table(spark, args.history)
     if args.merge:
         storage.quarantine_lines(lines, args.quarantine)
         storage.upsert_snapshots(lines, args.history)
     else:
-        storage.load_history(lines, storage.history_table(spark, args.history), args.quarantine)
+        storage.load_history(lines, table, args.quarantine)
+    storage.note_last_checks(table)
 
 
 def upgrade_snapshots(spark: SparkSession, args: Namespace) -> None:
@@ -210,7 +229,24 @@ def _collector_inputs(
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.runs:
         return newest_run(read_path(spark, args.runs, "check_runs"))
-    return single_run(spark, args.run_id, args.at or datetime.now().replace(microsecond=0))
+    if args.run_id is None and (vars(args).get("errors") or "responses" in args):
+        raise InvalidInputError("errors and answers are matched by run; give --runs or --run-id")
+    return single_run(spark, args.run_id or 0, args.at or datetime.now().replace(microsecond=0))
+
+
+def _snapshots(spark: SparkSession, args: Namespace) -> list[comparison.Snapshot]:
+    if args.new:
+        return [comparison.snapshot_at(spark, path) for path in (args.old, args.new)]
+    return comparison.last_two_snapshots(spark, args.old)
+
+
+def _close_run(outcomes: DataFrame, args: Namespace) -> None:
+    """List the entries that failed or had no data, and count all outcomes."""
+    if args.misses:
+        write_csv(checks.misses(outcomes), args.misses)
+    else:
+        _show(checks.misses(outcomes), args)
+    print(collector.RunCounts.of(outcomes))
 
 
 def _diff_options(args: Namespace) -> by_series.DiffOptions:
@@ -219,11 +255,11 @@ def _diff_options(args: Namespace) -> by_series.DiffOptions:
 
 
 def _show(rows: DataFrame, args: Namespace) -> None:
-    rows.show(args.rows, truncate=False)
+    print_table(rows, args.rows)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
-    """Write all of ``rows`` if a CSV path was given, else show the first of them."""
+    """Write ``rows`` if a CSV path was given, else print them."""
     if args.csv:
         write_csv(rows, args.csv)
     else:

@@ -2,13 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.functions.dates import on_days
+from ranktide.errors import OutputConflictError
+from ranktide.functions.dates import on_days, time_literal
 from ranktide.functions.decimals import rounded_ratio
 from ranktide.operators import checks
 from ranktide.operators.diff import DiffOptions, changes_between_runs
@@ -16,7 +18,7 @@ from ranktide.operators.records import day_counts
 from ranktide.operators.responses import lookup_outcomes
 from ranktide.operators.runs import counted_runs, distinct_days
 from ranktide.parallel import side_by_side
-from ranktide.schemas import CHECK_RUNS, COUNT, SNAPSHOT_RATE, declare
+from ranktide.schemas import CHECK_RUNS, COUNT, SNAPSHOT_RATE, TIME, declare
 from ranktide.sources.partitioned import DatedTable, PartitionedTable
 from ranktide.sources.snapshots import append_snapshots, read_written_snapshots
 from ranktide.sources.tables import append_new, read_or_empty
@@ -24,7 +26,7 @@ from ranktide.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
-_RUN_RESULTS = declare(checks.FINISHED_RUN, run_id=COUNT)
+_RUN_RESULTS = declare(checks.FINISHED_RUN, checked_at=TIME, run_id=COUNT)
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,11 @@ class RunCounts:
     errors: int
     total_checked: int
 
+    @classmethod
+    def of(cls, outcomes: DataFrame) -> "RunCounts":
+        """Count ``outcomes`` by their status."""
+        return cls(**outcomes.agg(*checks.outcome_counts()).first().asDict())
+
     def __str__(self) -> str:
         return (
             f"{self.total_checked} keywords checked: {self.with_data} with data, "
@@ -49,20 +56,22 @@ def collect_snapshot(
     run: DataFrame,
     folder: str,
     errors: DataFrame | None = None,
-) -> RunCounts:
-    """Check every entry for one ``run`` and append those with data to the day's CSV snapshot.
+) -> DataFrame:
+    """Check every entry for ``run`` and append those with data to its day's CSV snapshot.
 
-    Failed lookups are counted and skipped. Running again appends again, as a second run would.
+    Returns all outcomes, failed ones too. Running again appends again, as a second run would.
     """
     outcomes = checks.check_keywords(config, facts, run, errors)
     # From the counts, because rounding the history's six decimals to four would round twice.
     ctr = rounded_ratio(F.col("clicks"), F.col("impressions"), SNAPSHOT_RATE)
-    return _write_snapshots(outcomes.withColumn("ctr", ctr), folder)
+    outcomes = checkpointed(outcomes.withColumn("ctr", ctr))
+    return _write_snapshots(outcomes, folder, distinct_days(run))
 
 
-def snapshot_responses(responses: DataFrame, folder: str) -> RunCounts:
-    """Append each stored answer with data to the snapshot of its run date."""
-    return _write_snapshots(lookup_outcomes(responses), folder)
+def snapshot_responses(responses: DataFrame, folder: str) -> DataFrame:
+    """Append each stored answer with data to the snapshot of its run date; return all outcomes."""
+    outcomes = checkpointed(lookup_outcomes(responses))
+    return _write_snapshots(outcomes, folder, distinct_days(outcomes))
 
 
 def append_responses(responses: DataFrame, folder: str) -> DataFrame:
@@ -74,7 +83,7 @@ def append_responses(responses: DataFrame, folder: str) -> DataFrame:
     spark = responses.sparkSession
     before = read_written_snapshots(spark, folder)
     added = checkpointed(checks.with_data(lookup_outcomes(responses)))
-    append_snapshots(added, folder)
+    append_snapshots(added, folder, distinct_days(responses))
     account = day_counts(read_written_snapshots(spark, folder))
     for name, rows in (("rows_before", before), ("rows_added", added)):
         counts = rows.groupBy("run_date").agg(F.count("*").alias(name))
@@ -91,13 +100,17 @@ def resume_run(
     """Finish a stopped ``run`` into a table partitioned by run, and return its results.
 
     A partition appears only once all of it is written, so a run that has one is just read back.
+    If it is from a run with the same id that started at another time, that is an error.
     """
     finished = PartitionedTable(run.sparkSession, folder, _RUN_RESULTS, "run_id")
-    run_id = run.agg(F.max("run_id")).first()[0]
-    if run_id is not None and finished.read([run_id]).isEmpty():
-        results = checks.finish_run(config, facts, run, responses)
-        finished.replace(results.withColumn("run_id", F.lit(run_id)))
-    return finished.read([run_id]).drop("run_id")
+    run_id, started = run.agg(F.max("run_id"), F.max("checked_at")).first()
+    stored = finished.read([run_id]).select("checked_at").first()
+    if stored and stored.checked_at != started:
+        raise OutputConflictError(f"{folder} holds another run {run_id}, of {stored.checked_at}")
+    if run_id is not None and not stored:
+        identity = {"run_id": F.lit(run_id), "checked_at": time_literal(started)}
+        finished.replace(checks.finish_run(config, facts, run, responses).withColumns(identity))
+    return finished.read([run_id]).select(checks.FINISHED_RUN.names)
 
 
 def backfill(
@@ -135,20 +148,15 @@ def backfill(
     return found.unionByName(misses.read(), allowMissingColumns=True)
 
 
-def collect_and_compare(
-    config: DataFrame,
-    facts: DataFrame,
-    run: DataFrame,
-    history: DatedTable,
-    errors: DataFrame | None = None,
-    options: DiffOptions = DiffOptions(),
+def store_and_compare(
+    outcomes: DataFrame, run: DataFrame, history: DatedTable, options: DiffOptions = DiffOptions()
 ) -> DataFrame:
-    """Add one ``run`` to the history and return its changes against the run date before it.
+    """Add the ``outcomes`` of one ``run`` to the history; return the changes since the date before.
 
     The run's own earlier rows are replaced, so it can be repeated; other runs of its day stay.
     """
     run, run_dates = counted_runs(run)
-    collected = checks.with_data(checks.check_keywords(config, facts, run, errors))
+    collected = checks.with_data(outcomes)
 
     def with_this_run(day: DataFrame) -> DataFrame:
         other_runs = day.join(run, "checked_at", "left_anti")
@@ -160,9 +168,7 @@ def collect_and_compare(
     return changes_between_runs(history.read(earlier[-1:]), stored, options)
 
 
-def _write_snapshots(outcomes: DataFrame, folder: str) -> RunCounts:
-    outcomes = checkpointed(outcomes)
-    append_snapshots(checks.with_data(outcomes), folder)
-    counts = RunCounts(**outcomes.agg(*checks.outcome_counts()).first().asDict())
-    log.info("%s; snapshots are in %s", counts, folder)
-    return counts
+def _write_snapshots(outcomes: DataFrame, folder: str, run_dates: list[date]) -> DataFrame:
+    append_snapshots(checks.with_data(outcomes), folder, run_dates)
+    log.info("%s; snapshots are in %s", RunCounts.of(outcomes), folder)
+    return outcomes

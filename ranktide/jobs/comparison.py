@@ -1,44 +1,76 @@
 """Opening two snapshots and comparing them."""
 
-from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.errors import MissingInputError
 from ranktide.operators import diff
-from ranktide.operators.records import date_in_name, lines_of_day, snapshot_date, snapshot_records
-from ranktide.sources.snapshots import read_snapshot_lines, snapshot_files
+from ranktide.operators.records import lines_of_day, rejected_lines, snapshot_date, snapshot_records
+from ranktide.sources.snapshots import newest_snapshot_lines, read_snapshot_lines
 
 
-def snapshot_at(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the snapshot file or folder at ``path``, whatever it is called."""
-    return snapshot_records(read_snapshot_lines(spark, path), any_name=True)
+@dataclass(frozen=True)
+class Snapshot:
+    """The lines of one snapshot on disk, whatever its files are called."""
+
+    lines: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        """The lines that are data."""
+        return snapshot_records(self.lines, any_name=True)
+
+    @property
+    def skipped(self) -> DataFrame:
+        """The lines that are neither data nor headers, with the reason."""
+        return rejected_lines(self.lines, any_name=True)
 
 
-def last_two_snapshots(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The records of the two newest days that have a snapshot below ``folder``, older first."""
-    by_day = defaultdict(list)
-    for file in snapshot_files(spark, folder):
-        if day := date_in_name(file):
-            by_day[day].append(file)
-    if len(by_day) < 2:
+def snapshot_at(spark: SparkSession, path: str) -> Snapshot:
+    """The snapshot file or folder at ``path``."""
+    return Snapshot(read_snapshot_lines(spark, path))
+
+
+def last_two_snapshots(spark: SparkSession, folder: str) -> list[Snapshot]:
+    """The two newest days that have a snapshot below ``folder``, older first."""
+    found = newest_snapshot_lines(spark, folder, 2)
+    if len(found) < 2:
         raise MissingInputError(f"fewer than two snapshots found in {folder}")
-    newest = [by_day[day] for day in sorted(by_day)[-2:]]
-    return [snapshot_records(read_snapshot_lines(spark, *paths)) for paths in newest]
+    return [Snapshot(lines) for lines in found]
 
 
-def snapshot_on(lines: DataFrame, run_date: date, required: bool = True) -> DataFrame:
-    """The records of one day's snapshot in a table of lines.
+def with_sources(counts: DataFrame, old: Snapshot, new: Snapshot) -> DataFrame:
+    """A comparison's ``counts`` between the snapshots' dates and the lines each had to skip.
+
+    A snapshot's date is the day of its first check or, if it has none, that of its name.
+    """
+    sides = {"old": old, "new": new}
+    dates = [
+        F.coalesce(
+            side.records.agg(snapshot_date()).scalar(), side.lines.agg(F.min("run_date")).scalar()
+        ).alias(f"{name}_date")
+        for name, side in sides.items()
+    ]
+    skipped = [
+        side.skipped.agg(F.count("*")).scalar().alias(f"{name}_skipped_lines")
+        for name, side in sides.items()
+    ]
+    return counts.select(*dates, "*", *skipped)
+
+
+def lines_on(lines: DataFrame, run_date: date, required: bool = True) -> DataFrame:
+    """The lines of one day's snapshot in a table of lines.
 
     A day without any file is an error, or an empty snapshot if it is not ``required``.
     """
     day = lines_of_day(lines, run_date)
     if required and day.isEmpty():
         raise MissingInputError(f"snapshot not found: {run_date}")
-    return snapshot_records(day)
+    return day
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import period_end, period_start
-from ranktide.operators.periods import period_sums, with_figures
+from ranktide.operators.periods import in_periods, period_sums, usable_facts, with_figures
 from ranktide.operators.responses import METRICS, lookup_outcomes
 from ranktide.operators.runs import counted_runs, newest_run, per_run
 from ranktide.operators.skew import attach
-from ranktide.operators.watchlist import entries, only_tracked, tracked_series
+from ranktide.operators.slices import split_large_groups
+from ranktide.operators.watchlist import ENTRY, entries, possibly_tracked, stores, tracked_series
 from ranktide.schemas import (
     COUNT,
     FETCH_ERRORS,
@@ -25,6 +26,7 @@ from ranktide.schemas import (
     TWO_DECIMALS,
     declare,
 )
+from ranktide.sources.tables import no_rows
 from ranktide.workspace import staged
 
 # A history row that remembers the run and the entry it came from.
@@ -48,22 +50,24 @@ def check_keywords(
 
     ``errors`` lists failed lookups; of several messages for one lookup the smallest is kept.
 
-    A series' figures and errors are gathered into maps with at most one element per run. Entries
-    meet them in a single join and are multiplied by the runs only after the last shuffle.
+    Untracked series are sieved out at the scan. A series' figures and errors are gathered into maps
+    with at most one element per run, in the partitioning in which the entries then meet them. So
+    the figures are shuffled twice at most, and entries are multiplied by the runs only after that.
     """
     runs, run_dates = counted_runs(runs)
-    if errors is None:
-        errors = runs.sparkSession.createDataFrame([], FETCH_ERRORS)
-    figures = with_figures(only_tracked(period_sums(facts, run_dates), config))
-    messages = (
-        errors.join(runs, "run_id", "left_semi")
-        .groupBy(*SERIES_SORT_KEY, "run_id")
-        .agg(F.min("error").alias("error"))
-    )
-    answers = _gathered(figures, "run_date", F.struct(*METRICS), "figures").join(
-        _gathered(messages, "run_id", F.col("error"), "messages"), SERIES_SORT_KEY, "full"
-    )
-    lookups = per_run(attach(entries(config), answers, SERIES_SORT_KEY, "left"), runs, run_dates)
+    figures = with_figures(period_sums(possibly_tracked(facts, config), run_dates))
+    messages = _gathered(_failures(errors, runs), "run_id", F.col("error"), "messages")
+    if len(run_dates) == 1:
+        only_figures = F.create_map("run_date", F.struct(*METRICS)).alias("figures")
+        answered = _attached(entries(config), figures.select(*SERIES, only_figures), messages)
+    else:
+        figures = _gathered(figures, "run_date", F.struct(*METRICS), "figures")
+        usual, repeated = split_large_groups(entries(config), SERIES_SORT_KEY)
+        answered = usual.join(figures, SERIES_SORT_KEY, "left")
+        answered = answered.join(messages, SERIES_SORT_KEY, "left")
+        if repeated is not None:
+            answered = answered.unionByName(_attached(repeated, figures, messages))
+    lookups = per_run(answered, runs, run_dates)
 
     error = F.try_element_at("messages", "run_id")
     found = F.when(error.isNull(), F.try_element_at("figures", "run_date"))
@@ -93,10 +97,42 @@ def outcome_counts() -> list[Column]:
     ]
 
 
-def run_summary(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Outcome counts for each of ``runs``, zeros where nothing was checked."""
-    counts = outcomes.groupBy("run_id").agg(*outcome_counts())
-    return runs.select("run_id", "run_date").join(counts, "run_id", "left").fillna(0)
+def misses(outcomes: DataFrame) -> DataFrame:
+    """The entries that failed, with the message, or had no data; failures first."""
+    missed = outcomes.where(F.col("status") != "ok")
+    return missed.select(*ENTRY, *SERIES, "volume", "status", "error").orderBy("status", *ENTRY)
+
+
+def run_summary(
+    config: DataFrame, facts: DataFrame, runs: DataFrame, errors: DataFrame | None = None
+) -> DataFrame:
+    """``runs`` with the ``outcome_counts`` of ``check_keywords``, found without any outcome.
+
+    A series weighs as much as it has entries. Entries with facts are counted per run date and
+    failed ones per run, and the rest follows by subtraction.
+    """
+    known_runs, run_dates = counted_runs(runs)
+    weights = entries(config).groupBy(SERIES_SORT_KEY).agg(F.count("*").alias("entries"))
+    seen = in_periods(possibly_tracked(usable_facts(facts), config), run_dates)
+    seen = seen.select(*SERIES_SORT_KEY, "run_date").distinct().withColumn("seen", F.lit(1))
+    found = seen.join(weights, SERIES_SORT_KEY).groupBy("run_date")
+    failed = (
+        _failures(errors, known_runs)
+        .join(seen, [*SERIES_SORT_KEY, "run_date"], "left")
+        .join(weights, SERIES_SORT_KEY)
+        .groupBy("run_id")
+        .agg(F.sum("entries").alias("errors"), F.sum(F.expr("entries * seen")).alias("spoiled"))
+    )
+    counted = runs.join(found.agg(F.sum("entries").alias("found")), "run_date", "left")
+    total = F.zeroifnull(stores(config).agg(F.sum("keyword_count")).scalar())
+    has_data, failures = F.zeroifnull("found") - F.zeroifnull("spoiled"), F.zeroifnull("errors")
+    return counted.join(failed, "run_id", "left").select(
+        *runs.columns,
+        has_data.alias("with_data"),
+        (total - has_data - failures).alias("no_data"),
+        failures.alias("errors"),
+        total.alias("total_checked"),
+    )
 
 
 def finish_run(
@@ -122,7 +158,7 @@ def finish_run(
     stored = tracked.where(answered).select(*SERIES, F.lit("stored").alias("source"), "answer.*")
 
     missing = tracked.where(~answered).select(SERIES)
-    sums = attach(period_sums(facts, run_dates), missing, SERIES, "left_semi")
+    sums = period_sums(possibly_tracked(facts, config), run_dates)
     fresh = missing.join(with_figures(sums), SERIES, "left").withColumns(
         {"source": F.lit("fresh"), "status": outcome_status(F.lit(None), F.col("position"))}
     )
@@ -152,6 +188,20 @@ def lookup_failures(errors: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _failures(errors: DataFrame | None, runs: DataFrame) -> DataFrame:
+    """One row per failed lookup of ``runs``, with its ``run_date`` and smallest message."""
+    if errors is None:
+        errors = no_rows(runs.sparkSession, FETCH_ERRORS)
+    dated = errors.join(runs.select("run_id", "run_date"), "run_id")
+    return dated.groupBy(*SERIES_SORT_KEY, "run_date", "run_id").agg(F.min("error").alias("error"))
+
+
+def _attached(listed: DataFrame, figures: DataFrame, messages: DataFrame) -> DataFrame:
+    """Entries with their series' maps, in joins that can split a series listed very often."""
+    figured = attach(listed, figures, SERIES_SORT_KEY, "left")
+    return attach(figured, messages, SERIES_SORT_KEY, "left")
+
+
 def _gathered(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """One row per series with the map ``name`` from ``key`` to ``value``."""
     pairs = F.collect_list(F.struct(key, value))

@@ -9,10 +9,11 @@ classified on its own and gets a ``verdict``, the first that applies:
 ``bad_layout``  broken quoting, or not eleven fields
 ``bad_value``   a number, date or time that is not in its form
 ``record``      data
+
+A line's run date is the one in its file's name, unless the lines come with a ``run_date``, as those
+that are read from disk do.
 """
 
-import re
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,7 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = _DATE + r" \d\d:\d\d:\d\d"
 _FIGURES = ",".join([_WHOLE, _DECIMAL, _WHOLE, _WHOLE, _DECIMAL, _DATE, _DATE, _TIME])
 
-# Where the date stands in the path of a single-file snapshot, and in that of a part file.
-_NAMES = [rf"rankings_({_DATE})\.csv", rf"/run_date=({_DATE})/appended=[^/]*/part-[^/]*\.csv"]
+_NAME = rf"rankings_({_DATE})\.csv\z"
 
 # For fields that are in their forms. Only an impossible date or time can still fail.
 _VALUES = """
@@ -57,21 +57,16 @@ _VALUES = """
 _CONTENT = "if(endswith(line, char(13)), left(line, length(line) - 1), line)"
 
 
-def date_in_name(file_path: str) -> date | None:
-    """The date that a snapshot file is named after; None if it names none, or no real one."""
-    for name in _NAMES:
-        if found := re.search(name + r"\Z", file_path):
-            with suppress(ValueError):
-                return date.fromisoformat(found[1])
-    return None
+def date_in_name(file_path: Column | str) -> Column:
+    """The date that a snapshot file is named after; null if it names none, or no real one."""
+    return F.regexp_extract(file_path, _NAME, 1).try_cast("date")
 
 
 def lines_of_day(lines: DataFrame, run_date: date) -> DataFrame:
     """The lines of all files that make up one day's snapshot. The filter reaches the scan."""
-    path = F.col("file_path")
-    return lines.where(
-        path.endswith(f"rankings_{run_date}.csv") | path.contains(f"/run_date={run_date}/appended=")
-    )
+    if "run_date" in lines.columns:
+        return lines.where(F.col("run_date") == run_date)
+    return lines.where(F.col("file_path").endswith(f"rankings_{run_date}.csv"))
 
 
 def lines_mentioning(lines: DataFrame, text: str) -> DataFrame:
@@ -93,9 +88,9 @@ def snapshot_records(lines: DataFrame, any_name: bool = False) -> DataFrame:
     return _records(classify_lines(lines, any_name))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, any_name: bool = False) -> DataFrame:
     """The lines that are neither records nor headers, as stored, with the ``reason``."""
-    rejected = classify_lines(lines).where(~F.col("verdict").isin("record", "header"))
+    rejected = classify_lines(lines, any_name).where(~F.col("verdict").isin("record", "header"))
     return rejected.select(*LINE, F.col("verdict").alias("reason"), "line")
 
 
@@ -144,11 +139,6 @@ def day_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _date_in_name() -> Column:
-    found = [F.regexp_extract("file_path", name + r"\z", 1) for name in _NAMES]
-    return F.coalesce(*[text.try_cast("date") for text in found])
-
-
 def _fields() -> Column:
     """A line's fields without their quoting; null if the quoting is broken."""
 
@@ -176,8 +166,10 @@ def _classify(lines: DataFrame, fields: Column, any_name: bool) -> DataFrame:
         .when(unparsed, "bad_value")
         .otherwise("record")
     )
+    if "run_date" not in lines.columns:
+        lines = lines.withColumn("run_date", date_in_name("file_path"))
     return (
-        lines.select("*", _date_in_name().alias("run_date"), evaluated_once(fields).alias("fields"))
+        lines.select("*", evaluated_once(fields).alias("fields"))
         .select("*", F.inline(F.array(values)))
         .select("*", verdict.alias("verdict"))
         .drop("fields")

@@ -35,6 +35,12 @@ def newest_run(runs: DataFrame) -> DataFrame:
     return runs.orderBy(F.desc("checked_at"), F.desc("run_id")).limit(1)
 
 
+def last_runs_of_days(runs: DataFrame, days: int) -> DataFrame:
+    """The run that started last on each of the newest ``days`` run dates."""
+    last = runs.groupBy("run_date").agg(F.max(F.struct("checked_at", "run_id")).alias("last"))
+    return last.orderBy(F.desc("run_date")).limit(days).select("run_date", "last.*")
+
+
 def single_run(spark: SparkSession, run_id: int, checked_at: datetime) -> DataFrame:
     """A table of runs that holds just the one started at ``checked_at``."""
     started = time_literal(checked_at)

@@ -31,6 +31,17 @@ def daily_usage(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def usage_of_runs(summary: DataFrame) -> DataFrame:
+    """``daily_usage`` from the runs' outcome counts."""
+    calls, failed = F.sum("total_checked"), F.sum("errors")
+    days = summary.where(F.col("total_checked") > 0).groupBy(check_date().alias("date"))
+    return days.agg(
+        calls.alias("api_calls"),
+        (calls - failed).alias("successful_calls"),
+        failed.alias("failed_calls"),
+    )
+
+
 def quota_usage(usage: DataFrame, budget: int = DAILY_BUDGET) -> DataFrame:
     """Usage rows with the percent of the budget used and the calls ``remaining`` or overdrawn."""
     calls = F.col("api_calls")

@@ -1,13 +1,17 @@
-"""Comparisons between snapshots and between runs."""
+"""Comparisons between snapshots and between runs.
+
+A day that the caller names must have a snapshot. Where the saved days are used instead, most plans
+read a day without one as empty.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.jobs.comparison import SnapshotDiff, snapshot_on
+from ranktide.jobs.comparison import SnapshotDiff, lines_on
 from ranktide.operators import compare, diff
 from ranktide.operators.diff import DiffOptions
-from ranktide.operators.records import lines_mentioning
+from ranktide.operators.records import lines_mentioning, snapshot_records
 from ranktide.plans.common import (
     MAIN_STORE,
     NEW_SNAPSHOT,
@@ -18,52 +22,58 @@ from ranktide.plans.common import (
 )
 from ranktide.sources.tables import read_table
 
-Days = tuple[date, date]
+Days = tuple[date, date] | None
 
 _LAST_TWO = (OLD_SNAPSHOT, NEW_SNAPSHOT)
 _A_WEEK_APART = (WEEK_OLD_SNAPSHOT, NEW_SNAPSHOT)
 
 
-def diff_snapshots(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def diff_snapshots(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """Between two snapshots: what moved by a place or more, what is new and what is gone."""
     return with_doubles(SnapshotDiff(*_snapshots(spark, data_dir, days, required=True)).listing())
 
 
 def diff_large_moves_by_volume(
-    spark: SparkSession, data_dir: str, *, days: Days = _A_WEEK_APART
+    spark: SparkSession, data_dir: str, *, days: Days = None
 ) -> DataFrame:
     """Over a week: only moves of three places or more, most searched keywords first."""
     options = DiffOptions(min_change=3, sort_by="volume")
-    return with_doubles(SnapshotDiff(*_snapshots(spark, data_dir, days), options).listing())
+    old, new = _snapshots(spark, data_dir, days, saved=_A_WEEK_APART)
+    return with_doubles(SnapshotDiff(old, new, options).listing())
 
 
 def diff_store_verbose(
-    spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO, domain: str = MAIN_STORE
+    spark: SparkSession, data_dir: str, *, days: Days = None, domain: str = MAIN_STORE
 ) -> DataFrame:
     """Every keyword of one store between two snapshots, unchanged ones too, best position first."""
-    lines = lines_mentioning(read_table(spark, data_dir, "snapshot_lines"), domain)
-    old, new = (snapshot_on(lines, day, required=False) for day in days)
+    sides = _lines(spark, data_dir, days)
+    old, new = (snapshot_records(lines_mentioning(lines, domain)) for lines in sides)
     options = DiffOptions(sort_by="position", domain=domain, verbose=True)
     return with_doubles(SnapshotDiff(old, new, options).listing())
 
 
-def diff_newest_checks(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def diff_newest_checks(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """The snapshot comparison in which a rerun replaces a series' earlier check of that day."""
     options = DiffOptions(duplicates="newest")
     return with_doubles(SnapshotDiff(*_snapshots(spark, data_dir, days), options).listing())
 
 
-def diff_new_keywords(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def diff_new_keywords(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """The records of the new snapshot that have no partner in the old, most searched first."""
     return with_doubles(diff.new_keywords(*_snapshots(spark, data_dir, days)))
 
 
-def diff_gone_keywords(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def diff_new_series(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
+    """The series that only the new snapshot has, most searched first; reruns do not count."""
+    return with_doubles(diff.new_series(*_snapshots(spark, data_dir, days)))
+
+
+def diff_gone_keywords(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """The series that only the old snapshot has, most searched first."""
     return with_doubles(diff.gone_keywords(*_snapshots(spark, data_dir, days)))
 
 
-def diff_summary(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def diff_summary(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """A snapshot comparison in one row: counts per class, mean improvement and mean decline."""
     return with_doubles(SnapshotDiff(*_snapshots(spark, data_dir, days)).counts())
 
@@ -85,33 +95,35 @@ def diff_gone_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(diff.gone_reasons(*tables))
 
 
-def compare_by_keyword(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def compare_by_keyword(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """Two snapshots matched on keyword text alone, across stores."""
     old, new = _snapshots(spark, data_dir, days, required=True)
-    return with_doubles(compare.compare_by_keyword(old, new))
+    return with_doubles(compare.compare_by_keyword(old, new, in_order=False))
 
 
-def compare_new_keywords(
-    spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO
-) -> DataFrame:
+def compare_new_keywords(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """The new snapshot's records for keywords that no store ranked for in the old."""
     return with_doubles(compare.new_by_keyword(*_snapshots(spark, data_dir, days)))
 
 
-def compare_lost_keywords(
-    spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO
-) -> DataFrame:
+def compare_lost_keywords(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """The old snapshot's records for keywords that no store ranks for in the new."""
     return with_doubles(compare.lost_by_keyword(*_snapshots(spark, data_dir, days)))
 
 
-def compare_summary(spark: SparkSession, data_dir: str, *, days: Days = _LAST_TWO) -> DataFrame:
+def compare_summary(spark: SparkSession, data_dir: str, *, days: Days = None) -> DataFrame:
     """The keyword-only comparison in one row of counts."""
     return compare.compare_summary(*_snapshots(spark, data_dir, days))
 
 
-def _snapshots(
-    spark: SparkSession, data_dir: str, days: Days, required: bool = False
+def _lines(
+    spark: SparkSession, data_dir: str, days: Days, saved: Days = _LAST_TWO, required: bool = False
 ) -> list[DataFrame]:
     lines = read_table(spark, data_dir, "snapshot_lines")
-    return [snapshot_on(lines, day, required) for day in days]
+    return [lines_on(lines, day, required or days is not None) for day in days or saved]
+
+
+def _snapshots(
+    spark: SparkSession, data_dir: str, days: Days, saved: Days = _LAST_TWO, required: bool = False
+) -> list[DataFrame]:
+    return [snapshot_records(lines) for lines in _lines(spark, data_dir, days, saved, required)]

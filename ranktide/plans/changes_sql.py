@@ -71,6 +71,12 @@ WITH {_sides()}, {_FILE_PAIRS}
 SELECT {SERIES}, volume, new_pos::DOUBLE AS position, clicks, impressions
 FROM pairs WHERE status = 'new'"""
 
+DIFF_NEW_SERIES = f"""
+WITH {_sides()}
+SELECT {SERIES}, volume, position::DOUBLE AS position, clicks, impressions
+FROM later ANTI JOIN earlier USING ({SERIES})
+QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY file_path DESC, line_no DESC) = 1"""
+
 DIFF_GONE_KEYWORDS = f"""
 WITH {_sides()}, {_FILE_PAIRS}
 SELECT {SERIES}, volume, old_pos::DOUBLE AS position, clicks, impressions

@@ -1,10 +1,11 @@
 """The watchlist and the collector."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.jobs import collect, storage
+from ranktide.jobs import collect, comparison, storage
 from ranktide.operators import checks, records, responses, usage, watchlist
-from ranktide.operators.runs import newest_run
+from ranktide.operators.runs import last_runs_of_days, newest_run
 from ranktide.plans.common import read_tables, with_doubles
 from ranktide.schemas import SERIES
 from ranktide.sources.config import read_config
@@ -74,13 +75,32 @@ def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, how many keywords had data, had none or failed."""
     config, facts, runs, errors = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
-    return checks.run_summary(checks.check_keywords(config, facts, runs, errors), runs)
+    return checks.run_summary(config, facts, runs, errors).drop("checked_at")
+
+
+def collect_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that failed in the newest run, with the message, and those without data."""
+    config, facts, runs, errors = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
+    return checks.misses(checks.check_keywords(config, facts, newest_run(runs), errors))
+
+
+def collect_and_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last two days collected into CSV files and compared from there: the closing figures."""
+    config, facts, runs, errors = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
+    folder = scratch_folder(spark, "snapshots")
+    outcomes = collect.collect_snapshot(config, facts, last_runs_of_days(runs, 2), folder, errors)
+    old, new = comparison.last_two_snapshots(spark, folder)
+    changes = comparison.SnapshotDiff(old.records, new.records).counts()
+    newest = outcomes.where(F.col("run_date") == runs.agg(F.max("run_date")).scalar())
+    lookups = newest.agg(F.struct(*checks.outcome_counts())).scalar()
+    summary = with_doubles(comparison.with_sources(changes, old, new))
+    return summary.withColumn("lookups", lookups).select(*summary.columns, "lookups.*")
 
 
 def collect_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls per day that checking the whole watchlist in every run takes from the budget."""
-    outcomes = checks.check_keywords(*read_tables(spark, data_dir, *_COLLECTOR_INPUTS))
-    return with_doubles(usage.quota_usage(usage.daily_usage(outcomes)))
+    summary = checks.run_summary(*read_tables(spark, data_dir, *_COLLECTOR_INPUTS))
+    return with_doubles(usage.quota_usage(usage.usage_of_runs(summary)))
 
 
 def collect_then_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +108,9 @@ def collect_then_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     config, facts, runs, errors = read_tables(spark, data_dir, *_COLLECTOR_INPUTS)
     history = storage.history_table(spark, scratch_folder(spark, "history"))
     history.append(read_table(spark, data_dir, "rankings"))
-    changes = collect.collect_and_compare(config, facts, newest_run(runs), history, errors)
+    run = newest_run(runs)
+    outcomes = checks.check_keywords(config, facts, run, errors)
+    changes = collect.store_and_compare(outcomes, run, history)
     return with_doubles(changes.select(*SERIES, "status", "old_pos", "new_pos", "change"))
 
 

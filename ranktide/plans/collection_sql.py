@@ -145,3 +145,9 @@ queue AS (
 )
 SELECT {SERIES}, volume, last_seen, ahead // 1200 + 1 AS day_no, ahead % 1200 + 1 AS slot
 FROM queue"""
+
+COLLECT_MISSES = f"""
+WITH {OUTCOMES}, {NEWEST_RUN}
+SELECT store_id, keyword_no, {SERIES}, volume, status, error
+FROM outcomes SEMI JOIN newest_run USING (run_id)
+WHERE status <> 'ok'"""

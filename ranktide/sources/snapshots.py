@@ -8,11 +8,14 @@ Two layouts are understood, and a day's snapshot is all files of that date in ei
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
-from urllib.parse import unquote
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ranktide.errors import InvalidInputError, MissingInputError
+from ranktide.operators.records import date_in_name
+from ranktide.operators.runs import distinct_days
 from ranktide.operators.skew import attach
 from ranktide.schemas import DAY, SNAPSHOT, TEXT, TWO_DECIMALS, declare
 from ranktide.sources import files
@@ -21,22 +24,35 @@ from ranktide.sources.partitioned import partition_folders, partitioned_writer
 from ranktide.sources.tables import appending, no_rows
 from ranktide.workspace import staged
 
+_PART_FILE = r"/run_date=(\d{4}-\d\d-\d\d)/appended=[^/]*/part-[^/]*\.csv\z"
 
-def append_snapshots(rankings: DataFrame, folder: str) -> None:
+# Below a folder, these files are read.
+_SNAPSHOT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv*"}
+
+
+def append_snapshots(rankings: DataFrame, folder: str, run_dates: Iterable[date] = ()) -> None:
     """Append history-shaped rows to the snapshots of their run dates, creating those if needed.
 
+    Those of ``run_dates`` that have no rows get a file with just the header, so that a run in which
+    nothing ranked is not mistaken for one that never took place.
+
     Position and click rate get two decimals, the rate as a percent. Earlier files are never
     opened: each append adds files with their own header, whose paths sort after the older ones.
     """
+    appended = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
     rows = rankings.withColumns(
         {
             "volume": F.zeroifnull("volume"),
             "position": F.col("position").cast(TWO_DECIMALS),
             "ctr": (F.col("ctr") * 100).cast(TWO_DECIMALS),
-            "appended": F.lit(datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")),
+            "appended": F.lit(appended),
         }
     ).select(*SNAPSHOT.names, "run_date", "appended")
     appending(partitioned_writer(rows, "run_date", "appended")).options(**WRITE_OPTIONS).csv(folder)
+    spark = rankings.sparkSession
+    for run_date in run_dates:
+        if not files.exists(spark, path := f"{folder}/run_date={run_date}/appended={appended}"):
+            no_rows(spark, SNAPSHOT).write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_written_snapshots(
@@ -50,31 +66,69 @@ def read_written_snapshots(
     return rows.select("run_date", *SNAPSHOT.names).fillna("")
 
 
-def snapshot_files(spark: SparkSession, path: str) -> list[str]:
-    """The file at ``path``, or all files below that folder with ``.csv`` in their name."""
-    if files.is_file(spark, files.require(spark, path, "snapshot")):
-        return [path]
-    found = spark.read.text(files.literal(path), recursiveFileLookup=True, pathGlobFilter="*.csv*")
-    return sorted(map(unquote, found.inputFiles()))
+def read_snapshot_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_path, line_no, line, run_date`` for snapshot files and folders.
+
+    Of a folder, all files below it with ``.csv`` in their name are read. A path from which nothing
+    can be read is an error.
+    """
+    usual, other = [], []
+    for path in dict.fromkeys(paths):
+        name = PurePosixPath(path).name
+        if not files.is_file(spark, files.require(spark, path, "snapshot")):
+            if _text(spark, [path], **_SNAPSHOT_FILES).isEmpty():
+                raise MissingInputError(f"no snapshot found in {path}")
+            usual.append(path)
+        elif name.startswith(("_", ".")):
+            raise InvalidInputError(f"Spark skips files whose names begin with _ or a dot: {path}")
+        else:
+            (usual if ".csv" in name else other).append(path)
+    lines = _located(_text(spark, usual, **_SNAPSHOT_FILES))
+    return _numbered(lines.union(_located(_text(spark, other))))
 
 
-def read_snapshot_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_path, line_no, line`` for all ``snapshot_files`` of the given paths.
+def newest_snapshot_lines(spark: SparkSession, folder: str, count: int) -> list[DataFrame]:
+    """``read_snapshot_lines`` for each of the ``count`` newest days below ``folder``, in order.
 
-    Lines are read as plain text, so broken quoting cannot spill into the next line. A large file
-    is still read in parallel blocks. Lines get serial numbers within their block, and the blocks'
-    line counts then tell at which line number each of them starts.
+    The files in the folders of older days are not even listed.
     """
-    found = {files.literal(file) for path in paths for file in snapshot_files(spark, path)}
-    # Written once, because a second scan may cut other blocks if the cluster has changed size.
-    lines = staged(
-        spark.read.text(sorted(found), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
+    names = files.names_in(spark, files.require(spark, folder, "snapshot"))
+    older = {name for name in names if name.startswith("run_date=")}
+    older.difference_update(sorted(older)[-count:])
+    paths = [f"{folder}/{name}" for name in names if name not in older and name[0] not in "_."]
+    listed = spark.read.load(list(map(files.literal, paths)), "binaryFile", **_SNAPSHOT_FILES)
+    days = distinct_days(listed.select(_run_date("path")).dropna())[-count:]
+    lines, run_date = _text(spark, paths, **_SNAPSHOT_FILES), _run_date("_metadata.file_path")
+    return [_numbered(_located(lines.where(run_date == day))) for day in days]
+
+
+def _text(spark: SparkSession, paths: list[str], **options: object) -> DataFrame:
+    """Lines are read as plain text, so broken quoting cannot spill into the next line."""
+    return spark.read.text(list(map(files.literal, paths)), lineSep="\n", **options)
+
+
+def _run_date(file_path: str) -> Column:
+    of_folder = F.regexp_extract(file_path, _PART_FILE, 1).try_cast("date")
+    return F.coalesce(date_in_name(file_path), of_folder).alias("run_date")
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that were read in parallel blocks.
+
+    Lines have serial numbers within their block, and the blocks' line counts tell at which line
+    number each of them starts.
+    """
+    # Written once, because a second scan may cut other blocks if the cluster has changed size.
+    lines = staged(lines)
     blocks = lines.groupBy("file_path", "block").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
@@ -82,6 +136,6 @@ def read_snapshot_lines(spark: SparkSession, *paths: str) -> DataFrame:
     shifts = blocks.select(
         "file_path", "block", (last_line_no - F.col("last_serial")).alias("shift")
     )
-    return attach(lines, staged(shifts), ["file_path", "block"]).select(
-        "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    numbered = attach(lines, staged(shifts), ["file_path", "block"])
+    return numbered.select("file_path", line_no, "line", _run_date("file_path"))

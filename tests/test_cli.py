@@ -76,8 +76,27 @@ def test_compare_two_plain_files(ranktide, tmp_path):
     assert "/old.csv|NULL|NULL|2|0|0|" in ranktide("catalog old.csv")
 
 
-def test_the_routine_starts_an_empty_history(ranktide):
-    assert "|hose|fra|new|" in ranktide(f"routine {INPUTS} --at {THURSDAY} --history history/")
+def test_a_diff_counts_the_lines_that_it_skips(ranktide, tmp_path):
+    (tmp_path / "old.csv").write_text(f"{HEADER}\ntorn\n{csv_line('hose', 4)},extra\n")
+    (tmp_path / "new.csv").write_text(f"{HEADER}\n{csv_line('hose', 6.5)}\n")
+    assert f"|NULL|{MONDAY}|0|0|1|0|NULL|NULL|2|0|" in ranktide("diff old.csv new.csv")
+
+
+def test_the_routine_starts_an_empty_history_and_gives_its_closing_figures(ranktide):
+    shown = ranktide(f"routine {INPUTS} --at {THURSDAY} --history history/")
+    assert "|hose|fra|new|" in shown and "|rake|fra|100|no_data|NULL|" in shown
+    assert "1withdata,2withoutdata,0failed" in shown and "|0|0|1|0|NULL|NULL|" in shown
+
+
+def test_results_are_whole_unless_rows_are_limited(ranktide, tmp_path):
+    config = store(1, *["hose"] * 1200, "two\nlines")
+    (tmp_path / "stores.json").write_text(json.dumps({"stores": [config]}))
+    whole = ranktide("watchlist --config stores.json")
+    assert whole.count("repeated_entry") == 1199 and "|1201|line_break|" in whole
+    cut = ranktide("--rows 3 watchlist --config stores.json")
+    assert cut.count("repeated_entry") == 3 and cut.count("onlythefirst3rows") == 1
+    ranktide("watchlist --config stores.json --csv problems/")
+    assert b"".join(data_files(tmp_path / "problems").values()).count(b"repeated_entry") == 1199
 
 
 @pytest.mark.parametrize(
@@ -101,6 +120,7 @@ def test_other_commands(ranktide, command, shown):
     ("command", "message"),
     [
         ("collect --config missing.yaml --facts search_facts.parquet --out out/", "confignotfound"),
+        (f"resume {INPUTS} {RESPONSES} --out out/", "--run-id"),
         ("diff missing.csv missing.csv", "snapshotnotfound"),
         ("report 1 --history missing/", "rankingsnotfound"),
         ("report 12 --history rankings.parquet --out out/", "noreport12"),

@@ -4,14 +4,17 @@ from datetime import timedelta
 
 import pytest
 
+from ranktide.errors import OutputConflictError
 from ranktide.jobs import collect
+from ranktide.jobs.comparison import SnapshotDiff, last_two_snapshots, with_sources
 from ranktide.jobs.storage import history_table
 from ranktide.operators import checks
-from ranktide.operators.responses import decode_responses
+from ranktide.operators.responses import decode_responses, lookup_outcomes
 from ranktide.sources.partitioned import DatedTable
 from ranktide.sources.snapshots import read_written_snapshots
 from tests.comparing import assert_same_rows
 from tests.rows import (
+    HEADER,
     MONDAY,
     THURSDAY,
     data_files,
@@ -72,7 +75,8 @@ def test_a_failed_lookup_is_counted_and_does_not_stop_the_run(
     spark, tmp_path, config, facts, errors, thursday
 ):
     for runs_so_far in (1, 2):
-        counts = collect.collect_snapshot(config, facts, thursday, str(tmp_path), errors)
+        outcomes = collect.collect_snapshot(config, facts, thursday, str(tmp_path), errors)
+        counts = collect.RunCounts.of(outcomes)
         assert counts == collect.RunCounts(with_data=2, no_data=1, errors=1, total_checked=4)
         written = read_written_snapshots(spark, str(tmp_path))
         assert values(written, "keyword") == ["hose", "hose"] * runs_so_far
@@ -97,12 +101,51 @@ def test_answers_are_classed_by_error_then_body(spark):
         ({"body": '{"rows":[{"clicks":"3"}]}'}, "error"),
         ({"body": '{"rows":[{"clicks":NaN}]}'}, "error"),
         ({"body": '{"rows":[{},null]}'}, "error"),
+        ({"body": '{"rows":[{"clicks":2}]}],"x":[1'}, "error"),
+        ({"body": '{"rows":[]}],"closed":true} junk'}, "error"),
+        ({"body": '{"rows":[]},{"rows":[]}'}, "error"),
+        ({"body": '{"rows":[{"clicks":1e19}]}'}, "error"),
     ]
     rows = [response(no, "hose", **fields) for no, (fields, _) in enumerate(cases)]
     decoded = decode_responses(table(spark, "lookup_responses", rows + rows)).orderBy("lookup_id")
     assert values(decoded, "status") == [status for _, status in cases]
     figures = values(decoded, "position", "clicks", "impressions", "ctr")
-    assert figures == [(5.325, 0, 7, 0.0)] + [(None,) * 4] * 9
+    assert figures == [(5.325, 0, 7, 0.0)] + [(None,) * 4] * (len(cases) - 1)
+
+
+def test_a_position_too_large_for_a_snapshot_is_not_the_best_rank(spark):
+    bodies = ['{"rows":[{"position":1e17}]}', '{"rows":[{"position":null}]}']
+    rows = [response(no, "hose", body=body) for no, body in enumerate(bodies)]
+    outcomes = lookup_outcomes(table(spark, "lookup_responses", rows)).orderBy("lookup_id")
+    assert values(outcomes, "status", "position") == [("error", None), ("ok", 0)]
+
+
+def test_huge_impressions_are_weighted_exactly(spark, config, thursday):
+    rows = [fact("rake", position, IN_BOTH_PERIODS, impressions=10**18) for position in (95, 96.01)]
+    outcomes = checks.check_keywords(config, table(spark, "search_facts", rows), thursday)
+    assert values(checks.with_data(outcomes), "position") == [95.51]
+
+
+def test_a_run_without_data_leaves_a_header_and_all_is_gone(
+    spark, tmp_path, config, facts, thursday
+):
+    collect.collect_snapshot(
+        config, facts, table(spark, "check_runs", [run(1, MONDAY)]), str(tmp_path)
+    )
+    collect.collect_snapshot(config, facts.limit(0), thursday, str(tmp_path))
+    assert list(data_files(tmp_path / f"run_date={THURSDAY}").values()) == [f"{HEADER}\n".encode()]
+
+    old, new = last_two_snapshots(spark, str(tmp_path))
+    summary = with_sources(SnapshotDiff(old.records, new.records).counts(), old, new)
+    assert values(summary, "old_date", "new_date", "gone_keywords") == [(MONDAY, THURSDAY, 2)]
+
+
+def test_two_runs_with_one_id_never_share_a_result(spark, tmp_path, config, facts, thursday):
+    responses = table(spark, "lookup_responses", [])
+    collect.resume_run(config, facts, thursday, responses, str(tmp_path))
+    later = table(spark, "check_runs", [run(2, THURSDAY + timedelta(30))])
+    with pytest.raises(OutputConflictError, match="another run 2"):
+        collect.resume_run(config, facts, later, responses, str(tmp_path))
 
 
 def test_resuming_keeps_good_answers_and_happens_once(spark, tmp_path, config, facts, thursday):
@@ -161,7 +204,8 @@ def test_the_routine_can_be_repeated_and_keeps_other_runs_of_the_day(
     history.append(table(spark, "rankings", stored))
 
     for _ in range(2):
-        changes = collect.collect_and_compare(config, facts, thursday, history)
+        outcomes = checks.check_keywords(config, facts, thursday)
+        changes = collect.store_and_compare(outcomes, thursday, history)
         assert sorted(values(changes, "keyword", "status", "change")) == [
             ("hose", "improved", 5),
             ("rake", "new", None),

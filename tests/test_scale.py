@@ -1,18 +1,20 @@
 """Properties of the physical plans that matter on a cluster: pruning, skew and no cross joins."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from ranktide.jobs import storage
-from ranktide.operators import checks, history, periods, records, reports
+from ranktide.jobs import reporting, storage
+from ranktide.operators import checks, history, periods, records, reports, watchlist
 from ranktide.operators.ranking import with_row_number
+from ranktide.operators.runs import newest_run
 from ranktide.operators.skew import attach
 from ranktide.plans.common import read_tables
 from ranktide.sources.tables import read_path, read_table
-from tests.rows import MONDAY, THURSDAY, fact, ranking, table
+from tests.rows import MONDAY, THURSDAY, fact, morning, ranking, store, table, values
 
 
 def final_plan(rows):
@@ -21,6 +23,14 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_with(rows, column):
+    """How many shuffles of a plan carry a column whose name matches the pattern ``column``."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    return len(re.findall(rf"\) Exchange\nInput .*\b(?:{column})#", plan))
+
+
 def spoil(folder):
     """Overwrite a partition's files, so that any read of them fails."""
     for file in folder.rglob("part-*"):
@@ -46,6 +56,63 @@ def test_the_latest_check_reads_only_its_own_day(spark, tmp_path):
     assert [row.keyword for row in latest.collect()] == ["rake"]
 
 
+def test_a_stored_history_finds_its_latest_check_without_reading_old_days(spark, tmp_path):
+    stored = storage.history_table(spark, str(tmp_path))
+    stored.append(table(spark, "rankings", [ranking("hose", 1), ranking("rake", 2, THURSDAY)]))
+    storage.note_last_checks(stored)
+    spoil(tmp_path / f"run_date={MONDAY}")
+    assert values(stored.read().where(storage.stored_latest_check(stored)), "keyword") == ["rake"]
+
+    rerun = ranking("hoe", 3, THURSDAY, checked_at=morning(THURSDAY, 0.5))
+    stored.append(table(spark, "rankings", [rerun]))
+    assert values(stored.read().where(storage.stored_latest_check(stored)), "keyword") == ["hoe"]
+
+
+def test_a_bundle_of_reports_looks_the_latest_check_up_once(spark, tmp_path, monkeypatch):
+    scans, scan = [], history.last_checks
+    for module in (history, reporting):
+        monkeypatch.setattr(module, "last_checks", lambda rows: scans.append(rows) or scan(rows))
+    inputs = reporting.ReportInputs(table(spark, "rankings", [ranking("hose", 11)]))
+    written = reporting.write_reports(inputs, str(tmp_path), [1, 3, 4, 6])
+    assert values(written, "row_count") == [1] * 4
+    assert len(scans) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("chosen", [newest_run, lambda runs: runs], ids=["one run", "all runs"])
+def test_checking_the_watchlist_shuffles_the_figures_twice(spark, awkward_dir, chosen):
+    names = ("store_configs", "search_facts", "check_runs", "fetch_errors")
+    config, facts, runs, errors = read_tables(spark, awkward_dir, *names)
+    outcomes = checks.check_keywords(config, facts, chosen(runs), errors)
+    assert shuffles_with(outcomes, "sum|impressions|figures") <= 2
+
+
+def test_untracked_series_are_sieved_out_before_any_shuffle(spark, sample_dir):
+    config, facts = read_tables(spark, sample_dir, "store_configs", "search_facts")
+    sieved = watchlist.possibly_tracked(facts, config)
+    tracked = watchlist.only_tracked(facts, config)
+    assert shuffles_with(sieved, "impressions") == 0
+    assert tracked.exceptAll(sieved).isEmpty() and sieved.count() < 1.01 * tracked.count()
+
+
+def test_the_run_summary_does_not_multiply_entries_by_runs(spark, awkward_dir):
+    names = ("store_configs", "search_facts", "check_runs", "fetch_errors")
+    plan = final_plan(checks.run_summary(*read_tables(spark, awkward_dir, *names)))
+    assert not re.search(r"Generate .*\[run_date#\d+\]|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_store_with_a_third_of_the_entries_is_unnested_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(watchlist, "PIECE_ENTRIES", 50)
+    stores = [store(0, *map(str, range(3000))), *(store(no, *"abc") for no in range(1, 2001))]
+    flat = watchlist.flatten_watchlist(table(spark, "store_configs", stores))
+    rows = flat.withColumn("task", F.spark_partition_id()).collect()
+    large = [row for row in rows if row.store_no == 1]
+    numbered = sorted((row.keyword_no, row.keyword) for row in large)
+    assert numbered == [(no + 1, str(no)) for no in range(3000)]
+    assert max(Counter(row.task for row in large).values()) <= 3000 / 4
+
+
 def test_period_figures_take_one_shuffle_and_a_narrow_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     facts = read_table(spark, sample_dir, "search_facts")

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from ranktide.errors import MissingInputError, OutputConflictError
+from ranktide.errors import InvalidInputError, MissingInputError, OutputConflictError
 from ranktide.jobs.comparison import last_two_snapshots, snapshot_at
 from ranktide.jobs.storage import upgrade_snapshots
 from ranktide.operators import records
@@ -83,7 +83,8 @@ def test_appends_leave_earlier_files_alone_and_sort_after_them(spark, tmp_path):
         append_snapshots(table(spark, "rankings", [ranking("hose", position)]), str(tmp_path))
         assert earlier.items() < data_files(tmp_path).items()
         earlier = data_files(tmp_path)
-    assert values(snapshot_at(spark, str(tmp_path)).orderBy(records.LINE), "position") == [9, 3, 6]
+    written = snapshot_at(spark, str(tmp_path)).records
+    assert values(written.orderBy(records.LINE), "position") == [9, 3, 6]
 
 
 def test_an_append_does_not_publish_the_leftovers_of_a_crashed_one(spark, tmp_path):
@@ -108,7 +109,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path,
 
 def test_a_named_snapshot_must_exist_but_may_have_any_name(spark, tmp_path):
     (tmp_path / "old.txt").write_text(f"{HEADER}\n{csv_line('hose', 4)}\n")
-    assert values(snapshot_at(spark, str(tmp_path / "old.txt")), "keyword") == ["hose"]
+    assert values(snapshot_at(spark, str(tmp_path / "old.txt")).records, "keyword") == ["hose"]
     with pytest.raises(MissingInputError, match="new.csv"):
         read_snapshot_lines(spark, str(tmp_path / "old.txt"), str(tmp_path / "new.csv"))
 
@@ -120,10 +121,26 @@ def test_the_last_two_snapshots_are_found_in_both_layouts(spark, tmp_path):
 
     for day, keyword in ((date(2026, 1, 8), "oldest"), (MONDAY, "older"), ("2026-13-01", "never")):
         (tmp_path / f"rankings_{day}.csv").write_text(csv_line(keyword, 4))
-    old, new = last_two_snapshots(spark, str(tmp_path))
+    old, new = (found.records for found in last_two_snapshots(spark, str(tmp_path)))
     assert (values(old, "keyword"), values(new, "keyword")) == (["older"], ["newest"])
 
 
+def test_a_path_from_which_nothing_is_read_is_an_error(spark, tmp_path):
+    (tmp_path / "_old.csv").write_text(csv_line("hose", 4))
+    (tmp_path / "notes.txt").write_text("nothing here")
+    with pytest.raises(MissingInputError, match="no snapshot"):
+        snapshot_at(spark, str(tmp_path))
+    with pytest.raises(InvalidInputError, match="_old.csv"):
+        snapshot_at(spark, str(tmp_path / "_old.csv"))
+
+
+def test_the_folder_layout_names_a_date_only_on_disk(spark):
+    rows = file_lines(f"x/run_date={MONDAY}/appended=1/part-0.csv", csv_line("hose", 4))
+    lines = table(spark, "snapshot_lines", rows)
+    assert values(records.rejected_lines(lines), "reason") == ["bad_name"]
+    assert records.lines_of_day(lines, MONDAY).isEmpty()
+
+
 def test_only_files_with_the_old_header_are_upgraded(spark, tmp_path):
     old_line = csv_line("hose", 4).replace(",100,", ",")
     rows = file_lines(f"a/rankings_{MONDAY}.csv", records.HEADER_WITHOUT_VOLUME, old_line, old_line)
