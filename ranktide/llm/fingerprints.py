@@ -62,7 +62,9 @@ class Fingerprinter:
     def _shingle_hashes(self, words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
         return F.transform(
-            starts, lambda at: F.xxhash64(*[F.get(words, at + n) for n in range(self.shingle_words)])
+            starts, lambda at: F.xxhash64(
+                *[F.get(words, at + n) for n in range(self.shingle_words)]
+            )
         )
 
     def _bin(self, value: Column) -> Column:
@@ -109,7 +111,7 @@ class Fingerprinter:
 
 
 def with_fingerprint(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
-    """Add the ``fingerprint`` of each row's text. Rows are independent; equal texts get equal ones."""
+    """Add each text's ``fingerprint``. Rows are independent, so repeated ones stay repeated."""
     return docs.withColumn("fingerprint", fingerprinter.fingerprint("text"))
 
 

@@ -58,6 +58,9 @@ TEMPLATES = (
 
 Wordings = Sequence[tuple[str, str]]
 
+_INDEX_ENTRIES = """array<struct<
+    template: int, label: string, wanted: array<int>, needed: int, rank: int, wanted_at: int>>"""
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -71,7 +74,7 @@ def scan_licenses(
     ``blocks`` lists each block that holds the share ``containment`` of a template's tokens: its
     first ``word``, the ``label`` and the ``share``. Both are ordered, and empty for a null text.
     """
-    pairs = [(label, {" ".join(pair) for pair in pairwise(_words(text))}) for label, text in templates]
+    pairs = [(label, set(map(" ".join, pairwise(_words(text))))) for label, text in templates]
     if not (0 < containment <= 1 and pairs and all(tokens for _, tokens in pairs)):
         raise ValueError("need templates of two words or more, and a containment in (0, 1]")
     vocabulary = sorted(set().union(*(tokens for _, tokens in pairs)))
@@ -98,7 +101,7 @@ def _words(text: str) -> list[str]:
 
 
 def _findings(words: Column, vocabulary: list[str], phrases: Wordings) -> Column:
-    """A text's ``n_words``, the places of the ``phrases`` and those of the templates' ``tokens``."""
+    """A text's ``n_words``, and the places of the ``phrases`` and the templates' ``tokens``."""
     spelled = [{"label": label, "words": _words(text)} for label, text in phrases]
     table = constant(spelled, "array<struct<label: string, words: array<string>>>")
     phrase_openers = {phrase["words"][0] for phrase in spelled}
@@ -109,7 +112,9 @@ def _findings(words: Column, vocabulary: list[str], phrases: Wordings) -> Column
             return F.transform(phrase.words, lambda _, n: F.get(words, at + n)) == phrase.words
 
         word = at.cast("long").alias("word")
-        return F.transform(F.filter(table, stands), lambda it: F.struct(word, it.label.alias("label")))
+        return F.transform(
+            F.filter(table, stands), lambda it: F.struct(word, it.label.alias("label"))
+        )
 
     def token_at(at: Column) -> Column:
         return F.concat(words[at], F.lit(" "), F.get(words, at + 1))
@@ -117,7 +122,9 @@ def _findings(words: Column, vocabulary: list[str], phrases: Wordings) -> Column
     def from_openings(openings: Column) -> Column:
         begun = F.filter(openings, lambda at: words[at].isin(sorted(phrase_openers)))
         known = F.filter(openings, lambda at: token_at(at).isin(vocabulary))
-        tokens = F.transform(known, lambda at: F.struct(at.alias("word"), token_at(at).alias("token")))
+        tokens = F.transform(
+            known, lambda at: F.struct(at.alias("word"), token_at(at).alias("token"))
+        )
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.flatten(F.transform(begun, phrases_at)).alias("phrases"),
@@ -154,8 +161,7 @@ def _prefix_index(
 
 def _join(blocks: DataFrame, entries: list[Mapping]) -> DataFrame:
     """``row, block, label, share`` for each block and template whose overlap is as ``needed``."""
-    fields = "template: int, label: string, wanted: array<int>, needed: int, rank: int, wanted_at: int"
-    index = blocks.sparkSession.range(1).select(F.inline(constant(entries, f"array<struct<{fields}>>")))
+    index = blocks.sparkSession.range(1).select(F.inline(constant(entries, _INDEX_ENTRIES)))
     size, needed = F.size("ranks"), F.col("needed")
 
     least = min(entry["needed"] for entry in entries)

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and broadcast, and every vector is filed under a leaf. A query
-walks the tree best bin first and is sent to the leaves that it visits. There it meets the leaf's
-vectors in tiles of bounded size, so a crowded or popular leaf is spread over many tasks.
+The tree is fitted on a bounded sample and broadcast, and every vector is filed under a leaf. A
+query walks the tree best bin first and is sent to the leaves that it visits. There it meets the
+leaf's vectors in tiles of bounded size, so a crowded or popular leaf is spread over many tasks.
 
 How many leaves to visit is measured rather than guessed: the true neighbours of a sample of the
 queries are found by a scan, and the walk is widened until it reaches enough of them.

@@ -40,7 +40,7 @@ _LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
 class Finding(NamedTuple):
-    """A span in code points, the end exclusive, and whether a pattern rather than the model saw it."""
+    """A span in code points, the end exclusive, found by a pattern or else by the model."""
 
     kind: str
     start: int
@@ -63,7 +63,7 @@ def fit_tagger(examples: Iterable[Example]) -> SemiCrf:
 
 @cache
 def default_tagger() -> SemiCrf:
-    """The tagger learned from made-up sentences. Training takes seconds and always ends the same."""
+    """The tagger learned from made-up sentences. Training takes seconds and is repeatable."""
     return fit_tagger(made_up_examples(TRAINING_SENTENCES))
 
 

@@ -35,7 +35,7 @@ ENTITIES = {
     ),
     "ip": (
         ["", "", "IP ", "from ", "host "],
-        ["<byte>.<byte>.<byte>.<byte>", "200#:db#:~{4}:~{4}:~{4}:~{4}:~{4}:~{4}", "fe80::~{4}:~{4}"],
+        ["<byte>.<byte>.<byte>.<byte>", "200#:db#" + ":~{4}" * 6, "fe80::~{4}:~{4}"],
     ),
     "card": (
         ["", "", "card ", "Visa ", "pay with "],
@@ -84,7 +84,9 @@ LOOK_ALIKES = [
 ]
 
 _FIELD = re.compile(r"<(\w+)>|([#!~^*])(?:\{(\d+)\})?")
-_SYLLABLES = [onset + vowel for onset in ("", *"bdfghklmnprstvz", "st", "ch") for vowel in "aeiouéü"]
+_SYLLABLES = [
+    onset + vowel for onset in ("", *"bdfghklmnprstvz", "st", "ch") for vowel in "aeiouéü"
+]
 _SEPARATORS = [" "] * 12 + [", ", ", ", ". ", ".\n", "\n", "; ", ": ", " | ", " - ", "! "]
 
 Example = tuple[str, list[tuple[str, int, int]]]

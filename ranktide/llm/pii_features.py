@@ -64,7 +64,8 @@ class Tokens:
         # One row per start; column n describes the span of n + 1 tokens.
         grid = np.add.outer(np.arange(after - first) + CONTEXT, np.arange(MAX_TOKENS))
         inner_gaps = gap[grid] * (grid != grid[:, :1])
-        marked = np.isin(places, self._marked[slice(*self._marked.searchsorted([first, places.stop]))])
+        nearby = slice(*self._marked.searchsorted([first, places.stop]))
+        marked = np.isin(places, self._marked[nearby])
         allowed = (opens[grid[:, :1]] & closes[grid]).astype(bool) & (marked[grid].cumsum(1) > 0)
         allowed &= (inner_gaps == _LINE_BREAK).cumsum(1) == 0
         start, last = grid[allowed.nonzero()[0], 0], grid[allowed]
@@ -105,7 +106,7 @@ class Tokens:
         return Candidates(start + places.start, last + 1 + places.start, numbers.astype(np.int32))
 
     def _describe(self, at: int) -> tuple[int, ...]:
-        """A token's word, shape, kind, gap before it, digits, and if it can open or close a span."""
+        """A token's word, shape, kind, gap before it, digits, and if it opens or closes spans."""
         if not 0 <= at < len(self.starts):
             return 0, 0, 0, _LINE_BREAK, 0, False, False
         space, token = self._pieces[2 * at : 2 * at + 2]

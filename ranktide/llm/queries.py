@@ -60,7 +60,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is in repeated passages, and what it loses if only the first stay."""
+    """How much of each document is in repeated passages, and what removing later ones takes."""
     return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -60,7 +60,9 @@ class SemiCrf:
             arrived = ending.get(border, [])
             for segment in beginning.get(border, []):
                 ways = [(best[0], best)] + [
-                    (path[0] + self.transitions[path[1].type, segment.type], path) for path in arrived
+                    (
+                        path[0] + self.transitions[path[1].type, segment.type], path
+                    ) for path in arrived
                 ]
                 total, before = max(ways, key=lambda way: way[0])
                 ending[segment.end].append((total + segment.score, segment, before))
@@ -98,7 +100,9 @@ def fit(
 class _Batch:
     """Short examples side by side, with the counts of their true segmentations."""
 
-    def __init__(self, examples: Sequence[tuple[Candidates, Sequence[Segment]]], types: int) -> None:
+    def __init__(
+        self, examples: Sequence[tuple[Candidates, Sequence[Segment]]], types: int
+    ) -> None:
         spans = [candidates for candidates, _ in examples]
         self.starts, self.ends, self.features = map(np.concatenate, zip(*spans))
         self.owners = np.repeat(np.arange(len(spans)), [len(span.starts) for span in spans])

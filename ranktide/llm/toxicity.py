@@ -97,7 +97,7 @@ def language_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def verdicts(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """``doc_id, lang, score, threshold, rejected`` for every row, after learning from ``labels``."""
+    """``doc_id, lang, score, threshold, rejected`` for every row, as learned from ``labels``."""
     classifier = fit_classifier(docs, labels, training)
     return _judged(with_score(docs.select("doc_id", "lang", "text"), classifier), labels)
 

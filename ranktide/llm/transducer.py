@@ -75,9 +75,7 @@ class MergeTransducer:
     def _add_arc(self, state: State, byte: int) -> tuple[State, Tokens]:
         read = state[PENDING] + _BYTES[byte]
         if self.arcs >= self._max_arcs:
-            for built in (*self._states.values(), self._states, self._final_outputs, self._survivors):
-                built.clear()
-            self.arcs = 0
+            self._forget()
         cuts = [cut for cut in range(len(read)) if read[cut:] in self._trie]
         guesses = [self.final_output(read[:cut]) for cut in cuts]
         agreed: Tokens = ()
@@ -90,6 +88,12 @@ class MergeTransducer:
         state[byte] = arc = self._state(read), agreed
         return arc
 
+    def _forget(self) -> None:
+        # States refer to each other in cycles, so they are emptied to be freed at once.
+        for built in (*self._states.values(), self._states, self._final_outputs, self._survivors):
+            built.clear()
+        self.arcs = 0
+
     def _merge_apart(self, *tokens: int) -> bool:
         """Whether merging the bytes of one or two ``tokens`` gives back just those."""
         spelled = [self._spelling[token] for token in tokens]

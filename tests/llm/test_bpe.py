@@ -14,10 +14,14 @@ from ranktide.llm.transducer import MergeTransducer, Utf8Stream
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*"ab'sS1٣-=_ \n\t\r\x1c\x85 é語😀", "ing", " the", "'ll", "<|endoftext|>", "=" * 70]
+TEXT_PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+BYTES = [*"aé語😀".encode(), 0xC0, 0xED, 0xA0, 0xFF]
 
 
 def encoding_of(ranks):
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])
@@ -31,7 +35,7 @@ def library(tokenizer):
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=60).map("".join))
+@given(text=st.lists(TEXT_PARTS, max_size=60).map("".join))
 def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(tokenizer, library, text):
     ids = tokenizer.encode(text)
     assert ids.tolist() == library.encode_ordinary(text)
@@ -48,7 +52,9 @@ def test_any_ranks_are_followed_even_if_arcs_are_forgotten(merges, text):
     assert transducer.arcs <= 5
 
 
-@pytest.mark.parametrize("piece", [b"a" * 3000, b"-" * 3000, prose(1, 900).replace(" ", "").encode()], ids=len)
+@pytest.mark.parametrize(
+    "piece", [b"a" * 3000, b"-" * 3000, prose(1, 900).replace(" ", "").encode()], ids=len
+)
 def test_tokens_are_emitted_after_bounded_lookahead(tokenizer, piece):
     transducer, pending = MergeTransducer(tokenizer.ranks), b""
     longest = max(map(len, tokenizer.ranks))
@@ -57,10 +63,11 @@ def test_tokens_are_emitted_after_bounded_lookahead(tokenizer, piece):
         assert len(pending) <= 3 * longest
 
 
-@given(st.lists(st.lists(st.sampled_from(list("aé語😀".encode() + b"\xc0\xed\xa0\xff")), max_size=4).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(BYTES), max_size=4).map(bytes)))
 def test_bytes_decode_alike_however_they_are_cut(parts):
     stream = Utf8Stream()
-    assert "".join(map(stream.feed, parts)) + stream.close() == b"".join(parts).decode(errors="replace")
+    decoded = "".join(map(stream.feed, parts)) + stream.close()
+    assert decoded == b"".join(parts).decode(errors="replace")
 
 
 def test_a_character_is_held_back_until_its_last_token(tokenizer):
@@ -80,5 +87,7 @@ def test_tables_make_the_round_trip(spark, tokenizer, library):
 
 def test_missing_and_unknown_ids_decode_to_the_replacement_character(spark, tokenizer):
     rows = [(1, None), (2, [tokenizer.ranks[b"a"], None, -1, 10**6, tokenizer.ranks[b"\xc3"]])]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), tokenizer)
+    decoded = bpe.decode(
+        spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), tokenizer
+    )
     assert sorted(decoded.collect()) == [(1, ""), (2, "a" + "�" * 4)]

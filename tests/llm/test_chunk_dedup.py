@@ -38,7 +38,9 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
 
 def test_matches_one_pass_over_the_documents_in_order(spark, as_if_large):
     passage, other = prose(1, 60), prose(2, 200)
-    texts = [prose(doc, 40 + doc) + " " + passage + " " + prose(-doc - 99, 30) for doc in range(10, 40)]
+    texts = [
+        prose(doc, 40 + doc) + " " + passage + " " + prose(-doc - 99, 30) for doc in range(10, 40)
+    ]
     texts += [*ODD_TEXTS, other, other, other[9:] + " and " + other, prose(3, 50_000), "ab " * 500]
     seen, expected = set(), []
     for text in texts:
@@ -53,14 +55,18 @@ def test_matches_one_pass_over_the_documents_in_order(spark, as_if_large):
 
 
 def test_a_shared_sentence_is_no_passage(spark):
-    rows = [(doc, f"{prose(doc, 50)}\n{prose(0, 9)}\n{prose(doc + 50, 50)}") for doc in range(1, 20)]
+    rows = [
+        (doc, f"{prose(doc, 50)}\n{prose(0, 9)}\n{prose(doc + 50, 50)}") for doc in range(1, 20)
+    ]
     found = remove_repeated_passages(documents(spark, rows)).collect()
     assert sorted((row.doc_id, row.text) for row in found) == rows
 
 
 def test_repeated_rows_are_one_document_and_rows_without_id_come_last(spark):
     text = prose(1, 100)
-    found = remove_repeated_passages(documents(spark, [(None, text), (7, text), (7, text), (8, None)]))
+    found = remove_repeated_passages(
+        documents(spark, [(None, text), (7, text), (7, text), (8, None)])
+    )
     assert sorted((row.doc_id or 0, row.text) for row in found.collect()) == [
         (0, ""),
         (7, text),

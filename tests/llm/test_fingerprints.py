@@ -41,11 +41,14 @@ def plain_fingerprint(text):
 
 
 def test_matches_a_plain_implementation(spark):
-    texts = [None, "", " \n", "One  TWO", "one two", *(prose(n, n) for n in (5, 6, 30, 200, 60_000))]
+    texts = [
+        None, "", " \n", "One  TWO", "one two", *(prose(n, n) for n in (5, 6, 30, 200, 60_000))
+    ]
     prints = with_fingerprint(documents(spark, enumerate(texts)))
     found = by_id(prints.select("doc_id", as_hex("fingerprint").alias("digits")))
     assert [found[doc].digits for doc in range(len(texts))] == list(map(plain_fingerprint, texts))
-    assert found[0].digits == found[1].digits == found[2].digits != found[3].digits == found[4].digits
+    assert found[0].digits == found[1].digits == found[2].digits
+    assert found[2].digits != found[3].digits == found[4].digits
 
 
 @pytest.mark.parametrize(("bins", "bits"), [(128, 8), (512, 1), (256, 2)])
@@ -75,5 +78,7 @@ def test_likeness_is_one_for_equal_texts_and_near_zero_for_unrelated_short_ones(
 
 
 def test_needs_neither_python_nor_a_shuffle(spark):
-    plan = plan_of(with_fingerprint(spark.range(3).select(F.col("id").cast("string").alias("text"))))
+    plan = plan_of(
+        with_fingerprint(spark.range(3).select(F.col("id").cast("string").alias("text")))
+    )
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))

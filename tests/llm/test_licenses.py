@@ -56,5 +56,7 @@ def test_a_wrapped_and_reworded_notice_is_found_without_python(spark):
     rows = [(1, notice), (1, notice), (None, "free of charge to any person, under the license")]
     scanned = scan_licenses(documents(spark, rows))
     assert not any(node in plan_of(scanned) for node in ("Python", "Arrow", "Cartesian"))
-    found = sorted((row.doc_id or 0, [block.label for block in row.blocks]) for row in scanned.collect())
+    found = sorted(
+        (row.doc_id or 0, [block.label for block in row.blocks]) for row in scanned.collect()
+    )
     assert found == [(0, []), (1, ["mit"]), (1, ["mit"])]

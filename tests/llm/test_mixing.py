@@ -30,7 +30,7 @@ def targets(spark, rows, mixture):
 
 
 def test_the_excess_of_capped_sources_is_shared_again(spark):
-    # 900 words at weights 3, 1, 2 and 3: "B" stops at 100, then null at 300; 500 are left for 1 + 2.
+    # 900 words at weights 3, 1, 2 and 3: "B" stops at 100, then null at 300; two share the rest.
     rows = [sized(1, "B", 50), sized(2, "a", 200), sized(3, "é", 200), sized(4, None, 150)]
     expected = {"B": 100, "a": 500 / 3, "é": 1000 / 3, None: 300}
     assert targets(spark, rows, MIXTURE) == pytest.approx(expected)

@@ -23,7 +23,8 @@ def clustered(rows, spread):
 
 
 def cosines(vectors, query):
-    return (vectors * vectors[query]).sum(1) / np.linalg.norm(vectors, axis=1) / math.hypot(*vectors[query])
+    lengths = np.linalg.norm(vectors, axis=1)
+    return (vectors * vectors[query]).sum(axis=1) / lengths / lengths[query]
 
 
 def exact(vectors, queries, k):

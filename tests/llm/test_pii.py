@@ -59,7 +59,9 @@ def test_the_dynamic_programmes_agree_with_listing_every_segmentation(seed):
     def segmentations(border):
         yield []
         for start, end in (span for span in spans if span[0] >= border):
-            yield from ([(start, end, kind), *rest] for kind in (0, 1) for rest in segmentations(end))
+            yield from (
+                [(start, end, kind), *rest] for kind in (0, 1) for rest in segmentations(end)
+            )
 
     def total(chosen):
         touching = [model.transitions[a[2], b[2]] for a, b in pairwise(chosen) if a[1] == b[0]]

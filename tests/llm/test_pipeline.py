@@ -1,4 +1,4 @@
-"""The pipeline and the ready-made queries on a small corpus. Its insults and address are made up."""
+"""The pipeline and the queries on a small corpus. Its insults and its address are made up."""
 
 from collections import Counter
 from hashlib import sha256
@@ -49,7 +49,8 @@ def test_the_deduplication_queries_report_the_copy(spark, folder):
     assert suffixes[1][1:] == suffixes[300][1:] == (size, size, 1, digest(""))
     assert suffixes[2][1:] == (len(TEXTS[2].encode()), 0, 0, digest(TEXTS[2]))
     chunks = by_id(queries.chunk_dedup(spark, folder))
-    assert {doc: row.n_removed for doc, row in chunks.items() if row.n_repeated} == {1: 0, 300: size}
+    repeating = {doc: row.n_removed for doc, row in chunks.items() if row.n_repeated}
+    assert repeating == {1: 0, 300: size}
     groups = by_id(queries.simhash_dedup(spark, folder))
     assert groups[300].component_id == 1 and groups[303][1:] == ("0" * 16, 303)
 
@@ -76,6 +77,6 @@ def test_held_out_labels_are_not_learned(spark, folder):
 
 def test_held_out_accuracy_on_the_sample_tables(spark, large_sample_dir):
     labels = queries.read_corpus_table(spark, large_sample_dir, "labels")
-    scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
-    flagged = dict(scores.groupBy("toxic").avg("predicted").collect())
+    scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
+    flagged = dict(scores.join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.02

@@ -25,7 +25,9 @@ def plain_simhash(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "A b C d", prose(1, 40_000)], ids=lambda t: len(t or ""))
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "A b C d", prose(1, 40_000)], ids=lambda t: len(t or "")
+)
 def test_the_fingerprint_is_the_majority_of_the_shingles(text):
     assert simhash((text or "").encode(), 3) % 2**64 == plain_simhash(text)
 
@@ -63,7 +65,9 @@ def test_groups_follow_chains_of_links(spark, as_if_large):
 
 def test_one_row_stays_of_repeats_and_an_id_beats_none(spark):
     one, two, three = (prose(n, 30) for n in range(3))
-    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (5, three), (9, None), (8, "")]
+    rows = [
+        (5, one), (5, one), (None, one), (None, two), (None, two), (5, three), (9, None), (8, "")
+    ]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
     assert len(kept) == 4
     assert {row[:2] for row in kept} == {(5, one), (None, two), (5, three), (8, "")}

@@ -14,6 +14,8 @@ from ranktide.llm.suffix_dedup import remove_repeats
 from ranktide.llm.suffix_sort import COVER, PERIOD, SHIFT, suffix_buckets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
+PARTS = [b"a", b"\0", b"\xff", b"ab" * 45, b"\0" * 70, b"abc" * 50]
+
 
 def assert_as_brute_force(spark, rows, length, **options):
     texts = [(text or "").encode() for _, text in rows]
@@ -24,7 +26,8 @@ def assert_as_brute_force(spark, rows, length, **options):
         runs = merged((at, at + length) for at in starts)
         expected[doc_id, tuple(runs), without(data, runs)] += 1
     found = remove_repeats(documents(spark, rows), length, **options).collect()
-    assert Counter((r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found) == expected
+    results = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert Counter(results) == expected
 
 
 def test_any_two_positions_shift_into_the_cover():
@@ -33,7 +36,7 @@ def test_any_two_positions_shift_into_the_cover():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 45, b"\0" * 70, b"abc" * 50]), min_size=1))
+@given(st.lists(st.sampled_from(PARTS), min_size=1))
 def test_buckets_in_turn_are_the_suffix_array(parts):
     data = b"".join(parts)
     found = np.concatenate(list(suffix_buckets(data, np.arange(len(data)), size=40)))
@@ -42,7 +45,9 @@ def test_buckets_in_turn_are_the_suffix_array(parts):
 
 def test_four_hundred_bytes_go_and_one_less_stays(spark):
     long, short = (random.Random(seed).randbytes(200).hex() for seed in (1, 2))
-    rows = [(1, f"<{long}>({short[1:]})"), (2, f"[{short[1:]}]{long}"), (3, long[:200]), (4, long[200:])]
+    rows = [
+        (1, f"<{long}>({short[1:]})"), (2, f"[{short[1:]}]{long}"), (3, long[:200]), (4, long[200:])
+    ]
     found = by_id(remove_repeats(documents(spark, rows)))
     assert [list(map(tuple, found[doc].removed)) for doc in (1, 2, 3, 4)] == [
         [(1, 401)],
