@@ -21,6 +21,7 @@ from xxhash import xxh64_digest, xxh64_intdigest
 from ranktide.llm.batches import with_computed
 from ranktide.llm.expressions import constant
 from ranktide.operators.components import with_component
+from ranktide.operators.ranking import first_rows
 from ranktide.operators.skew import attach
 from ranktide.workspace import staged
 
@@ -72,15 +73,23 @@ def near_duplicate_groups(docs: DataFrame, hashing: SimHashing = SimHashing()) -
 def drop_near_duplicates(docs: DataFrame, hashing: SimHashing = SimHashing()) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It is the row with the smallest id, null coming last. Of repeated rows one stays.
+    It is the row with the smallest id, null coming last. Of repeated rows one stays. The texts are
+    shuffled only if the rows to drop prove too many to broadcast.
     """
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    numbered = _with_fingerprint(packed, hashing).withColumn("no", F.monotonically_increasing_id())
-    rows = staged(numbered.withColumn("content", F.xxhash64("row.text")))
-    prints = rows.select("no", "row.doc_id", "content", "fingerprint")
-    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content", "no")
-    firsts = _groups(prints, precedence, hashing).select("least.no").distinct()
-    return rows.join(firsts, "no", "left_semi").select("row.*")
+    unnamed, content = F.isnull("doc_id").alias("unnamed"), F.xxhash64("text").alias("content")
+    key = F.struct(unnamed, "doc_id", content).alias("key")
+    prints = staged(_with_fingerprint(docs.select(key, "text"), hashing))
+    groups = _groups(prints, F.col("key"), hashing)
+    judged = attach(prints.groupBy("key", "fingerprint").count(), groups, ["fingerprint"])
+    is_first = (F.col("key") == F.col("least")).alias("is_first")
+    surplus = staged(judged.where(~is_first | (F.col("count") > 1)).select("key", is_first))
+
+    rows = docs.select(key, F.struct("*").alias("row"))
+    kept = attach(rows, surplus, ["key"], "left_anti")
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        repeats = attach(rows, repeated, ["key"], "left_semi")
+        kept = kept.union(first_rows(repeats, 1, [rows.row.cast("string")], ["key"]).drop("place"))
+    return kept.select("row.*")
 
 
 def near_fingerprints(prints: DataFrame, hashing: SimHashing = SimHashing()) -> DataFrame:
