@@ -1,9 +1,10 @@
 """A convolutional text classifier in numpy.
 
-A word's vector is put together from several small tables, each addressed by another part of the
-word's hash, so no vocabulary is kept and two words rarely collide in all. Filters of several widths
-slide over the vectors, each keeps its strongest response in the whole text, and a logistic unit
-weighs those (Kim, "Convolutional neural networks for sentence classification", EMNLP 2014).
+A word's vector is put together from several small tables, each addressed by another hash, so no
+vocabulary is kept and two words rarely collide in all. The last table goes by the word's beginning,
+which carries what was learned over to other forms of it. Filters of several widths slide over the
+vectors, each keeps its strongest response in the whole text, and a logistic unit weighs those (Kim,
+"Convolutional neural networks for sentence classification", EMNLP 2014).
 
 Max pooling passes a gradient to one window per filter, and from a random start seldom finds the few
 telling words of a long text. So, as in Kim's two-channel model, one number per table is fixed
@@ -20,6 +21,7 @@ from xxhash import xxh3_64_digest
 TABLES = 3
 BUCKET_BITS = 18
 NUMBERS_PER_TABLE = 4
+STEM_LETTERS = 6
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
@@ -36,9 +38,15 @@ _TAPS = np.arange(_SPAN * _VECTOR) < _WIDTHS[:, None] * _VECTOR
 
 
 def word_hashes(data: bytes) -> np.ndarray:
-    """The hash of each lower-cased word of a UTF-8 text."""
+    """For each lower-cased word of a UTF-8 text, its buckets in all tables as one number."""
+
+    def hashed(strings: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(xxh3_64_digest, map(str.encode, strings))), np.int64)
+
     words = _WORD.findall(data.decode(errors="replace").lower())
-    return np.frombuffer(b"".join(map(xxh3_64_digest, map(str.encode, words))), np.int64)
+    stems = [word[:STEM_LETTERS] for word in words]
+    of_word = (1 << (TABLES - 1) * BUCKET_BITS) - 1
+    return hashed(words) & of_word | hashed(stems) & ~of_word
 
 
 @dataclass
