@@ -18,7 +18,7 @@ from ranktide.llm.queries import (
     read_corpus_table,
     training_labels,
 )
-from ranktide.workspace import staged
+from ranktide.workspace import release, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +72,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``; no documents give no rows.
 
-    Each stage's result is written to the shared folder as Parquet and read back for the next.
+    Each stage's result is written to the shared folder as Parquet and read back for the next, after
+    which it is deleted.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, written = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
+        release(*written)
+        written = [docs]
     return docs
