@@ -13,6 +13,12 @@ from tests.rows import write_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     shared = str(tmp_path_factory.mktemp("shared"))
@@ -50,13 +56,13 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, from the folder that the environment names."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Ten times as much, for tests that need large sites or many similar stores."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
