@@ -132,11 +132,16 @@ def _table_rows(hashes: np.ndarray) -> np.ndarray:
 
 
 def _untrained(random: np.random.Generator) -> TextCnn:
-    """A network whose filters begin as means of the fixed channel, each with its own threshold."""
-    embeddings = np.zeros((_PADDING + 1, NUMBERS_PER_TABLE), np.float32)
-    filters = random.normal(0, 0.05, _TAPS.shape)
-    filters[:, ::NUMBERS_PER_TABLE] += 1 / (TABLES * _WIDTHS[:, None])
-    biases = -random.uniform(0, 1.5, len(_WIDTHS)) / _WIDTHS
+    """A network in which every other filter begins as a mean of the fixed channel.
+
+    The rest begin at random on the learned channel, free to find phrases of harmless words.
+    """
+    embeddings = 0.02 * random.standard_normal((_PADDING + 1, NUMBERS_PER_TABLE), np.float32)
+    embeddings[:, 0] = embeddings[_PADDING] = 0
+    primed = np.arange(len(_WIDTHS)) % 2 == 0
+    filters = random.normal(0, np.where(primed, 0.05, 0.3)[:, None], _TAPS.shape)
+    filters[:, ::NUMBERS_PER_TABLE] = (primed / (TABLES * _WIDTHS))[:, None]
+    biases = -random.uniform(0, 1.5, len(_WIDTHS)) * primed / _WIDTHS
     others = filters * _TAPS, biases, np.full(len(_WIDTHS), 0.2), np.array([-3.0])
     return TextCnn(embeddings, *(values.astype(np.float32) for values in others))
 
