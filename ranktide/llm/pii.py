@@ -26,7 +26,7 @@ from ranktide.llm.spans import merged
 
 KINDS = ("email", "ip", "card", "phone", "secret", "ssn", "iban", "name")
 
-TRAINING_SENTENCES = 4000
+TRAINING_SENTENCES = 5000
 
 # A run that leads nowhere is matched too, without the group, so that the scan moves on past it and
 # stays linear.

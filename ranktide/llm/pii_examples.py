@@ -16,6 +16,7 @@ ALPHABETS = {
     "~": "0123456789abcdef",
     "^": string.ascii_uppercase,
     "*": string.ascii_letters + string.digits,
+    "?": "..--//::(())[]='\",",
 }
 
 # For each kind of entity: the words that may announce it, and its formats.
@@ -78,12 +79,16 @@ LOOK_ALIKES = [
     (["", "pages ", "from "], ["19##-20##", "!##-!##", "(19##)", "## ## ## ##", "20## 20## 20##"]),
     (["order ", "invoice ", "tracking ", "serial "], ["!#{15}", "!#{9}", "!##-#{7}", "^^#{9}"]),
     (["", "ISBN "], ["978-#-###-#{5}-#", "978#{10}"]),
-    (["", "commit ", "sha1 ", "checksum: ", "md5 "], ["~{39}#", "#~{31}", "~{6}#"]),
+    (["", "commit ", "sha1 ", "checksum: ", "md5 "], ["~{39}#", "#~{31}", "#~{15}", "~{6}#"]),
     (["", "model ", "follow "], ["^##", "<word>#", "@<word>", "<word>-##", "<word> @ <word>"]),
     (["", "id "], ["#~{7}-~{4}-4~{3}-~{4}-~{12}", "https://<word>.<tld>/<word>/#{6}"]),
+    (["", "[", "in "], ["!#, !#, !#, !#, !#", "!##, !##, !###", "!###, !###, !###, !###"]),
+    (["", "| "], ["#.#.#  #.#.#  20##", "#.#.#  #.#  19##-20##", "!#  !#  #  !# !##", "#.#{16}"]),
+    (["", "(", "see "], ["<word>?<word>#?<word>??<word>", "<word>##?<word>?<word>?<word>.<word>"]),
+    (["", "(", "see "], ["http://<word>.<tld>/##.####/<word>.#{7}", "<word>.<word>#.<word>.<tld>"]),
 ]
 
-_FIELD = re.compile(r"<(\w+)>|([#!~^*])(?:\{(\d+)\})?")
+_FIELD = re.compile(r"<(\w+)>|([#!~^*?])(?:\{(\d+)\})?")
 _SYLLABLES = [
     onset + vowel for onset in ("", *"bdfghklmnprstvz", "st", "ch") for vowel in "aeiouéü"
 ]
@@ -99,7 +104,7 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
         text, entities = "", []
         for _ in range(chance.randint(1, 2)):
             text += _prose(chance)
-            kind = chance.choice([*ENTITIES]) if chance.random() < 0.6 else None
+            kind = chance.choice([*ENTITIES]) if chance.random() < 0.5 else None
             cues, formats = ENTITIES[kind] if kind else chance.choice(LOOK_ALIKES)
             text += (cue := chance.choice(cues))
             value = _FIELD.sub(lambda field: _filled(field, chance), chance.choice(formats))

@@ -7,9 +7,9 @@ plain prose costs one scan.
 
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from ranktide.llm.semicrf import FEATURE_BITS, Candidates
 from ranktide.llm.spans import merged
@@ -33,11 +33,14 @@ _TOKEN = re.compile(r"(\w+|\S)")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _OPENERS = "+("
 
+# The punctuation that the parts of an entity are usually joined by.
+_JOINERS = "+().-:@[]"
+
 # The gap before a token is 0 for none, 1 for white space, or this.
 _LINE_BREAK = 2
 
 # Odd random factors for combining hashes.
-_MIXERS = np.array([crc32(bytes([n])) << 32 | crc32(bytes([n, n])) | 1 for n in range(64)], "u8")
+_MIXERS = np.array([xxh3_64_intdigest(bytes([n])) | 1 for n in range(64)], "u8")
 
 
 class Tokens:
@@ -58,7 +61,7 @@ class Tokens:
 
     def _spans_from(self, first: int, after: int) -> Candidates:
         places = range(first - CONTEXT, after + MAX_TOKENS + CONTEXT)
-        word, shape, kind, gap, digits, opens, closes = np.array(
+        word, shape, kind, gap, digits, opens, closes, parts = np.array(
             [self._describe(at) for at in places], "u8"
         ).T
         # One row per start; column n describes the span of n + 1 tokens.
@@ -84,16 +87,20 @@ class Tokens:
         for _ in range(CONTEXT - 1):
             cue = np.where(closes[cue], cue, cue - 1)
         features = [
-            np.zeros_like(outline),
+            # The span itself.
+            _mixed(total(parts[grid]) > 0),
+            _mixed(total(parts[grid]).clip(0, 3), family),
             outline,
             sequence(shape),
             family,
             _mixed(words.clip(0, 4), spaces.clip(0, 3), total(shape[grid] == _code("letters")) > 0),
             _mixed(total(digits[grid]), words, shape[start], shape[last]),
             _mixed(at_signs, spaces.clip(0, 2), word[last - 1] * (last > start), kind[last]),
-            _mixed(total(word[grid] == _code("at")), total(word[grid] == _code("dot"))),
+            _mixed(at_signs, total(word[grid] == _code("at")), total(word[grid] == _code("dot"))),
+            # The word that announces it.
             _mixed(word[cue], family),
             _mixed(word[cue], sequence(shape)),
+            # What touches its two ends.
             _mixed(gap[start], kind[start - 1], gap[start - 1], kind[start - 2], family),
             _mixed(gap[last + 1], kind[last + 1], gap[last + 2], kind[last + 2], family),
             _mixed(gap[start], shape[start - 1], shape[start]),
@@ -106,16 +113,20 @@ class Tokens:
         return Candidates(start + places.start, last + 1 + places.start, numbers.astype(np.int32))
 
     def _describe(self, at: int) -> tuple[int, ...]:
-        """A token's word, shape, kind, gap before it, digits, and if it opens or closes spans."""
+        """A token's word, shape and kind, the gap before it and its number of digits.
+
+        Then follow whether it can open a span, can close one, and usually parts two.
+        """
         if not 0 <= at < len(self.starts):
-            return 0, 0, 0, _LINE_BREAK, 0, False, False
+            return 0, 0, 0, _LINE_BREAK, 0, False, False, False
         space, token = self._pieces[2 * at : 2 * at + 2]
         gap = 0 if not space else _LINE_BREAK if "\n" in space or at == 0 else 1
         kind, shape = _kind_and_shape(token)
         closes = kind != token or token.isalpha()
+        parts = not closes and token not in _JOINERS
         digits = len(token) if kind == "number" else 0
         codes = _code(token.lower()), _code(shape), _code(kind)
-        return *codes, gap, digits, closes or token in _OPENERS, closes
+        return *codes, gap, digits, closes or token in _OPENERS, closes, parts
 
 
 def tokens_of(text: str) -> Tokens | None:
@@ -132,13 +143,13 @@ def _kind_and_shape(token: str) -> tuple[str, str]:
         return "number", f"digits {min(len(token), 20)}"
     if len(token) == 1:
         return token, token
-    kind = "word" if len(token) < 16 else "code"
+    kind = "word" if max(map(len, token.split("_"))) < 16 else "code"
     alphabet = "hex" if _HEX.fullmatch(token) else "upper" if token.isupper() else "mixed"
     return kind, f"{alphabet} {kind} {len(token) == 4}"
 
 
 def _code(text: str) -> int:
-    return crc32(text.encode())
+    return xxh3_64_intdigest(text.encode())
 
 
 def _mixed(*parts: np.ndarray) -> np.ndarray:
