@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ranktide.llm import textcnn
 from ranktide.llm.batches import per_worker, with_computed
 from ranktide.llm.textcnn import TextCnn, word_hashes
-from ranktide.operators.ranking import first_rows
 from ranktide.operators.skew import attach
 from ranktide.workspace import staged
 
@@ -49,12 +48,11 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     size = F.octet_length("text").alias("bytes")
     identity = [F.col("doc_id"), F.xxhash64("text").alias("content")]
     usable = docs.select(*identity, size).where(F.col("bytes") <= training.text_bytes).distinct()
-    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id", "content"]
-    drawn = first_rows(_labelled(usable, labels), training.documents, order, ["toxic"])
-    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("place"))
-    chosen = drawn.withColumn("bytes", so_far).where(F.col("bytes") <= training.text_bytes)
+    labelled = staged(_labelled(usable, labels))
+    clean, toxic = (_drawn(labelled.where(F.col("toxic") == label), training) for label in (0, 1))
 
-    sample = docs.select(*identity, "text").join(F.broadcast(staged(chosen)), ["doc_id", "content"])
+    chosen = F.broadcast(staged(clean.union(toxic)))
+    sample = docs.select(*identity, "text").join(chosen, ["doc_id", "content"])
     hashed = with_computed(
         sample.select("toxic", "place", "text").distinct(),
         ["text"],
@@ -115,6 +113,17 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(rows, known.groupBy("doc_id").agg(toxic.alias("toxic")), ["doc_id"])
 
 
+def _drawn(rows: DataFrame, training: Training) -> DataFrame:
+    """A random sample of ``rows`` within the bounds, numbered by ``place``."""
+    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id", "content"]
+    in_turn = Window.partitionBy("toxic").orderBy(order)
+    drawn = rows.orderBy(order).limit(training.documents)
+    counted = drawn.withColumns(
+        {"place": F.row_number().over(in_turn), "so_far": F.sum("bytes").over(in_turn)}
+    )
+    return counted.where(F.col("so_far") <= training.text_bytes)
+
+
 def _judged(scored: DataFrame, labels: DataFrame) -> DataFrame:
     scored = staged(scored.drop("text"))
     # Written out, so that the planner sees how few languages there are and moves no documents.
