@@ -112,15 +112,16 @@ def near_fingerprints(prints: DataFrame, hashing: SimHashing = SimHashing()) ->
         moved = points.withColumn("move", F.explode(constant(sorted(moves), "array<long>")))
         return moved.select("node", "home", (F.col("home") + F.col("move")).alias("cell"))
 
+    # For an even distance both sides are the same, and are shuffled once.
     half = hashing.max_distance // 2
-    left = cells_within(half)
-    right = cells_within(hashing.max_distance - half).toDF("other", "other_home", "other_cell")
-    meet = (F.col("cell") == F.col("other_cell")) & (F.col("node") < F.col("other"))
+    left, right = cells_within(half), cells_within(hashing.max_distance - half)
+    meet = F.expr("a.cell = b.cell AND a.node < b.node")
     # Equal points share all their cells; their own is enough.
-    once = (F.col("home") != F.col("other_home")) | (F.col("cell") == F.col("home"))
-    near = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= hashing.max_distance
+    once = F.expr("a.home != b.home OR a.cell = a.home")
+    near = F.expr("bit_count(a.node ^ b.node)") <= hashing.max_distance
     # The planner sizes a side before its rows are multiplied, and might broadcast it.
-    return left.join(right.hint("merge"), meet & once & near).select("node", "other")
+    pairs = left.alias("a").join(right.alias("b").hint("merge"), meet & once & near)
+    return pairs.select("a.node", F.col("b.node").alias("other"))
 
 
 def _with_fingerprint(rows: DataFrame, hashing: SimHashing) -> DataFrame:
