@@ -26,33 +26,32 @@ from ranktide.workspace import staged
 class Chunking:
     """Chunk sizes in bytes, and the shortest run of duplicate chunks that counts as a passage.
 
-    The defaults catch passages from about 50 words and leave sentences of under 100 bytes alone.
+    The defaults catch passages from about 50 words and leave single sentences alone.
     """
 
     shortest: int = 8
     average: int = 32
     longest: int = 96
-    shortest_passage: int = 100
+    shortest_passage: int = 128
 
     def __post_init__(self) -> None:
-        if not 0 < self.shortest < self.average <= self.longest:
+        if not 0 < self.shortest < self.average <= self.longest - 3:
             raise ValueError("chunk sizes must be positive and rise from shortest to longest")
 
     def borders(self, data: bytes) -> list[int]:
         """The offsets between the chunks of ``data``, both ends included.
 
-        None lies inside a character, for which a chunk may exceed ``longest`` by three bytes.
+        None lies inside a character. Where no hash is small for too long, as in a repeated word,
+        the cut is at the smallest one, so that it too depends on the content.
         """
-        continues = np.frombuffer(data, np.uint8) >> 6 == 0b10
-        small = gear_hashes(data) < (1 << GEAR_BITS) // (self.average - self.shortest)
-        offers = np.flatnonzero(small[:-1] & ~continues[1:]) + 1
+        inside_character = np.frombuffer(data, np.uint8)[1:] >> 6 == 0b10
+        hashes = np.where(inside_character, np.int32(1 << GEAR_BITS), gear_hashes(data)[:-1])
+        offers = np.flatnonzero(hashes < (1 << GEAR_BITS) // (self.average - self.shortest)) + 1
         borders = [last := 0]
         for offer in (*offers.tolist(), len(data)):
             while offer - last > self.longest:
-                last += self.longest
-                while last < offer and continues[last]:
-                    last += 1
-                borders.append(last)
+                allowed = hashes[last + self.shortest - 1 : last + self.longest]
+                borders.append(last := last + self.longest - int(allowed[::-1].argmin()))
             if offer - last >= self.shortest or last < offer == len(data):
                 borders.append(last := offer)
         return borders

@@ -28,7 +28,7 @@ def test_the_gear_hash_is_the_byte_by_byte_recurrence():
 def test_chunks_are_whole_characters_of_bounded_size(text):
     pieces = chunks(text)
     assert "".join(piece.decode() for piece in pieces) == text
-    assert all(CHUNKING.shortest <= len(piece) <= CHUNKING.longest + 3 for piece in pieces[:-1])
+    assert all(CHUNKING.shortest <= len(piece) <= CHUNKING.longest for piece in pieces[:-1])
 
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
@@ -36,6 +36,12 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
     assert len(set(chunks(text)) - set(chunks(text[:500] + "!" + text[500:]))) <= 3
 
 
+@pytest.mark.parametrize("word", ["The ", "et ", "kalomi ", "é"])
+def test_a_repeated_word_falls_into_the_same_chunks_after_any_beginning(word):
+    texts = [prose(seed, seed) + word * 900 for seed in range(1, 12)]
+    assert len({frozenset(chunks(text)[-12:-2]) for text in texts}) == 1
+
+
 def test_matches_one_pass_over_the_documents_in_order(spark, as_if_large):
     passage, other = prose(1, 60), prose(2, 200)
     texts = [
