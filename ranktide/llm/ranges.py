@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from ranktide.llm.expressions import constant
 
+# Rows that are looked at to place each border, which makes the ranges equal to within a tenth.
+ROWS_PER_BORDER = 100
+
 
 def even_borders(rows: DataFrame, value: Column) -> list[float]:
-    """Ascending borders that cut ``rows`` into one range of ``value`` per shuffle partition."""
+    """Ascending borders that cut ``rows`` into one range of ``value`` per shuffle partition.
+
+    They come from a sample, as in Spark's own sort, and only decide which task gets a row.
+    """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = constant([(part + 1) / ranges for part in range(ranges)], "array<double>")
     quantiles = F.percentile_approx(value.cast("double"), shares, max(1000, 10 * ranges))
-    return sorted(set((rows.agg(quantiles).first()[0] or [])[:-1]))
+    sample = rows.sample(min(1.0, ROWS_PER_BORDER * ranges / (rows.count() or 1)), seed=0)
+    return sorted(set((sample.agg(quantiles).first()[0] or [])[:-1]))
 
 
 def range_of(value: Column, borders: list[float]) -> Column:
