@@ -8,6 +8,7 @@ How many leaves to visit is measured rather than guessed: the true neighbours of
 queries are found by a scan, and the walk is widened until it reaches enough of them.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from ranktide.llm.kmeans_tree import KMeansTree
 from ranktide.operators.ranking import first_rows
 from ranktide.workspace import staged
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "query_id long, nearest array<struct<vec_id: long, leaf: int, score: double>>"
 
 
@@ -112,7 +115,11 @@ class VectorIndex:
             walk = _walk(self.tree, self.leaf_sizes, np.array(query))
             turns = {leaf: turn for turn, leaf in enumerate(walk, start=1)}
             needed += [turns[leaf] for leaf in homes.get(query_id, [])]
-        return int(np.quantile(needed or [1], self.settings.recall, method="inverted_cdf"))
+        needed = np.array(needed or [1])
+        visits = int(np.quantile(needed, self.settings.recall, method="inverted_cdf"))
+        reached, leaves = np.mean(needed <= visits), len(self.leaf_sizes)
+        log.info("visiting %d of %d leaves gives a recall of %.3f", visits, leaves, reached)
+        return visits
 
     def _routed(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
         """Add the ``leaves`` to visit: as calibrated, and more while they hold too few vectors."""
