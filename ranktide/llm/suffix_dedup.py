@@ -15,6 +15,7 @@ array, which is built in independent blocks:
    anchors, and at last with the whole window as the anchor, under which no stretches differ.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -32,7 +33,10 @@ from ranktide.llm.rolling import sliding_minima, substring_hashes
 from ranktide.llm.spans import SPANS, merged, without
 from ranktide.llm.suffix_sort import substrings, suffix_buckets
 from ranktide.operators.skew import attach
-from ranktide.workspace import staged
+from ranktide.workspace import release, staged
+
+# The anchor's share of a window in each pass. Every pass cuts a stretch into about seven.
+ANCHOR_SHARES = (1 / 4, 9 / 10, 79 / 80, 1)
 
 # The most different stretches that are sorted together under one anchor.
 CROWD = 256
@@ -61,19 +65,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
         raise ValueError("length must be at least 2")
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
     texts = docs.select(key, F.col("text").cast("binary").alias("data"))
-    anchor_lengths = sorted({length // 4 or 1, length - length // 16, length})
+    anchor_lengths = sorted({math.ceil(length * share) for share in ANCHOR_SHARES})
     repeats = _repeats(texts.where(F.length("data") >= length), length, anchor_lengths, crowd)
-    covered = F.array("first", F.col("last") + length)
-    found = repeats.groupBy("key").agg(F.flatten(F.collect_set(covered)).alias("covered"))
 
-    rows = attach(docs.select(key, F.struct("*").alias("row")), found, ["key"], "left")
-    marked = rows.select(F.col("row").withField("removed", F.col("covered")).alias("row"))
-    fields = f"removed {SPANS}, kept binary"
-    return with_computed(marked.select("row.*"), ["text", "removed"], fields, _cut)
+    rows = attach(docs.select(key, F.struct("*").alias("row")), repeats, ["key"], "left")
+    marked = rows.select(F.col("row").withField("removed", F.col("edges")).alias("row"))
+    fields, cut = f"removed {SPANS}, kept binary", partial(_cut, length=length)
+    return with_computed(marked.select("row.*"), ["text", "removed"], fields, cut)
 
 
 def _repeats(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
-    """``key, first, last``: ranges of the positions in ``texts`` where a repeated window starts."""
+    """``key, edges``: where each text's runs of repeated windows begin and end, in turn."""
     anchor_length, *longer = anchor_lengths
     places = _shared_places(texts, length, anchor_length)
     example = F.min(F.struct("key", "start", "windows", "weight")).alias("example")
@@ -81,22 +83,31 @@ def _repeats(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowd
     variants = variants.select(*STRETCH, "copies", "example.*")
     rivals = staged(_rival_stretches(variants, texts, length))
 
-    whole = F.lit(0).alias("first"), (F.col("windows") - 1).alias("last")
-    within = variants.where(F.col("copies") > 1).select(*STRETCH, *whole)
     crowded = rivals.where(F.col("crowd") > crowd).select(F.struct(STRETCH).alias("key"), "data")
     if longer and not crowded.isEmpty():
-        rivals = rivals.where(F.col("crowd") <= crowd)
-        refined = _repeats(crowded, length, longer, crowd)
-        within = within.union(refined.select("key.*", "first", "last"))
-    blocks = rivals.select(*STRETCH, "data").repartition("anchor").sortWithinPartitions("anchor")
-    fields = "anchor long, digest long, first long, last long"
-    within = within.union(blocks.mapInArrow(partial(_sort_blocks, length=length), fields))
-
-    ranges = within.groupBy(STRETCH).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    located = attach(places, ranges, STRETCH).select("key", "start", F.inline("ranges"))
-    return located.select(
-        "key", *[(F.col("start") + F.col(end)).alias(end) for end in ("first", "last")]
+        refined = _repeats(crowded, length, longer, crowd).select("key.*", "edges")
+        partly = _sorted(rivals.where(F.col("crowd") <= crowd), length).union(staged(refined))
+    else:
+        partly = _sorted(rivals, length)
+    whole = F.array(F.lit(0), "windows").alias("edges"), F.lit(True).alias("whole")
+    copied = variants.where(F.col("copies") > 1).select(*STRETCH, *whole)
+    within = (
+        copied.unionByName(partly, allowMissingColumns=True)
+        .groupBy(STRETCH)
+        .agg(F.max(F.struct("whole", "edges"))["edges"].alias("edges"))
     )
+    located = F.transform("edges", lambda edge: F.col("start") + edge)
+    edges = let(F.sort_array(F.flatten(F.collect_set(located))), _joined_up)
+    return attach(places, within, STRETCH).groupBy("key").agg(edges.alias("edges"))
+
+
+def _joined_up(edges: Column) -> Column:
+    """The ascending ``edges`` of disjoint runs, without those at which two runs touch."""
+
+    def is_alone(edge: Column, at: Column) -> Column:
+        return ~(edge.eqNullSafe(F.get(edges, at - 1)) | edge.eqNullSafe(F.get(edges, at + 1)))
+
+    return F.filter(edges, is_alone)
 
 
 def _shared_places(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -105,10 +116,12 @@ def _shared_places(texts: DataFrame, length: int, anchor_length: int) -> DataFra
     def listed(data: bytes) -> tuple[list]:
         return (list(_stretches(data, length, anchor_length)),)
 
-    cut = with_computed(texts, ["data"], f"places {_PLACES}", listed, drop=["data"])
-    places = staged(cut).select("key", F.inline("places"))
-    shared = places.groupBy("anchor").agg(F.sum("weight").alias("seen")).where(F.col("seen") > 1)
-    return staged(attach(places, shared, ["anchor"], "left_semi"))
+    cut = staged(with_computed(texts, ["data"], f"places {_PLACES}", listed, drop=["data"]))
+    places = cut.select("key", F.inline("places"))
+    anchors = places.groupBy("anchor").agg(F.sum("weight").alias("seen")).where(F.col("seen") > 1)
+    shared = staged(attach(places, anchors, ["anchor"], "left_semi"))
+    release(cut)
+    return shared
 
 
 def _rival_stretches(variants: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -146,6 +159,16 @@ def _stretches(data: bytes, length: int, anchor_length: int) -> Iterator[tuple]:
                 yield anchors.item(begin), digest, offset + start, windows, 1 + periodic
 
 
+def _sorted(stretches: DataFrame, length: int) -> DataFrame:
+    """The ``edges`` of the windows in each stretch that equal another under the same anchor."""
+    # Fixed, because adaptive execution merges tasks by their bytes, and these are costly bytes.
+    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = stretches.select(*STRETCH, "data").repartition(tasks, "anchor")
+    return dealt.sortWithinPartitions("anchor").mapInArrow(
+        partial(_sort_blocks, length=length), "anchor long, digest long, edges array<int>"
+    )
+
+
 def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Gather whole anchors into blocks and find the repeated windows of each block."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -162,7 +185,7 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 
 def _block_repeats(block: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatch:
-    """Per stretch, the ranges of windows that equal a neighbour in the block's suffix array."""
+    """Per stretch, the runs of windows that equal a neighbour in the block's suffix array."""
     anchors, digests, stretches = zip(*block)
     data = b"".join(stretches)
     offsets = np.cumsum([0, *map(len, stretches)])
@@ -174,18 +197,17 @@ def _block_repeats(block: list[tuple[int, int, bytes]], length: int) -> pa.Recor
         equal = in_order[1:] == in_order[:-1]
         repeated[bucket[1:][equal]] = repeated[bucket[:-1][equal]] = True
 
-    firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(offsets, firsts, side="right") - 1
-    return pa.record_batch(
-        {
-            "anchor": np.array(anchors)[owners],
-            "digest": np.array(digests)[owners],
-            "first": firsts - offsets[owners],
-            "last": ends - 1 - offsets[owners],
-        }
+    edges = np.flatnonzero(np.diff(repeated, prepend=False))
+    owners = np.searchsorted(offsets, edges, side="right") - 1
+    listed, firsts = np.unique(owners, return_index=True)
+    own_edges = pa.ListArray.from_arrays(
+        np.append(firsts, len(edges)).astype(np.int32), (edges - offsets[owners]).astype(np.int32)
     )
+    columns = np.array(anchors)[listed], np.array(digests)[listed], own_edges
+    return pa.record_batch(list(columns), names=[*STRETCH, "edges"])
 
 
-def _cut(data: bytes, covered: np.ndarray | None) -> tuple[list, bytes]:
-    runs = [] if covered is None else merged(covered.reshape(-1, 2).tolist())
+def _cut(data: bytes, edges: np.ndarray | None, length: int) -> tuple[list, bytes]:
+    starts = [] if edges is None else edges.reshape(-1, 2).tolist()
+    runs = merged((first, after - 1 + length) for first, after in starts)
     return runs, without(data, runs)
