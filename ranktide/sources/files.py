@@ -13,19 +13,19 @@ _OWN_OUTPUT_MARK = "_RANKTIDE"
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -33,7 +33,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
@@ -44,29 +44,23 @@ def literal(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or no in the length of a file, so that a torn write reads as no."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(bytearray(b"1" if raised else b""))
 
 
 def is_flagged(spark: SparkSession, path: str) -> bool:
     """What ``set_flag`` last recorded; no if it never did."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder that this application made."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
-
-
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise if nothing is there."""
     if not exists(spark, path):
@@ -88,6 +82,7 @@ def own_output(spark: SparkSession, path: str) -> Iterator[None]:
     set_flag(spark, f"{path}/{_OWN_OUTPUT_MARK}", True)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

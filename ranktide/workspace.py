@@ -64,4 +64,5 @@ def staged(rows: DataFrame) -> DataFrame:
 def release(*tables: DataFrame) -> None:
     """Delete the files of tables that ``staged`` returned and that nothing will read again."""
     for table in tables:
-        files.remove(table.sparkSession, _STAGED_FOLDERS.pop(table))
+        system, own_folder = files.resolve(table.sparkSession, _STAGED_FOLDERS.pop(table))
+        system.delete(own_folder, True)
