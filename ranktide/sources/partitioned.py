@@ -59,12 +59,12 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their partitions."""
-        self._finish_merge()
+        self.finish_merge()
         appending(self._writer(rows)).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that occurs in ``rows`` by its rows; others are not touched."""
-        self._finish_merge()
+        self.finish_merge()
         self._swap(rows)
 
     def clear(self, key: Key) -> None:
@@ -79,15 +79,21 @@ class PartitionedTable:
         its rows. So the new content is first written aside, and a swap that was cut short is
         repeated from there by the next write.
         """
-        self._finish_merge()
+        self.finish_merge()
         rows = combine(self.read(keys))
         if partition_folders(self.spark, self.path, self.column, keys):
             rows.select(self.schema.names).write.mode("overwrite").parquet(self._merged)
             files.set_flag(self.spark, self._swap_due, True)
-            self._finish_merge()
+            self.finish_merge()
         else:
             self.replace(rows)
 
+    def finish_merge(self) -> None:
+        """Complete a merge that a stop cut short. Every write does so first."""
+        if files.is_flagged(self.spark, self._swap_due):
+            self._swap(self.spark.read.parquet(self._merged))
+            files.set_flag(self.spark, self._swap_due, False)
+
     @property
     def _merged(self) -> str:
         return f"{self.path}/_merge/rows"
@@ -96,11 +102,6 @@ class PartitionedTable:
     def _swap_due(self) -> str:
         return f"{self.path}/_merge/swap_due"
 
-    def _finish_merge(self) -> None:
-        if files.is_flagged(self.spark, self._swap_due):
-            self._swap(self.spark.read.parquet(self._merged))
-            files.set_flag(self.spark, self._swap_due, False)
-
     def _empty(self, folder: str) -> None:
         no_rows(self.spark, self.schema).drop(self.column).write.mode("overwrite").parquet(folder)
 

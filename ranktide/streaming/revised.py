@@ -40,8 +40,10 @@ class RevisedTable:
     ) -> DataFrame:
         """The rows of all or some ``partitions``, as they are or as they were ``before`` a batch.
 
-        ``narrowed`` may pick keys before anything is shuffled.
+        Only the writer may pass ``before``. ``narrowed`` can pick keys before any shuffle.
         """
+        if before is not None:
+            self.settled.finish_merge()
         recent = self.recent.read().drop("slot")
         if partitions is not None:
             partitions = list(partitions)

@@ -13,6 +13,7 @@ from ranktide.parallel import side_by_side
 from ranktide.plans import streams_sql
 from ranktide.plans.common import read_tables, with_doubles
 from ranktide.schemas import COUNT, declare
+from ranktide.sources.partitioned import PartitionedTable
 from ranktide.sources.tables import stream_path
 from ranktide.streaming import revised
 from ranktide.streaming.facts import PeriodFigures
@@ -132,18 +133,32 @@ def test_a_run_added_after_its_facts_gets_their_full_figures(spark, tmp_path):
     assert values(known.read(), "position", "impressions") == [(7, 20)]
 
 
-def test_sums_survive_folding_empty_batches_and_replays(spark, tmp_path, monkeypatch):
+def test_sums_survive_empty_batches_replays_and_a_stop_while_folding(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(revised, "RECENT_BATCHES", 2)
     schema = declare(key=COUNT, total=COUNT, part=COUNT)
     totals = revised.RevisedTable(spark, str(tmp_path), schema, ["key"], "part")
-    keys_of_batch = [6, 0, 3, 1, 2]
-    for batch_id in (0, 1, 2, 2, 3, 3, 4):
+    keys_of_batch, swap = [6, 0, 3, 1, 6], PartitionedTable._swap
+
+    def add(batch_id):
         ones = spark.range(keys_of_batch[batch_id]).selectExpr("id key", "1L total", "id % 2 part")
         stored = totals.read(before=batch_id).join(ones, "key", "left_semi")
         added = stored.union(ones).groupBy("key", "part").agg(F.sum("total").alias("total"))
         totals.revise(added, batch_id)
-    assert values(totals.read().orderBy("key"), "total") == [4, 3, 2, 1, 1, 1]
-    assert totals.recent.read().count() == 3 + 1 + 2 and totals.settled.read().count() == 6
+
+    def stop_halfway(self, rows):
+        if self is not totals.settled:
+            return swap(self, rows)
+        self.clear(0)
+        raise InterruptedError
+
+    for batch_id in (0, 1, 2, 2, 3, 3):
+        add(batch_id)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_swap", stop_halfway)
+        add(4)
+    add(4)
+    assert values(totals.read().orderBy("key"), "total") == [4, 3, 3, 2, 2, 2]
+    assert totals.recent.read().count() == 3 + 1 + 6 and totals.settled.read().count() == 6
 
 
 def test_a_late_failure_joins_bursts_across_midnight(spark, tmp_path):
