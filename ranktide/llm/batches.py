@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 # Rows whose values and results exist as Python objects at one time.
 ROWS_AT_ONCE = 256
 
+# The JVM and the worker each hold a batch several times over, outside the executor's heap. At
+# Spark's default of 64 MB that is some hundred megabytes a task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def with_computed(
     rows: DataFrame,
@@ -24,7 +28,11 @@ def with_computed(
 
     ``compute`` is called with each row's ``inputs``. It gets texts as UTF-8 bytes, empty for
     null, and lists of numbers as numpy arrays. A field takes the place of a column of its name.
+
+    A session that leaves the size of Arrow batches unset is given ``BATCH_BYTES``.
     """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, BATCH_BYTES))
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
     read = [rows.columns.index(name) for name in inputs]

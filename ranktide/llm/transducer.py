@@ -39,6 +39,9 @@ class MergeTransducer:
         self._survivors: dict[Tokens, bool] = {}
         self.arcs = 0
 
+    def __del__(self) -> None:
+        self._forget()
+
     def encode(self, piece: bytes) -> list[int]:
         """The ids of ``piece``, in time linear in its length. A token is encoded as itself."""
         if piece in self._ranks:
