@@ -19,7 +19,7 @@ from ranktide.llm.batches import with_computed
 from ranktide.llm.rolling import GEAR_BITS, gear_hashes
 from ranktide.llm.spans import SPANS, Span, without
 from ranktide.operators.skew import attach
-from ranktide.workspace import staged
+from ranktide.workspace import release, staged
 
 
 @dataclass(frozen=True)
@@ -69,26 +69,9 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     Rows without an id come after all others. Repeated rows are one document: they do not count
     against each other and get the same result. A null text comes back empty.
     """
-
-    def digests(data: bytes) -> tuple[np.ndarray]:
-        return (np.unique(_digests(data, chunking.borders(data))),)
-
     last_places = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
     place = F.coalesce("doc_id", last_places).alias("place")
-    listed = with_computed(
-        docs.select(place, "text"), ["text"], "digests array<long>", digests, drop=["text"]
-    )
-    chunks = staged(listed).select("place", F.explode("digests").alias("digest"))
-    holders = chunks.groupBy("digest").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    shared = holders.where(F.col("first") < F.col("last")).drop("last")
-    borrowed = F.when(F.col("place") > F.col("first"), F.col("digest"))
-    verdicts = (
-        attach(chunks, shared, ["digest"])
-        .groupBy("place")
-        .agg(F.collect_set("digest").alias("shared"), F.collect_set(borrowed).alias("borrowed"))
-    )
+    verdicts = _verdicts(docs.select(place, "text"), chunking)
 
     # Each list of digests travels under the name of the result that it decides.
     rows = attach(docs.select(place, F.struct("*").alias("row")), verdicts, ["place"], "left")
@@ -102,6 +85,28 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     )
 
 
+def _verdicts(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per ``place``, the digests ``shared`` with any other and ``borrowed`` from an earlier one."""
+
+    def digests(data: bytes) -> tuple[np.ndarray]:
+        return (np.unique(_digests(data, chunking.borders(data))),)
+
+    listed = staged(with_computed(texts, ["text"], "digests array<long>", digests, drop=["text"]))
+    chunks = listed.select("place", F.explode("digests").alias("digest"))
+    holders = chunks.groupBy("digest").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    shared = staged(holders.where(F.col("first") < F.col("last")).drop("last"))
+    borrowed = F.when(F.col("place") > F.col("first"), F.col("digest"))
+    verdicts = staged(
+        attach(chunks, shared, ["digest"])
+        .groupBy("place")
+        .agg(F.collect_set("digest").alias("shared"), F.collect_set(borrowed).alias("borrowed"))
+    )
+    release(listed, shared)
+    return verdicts
+
+
 def _digests(data: bytes, borders: list[int]) -> np.ndarray:
     digests = [xxh3_64_digest(data[start:end]) for start, end in pairwise(borders)]
     return np.frombuffer(b"".join(digests), np.int64)
