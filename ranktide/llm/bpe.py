@@ -22,7 +22,7 @@ from ranktide.llm.transducer import MergeTransducer, Utf8Stream
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The most pieces whose ids a worker remembers.
-PIECES_KEPT = 300_000
+PIECES_KEPT = 170_000
 
 # Ids that the decoder takes in one step.
 IDS_AT_ONCE = 4096

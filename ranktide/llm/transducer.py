@@ -16,12 +16,8 @@ from itertools import pairwise
 
 Tokens = tuple[int, ...]
 
-# The arcs out of a state by input byte, and under ``PENDING`` the bytes that name the state.
-State = dict
-PENDING = -1
-
-# The most arcs that a transducer holds, at about 300 bytes each with all that belongs to them.
-MAX_ARCS = 400_000
+# The most arcs that a transducer holds, at about 200 bytes each with all that belongs to them.
+MAX_ARCS = 340_000
 
 _BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -34,13 +30,15 @@ class MergeTransducer:
         self._spelling = {rank: token for token, rank in ranks.items()}
         self._trie = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._max_arcs = max_arcs
-        self._states: dict[bytes, State] = {}
+        # From a state and an input byte, joined, to the number of those bytes that the arc emits.
+        self._arcs: dict[bytes, int] = {}
         self._final_outputs: dict[bytes, Tokens] = {}
         self._survivors: dict[Tokens, bool] = {}
-        self.arcs = 0
 
-    def __del__(self) -> None:
-        self._forget()
+    @property
+    def arcs(self) -> int:
+        """How many arcs are built at present."""
+        return len(self._arcs)
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of ``piece``, in time linear in its length. A token is encoded as itself."""
@@ -52,11 +50,15 @@ class MergeTransducer:
 
     def read(self, data: bytes, pending: bytes = b"") -> tuple[list[int], bytes]:
         """From the state ``pending``: the ids that ``data`` settles, and the state after it."""
-        state, ids = self._state(pending), []
-        for byte in data:
-            state, emitted = state.get(byte) or self._add_arc(state, byte)
-            ids += emitted
-        return ids, state[PENDING]
+        data, arcs = pending + data, self._arcs
+        start, ids = 0, []
+        for end in range(len(pending) + 1, len(data) + 1):
+            if (emitted := arcs.get(read := data[start:end])) is None:
+                emitted = self._add_arc(read)
+            if emitted:
+                ids += self.final_output(read[:emitted])
+                start += emitted
+        return ids, data[start:]
 
     def final_output(self, pending: bytes) -> Tokens:
         """The output if the input ends in this state: that of the one guess that survives."""
@@ -72,30 +74,19 @@ class MergeTransducer:
                     return tokens
         return ()
 
-    def _state(self, pending: bytes) -> State:
-        return self._states.get(pending) or self._states.setdefault(pending, {PENDING: pending})
-
-    def _add_arc(self, state: State, byte: int) -> tuple[State, Tokens]:
-        read = state[PENDING] + _BYTES[byte]
+    def _add_arc(self, read: bytes) -> int:
         if self.arcs >= self._max_arcs:
-            self._forget()
+            for built in (self._arcs, self._final_outputs, self._survivors):
+                built.clear()
         cuts = [cut for cut in range(len(read)) if read[cut:] in self._trie]
         guesses = [self.final_output(read[:cut]) for cut in cuts]
-        agreed: Tokens = ()
+        emitted = 0
         for token, other in zip(min(guesses), max(guesses)):
             if token != other:
                 break
-            agreed += (token,)
-            read = read[len(self._spelling[token]) :]
-        self.arcs += 1
-        state[byte] = arc = self._state(read), agreed
-        return arc
-
-    def _forget(self) -> None:
-        # States refer to each other in cycles, so they are emptied to be freed at once.
-        for built in (*self._states.values(), self._states, self._final_outputs, self._survivors):
-            built.clear()
-        self.arcs = 0
+            emitted += len(self._spelling[token])
+        self._arcs[read] = emitted
+        return emitted
 
     def _merge_apart(self, *tokens: int) -> bool:
         """Whether merging the bytes of one or two ``tokens`` gives back just those."""
