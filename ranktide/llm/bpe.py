@@ -5,6 +5,7 @@ Python worker keeps the part of the transducer that it has built from one task t
 """
 
 import base64
+import sys
 from array import array
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -21,6 +22,20 @@ from ranktide.llm.transducer import MergeTransducer, Utf8Stream
 # The pieces that are encoded separately: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16, as hexadecimal code points. tiktoken
+# splits by version 16, where they are unassigned, while ``regex`` knows them.
+AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
+# A code point that no version of Unicode will assign.
+NONCHARACTER = 0xFFFF
+
 # The most pieces whose ids a worker remembers.
 PIECES_KEPT = 170_000
 
@@ -63,7 +78,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``. There are no special tokens."""
-        pieces = self.pattern.findall(text, concurrent=False)
+        pieces = self._split(text)
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), np.intc)
 
     def decode_stream(self, ids: np.ndarray, step: int = IDS_AT_ONCE) -> Iterator[str]:
@@ -76,6 +91,23 @@ class Tokenizer:
             yield stream.feed(tokens.buffers()[2][: tokens.total_values_length].to_pybytes())
         yield stream.close()
 
+    def _split(self, text: str) -> list[str]:
+        """The pattern's matches, with the characters ``AFTER_UNICODE_16`` read as unassigned."""
+        if not text.isascii():
+            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            if (newer := self._is_newer.take(points)).any():
+                masked = np.where(newer, NONCHARACTER, points).astype("<u4")
+                matches = self.pattern.finditer(masked.tobytes().decode("utf-32-le"))
+                return [text[match.start() : match.end()] for match in matches]
+        return self.pattern.findall(text, concurrent=False)
+
+    @cached_property
+    def _is_newer(self) -> np.ndarray:
+        newer = np.zeros(sys.maxunicode + 1, bool)
+        for first, _, last in (run.partition("-") for run in AFTER_UNICODE_16):
+            newer[int(first, 16) : int(last or first, 16) + 1] = True
+        return newer
+
     @cached_property
     def _packed_ids(self) -> _PackedIds:
         return _PackedIds(MergeTransducer(self.ranks))

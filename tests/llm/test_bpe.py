@@ -1,6 +1,7 @@
 """The transducer against tiktoken, and decoding against whole-text decoding."""
 
 import os
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,22 @@ def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(tokenizer, libra
     assert "".join(tokenizer.decode_stream(ids, step=1)) == text
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_tiktoken_classes_it(kind):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    matched = bytes(bpe.Tokenizer(ranks, kind).encode(text).tolist()).decode()
+    assert not set(matched) ^ set(library.decode(library.encode_ordinary(text)))
+
+
+@pytest.mark.parametrize("text", ["a\u088f's é", "\ufeff1\U00011de0'll \U000323b0't \uffff"])
+def test_characters_newer_than_tiktoken_split_like_symbols(tokenizer, library, text):
+    ids = tokenizer.encode(text)
+    assert ids.tolist() == library.encode_ordinary(text)
+    assert "".join(tokenizer.decode_stream(ids)) == text
+
+
 @settings(deadline=None, max_examples=100)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1))
 def test_any_ranks_are_followed_even_if_arcs_are_forgotten(merges, text):
