@@ -7,7 +7,8 @@ expected number of times, rounded up or down. Documents are lined up by size, wh
 words within one document of its target.
 
 The running sums are taken in ranges of that order and joined up afterwards, so the largest source
-is spread over all tasks like any other.
+is spread over all tasks like any other. Only sizes are lined up, never texts, which would gather
+the longest ones in one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,12 +21,15 @@ from ranktide.llm.expressions import WORD, constant, or_empty
 from ranktide.llm.ranges import even_borders, range_of
 from ranktide.operators.ranking import with_row_number
 from ranktide.operators.skew import attach
-from ranktide.workspace import staged
+from ranktide.workspace import release, staged
 
 # Expected copies are summed as integers with this many binary places, so that the sums are exact
 # and do not depend on how the rows are partitioned.
 PLACES = 24
 
+# Rows that agree in these columns repeat one document.
+DOCUMENT = ("doc_id", "source", "identity")
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -45,9 +49,13 @@ class Mixture:
 
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix_plan`` takes it."""
+    """The mixed corpus: each row of ``docs`` as often as ``mix_plan`` takes it.
+
+    The texts stay where they are if the plan proves small enough to broadcast. Otherwise they are
+    shuffled once, by a hash, so that every task gets its share of the long ones.
+    """
     rows = docs.select(F.struct("*").alias("row"), *_measures())
-    drawn = _with_copies(rows, staged(docs.select(_measures())), mixture)
+    drawn = _with_copies(rows.drop("size"), rows.drop("row"), mixture)
     return drawn.select(F.inline(F.array_repeat("row", "copies")))
 
 
@@ -59,7 +67,7 @@ def mix_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     seed give the same plan.
     """
     sizes = staged(docs.select(_measures()))
-    drawn = _with_copies(sizes, sizes, mixture)
+    drawn = _with_copies(sizes.drop("size"), sizes, mixture)
     return drawn.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -104,36 +112,57 @@ def _with_weight(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
 
 
 def _with_copies(rows: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """Draw the ``copies`` of ``rows``. ``sizes`` has the same rows, and is cheap to read again."""
+    """Draw the ``copies`` of ``rows``, which have the columns ``DOCUMENT``.
+
+    ``sizes`` has the ``_measures`` of the same rows. The rows of one document are drawn as one
+    piece of the line, and share its copies as evenly as they can.
+    """
+    documents = staged(sizes.groupBy(*DOCUMENT, "size").agg(F.count("*").alias("rows")))
+    drawn = staged(_drawn(documents, mixture))
+    release(documents)
+
+    divides = F.col("copies") % F.col("rows") == 0
+    dealt = attach(rows, drawn.where(divides), DOCUMENT).withColumn("turn", F.lit(1))
+    if not (uneven := drawn.where(~divides)).isEmpty():
+        content = F.xxhash64(F.struct(rows.columns).cast("string"))
+        order = F.struct(content, F.monotonically_increasing_id())
+        repeats = staged(attach(rows, uneven, DOCUMENT).withColumn("order", order))
+        in_turn = with_row_number(repeats, "turn", ["order"], DOCUMENT)
+        dealt = dealt.unionByName(in_turn.drop("order"))
+    return dealt.withColumn("copies", F.expr("int((copies + turn - 1) div rows)"))
+
+
+def _drawn(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the ``copies`` that a document's ``rows`` get together, and its source's figures."""
     lot = F.xxhash64(F.lit(mixture.seed), "identity")
     place = F.col("size") + lot / 2.0**65
-    borders = even_borders(sizes, place)
+    borders = even_borders(documents, place)
+    ranged = documents.withColumn("range", range_of(place, borders))
     part = ["source", "range"]
 
-    tally = staged(sizes.groupBy("source", range_of(place, borders).alias("range")).count())
+    words = F.sum(F.col("size") * F.col("rows")).alias("size")
+    tally = staged(ranged.groupBy(part).agg(F.sum("rows").alias("rows"), words))
     expected = F.round(F.try_divide("target", "source_size") * 2**PLACES).cast("long")
-    parts = attach(tally, source_targets(sizes, mixture), ["source"])
+    parts = attach(tally, source_targets(tally, mixture), ["source"])
     parts = parts.withColumn("expected", F.zeroifnull(expected))
-    length = F.col("count") * F.col("expected")
+    length = F.col("rows") * F.col("expected")
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "source"), 64 - PLACES)
     before = F.sum(length).over(Window.partitionBy("source").orderBy("range")) - length
-    parts = parts.withColumn("start", offset + before).drop("count")
+    parts = parts.withColumn("start", offset + before).drop("rows", "size")
 
     # Each part's row leads its documents through their one shuffle, in place of a join.
-    lined_up = rows.withColumn("range", range_of(place, borders)).unionByName(
-        parts, allowMissingColumns=True
-    )
+    lined_up = ranged.unionByName(parts, allowMissingColumns=True)
     so_far = (
         Window.partitionBy(part)
-        .orderBy(F.asc_nulls_first("size"), lot)
+        .orderBy(F.asc_nulls_first("size"), lot, "doc_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = {name: F.first(name).over(so_far) for name in parts.columns if name not in part}
     informed = (
         lined_up.repartitionById(len(borders) + 1, "range")
-        .withColumns({**carried, "documents": F.count("size").over(so_far)})
-        .where(F.col("documents") > 0)
+        .withColumns({**carried, "rows_so_far": F.sum("rows").over(so_far)})
+        .where(F.col("rows_so_far") > 0)
     )
-    end = F.col("start") + F.col("documents") * F.col("expected")
-    crossed = F.shiftright(end, PLACES) - F.shiftright(end - F.col("expected"), PLACES)
-    return informed.withColumn("copies", crossed.cast("int"))
+    end = F.col("start") + F.col("rows_so_far") * F.col("expected")
+    crossed = F.shiftright(end, PLACES) - F.shiftright(end - length, PLACES)
+    return informed.select(*documents.columns, "source_size", "target", crossed.alias("copies"))

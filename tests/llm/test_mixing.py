@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranktide.llm.mixing import Mixture, mix, mix_plan
+from ranktide.operators import slices
 from tests.llm.corpus import documents, plan_of
 
 MIXTURE = Mixture((3, 1, 2), budget=1.5, max_repeats=2)
@@ -72,3 +73,32 @@ def test_another_seed_draws_other_documents(spark, rows):
     docs = documents(spark, rows)
     one, other = (set(mix(docs, Mixture((1,), 0.3, seed=seed)).collect()) for seed in (1, 2))
     assert one != other
+
+
+def test_the_longest_texts_do_not_gather_in_one_task(spark, as_if_large):
+    rows = [sized(doc, "web", 2000 if doc % 10 == 0 else 5) for doc in range(2000)]
+    mixed = mix(documents(spark, rows), MIXTURE)
+    loads = [row[1] for row in mixed.groupBy(F.spark_partition_id()).sum("n_chars").collect()]
+    assert max(loads) < sum(loads) / 4
+
+
+def test_a_row_repeated_very_often_is_dealt_its_copies_by_many_tasks(
+    spark, rows, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(slices, "LARGE_GROUP", 100)
+    docs = documents(spark, [*rows, *[sized(-1, "echo", 10)] * 1501])
+    plan = mix_plan(docs, Mixture({"echo": 1, "hot": 4})).withColumn("task", F.spark_partition_id())
+    echoes = [row for row in plan.collect() if row.source == "echo"]
+    assert len(echoes) == 1501 and {row.copies for row in echoes} == {1, 2}
+    assert abs(sum(row.copies * row.size for row in echoes) - echoes[0].target) <= 10
+    # The eight slices go to tasks by a hash, so a task may get several.
+    assert max(Counter(row.task for row in echoes).values()) < len(echoes) / 2
+
+
+def test_rows_that_repeat_a_document_keep_their_other_columns(spark):
+    rows = [(1, "one two", lang, "web") for lang in ("de", "en", "es", "fr")]
+    one, other = (
+        Counter(row.lang for row in mix(documents(spark, order, parts), MIXTURE).collect())
+        for order, parts in [(rows, 1), (rows[::-1], 3)]
+    )
+    assert one == other and sorted(one.values()) == [1, 1, 2, 2]
