@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.dates import PERIOD_DAYS, PERIOD_LAGS, days_in_periods, on_days
 from ranktide.functions.decimals import hundredths, rounded_ratio, wide
 from ranktide.operators.runs import counted_runs
+from ranktide.operators.skew import summed_by_key
 from ranktide.operators.watchlist import only_tracked, possibly_tracked
 from ranktide.schemas import POSITION, RATE, SERIES, SERIES_SORT_KEY
 
@@ -39,6 +40,11 @@ def summed_measures() -> list[Column]:
     return [F.sum(name).alias(name) for name in MEASURES]
 
 
+def daily_sums(facts: DataFrame) -> DataFrame:
+    """The summed measures of the usable facts per series and ``date``."""
+    return usable_facts(facts).groupBy(*SERIES, "date").agg(*summed_measures())
+
+
 def mean_position(position_sum: str = "position_sum", impressions: str = "impressions") -> Column:
     """The impression-weighted mean position at two decimals."""
     return rounded_ratio(F.col(position_sum), wide(impressions) * 100, POSITION)
@@ -124,8 +130,7 @@ def daily_rolling_position(facts: DataFrame, config: DataFrame) -> DataFrame:
 
     The window runs over daily sums, so it holds one row per calendar day of a series.
     """
-    candidates = possibly_tracked(usable_facts(facts), config)
-    daily = candidates.groupBy(*SERIES, "date").agg(*summed_measures())
+    daily = summed_by_key(possibly_tracked(facts, config), SERIES_SORT_KEY, daily_sums)
     trailing = (
         Window.partitionBy(SERIES_SORT_KEY)
         .orderBy(F.unix_date("date"))

@@ -1,7 +1,7 @@
 """The calendar of runs.
 
-However large a table is, it has at most one distinct date per calendar day. Such lists are the
-only data that operators fetch into Python: as literals they prune partitions before any scan.
+However large a table is, it has at most one distinct date per calendar day. Apart from counts, such
+lists are all that operators fetch into Python: as literals they prune partitions before any scan.
 """
 
 from collections.abc import Sequence

@@ -1,6 +1,7 @@
-"""Joins and sorts that stay parallel when one key holds a large share of the rows."""
+"""Joins, sums and sorts that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,12 @@ from pyspark.sql import functions as F
 # Rows per side of one tile of a many-to-many join, so about a million pairs a tile.
 TILE_ROWS = 1000
 
+# About this many rows go to one task of ``summed_by_key``.
+TASK_ROWS = 500_000
+
+# Hot keys are found by counting rows in this many hash buckets, however many keys there are.
+KEY_BUCKETS = 4096
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +31,29 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def summed_by_key(
+    rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``summarise(rows)``, for sums that never mix two keys and are nearly as many as the rows.
+
+    Left to itself, Spark would hold the sums of a whole input split in one task and shuffle them
+    anew for each grouping. Here the rows are dealt out by key once, to as many tasks as their
+    number calls for, and all grouping happens in place. Only hot keys, which would swamp a task,
+    are still summed before they move. Rows are counted first, so ``rows`` is read more than once.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = TASK_ROWS + sum(sizes.values()) / KEY_BUCKETS
+    hot = [number for number, size in sizes.items() if size > most]
+    tasks = math.ceil(sum(size for size in sizes.values() if size <= most) / TASK_ROWS)
+
+    usual = rows.where(~bucket.isin(hot)) if hot else rows
+    # Adaptive execution makes better use of the cores while there are too few rows to fill them.
+    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+    sums = summarise(usual.repartition(tasks, *keys) if is_large else usual.repartition(*keys))
+    return sums.unionByName(summarise(rows.where(bucket.isin(hot)))) if hot else sums
+
+
 def sort_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """``orderBy`` that lets a long run of tied rows span several tasks.
 

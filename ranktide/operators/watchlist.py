@@ -5,7 +5,7 @@ missing volume as 0 and a missing list as empty. Nothing else is changed, and a
 listed twice is two *entries*.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +45,9 @@ def only_tracked(sums: DataFrame, config: DataFrame) -> DataFrame:
     """The rows whose series is on the watchlist.
 
     Apply this to sums, where no series is hot any more. Spark moves the filter below the sums if
-    the watchlist is small enough to broadcast.
+    the watchlist is small enough to broadcast. Sums that are dealt out by series stay in place.
     """
-    return attach(sums, tracked_series(config), SERIES_SORT_KEY, "left_semi")
+    return sums.join(tracked_series(config), SERIES_SORT_KEY, "left_semi").select(sums.columns)
 
 
 def possibly_tracked(rows: DataFrame, config: DataFrame) -> DataFrame:
@@ -55,12 +55,17 @@ def possibly_tracked(rows: DataFrame, config: DataFrame) -> DataFrame:
 
     Most series in the facts are not tracked, so apply this before summing them.
     """
-    code = F.xxhash64(*SERIES)
+    return possibly_among(rows, entries(config), SERIES)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur in ``wanted`` and a few others, picked by a Bloom filter."""
+    code = F.xxhash64(*keys)
     word = F.pmod(code, F.lit(FILTER_WORDS))
     bits = [F.shiftright(code, at).bitwiseAND(63).cast("int") for at in (40, 46, 52)]
     one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
     mask = one.bitwiseOR(two).bitwiseOR(three)
-    words = entries(config).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_set"))
     is_set = (word == F.col("_word")) & (F.col("_set").bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(words), is_set, "left_semi")
 

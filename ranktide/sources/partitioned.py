@@ -17,14 +17,14 @@ from ranktide.workspace import checkpointed
 Key = date | int | str
 
 
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, *columns: str, rebalance: bool = True) -> DataFrameWriter:
     """A writer that gives each partition few, evenly sized files.
 
     The rebalance gathers a small partition in one task and splits a large one over many. In
     overwrite mode only the partitions that ``rows`` touch are replaced, and only after every task
-    has succeeded.
+    has succeeded. Rows that all belong to one partition can do without the rebalance.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = (rows.hint("rebalance", *columns) if rebalance else rows).write.partitionBy(*columns)
     return writer.option("partitionOverwriteMode", "dynamic")
 
 
@@ -46,6 +46,7 @@ class PartitionedTable:
     path: str
     schema: StructType
     column: str
+    rebalance: bool = True
 
     def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no others are even listed."""
@@ -109,7 +110,8 @@ class PartitionedTable:
         self._writer(rows).mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(rows.select(self.schema.names).to(self.schema), self.column)
+        declared = rows.select(self.schema.names).to(self.schema)
+        return partitioned_writer(declared, self.column, rebalance=self.rebalance)
 
 
 @dataclass(frozen=True)

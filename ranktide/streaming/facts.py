@@ -2,10 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.functions.dates import PERIOD_LAGS
 from ranktide.operators.periods import (
+    MEASURES,
+    daily_sums,
     in_possible_periods,
     summed_measures,
     usable_facts,
@@ -13,11 +16,19 @@ from ranktide.operators.periods import (
 )
 from ranktide.operators.responses import METRICS
 from ranktide.operators.runs import distinct_days
-from ranktide.operators.watchlist import only_tracked, possibly_tracked
-from ranktide.schemas import COUNT, DAY, POSITION_SUM, SERIES, SERIES_COLUMNS, declare
+from ranktide.operators.skew import summed_by_key
+from ranktide.operators.watchlist import only_tracked, possibly_among, possibly_tracked
+from ranktide.schemas import (
+    COUNT,
+    DAY,
+    POSITION_SUM,
+    SERIES,
+    SERIES_COLUMNS,
+    SERIES_SORT_KEY,
+    declare,
+)
 from ranktide.streaming.base import LiveTable
 from ranktide.streaming.revised import RevisedTable
-from ranktide.workspace import release, staged
 
 PERIOD = ["run_date", *SERIES]
 SUMS = declare(
@@ -43,17 +54,26 @@ class PeriodFigures(LiveTable):
         self.sums = RevisedTable(spark, f"{folder}/sums", SUMS, PERIOD, "run_date")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = possibly_tracked(usable_facts(batch), self.config)
-        daily = candidates.groupBy(*SERIES, "date").agg(*summed_measures())
-        daily = staged(only_tracked(daily, self.config))
-        additions = in_possible_periods(daily).select(SUMS.names)
-        days = {day + timedelta(lag) for day in distinct_days(daily, "date") for lag in PERIOD_LAGS}
-        stored = self.sums.read(
-            days, batch_id, lambda rows: rows.join(additions, PERIOD, "left_semi")
+        candidates = possibly_tracked(batch, self.config)
+        additions = summed_by_key(candidates, SERIES_SORT_KEY, self._period_sums)
+        dates = distinct_days(usable_facts(candidates), "date")
+        days = {day + timedelta(lag) for day in dates for lag in PERIOD_LAGS}
+        touched = in_possible_periods(candidates)
+        stored = self.sums.read(days, batch_id, lambda rows: possibly_among(rows, touched, PERIOD))
+        before = stored.select(*PERIOD, F.struct(*MEASURES).alias("before"))
+        totals = additions.join(before, PERIOD, "left").withColumns(
+            {name: _added(F.col(name), F.col("before")[name]) for name in MEASURES}
         )
-        totals = stored.unionByName(additions).groupBy(PERIOD).agg(*summed_measures())
-        self.sums.revise(totals, batch_id)
-        release(daily)
+        self.sums.revise(totals.select(SUMS.names), batch_id)
 
     def read(self) -> DataFrame:
         return with_figures(self.sums.read(distinct_days(self.runs))).select(*PERIOD, *METRICS)
+
+    def _period_sums(self, facts: DataFrame) -> DataFrame:
+        daily = only_tracked(daily_sums(facts), self.config)
+        return in_possible_periods(daily).groupBy(PERIOD).agg(*summed_measures())
+
+
+def _added(one: Column, other: Column) -> Column:
+    """The sum of those of two values that are not null."""
+    return F.coalesce(one + other, one, other)

@@ -29,7 +29,7 @@ class RevisedTable:
         stamped = declare(schema, batch=COUNT)
         self.settled = PartitionedTable(spark, f"{path}/settled", stamped, column)
         self.recent = PartitionedTable(
-            spark, f"{path}/recent", declare(stamped, slot=INDEX), "slot"
+            spark, f"{path}/recent", declare(stamped, slot=INDEX), "slot", rebalance=False
         )
 
     def read(
@@ -42,6 +42,9 @@ class RevisedTable:
 
         Only the writer may pass ``before``. ``narrowed`` can pick keys before any shuffle.
         """
+        if before == 0:
+            # Nothing precedes the first batch. The limit lets the optimiser drop joins with it.
+            return self.settled.read([]).select(self.names).limit(0)
         if before is not None:
             self.settled.finish_merge()
         recent = self.recent.read().drop("slot")

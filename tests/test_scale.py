@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranktide.jobs import reporting, storage
-from ranktide.operators import checks, history, periods, records, reports, watchlist
+from ranktide.operators import checks, history, periods, records, reports, skew, watchlist
 from ranktide.operators.ranking import with_row_number
 from ranktide.operators.runs import newest_run
 from ranktide.operators.skew import attach
 from ranktide.plans.common import read_tables
 from ranktide.sources.tables import read_path, read_table
+from ranktide.streaming.facts import PeriodFigures
 from tests.rows import MONDAY, THURSDAY, fact, morning, ranking, store, table, values
 
 
@@ -163,3 +164,28 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     numbered = numbered.withColumn("task", F.spark_partition_id())
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 16_001))
     assert numbered.groupBy("task").count().agg(F.max("count")).first()[0] <= 8_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_of_facts_is_shuffled_once_and_not_once_per_period(spark, tmp_path, monkeypatch):
+    config = table(spark, "store_configs", [store(1, "hose")])
+    live = PeriodFigures(spark, str(tmp_path), config, table(spark, "check_runs", []))
+    written = []
+    monkeypatch.setattr(live.sums, "revise", lambda rows, batch_id: written.append(rows))
+    live.update(table(spark, "search_facts", [fact("hose", 4, MONDAY)] * 2), 0)
+    assert shuffles_with(written[0], "run_date") == 0
+    assert shuffles_with(written[0], "sum|impressions") == 1
+    assert values(written[0], "impressions") == [20] * 8
+
+
+def test_keys_are_dealt_to_enough_tasks_and_a_hot_one_is_summed_where_it_lies(spark, monkeypatch):
+    def counted(part):
+        located = part.withColumn("task", F.spark_partition_id())
+        return located.groupBy("key").agg(F.count("*"), F.collect_set("task"))
+
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    rows = spark.range(4000, numPartitions=4).selectExpr("id % 2 * id AS key")
+    (_, count, tasks), *others = sorted(skew.summed_by_key(rows, ["key"], counted).collect())
+    assert (count, len(tasks)) == (2000, 4)
+    assert [row[:2] for row in others] == [(key, 1) for key in range(1, 4000, 2)]
+    assert max(Counter(task for _, _, (task,) in others).values()) <= 150
