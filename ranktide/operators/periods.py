@@ -1,10 +1,11 @@
 """Figures of a series over a run's period, computed from daily search facts.
 
 Facts are slices that add up, so every figure derives from three sums: clicks, impressions and
-impressions times position. Sums combine before the shuffle, which makes a hot series harmless.
+impressions times position. Facts are dealt out by series to as many tasks as they fill, and those
+of a hot series are summed before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,15 +77,27 @@ def in_possible_periods(daily: DataFrame) -> DataFrame:
     return lagged.withColumn("run_date", F.date_add("date", "lag"))
 
 
+def summed_in_periods(
+    facts: DataFrame, run_dates: Sequence[date], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``summarise`` makes of the usable facts ``in_periods``. It must keep series apart.
+
+    A fact is shuffled once, and only then repeated for each period that holds it.
+    """
+    needed = facts.where(on_days("date", days_in_periods(run_dates)))
+    return summed_by_key(
+        needed, SERIES_SORT_KEY, lambda part: summarise(in_periods(usable_facts(part), run_dates))
+    )
+
+
 def period_sums(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Summed measures and ``days_seen`` per run date and series. Withheld queries are left out."""
-    named = usable_facts(facts).where(F.col("keyword").isNotNull())
     # One bit per day of the period counts distinct days without a second shuffle.
-    days_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1, lag)"))).cast("long")
-    return (
-        in_periods(named, run_dates)
-        .groupBy("run_date", *SERIES)
-        .agg(*summed_measures(), days_seen.alias("days_seen"))
+    days_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1, lag)"))).cast("long").alias("days_seen")
+    return summed_in_periods(
+        facts.where(F.col("keyword").isNotNull()),
+        run_dates,
+        lambda rows: rows.groupBy("run_date", *SERIES).agg(*summed_measures(), days_seen),
     )
 
 

@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_statement, statement_of
 PLANS = [
     streams.stream_period_metrics,
     traffic.daily_rolling_position,
+    traffic.period_metrics_all_queries,
 ]
 
 

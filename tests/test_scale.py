@@ -32,6 +32,11 @@ def shuffles_with(rows, column):
     return len(re.findall(rf"\) Exchange\nInput .*\b(?:{column})#", plan))
 
 
+def most_rows_of_a_task(rows):
+    """How many of ``rows`` the busiest task of the last stage makes."""
+    return max(Counter(values(rows.withColumn("task", F.spark_partition_id()), "task")).values())
+
+
 def spoil(folder):
     """Overwrite a partition's files, so that any read of them fails."""
     for file in folder.rglob("part-*"):
@@ -189,3 +194,13 @@ def test_keys_are_dealt_to_enough_tasks_and_a_hot_one_is_summed_where_it_lies(sp
     assert (count, len(tasks)) == (2000, 4)
     assert [row[:2] for row in others] == [(key, 1) for key in range(1, 4000, 2)]
     assert max(Counter(task for _, _, (task,) in others).values()) <= 150
+
+
+@pytest.mark.parametrize("queries", [1500, 4500])
+def test_a_task_holds_no_more_period_sums_when_the_facts_grow(spark, monkeypatch, queries):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    rows = [fact(str(no), 4, MONDAY - timedelta(3)) for no in range(queries)]
+    figures = periods.period_metrics(table(spark, "search_facts", rows), [MONDAY, THURSDAY])
+    assert values(figures, "position", "impressions") == [(4, 10)] * 2 * queries
+    assert shuffles_with(figures, "run_date|sum") == 0
+    assert most_rows_of_a_task(figures) <= 2 * 150
