@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.dates import period_end, period_start
-from ranktide.operators.periods import in_periods, period_sums, usable_facts, with_figures
+from ranktide.operators.periods import period_sums, summed_in_periods, with_figures
 from ranktide.operators.responses import METRICS, lookup_outcomes
 from ranktide.operators.runs import counted_runs, newest_run, per_run
 from ranktide.operators.skew import attach
@@ -113,8 +113,11 @@ def run_summary(
     """
     known_runs, run_dates = counted_runs(runs)
     weights = entries(config).groupBy(SERIES_SORT_KEY).agg(F.count("*").alias("entries"))
-    seen = in_periods(possibly_tracked(usable_facts(facts), config), run_dates)
-    seen = seen.select(*SERIES_SORT_KEY, "run_date").distinct().withColumn("seen", F.lit(1))
+    seen = summed_in_periods(
+        possibly_tracked(facts, config),
+        run_dates,
+        lambda rows: rows.select(*SERIES_SORT_KEY, "run_date").distinct(),
+    ).withColumn("seen", F.lit(1))
     found = seen.join(weights, SERIES_SORT_KEY).groupBy("run_date")
     failed = (
         _failures(errors, known_runs)

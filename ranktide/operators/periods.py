@@ -115,16 +115,16 @@ def late_fact_restatement(facts: DataFrame, runs: DataFrame, config: DataFrame)
     """
     runs, run_dates = counted_runs(runs)
     on_time = F.col("loaded_at") <= F.col("checked_at")
-    sums = (
-        in_periods(possibly_tracked(usable_facts(facts), config), run_dates)
-        .join(runs, "run_date")
-        .groupBy("run_id", *SERIES)
-        .agg(
-            F.count_if(~on_time).alias("late_rows"),
-            F.sum(F.when(on_time, F.col("impressions")).otherwise(0)).alias("impressions_then"),
-            F.sum(F.when(on_time, F.col("position_sum"))).alias("position_sum_then"),
-            *summed_measures(),
-        )
+    totals = [
+        F.count_if(~on_time).alias("late_rows"),
+        F.sum(F.when(on_time, F.col("impressions")).otherwise(0)).alias("impressions_then"),
+        F.sum(F.when(on_time, F.col("position_sum"))).alias("position_sum_then"),
+        *summed_measures(),
+    ]
+    sums = summed_in_periods(
+        possibly_tracked(facts, config),
+        run_dates,
+        lambda rows: rows.join(runs, "run_date").groupBy("run_id", *SERIES).agg(*totals),
     )
     restated = only_tracked(sums, config).where(F.col("late_rows") > 0)
     return restated.select(

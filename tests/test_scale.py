@@ -15,7 +15,7 @@ from ranktide.operators.skew import attach
 from ranktide.plans.common import read_tables
 from ranktide.sources.tables import read_path, read_table
 from ranktide.streaming.facts import PeriodFigures
-from tests.rows import MONDAY, THURSDAY, fact, morning, ranking, store, table, values
+from tests.rows import MONDAY, THURSDAY, fact, morning, ranking, run, store, table, values
 
 
 def final_plan(rows):
@@ -204,3 +204,18 @@ def test_a_task_holds_no_more_period_sums_when_the_facts_grow(spark, monkeypatch
     assert values(figures, "position", "impressions") == [(4, 10)] * 2 * queries
     assert shuffles_with(figures, "run_date|sum") == 0
     assert most_rows_of_a_task(figures) <= 2 * 150
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_restated_sums_are_spread_over_as_many_tasks_as_the_facts_fill(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    keywords, day = list(map(str, range(2000))), MONDAY - timedelta(3)
+    rows = [fact(keyword, 4, day, loaded_at=morning(THURSDAY, 1)) for keyword in keywords]
+    restated = periods.late_fact_restatement(
+        table(spark, "search_facts", rows),
+        table(spark, "check_runs", [run(1, MONDAY), run(2, THURSDAY)]),
+        table(spark, "store_configs", [store(1, *keywords)]),
+    )
+    assert values(restated, "late_rows", "position_then", "position_now") == [(1, None, 4)] * 4000
+    assert shuffles_with(restated, "run_id") == 0
+    assert most_rows_of_a_task(restated) <= 2 * 150
