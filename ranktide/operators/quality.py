@@ -9,7 +9,9 @@ from ranktide.functions.dates import check_date, period_end, period_start
 from ranktide.functions.decimals import wide
 from ranktide.functions.positions import MIN_CHANGE
 from ranktide.operators.history import resolve_duplicates
-from ranktide.operators.periods import mean_position, summed_measures, usable_facts
+from ranktide.operators.periods import mean_position, usable_facts, with_position_sum
+from ranktide.operators.skew import summed_by_key
+from ranktide.operators.watchlist import possibly_among
 from ranktide.schemas import RANKINGS, SERIES, SERIES_SORT_KEY
 from ranktide.workspace import staged
 
@@ -106,9 +108,12 @@ def reconcile_history(rankings: DataFrame, facts: DataFrame) -> DataFrame:
     difference = F.col("stored_position") - F.col("fact_position")
     differs = F.abs(difference) >= MIN_CHANGE
     finding = F.when(difference.isNull(), "no_facts").when(differs, "differs")
-    daily = usable_facts(facts).groupBy(*SERIES, "date").agg(*summed_measures())
-    daily = daily.join(staged(rankings.select(SERIES).distinct()), SERIES_SORT_KEY, "left_semi")
-    recomputed = _with_period_sums(stored, daily).withColumn("fact_position", mean_position())
+    candidates = possibly_among(usable_facts(facts).dropna(subset=SERIES), rankings, SERIES)
+    rows = candidates.select(*SERIES, "date", "impressions", "position").unionByName(
+        staged(stored).withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    sums = summed_by_key(rows, SERIES_SORT_KEY, _with_period_sums)
+    recomputed = sums.withColumn("fact_position", mean_position())
     return recomputed.select(
         *SERIES,
         "period_start",
@@ -120,19 +125,26 @@ def reconcile_history(rankings: DataFrame, facts: DataFrame) -> DataFrame:
     ).where(F.col("finding").isNotNull())
 
 
-def _with_period_sums(periods: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add the ``impressions`` and ``position_sum`` of each row's series and period.
+def _with_period_sums(rows: DataFrame) -> DataFrame:
+    """The stored periods among ``rows``, with ``impressions`` and ``position_sum`` of their facts.
 
     A range join would compare each of a series' periods with each of its days. Instead both ends
     of a period are sorted in among the daily sums, and their running totals subtracted.
     """
+    period = [*SERIES, "period_start", "period_end", "stored_position"]
     measures = ["impressions", "position_sum"]
     eve = F.date_sub("period_start", 1)
     ends = F.array(
         F.struct(eve.alias("date"), F.lit(False).alias("closes")),
         F.struct(F.greatest(eve, "period_end").alias("date"), F.lit(True).alias("closes")),
     )
-    timeline = periods.select("*", F.inline(ends)).unionByName(daily, allowMissingColumns=True)
+    own_day = F.array(F.struct("date", F.lit(None).cast("boolean").alias("closes")))
+    timeline = (
+        with_position_sum(rows)
+        .groupBy(*period, "is_stored", "date")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .select(*period, *measures, F.inline(F.when(F.col("is_stored"), ends).otherwise(own_day)))
+    )
     so_far = Window.partitionBy(SERIES_SORT_KEY).orderBy("date")
     totals = timeline.withColumns({name: F.sum(name).over(so_far) for name in measures})
 
@@ -140,4 +152,4 @@ def _with_period_sums(periods: DataFrame, daily: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("closes"), F.col(name)).otherwise(-F.col(name))).alias(name)
 
     at_ends = totals.where(F.col("closes").isNotNull())
-    return at_ends.groupBy(periods.columns).agg(*map(between_ends, measures))
+    return at_ends.groupBy(period).agg(*map(between_ends, measures))

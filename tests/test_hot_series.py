@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranktide.operators import skew
-from ranktide.plans import collection, streams, traffic
+from ranktide.plans import collection, history, streams, traffic
 from ranktide.schemas import SERIES
 from ranktide.sources.tables import read_table
 from tests.comparing import assert_matches_statement, statement_of
@@ -15,6 +15,7 @@ PLANS = [
     traffic.period_metrics_all_queries,
     traffic.late_fact_restatement,
     collection.collect_run_summary,
+    history.history_reconcile,
 ]
 
 

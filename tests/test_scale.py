@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranktide.jobs import reporting, storage
-from ranktide.operators import checks, history, periods, records, reports, skew, watchlist
+from ranktide.operators import checks, history, periods, quality, records, reports, skew, watchlist
 from ranktide.operators.ranking import with_row_number
 from ranktide.operators.runs import newest_run
 from ranktide.operators.skew import attach
@@ -219,3 +219,12 @@ def test_restated_sums_are_spread_over_as_many_tasks_as_the_facts_fill(spark, mo
     assert values(restated, "late_rows", "position_then", "position_now") == [(1, None, 4)] * 4000
     assert shuffles_with(restated, "run_id") == 0
     assert most_rows_of_a_task(restated) <= 2 * 150
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reconciling_the_history_shuffles_the_facts_once(spark):
+    stored = table(spark, "rankings", [ranking("hose", 4), ranking(None, 4)])
+    rows = [fact(keyword, 6, MONDAY - timedelta(3)) for keyword in ("hose", "rake", None)]
+    findings = quality.reconcile_history(stored, table(spark, "search_facts", rows))
+    assert shuffles_with(findings, "sum|impressions") == 1
+    assert dict(values(findings, "keyword", "finding")) == {"hose": "differs", None: "no_facts"}
