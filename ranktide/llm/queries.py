@@ -48,14 +48,18 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is removed."""
+    """What each document loses when every 400-byte string that occurs twice is removed.
+
+    ``n_repeated`` counts its bytes in passages of 50 words or more that occur twice, cut or not.
+    """
     removed = _covered("removed")
-    return remove_repeats(_texts(spark, data_dir), length=400).select(
+    return remove_repeats(_texts(spark, data_dir), length=400, passage_words=50).select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered("passages").alias("n_repeated"),
     )
 
 

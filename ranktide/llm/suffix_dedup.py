@@ -13,9 +13,13 @@ array, which is built in independent blocks:
 4. An anchor with too many different stretches, as at the edge of a passage that very many documents
    quote, goes to no single task. Its stretches pass through the same steps again with longer
    anchors, and at last with the whole window as the anchor, under which no stretches differ.
+
+Passages of a number of words are found by the same steps, in texts that are first rewritten with
+a code of fixed width for each word.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -25,12 +29,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_digest
 
 from ranktide.llm.batches import with_computed
 from ranktide.llm.expressions import let
 from ranktide.llm.rolling import sliding_minima, substring_hashes
-from ranktide.llm.spans import SPANS, merged, without
+from ranktide.llm.spans import SPANS, Span, merged, without
 from ranktide.llm.suffix_sort import substrings, suffix_buckets
 from ranktide.operators.skew import attach
 from ranktide.workspace import release, staged
@@ -44,13 +48,18 @@ CROWD = 256
 # Bytes of text that a task hashes or sorts at one time.
 BLOCK_BYTES = 1 << 20
 
+# The width of the hash that stands for a word.
+CODE_BYTES = 4
+
 STRETCH = ["anchor", "digest"]
 
 # A stretch weighs 2 if it can hold one window twice, and so is compared even with itself alone.
 _PLACES = "array<struct<anchor: long, digest: long, start: int, windows: int, weight: int>>"
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, crowd: int = CROWD, passage_words: int | None = None
+) -> DataFrame:
     """Cut from each text every byte covered by ``length`` bytes that also start somewhere else.
 
     Adds ``removed``, the maximal removed runs as offsets into the text's UTF-8 bytes, and ``kept``,
@@ -60,18 +69,49 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     crosses documents. Every row is an occurrence, so a repeated row repeats its whole text; ids
     may be null or shared. A null, empty or shorter text loses nothing. ``crowd`` bounds a task's
     work and never changes the result.
+
+    A long passage of short words can be too few bytes to be cut. ``passage_words`` therefore adds
+    ``passages``, the maximal runs of words covered by that many words that also start somewhere
+    else, as offsets like ``removed``. It does not change what is cut. Words are parted by any
+    ASCII white space and compared by 32-bit hashes.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
     key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
     texts = docs.select(key, F.col("text").cast("binary").alias("data"))
-    anchor_lengths = sorted({math.ceil(length * share) for share in ANCHOR_SHARES})
-    repeats = _repeats(texts.where(F.length("data") >= length), length, anchor_lengths, crowd)
+    repeats = _byte_repeats(texts, length, crowd)
+    marked = F.col("row").withField("removed", F.col("edges"))
+    inputs, fields = ["text", "removed"], f"removed {SPANS}, kept binary"
+    cut = partial(_cut, length=length)
+    if passage_words:
+        repeats = repeats.join(_word_repeats(texts, passage_words, crowd), "key", "full")
+        marked = marked.withField("passages", F.col("code_edges"))
+        inputs, fields = [*inputs, "passages"], f"{fields}, passages {SPANS}"
+        cut = partial(_cut_with_passages, length=length, words=passage_words)
 
     rows = attach(docs.select(key, F.struct("*").alias("row")), repeats, ["key"], "left")
-    marked = rows.select(F.col("row").withField("removed", F.col("edges")).alias("row"))
-    fields, cut = f"removed {SPANS}, kept binary", partial(_cut, length=length)
-    return with_computed(marked.select("row.*"), ["text", "removed"], fields, cut)
+    return with_computed(rows.select(marked.alias("row")).select("row.*"), inputs, fields, cut)
+
+
+def _byte_repeats(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """``key, edges`` of the repeated windows of ``length`` bytes."""
+    anchor_lengths = sorted({math.ceil(length * share) for share in ANCHOR_SHARES})
+    return _repeats(texts.where(F.length("data") >= length), length, anchor_lengths, crowd)
+
+
+def _word_repeats(texts: DataFrame, words: int, crowd: int) -> DataFrame:
+    """``key, code_edges`` of the repeated windows of ``words`` words, as offsets into the codes."""
+
+    def codes(data: bytes) -> tuple[bytes]:
+        return (b"".join(map(xxh32_digest, data.split())),)
+
+    coded = staged(with_computed(texts, ["data"], "data binary", codes))
+    repeats = _byte_repeats(coded, words * CODE_BYTES, crowd)
+    # The stretches that remain to be sorted have been staged with their bytes.
+    release(coded)
+    return repeats.withColumnRenamed("edges", "code_edges")
 
 
 def _repeats(texts: DataFrame, length: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
@@ -211,3 +251,19 @@ def _cut(data: bytes, edges: np.ndarray | None, length: int) -> tuple[list, byte
     starts = [] if edges is None else edges.reshape(-1, 2).tolist()
     runs = merged((first, after - 1 + length) for first, after in starts)
     return runs, without(data, runs)
+
+
+def _cut_with_passages(
+    data: bytes, edges: np.ndarray | None, code_edges: np.ndarray | None, length: int, words: int
+) -> tuple[list, bytes, list]:
+    return *_cut(data, edges, length), _passages(data, code_edges, words)
+
+
+def _passages(data: bytes, code_edges: np.ndarray | None, words: int) -> list[Span]:
+    """The runs of ``data`` under repeated windows of codes, but none that starts inside a code."""
+    if code_edges is None:
+        return []
+    starts = ((code_edges + CODE_BYTES - 1) // CODE_BYTES).reshape(-1, 2).tolist()
+    runs = merged((first, after - 1 + words) for first, after in starts if first < after)
+    places = [word.span() for word in re.finditer(rb"\S+", data)]
+    return [(places[first][0], places[after - 1][1]) for first, after in runs]

@@ -46,8 +46,8 @@ def test_every_stage_takes_effect(spark, folder):
 def test_the_deduplication_queries_report_the_copy(spark, folder):
     size = len(TEXTS[1].encode())
     suffixes = by_id(queries.suffix_array_dedup(spark, folder))
-    assert suffixes[1][1:] == suffixes[300][1:] == (size, size, 1, digest(""))
-    assert suffixes[2][1:] == (len(TEXTS[2].encode()), 0, 0, digest(TEXTS[2]))
+    assert suffixes[1][1:] == suffixes[300][1:] == (size, size, 1, digest(""), size)
+    assert suffixes[2][1:] == (len(TEXTS[2].encode()), 0, 0, digest(TEXTS[2]), 0)
     chunks = by_id(queries.chunk_dedup(spark, folder))
     repeating = {doc: row.n_removed for doc, row in chunks.items() if row.n_repeated}
     assert repeating == {1: 0, 300: size}
@@ -55,6 +55,16 @@ def test_the_deduplication_queries_report_the_copy(spark, folder):
     assert groups[300].component_id == 1 and groups[303][1:] == ("0" * 16, 303)
 
 
+def test_a_shared_passage_too_short_to_cut_is_reported(spark, tmp_path):
+    passage = " ".join(f"w{at}" for at in range(51))
+    texts = [f"{prose(1, 80)} < {passage} >", f"[ {passage} ] {prose(2, 80)}", prose(3, 200)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(queries.suffix_array_dedup(spark, str(tmp_path)).collect()) == [
+        (doc, len(text.encode()), 0, 0, digest(text), len(passage) * (passage in text))
+        for doc, text in enumerate(texts)
+    ]
+
+
 def test_the_scanning_queries_report_places_and_digests(spark, folder):
     notices = by_id(queries.license_scan(spark, folder))
     assert notices[302][1:] == (11, 2, 0, 9, "cc-by,reserved", "cc-by,mit,reserved", 1.0)

@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeats, against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,42 @@ def test_texts_longer_than_a_block(spark, monkeypatch):
     assert_as_brute_force(spark, [(1, text), (2, text[333:].replace("kalomi", "#"))], 100)
 
 
+def test_passages_of_words_are_those_of_brute_force(spark, as_if_large):
+    words = [f"é{at}" for at in range(160)]
+    fifty, fewer, quoted = " ".join(words[:50]), " ".join(words[50:99]), " ".join(words[99:])
+    texts = [
+        *ODD_TEXTS,
+        f"a {fifty} b {fewer} c",
+        f"{fewer} d\t" + fifty.replace(" ", "\r\n\x0b"),
+        "x " * 50,
+        "y " * 51,
+        "z" * 900,
+        prose(1, 60) + " | " + prose(1, 60),
+        *(f"{prose(doc, doc)} {quoted} {prose(99 - doc, 30 - doc)}" for doc in range(2, 30)),
+    ]
+    twice = prose(100, 80)
+    rows = [*enumerate(texts), (50, twice), (50, twice), (50, prose(101, 90)), (None, fifty)]
+    rows += [(None, twice), (None, None)]
+
+    def windows(text):
+        found = (text or "").encode().split()
+        return [tuple(found[at : at + 50]) for at in range(len(found) - 49)]
+
+    seen = Counter(window for _, text in rows for window in windows(text))
+    expected = Counter()
+    for doc_id, text in rows:
+        places = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        runs = merged((at, at + 50) for at, window in enumerate(windows(text)) if seen[window] > 1)
+        expected[doc_id, tuple((places[a].start(), places[b - 1].end()) for a, b in runs)] += 1
+    found = remove_repeats(documents(spark, rows), crowd=8, passage_words=50).collect()
+    assert Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in found) == expected
+
+
 def test_a_length_below_two_is_refused(spark):
     with pytest.raises(ValueError, match="length"):
         remove_repeats(documents(spark, []), 1)
+
+
+def test_a_passage_below_two_words_is_refused(spark):
+    with pytest.raises(ValueError, match="passage_words"):
+        remove_repeats(documents(spark, []), passage_words=1)
